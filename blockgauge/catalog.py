@@ -72,12 +72,11 @@ class Catalog:
         """The same smells ordered by report field, as the columns of project tables are."""
         return Catalog(tuple(sorted(self, key=lambda smell: smell.field)))
 
-    def family(self, name: str) -> tuple[str, ...]:
-        """The codes of one family. Raises if the reports lack any of them."""
-        missing = [code for code in FAMILIES[name] if code not in self.codes]
+    def require(self, *families: str) -> None:
+        """Raise unless the reports have every smell of the given families."""
+        missing = [code for name in families for code in FAMILIES[name] if code not in self.codes]
         if missing:
-            raise ValueError(f"the reports lack the {name} smells {', '.join(missing)}")
-        return FAMILIES[name]
+            raise ValueError(f"the reports lack the smells {', '.join(missing)}")
 
     def counts(self) -> list[Column]:
         """Each smell's number of instances, named by its code."""

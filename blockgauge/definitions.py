@@ -13,10 +13,10 @@ def sql_definition(job: Callable) -> str | None:
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    return _with_includes(statement.read_text())
+    return with_includes(statement.read_text())
 
 
-def _with_includes(text: str) -> str:
+def with_includes(text: str) -> str:
     """Replace each ``-- include NAME`` line with the common table expressions of that file."""
     lines = []
     for line in text.splitlines():

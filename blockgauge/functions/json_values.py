@@ -14,12 +14,11 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
 )
 
-from blockgauge.functions.names import quote_text
+from blockgauge.functions.names import quote_text, source_name
 
 # The variant types that each column type accepts.
 ACCEPTED = {
@@ -30,13 +29,6 @@ ACCEPTED = {
     TimestampNTZType(): "'STRING'",
 }
 
-# Key of a field's metadata that holds its name in the documents, where its column has another.
-SOURCE_NAME = "source_name"
-
-
-def source_name(field: StructField) -> str:
-    return field.metadata.get(SOURCE_NAME, field.name)
-
 
 @dataclass(frozen=True)
 class JsonValue:

@@ -12,13 +12,41 @@ that a pass needs from a group are sums over its rows, however many it has.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blockgauge.functions.names import sql_array
-from blockgauge.operators.regression import per_smell, solve
+from blockgauge.operators.regression import solve, with_model
+
+# Sums over a group's rows that the variances come from. ``y`` and ``m`` are the count and its mean,
+# both divided by ``1 + mu`` so that large rows do not drown out the rest.
+MOMENT_SUMS = (
+    "sum(y - m) AS residual",
+    "sum((y - m) * (y - m)) AS residual_squares",
+    "sum(m) AS mean",
+    "sum(m * m) AS mean_squares",
+    "sum(y / (1 + mu)) AS poisson_noise",
+    "sum(y * m) AS noise_scale",
+)
+
+# Sums over the pairs of a group's rows, which a squared sum gives without forming the pairs.
+PAIR_SUMS = (
+    "residual * residual - residual_squares AS residual_pairs",
+    "mean * mean - mean_squares AS mean_pairs",
+)
+
+# Two rows' residuals agree as far as they share an effect. What a row's squared residual holds
+# beyond that and beyond Poisson noise is the row's own.
+VARIANCES = (
+    "try_divide(sum(residual_pairs / pow(1 + mean, 2)), sum(mean_pairs / pow(1 + mean, 2))) "
+    "AS group_variance",
+    "try_divide(sum(try_divide(mean_pairs * (residual_squares - poisson_noise) "
+    "- mean_squares * residual_pairs, mean * mean)), "
+    "sum(try_divide(mean_pairs * noise_scale, mean * mean))) AS row_variance",
+)
 
 
 @dataclass(frozen=True)
@@ -26,9 +54,10 @@ class CountModel:
     """``errors`` are the standard errors of ``beta``, robust to a misjudged covariance."""
 
     beta: np.ndarray
-    group_variance: float = 0.5
-    row_variance: float = 0.5
+    group_variance: float = 0.1
+    row_variance: float = 1.0
     errors: np.ndarray | None = None
+    last_move: np.ndarray | None = None
     converged: bool = False
 
 
@@ -37,8 +66,8 @@ def fit_count_models(
     group: str,
     predictors: Sequence[str],
     start: Mapping[str, Sequence[float]],
-    tolerance: float = 0.005,
-    max_passes: int = 25,
+    tolerance: float = 0.01,
+    max_passes: int = 15,
 ) -> dict[str, CountModel]:
     """Fit ``instances`` for each ``smell`` in ``start``, which gives its first coefficients.
 
@@ -50,18 +79,13 @@ def fit_count_models(
     scores = [f"(observed{i} - effect * expected{i})" for i in terms]
     information = (
         f"sum(moment{min(i, j)}{max(i, j)} - variance * trust * expected{i} * expected{j})"
-        for i in terms
-        for j in terms
+        for i, j in product(terms, terms)
     )
     totals = [
-        f"{sql_array(f'sum({score})' for score in scores)} AS score",
-        f"{sql_array(f'sum({a} * {b})' for a in scores for b in scores)} AS score_products",
-        f"{sql_array(information)} AS information",
-        # Products of the residuals of two rows of one group, and of their means.
-        "sum(trust * trust * (pow(observed0 - expected0, 2) - residual_squares)) AS shared",
-        "sum(trust * trust * (expected0 * expected0 - mean_squares)) AS shared_scale",
-        "sum(residual_squares - poisson_noise) AS excess",
-        "sum(mean_squares) AS excess_scale",
+        sql_array(f"sum({score})" for score in scores) + " AS score",
+        sql_array(f"sum({a} * {b})" for a, b in product(scores, scores)) + " AS score_products",
+        sql_array(information) + " AS information",
+        *VARIANCES,
     ]
     for _ in range(max_passes):
         moving = {smell: model for smell, model in models.items() if not model.converged}
@@ -87,26 +111,28 @@ def group_effects(
     sums = [
         "count(*) AS rows",
         "max(model[0]) AS variance",
-        "sum(pow(weight * (instances - mu), 2)) AS residual_squares",
-        "sum((weight * mu) * (weight * mu)) AS mean_squares",
-        "sum(weight * weight * mu) AS poisson_noise",
+        *MOMENT_SUMS,
         *(f"sum(weight * instances * {term}) AS observed{i}" for i, term in terms.items()),
         *(f"sum(weight * mu * {term}) AS expected{i}" for i, term in terms.items()),
         *(
             f"sum(weight * mu * {terms[i]} * {terms[j]}) AS moment{i}{j}"
-            for i in terms
-            for j in terms
-            if i <= j
+            for i, j in combinations_with_replacement(terms, 2)
         ),
     ]
     return (
-        rows.withColumn("model", per_smell(parameters))
-        .where("model IS NOT NULL")
-        .selectExpr("*", f"exp({eta}) AS mu", "1 / (1 + model[1] * mu) AS weight")
+        with_model(rows, parameters)
+        .selectExpr(
+            "*",
+            f"exp({eta}) AS mu",
+            "1 / (1 + model[1] * mu) AS weight",
+            "instances / (1 + mu) AS y",
+            "mu / (1 + mu) AS m",
+        )
         .groupBy("smell", group)
         .agg(*map(F.expr, sums))
         .selectExpr(
             "*",
+            *PAIR_SUMS,
             "1 / (1 + variance * expected0) AS trust",
             "trust * (1 + variance * observed0) AS effect",
         )
@@ -114,19 +140,19 @@ def group_effects(
 
 
 def _improved(model: CountModel, sums: Row, tolerance: float) -> CountModel:
-    """One scoring step, shortened so that no coefficient moves by more than 1."""
+    """One scoring step. No coefficient moves by more than 1, and a move that turns back is halved."""
     shape = (len(model.beta),) * 2
     inverse = solve(np.reshape(sums.information, shape), np.eye(shape[0]))
     step = inverse @ sums.score
     covariance = inverse @ np.reshape(sums.score_products, shape) @ inverse
-    between = max(sums.shared / sums.shared_scale, 0.0) if sums.shared_scale > 0 else 0.0
-    within = max(sums.excess / sums.excess_scale - between, 0.0)
-    before = np.array([model.group_variance, model.row_variance])
-    moved = max(*np.abs(step), *np.abs([between, within] - before) / (1 + before))
+    variances = np.array([model.group_variance, model.row_variance])
+    change = np.maximum([sums.group_variance or 0, sums.row_variance or 0], 0) - variances
+    move = np.concatenate([step, change / (1 + variances)])
+    pace = 0.5 if model.last_move is not None and move @ model.last_move < 0 else 1.0
     return CountModel(
-        beta=model.beta + step / max(1.0, *np.abs(step)),
-        group_variance=between,
-        row_variance=within,
+        model.beta + pace * step / max(1.0, *np.abs(step)),
+        *(variances + pace * change),
         errors=np.sqrt(np.maximum(np.diag(covariance), 0)),
-        converged=bool(moved < tolerance),
+        last_move=move,
+        converged=bool(np.abs(move).max() < tolerance),
     )

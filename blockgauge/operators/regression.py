@@ -6,10 +6,11 @@ Spark does all the summing. Only a few numbers per smell come back to be solved
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockgauge.functions.names import quote_text, sql_array
+from blockgauge.functions.names import sql_array
 
 # Predictors count as collinear when one leaves less than this share of the other's variance.
 COLLINEAR = 1e-12
@@ -19,13 +20,13 @@ class ConvergenceError(RuntimeError):
     """A fit was still moving after its last allowed pass."""
 
 
-def per_smell(parameters: Mapping[str, Sequence[float]]) -> Column:
-    """The array of numbers that belongs to a row's ``smell``, or null."""
-    entries = ", ".join(
-        f"{quote_text(smell)}, {sql_array(quote_text(str(number)) for number in numbers)}"
-        for smell, numbers in parameters.items()
+def with_model(df: DataFrame, models: Mapping[str, Sequence[float]], how: str = "inner") -> DataFrame:
+    """Join each row with its smell's numbers, as the array ``model``: one broadcast row per smell."""
+    table = pa.table(
+        {"smell": list(models), "model": [list(map(float, numbers)) for numbers in models.values()]},
+        pa.schema({"smell": pa.string(), "model": pa.list_(pa.float64())}),
     )
-    return F.expr(f"cast(map({entries}) AS map<string,array<double>>)[smell]")
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(table)), "smell", how)
 
 
 def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
@@ -78,7 +79,7 @@ def ridge_logistic(
         sql_array(f"sum((trials * chance - successes) * {a})" for a in terms),
         sql_array(f"sum(trials * chance * (1 - chance) * {a} * {b})" for a in terms for b in terms),
     ]
-    eta = " + ".join(f"beta[{i}] * {term}" for i, term in enumerate(terms))
+    eta = " + ".join(f"model[{i}] * {term}" for i, term in enumerate(terms))
     trying = {
         smell: np.array([np.log(successes / (trials - successes))] + [0.0] * len(predictors))
         for smell, successes, trials in cells.groupBy("smell").sum("successes", "trials").collect()
@@ -88,9 +89,11 @@ def ridge_logistic(
     for _ in range(max_passes):
         if not trying:
             return fitted
-        scored = cells.withColumn("beta", per_smell(trying)).where("beta IS NOT NULL")
-        scored = scored.selectExpr("*", f"{eta} AS eta", "1 / (1 + exp(-eta)) AS chance")
-        for smell, loss, gradient, curvature in scored.groupBy("smell").agg(*map(F.expr, sums)).collect():
+        scored = with_model(cells, trying).selectExpr(
+            "*", f"{eta} AS eta", "1 / (1 + exp(-eta)) AS chance"
+        )
+        totals = scored.groupBy("smell").agg(*map(F.expr, sums))
+        for smell, loss, gradient, curvature in totals.collect():
             beta = trying.pop(smell)
             loss += beta @ ridge @ beta / 2
             last_beta, last_loss = accepted.get(smell, (beta, loss))

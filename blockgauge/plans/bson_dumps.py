@@ -8,17 +8,18 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from blockgauge.functions.numbers import finite
 from blockgauge.schemas import FINDINGS, LONG, METRICS, TEXT, struct
+from blockgauge.sources.bson_chunks import file_chunks, file_columns, table_chunks
 from blockgauge.sources.bson_decode import object_id_field
 from blockgauge.sources.bson_files import (
-    read_bson,
-    read_bson_column,
+    decode_chunks,
     read_bson_pairs,
     unpack_dump,
     write_bson,
     write_dump,
 )
+from blockgauge.sources.bson_schema import value_types
 from blockgauge.sources.tables import publish_all, read_collections, read_table
-from blockgauge.storage import output_folder, staged
+from blockgauge.storage import SharedPath, output_folder, staged
 
 # Dumped metadata also records the crawler's fetch and the project's icon.
 DUMPED_METADATA = struct(
@@ -26,14 +27,15 @@ DUMPED_METADATA = struct(
 ).add(object_id_field("fetch"))
 
 
-def damage_report(records: DataFrame, file_columns: list[str]) -> DataFrame:
+def damage_report(chunks: DataFrame) -> DataFrame:
     """Per file: its sound and malformed documents, its unread bytes, and a ``status``."""
     status = (
         F.when(F.col("file_bytes") == 0, "empty")
         .when(F.expr("malformed > 0 OR unread_bytes > 0"), "damaged")
         .otherwise("ok")
     )
-    totals = records.groupBy(*file_columns).agg(
+    records = decode_chunks(chunks)
+    totals = records.groupBy(*file_columns(chunks)).agg(
         F.expr("sum(byte_length) AS file_bytes"),
         F.expr("count_if(reason IS NULL) AS documents"),
         F.expr("count_if(reason = 'malformed') AS malformed"),
@@ -46,7 +48,8 @@ def restore_collection(
     spark: SparkSession, dump_dir: str, collection: str, schema: StructType, output_dir: str | None
 ) -> DataFrame:
     """Publish every well-formed document of a dumped collection, and quarantine the damage."""
-    with staged(read_bson(spark, f"{dump_dir}/{collection}", schema)) as records:
+    chunks = file_chunks(spark, f"{dump_dir}/{collection}", f"{dump_dir}/{collection}.bson")
+    with staged(decode_chunks(chunks, schema)) as records:
         sound = records.where("reason IS NULL").select("file_id", "byte_offset", "document.*")
         damaged = records.where("reason IS NOT NULL").drop("has_id", "document")
         tables = {collection: sound, f"{collection}_quarantine": damaged}
@@ -55,7 +58,9 @@ def restore_collection(
 
 def _unpack_collection(spark: SparkSession, data_dir: str, collection: str) -> str:
     archive = read_table(spark, data_dir, "bson_dumps")
-    return unpack_dump(archive.where(F.col("collection") == collection))
+    dump_dir = unpack_dump(archive.where(F.col("collection") == collection))
+    SharedPath(spark, f"{dump_dir}/{collection}").make_folder()
+    return dump_dir
 
 
 def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,8 +97,18 @@ def bson_scan_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bson_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every archived dump file for damage before it is restored or studied."""
-    records = read_bson_column(read_table(spark, data_dir, "bson_dumps"))
-    return damage_report(records, ["file_id", "collection"])
+    return damage_report(table_chunks(read_table(spark, data_dir, "bson_dumps")))
+
+
+def bson_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values of each type in every field of the dumped collections, to choose schemas."""
+    chunks = table_chunks(read_table(spark, data_dir, "bson_dumps"))
+    steps = "transform(field, name -> coalesce('.' || name, '[]'))"
+    return (
+        value_types(chunks, by=["collection"])
+        .groupBy("collection", F.expr(f"substr(array_join({steps}, ''), 2) AS path"), "bson_type")
+        .agg(F.sum("values").alias("occurrences"))
+    )
 
 
 def bson_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,12 +117,8 @@ def bson_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     collections = read_collections(spark, data_dir)
     write_dump(spark, collections, dump_dir)
     listings = (
-        read_bson(spark, f"{dump_dir}/{name}", StructType([documents.schema["_id"]]))
-        .where("reason IS NULL")
-        .select(
-            F.lit(name).alias("collection"),
-            F.expr("string(document._id) AS doc_key"),
-            F.expr("byte_length AS doc_bytes"),
+        read_bson_pairs(spark, f"{dump_dir}/{name}", documents.select("_id").schema).selectExpr(
+            f"'{name}' AS collection", "string(key) AS doc_key", "byte_length AS doc_bytes"
         )
         for name, documents in collections.items()
     )
@@ -119,12 +130,11 @@ def bson_sink_keyed(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = f"{output_folder(spark, output_dir)}/report_writes"
     write_bson(read_table(spark, data_dir, "report_writes"), folder, key="project_id")
     schema = struct(_id=LONG, write_id=LONG, analyzed_at=TimestampType(), DC=FINDINGS["DC"])
-    written = read_bson(spark, folder, schema).where("reason IS NULL")
-    return written.selectExpr(
+    return read_bson_pairs(spark, folder, schema).selectExpr(
         "has_id AS has_key",
-        "document._id AS doc_key",
-        "document.write_id",
-        "unix_millis(document.analyzed_at) AS analyzed_ms",
-        "document.DC.count AS dc_count",
-        "document.DC.groupSize AS dc_group_size",
+        "key AS doc_key",
+        "value.write_id",
+        "unix_millis(value.analyzed_at) AS analyzed_ms",
+        "value.DC.count AS dc_count",
+        "value.DC.groupSize AS dc_group_size",
     )

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from blockgauge.functions.json_values import JsonValue, source_name
-from blockgauge.functions.names import flat_columns, leaf_fields, quote_name, quote_text
+from blockgauge.functions.json_values import JsonValue
+from blockgauge.functions.names import (
+    flat_columns,
+    leaf_fields,
+    quote_name,
+    quote_text,
+    source_name,
+)
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import TEXT, struct
 from blockgauge.sources.json_lines import (

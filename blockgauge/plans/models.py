@@ -1,6 +1,8 @@
 """Statistical models of how smells depend on project size, creator skill and personal habit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import log
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.corpus import Corpus, load_corpus
@@ -8,7 +10,7 @@ from blockgauge.functions.names import quote_name
 from blockgauge.operators.kmeans import k_means
 from blockgauge.operators.measures import for_every_measure, measures_to_rows, prevalence
 from blockgauge.operators.random_effects import fit_count_models, group_effects
-from blockgauge.operators.regression import least_squares, per_smell, ridge_logistic
+from blockgauge.operators.regression import least_squares, ridge_logistic, with_model
 from blockgauge.sources.tables import publish
 from blockgauge.storage import materialize
 
@@ -17,8 +19,8 @@ PREDICTORS = ("size", "mastery")
 
 def growth_fits(corpus: Corpus) -> DataFrame:
     """Per smell, the least-squares fit of ``ln(1 + count)`` on ``ln(blocks)`` and the score."""
-    counts = _known_counts(corpus).withColumn("growth", F.log1p("instances"))
-    fits = least_squares(counts, "growth", *PREDICTORS)
+    counts = _known_counts(_with_predictors(corpus), corpus.smells)
+    fits = least_squares(counts.withColumn("growth", F.log1p("instances")), "growth", *PREDICTORS)
     return for_every_measure(fits, corpus.smells).fillna(0, ["measured"])
 
 
@@ -37,13 +39,14 @@ def odds_fits(corpus: Corpus) -> DataFrame:
             "projects_with AS successes",
         )
     )
-    beta = per_smell(ridge_logistic(cells, PREDICTORS))
     found = cells.groupBy("smell").agg(F.sum("successes").alias("projects_with"))
-    odds = ("base_odds", "size_odds_ratio", "mastery_odds_ratio")
-    return (
-        for_every_measure(found, corpus.smells)
-        .fillna(0, ["projects_with"])
-        .withColumns({name: F.exp(beta[i]) for i, name in enumerate(odds)})
+    models = ridge_logistic(cells, PREDICTORS)
+    return with_model(for_every_measure(found, corpus.smells), models, "left").selectExpr(
+        "smell",
+        "zeroifnull(projects_with) AS projects_with",
+        "exp(model[0]) AS base_odds",
+        "exp(model[1]) AS size_odds_ratio",
+        "exp(model[2]) AS mastery_odds_ratio",
     )
 
 
@@ -56,16 +59,22 @@ def creator_effects(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     of both. In the second table a ``habit`` of 2 means twice the instances that size and skill
     explain. A smell that never occurs has no fit.
     """
-    counts = materialize(_known_counts(corpus))
+    # Keeping a creator's projects together lets each pass sum them before it shuffles, and
+    # cutting by range spreads a prolific creator over as many tasks as needed.
+    tasks = int(corpus.joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    projects = _with_predictors(corpus).repartitionByRange(tasks, "creator", "project_id")
+    counts = _known_counts(materialize(projects), corpus.smells)
     totals = materialize(
         counts.groupBy("smell").agg(
             F.count("*").alias("measured"),
             F.count_distinct("creator").alias("creators"),
-            F.expr("ln(sum(double(instances)) / sum(exp(size))) AS log_rate"),
+            F.avg("instances").alias("rate"),
+            F.avg("size").alias("size"),
+            F.var_pop("size").alias("size_variance"),
+            F.covar_pop("instances", "size").alias("covariance"),
         )
     )
-    # Start from counts in proportion to size.
-    start = {row.smell: (row.log_rate, 1, 0) for row in totals.dropna().collect()}
+    start = {row.smell: _first_guess(row) for row in totals.where("rate > 0").collect()}
     models = fit_count_models(counts, "creator", PREDICTORS, start)
     figures = {
         smell: [*m.beta, *m.errors[1:], m.group_variance, m.row_variance, float(m.converged)]
@@ -73,18 +82,14 @@ def creator_effects(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     }
     names = ("intercept", "size_slope", "mastery_slope", "size_error", "mastery_error")
     names += ("creator_variance", "project_variance")
-    fits = (
-        for_every_measure(totals, corpus.smells)
-        .fillna(0, ["measured", "creators"])
-        .withColumn("fit", per_smell(figures))
-        .selectExpr(
-            "smell",
-            "measured",
-            "creators",
-            *(f"fit[{i}] AS {name}" for i, name in enumerate(names)),
-            "try_divide(creator_variance, creator_variance + project_variance) AS habit_share",
-            f"fit[{len(names)}] = 1 AS converged",
-        )
+    smells = for_every_measure(totals, corpus.smells).fillna(0, ["measured", "creators"])
+    fits = with_model(smells, figures, "left").selectExpr(
+        "smell",
+        "measured",
+        "creators",
+        *(f"model[{i}] AS {name}" for i, name in enumerate(names)),
+        "try_divide(creator_variance, creator_variance + project_variance) AS habit_share",
+        f"model[{len(names)}] = 1 AS converged",
     )
     habits = group_effects(counts, "creator", PREDICTORS, models)
     return fits, habits.selectExpr("creator", "smell", "rows AS projects", "effect AS habit")
@@ -108,15 +113,26 @@ def profile_clusters(corpus: Corpus, clusters: int = 5) -> tuple[DataFrame, Data
     )
 
 
-def _known_counts(corpus: Corpus) -> DataFrame:
-    """One row per original and smell with a count of 0 or more, beside the predictors."""
-    projects = corpus.originals.selectExpr(
+def _first_guess(moments: Row) -> tuple[float, float, float]:
+    """The coefficients that would be right if sizes were log-normal and skill made no difference."""
+    slope = moments.covariance / moments.rate / max(moments.size_variance, 1e-6)
+    slope = min(max(slope, -2.0), 2.0)
+    return log(moments.rate) - slope * (moments.size + slope * moments.size_variance / 2), slope, 0
+
+
+def _with_predictors(corpus: Corpus) -> DataFrame:
+    return corpus.originals.selectExpr(
+        "project_id",
         "creator",
         "ln(bloc) AS size",
         "double(mastery_total) AS mastery",
         *map(quote_name, corpus.smells),
     )
-    return measures_to_rows(projects, corpus.smells, "instances").where("instances >= 0")
+
+
+def _known_counts(projects: DataFrame, smells: list[str]) -> DataFrame:
+    """One row per project and smell with 0 or more ``instances``."""
+    return measures_to_rows(projects, smells, "instances").where("instances >= 0")
 
 
 def smell_growth_regression(spark: SparkSession, data_dir: str) -> DataFrame:

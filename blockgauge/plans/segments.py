@@ -6,6 +6,7 @@ Means are taken over projects, each counting once, and skip a smell's unknown va
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockgauge.catalog import FAMILIES
 from blockgauge.corpus import SEGMENT, Corpus, load_corpus
 from blockgauge.functions.numbers import density, finite
 from blockgauge.operators.measures import measures_to_rows, segment_means, with_subtotal
@@ -13,7 +14,8 @@ from blockgauge.operators.measures import measures_to_rows, segment_means, with_
 
 def family_report(corpus: Corpus, family: str) -> DataFrame:
     """Per segment, the mean value of each smell of one family."""
-    return segment_means(corpus.normalized(*SEGMENT), SEGMENT, corpus.catalog.family(family))
+    corpus.catalog.require(family)
+    return segment_means(corpus.normalized(*SEGMENT), SEGMENT, FAMILIES[family])
 
 
 def clone_scope_report(corpus: Corpus) -> DataFrame:

@@ -6,19 +6,19 @@ from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType
 
-from blockgauge.catalog import FAMILIES
+from blockgauge.catalog import FAMILIES, Catalog
 from blockgauge.corpus import SEGMENT, Corpus, StudyRules
 from blockgauge.functions.names import quote_name
 from blockgauge.plans import risk, scripts, segments, summary
 from blockgauge.plans.thresholds import PERCENTS
-from blockgauge.schemas import COLLECTION_TABLES, CREATORS, METADATA
+from blockgauge.schemas import COLLECTION_TABLES
 from blockgauge.sources.bson_files import read_dump, unpack_dump
 from blockgauge.sources.database import Address, Options, read_collection
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.json_lines import read_export
-from blockgauge.sources.samples import loading_schemas, read_samples, unpack_samples
+from blockgauge.sources.samples import export_schemas, loading_schemas, read_samples, unpack_samples
 from blockgauge.sources.tables import concurrently, publish, publish_all, read_table
 from blockgauge.storage import materialize, output_folder, staged
 
@@ -57,6 +57,7 @@ def run_study(
     stops the run before anything is written.
     """
     schemas = loading_schemas(read_samples(spark, sample_dir))
+    Catalog.from_schema(schemas["reports"], rules.aliases).require(*FAMILIES)
     collections = {
         name: read_collection(spark, Address(source, database, name), schemas.get(name), options)
         for name in COLLECTION_TABLES
@@ -75,7 +76,7 @@ def run_json_study(
     export: DataFrame, sample_dir: str, output_dir: str, rules: StudyRules = StudyRules()
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a JSON export."""
-    intake = read_export(export, _export_schemas(export.sparkSession, sample_dir))
+    intake = read_export(export, export_schemas(read_samples(export.sparkSession, sample_dir)))
     return _study_intake(intake, output_dir, rules)
 
 
@@ -87,7 +88,7 @@ def run_bson_study(
     rules: StudyRules = StudyRules(),
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a BSON dump."""
-    intake = read_dump(spark, dump_dir, _export_schemas(spark, sample_dir))
+    intake = read_dump(spark, dump_dir, export_schemas(read_samples(spark, sample_dir)))
     return _study_intake(intake, output_dir, rules)
 
 
@@ -113,8 +114,6 @@ def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
 @contextmanager
 def _joined_once(corpus: Corpus) -> Iterator[Corpus]:
     """The corpus with its joined table stored, cut down to what the reports read."""
-    for family in FAMILIES:
-        corpus.catalog.family(family)
     needed = corpus.joined.selectExpr(
         *("project_id", "creator", "original", "mastery_total", "script", "bloc", *SEGMENT),
         "struct(PS.bloc, PS.blocPerScript) AS PS",
@@ -131,16 +130,11 @@ def _publish_findings(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
     return publish_all(tables, output_dir)
 
 
-def _export_schemas(spark: SparkSession, sample_dir: str) -> dict[str, StructType]:
-    sampled = loading_schemas(read_samples(spark, sample_dir))
-    return {"metadata": METADATA, **sampled, "creators": CREATORS}
-
-
 def _study_intake(intake: Intake, output_dir: str, rules: StudyRules) -> dict[str, DataFrame]:
     with intake.staged() as decoded:
         publish(decoded.rejected(), output_dir, "quarantine")
-        collections = {name: decoded.latest(name).drop(*intake.position) for name in COLLECTION_TABLES}
-        return _publish_findings(Corpus.of(**collections, rules=rules), output_dir)
+        corpus = Corpus.of(**decoded.latest_collections(), rules=rules)
+        return _publish_findings(corpus, output_dir)
 
 
 def _side_by_side(reports: Mapping[str, DataFrame]) -> DataFrame:

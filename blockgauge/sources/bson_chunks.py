@@ -10,37 +10,50 @@ the chain from byte 0 arrives exactly at it, and where the chain arrives elsewhe
 walked again from that point. Wrong guesses therefore cost time, but never change the result.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from blockgauge.operators.batches import flat_map_rows
+from blockgauge.schemas import LONG, TEXT, struct
 from blockgauge.sources.bson_decode import frames, is_well_formed
-from blockgauge.sources.files import read_range
+from blockgauge.sources.files import list_files, read_range
 from blockgauge.storage import materialize
 
 CHUNK_BYTES = 64 * 2**20
 
+# A run of documents in a file of ``size`` bytes, and whether the framing ends with it.
+WALK = struct(path=TEXT, size=LONG, start=LONG, stop=LONG, last=BooleanType())
 
-def file_chunks(spark: SparkSession, sizes: Mapping[str, int], chunk_bytes: int) -> DataFrame:
-    """The ``path``, ``start``, ``stop`` and ``unread`` of the chunks of the given files."""
+
+def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of the given files, or of the BSON files in the given folders.
+
+    Each says where its bytes are: in ``path``, whose ``file_id`` is its name if that is a number.
+    """
+    sizes = {}
+    for path in paths:
+        sizes |= list_files(spark, path, ".bson")
     listing = {"path": list(sizes), "size": list(sizes.values())}
     files = spark.createDataFrame(
         pa.table(listing, pa.schema({"path": pa.string(), "size": pa.int64()}))
     )
     is_large = F.col("size") > chunk_bytes
     chunks = files.where(~is_large).selectExpr("path", "0L AS start", "size AS stop", "0L AS unread")
-    tasks = max(1, sum(sizes.values()) // chunk_bytes, min(len(sizes), _cores(spark)))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(sum(sizes.values()) // chunk_bytes + 1, min(len(sizes), cores))
     if any(size > chunk_bytes for size in sizes.values()):
         chunks = chunks.union(_split(files.where(is_large), chunk_bytes, tasks))
-    return chunks.repartition(tasks)
+    file_id = F.regexp_extract("path", r"/(-?\d+)\.bson$", 1).try_cast("long")
+    return chunks.repartition(tasks).select(file_id.alias("file_id"), "*")
 
 
-def content_chunks(files: DataFrame, ids: Sequence[str], chunk_bytes: int = 2**20) -> DataFrame:
-    """Chunks of files that a table holds as ``content``, each with its bytes, spread over tasks."""
+def table_chunks(files: DataFrame, chunk_bytes: int = 2**20) -> DataFrame:
+    """The chunks of files that a table holds as ``content``, each with its bytes as ``content``."""
 
     def cut(file: dict) -> Iterator[dict]:
         data, start, stop = file.pop("content") or b"", 0, 0
@@ -50,14 +63,24 @@ def content_chunks(files: DataFrame, ids: Sequence[str], chunk_bytes: int = 2**2
                 start = stop
         yield file | {"start": start, "unread": len(data) - stop, "content": data[start:stop]}
 
-    schema = files.selectExpr(*ids, "0L AS start", "0L AS unread", "content").schema
-    return flat_map_rows(files.select(*ids, "content"), cut, schema, batch_rows=64).hint("rebalance")
+    schema = StructType([*files.schema, *struct(start=LONG, unread=LONG)])
+    return flat_map_rows(files, cut, schema, batch_rows=64).hint("rebalance")
+
+
+def file_columns(chunks: DataFrame) -> list[str]:
+    """The columns of chunks that say which file they belong to."""
+    return [name for name in chunks.columns if name not in ("start", "stop", "unread", "content")]
+
+
+def chunk_content(chunk: dict) -> bytes:
+    if "content" in chunk:
+        return chunk["content"]
+    return read_range(chunk["path"], chunk["start"], chunk["stop"])
 
 
 def _split(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
     def walk(starts: DataFrame) -> DataFrame:
-        schema = starts.selectExpr("path", "size", "start", "0L AS stop", "true AS last").schema
-        return flat_map_rows(starts, lambda row: _walk(chunk_bytes=chunk_bytes, **row), schema)
+        return flat_map_rows(starts, lambda row: _walk(chunk_bytes=chunk_bytes, **row), WALK)
 
     ranges = files.selectExpr("*", f"explode(sequence(0, size - 1, {chunk_bytes}L)) AS start")
     walks = materialize(walk(ranges.selectExpr("*", "start > 0 AS guess").repartition(tasks)))
@@ -100,7 +123,3 @@ def _from_first_byte(walks: pa.Table) -> pa.Table:
     while not chain[-1]["last"]:
         chain.append(by_start[chain[-1]["stop"]])
     return pa.Table.from_pylist(chain, walks.schema)
-
-
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism

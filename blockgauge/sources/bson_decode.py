@@ -11,6 +11,8 @@ from struct import unpack_from
 
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from blockgauge.functions.names import source_name
+
 # The type bytes of the format.
 DOUBLE, STRING, DOCUMENT, ARRAY, BINARY, UNDEFINED, OBJECT_ID, BOOLEAN, DATETIME = range(1, 10)
 NULL, REGEX, POINTER, CODE, SYMBOL, SCOPED_CODE, INT32, TIMESTAMP, INT64, DECIMAL = range(10, 20)
@@ -25,14 +27,16 @@ OVERHEADS |= {CODE: 4, SYMBOL: 4, SCOPED_CODE: 0}
 # A run of numbers with ASCII names. They are most of the bytes, and one match checks them all.
 NUMBERS = re.compile(rb"(?:[\x01\x12][\x01-\x7f]*\0.{8}|\x10[\x01-\x7f]*\0.{4})*", re.DOTALL)
 
-# Metadata that marks a text column as holding object ids in hexadecimal.
-OBJECT_ID_METADATA = {"bson_type": "objectId"}
-
 Reader = Callable[[bytes, int, int], object]
 
 
 def object_id_field(name: str) -> StructField:
-    return StructField(name, StringType(), metadata=OBJECT_ID_METADATA)
+    """A text column that holds object ids in hexadecimal, and is read and written as such."""
+    return StructField(name, StringType(), metadata={"object_id": True})
+
+
+def holds_object_ids(field: StructField) -> bool:
+    return field.metadata.get("object_id", False)
 
 
 def frames(data: bytes, start: int, size: int) -> Iterator[tuple[int, int]]:
@@ -92,33 +96,17 @@ def elements(data: bytes, position: int, last: int) -> Iterator[tuple[int, str,
         yield kind, name, start, position
 
 
-def readers(data_type: DataType) -> dict[int, Reader]:
+def readers(data_type: DataType, object_ids: bool = False) -> dict[int, Reader]:
     """How to read each BSON type that fits a column type. Values of other types read as null."""
     if isinstance(data_type, StructType):
-        object_id = {OBJECT_ID: lambda data, start, stop: data[start:stop].hex()}
-        fields = {
-            f.name: object_id if f.metadata == OBJECT_ID_METADATA else readers(f.dataType)
-            for f in data_type
-        }
-        return {
-            DOCUMENT: lambda data, start, stop: {
-                name: fields[name].get(kind, _null)(data, begin, end)
-                for kind, name, begin, end in elements(data, start + 4, stop - 1)
-                if name in fields
-            }
-        }
+        return {DOCUMENT: _struct_reader(data_type)}
     if isinstance(data_type, ArrayType):
-        items = readers(data_type.elementType)
-        return {
-            ARRAY: lambda data, start, stop: [
-                items.get(kind, _null)(data, begin, end)
-                for kind, _, begin, end in elements(data, start + 4, stop - 1)
-            ]
-        }
-    integers = {INT32: _number("<i"), INT64: _number("<q")}
+        return {ARRAY: _list_reader(readers(data_type.elementType, object_ids))}
+    if object_ids:
+        return {OBJECT_ID: lambda data, start, stop: data[start:stop].hex()}
     scalars = {
-        "bigint": integers,
-        "double": {kind: _number(form, float) for kind, form in _NUMBER_FORMS.items()},
+        "bigint": {INT32: _number("<i", int), INT64: _number("<q", int)},
+        "double": {INT32: _number("<i"), INT64: _number("<q"), DOUBLE: _number("<d")},
         "boolean": {BOOLEAN: _number("?", bool)},
         "string": {STRING: lambda data, start, stop: data[start + 4 : stop - 1].decode()},
         "binary": {BINARY: lambda data, start, stop: data[start + 5 : stop]},
@@ -130,10 +118,24 @@ def readers(data_type: DataType) -> dict[int, Reader]:
     return scalars[data_type.simpleString()]
 
 
-_NUMBER_FORMS = {DOUBLE: "<d", INT32: "<i", INT64: "<q"}
+def _struct_reader(schema: StructType) -> Reader:
+    columns = {source_name(field): field.name for field in schema}
+    fields = {source_name(f): readers(f.dataType, holds_object_ids(f)) for f in schema}
+    return lambda data, start, stop: {
+        columns[name]: fields[name].get(kind, _null)(data, begin, end)
+        for kind, name, begin, end in elements(data, start + 4, stop - 1)
+        if name in fields
+    }
+
+
+def _list_reader(items: dict[int, Reader]) -> Reader:
+    return lambda data, start, stop: [
+        items.get(kind, _null)(data, begin, end)
+        for kind, _, begin, end in elements(data, start + 4, stop - 1)
+    ]
 
 
-def _number(form: str, convert: type = int) -> Reader:
+def _number(form: str, convert: type = float) -> Reader:
     return lambda data, start, _: convert(unpack_from(form, data, start)[0])
 
 

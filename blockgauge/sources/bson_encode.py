@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import types as T
 
+from blockgauge.functions.names import source_name
 from blockgauge.sources import bson_decode as bson
 
 
@@ -18,12 +19,8 @@ def encode_batch(batch: pa.RecordBatch, schema: T.StructType) -> bytes:
 
 
 def _field(field: T.StructField, column: pa.Array) -> pa.Array:
-    if field.metadata == bson.OBJECT_ID_METADATA:
-        ids = [None if text is None else bytes.fromhex(text) for text in column.to_pylist()]
-        value = bson.OBJECT_ID, pa.array(ids, pa.binary(12)).cast(pa.binary())
-    else:
-        value = _value(field.dataType, column)
-    return _element(field.name.encode(), column, *value)
+    value = _value(field.dataType, column, bson.holds_object_ids(field))
+    return _element(source_name(field).encode(), column, *value)
 
 
 def _element(name: bytes | pa.Array, column: pa.Array, kind: int, value: pa.Array) -> pa.Array:
@@ -32,12 +29,23 @@ def _element(name: bytes | pa.Array, column: pa.Array, kind: int, value: pa.Arra
     return _concat(kinds, name, b"\0", pc.if_else(known, value, b""))
 
 
-def _value(data_type: T.DataType, column: pa.Array) -> tuple[int, pa.Array]:
+def _value(data_type: T.DataType, column: pa.Array, object_ids: bool) -> tuple[int, pa.Array]:
     """The BSON type of a column, and the bytes of each of its values."""
     if isinstance(data_type, T.StructType):
         return bson.DOCUMENT, _document(_concat(*map(_field, data_type, column.flatten())))
     if isinstance(data_type, T.ArrayType):
-        return bson.ARRAY, _document(_list_elements(data_type.elementType, column))
+        items, sizes = column.flatten(), column.value_lengths().fill_null(0).to_numpy()
+        places = pa.array(np.arange(len(items)) - (sizes.cumsum() - sizes).repeat(sizes))
+        value = _value(data_type.elementType, items, object_ids)
+        return bson.ARRAY, _gathered(_element(_text(places), items, *value), sizes)
+    if isinstance(data_type, T.MapType):
+        entries = column.cast(pa.list_(column.type.field(0)))
+        (keys, items), sizes = entries.flatten().flatten(), entries.value_lengths().fill_null(0)
+        value = _value(data_type.valueType, items, object_ids)
+        return bson.DOCUMENT, _gathered(_element(_text(keys), items, *value), sizes.to_numpy())
+    if object_ids:
+        ids = [None if text is None else bytes.fromhex(text) for text in column.to_pylist()]
+        return bson.OBJECT_ID, pa.array(ids, pa.binary(12)).cast(pa.binary())
     if isinstance(data_type, T.IntegralType):
         return bson.INT64, _packed(column, "<i8")
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
@@ -48,7 +56,7 @@ def _value(data_type: T.DataType, column: pa.Array) -> tuple[int, pa.Array]:
         microseconds = column.cast(pa.timestamp("us")).cast(pa.int64()).fill_null(0).to_numpy()
         return bson.DATETIME, _packed(pa.array(microseconds // 1000), "<i8")
     if isinstance(data_type, T.StringType):
-        text = column.cast(pa.binary())
+        text = _text(column)
         return bson.STRING, _concat(_length(text, plus=1), text, b"\0")
     if isinstance(data_type, T.BinaryType):
         content = column.cast(pa.binary())
@@ -56,14 +64,14 @@ def _value(data_type: T.DataType, column: pa.Array) -> tuple[int, pa.Array]:
     raise TypeError(f"cannot write {data_type.simpleString()} values as BSON")
 
 
-def _list_elements(element_type: T.DataType, lists: pa.Array) -> pa.Array:
-    """Each list's elements, named 0, 1, 2 and so on, and joined."""
-    items, sizes = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
-    offsets = np.concatenate([[0], sizes.cumsum()])
-    places = np.arange(len(items)) - offsets[:-1].repeat(sizes)
-    names = pa.array(places).cast(pa.string()).cast(pa.binary())
-    encoded = _element(names, items, *_value(element_type, items))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, encoded), b"")
+def _gathered(elements: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Documents made of consecutive runs of elements."""
+    runs = pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]), elements)
+    return _document(pc.binary_join(runs, b""))
+
+
+def _text(values: pa.Array) -> pa.Array:
+    return values.cast(pa.string()).cast(pa.binary())
 
 
 def _document(body: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ A *dump* is a folder that holds each collection as ``<collection>.bson`` or as a
 """
 
 import posixpath
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -15,83 +15,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from blockgauge.functions.names import quote_name
+from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import LONG, TEXT, struct
 from blockgauge.sources import bson_decode as bson
-from blockgauge.sources.bson_chunks import CHUNK_BYTES, content_chunks, file_chunks
+from blockgauge.sources.bson_chunks import chunk_content, file_chunks, file_columns
 from blockgauge.sources.bson_encode import encode_batch
-from blockgauge.sources.files import (
-    NamedBytes,
-    list_files,
-    read_range,
-    safe_name,
-    write_files,
-    write_partitions,
-)
+from blockgauge.sources.bson_schema import infer_bson_schema
+from blockgauge.sources.files import NamedBytes, safe_name, write_files, write_partitions
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.pairs import keyed_documents
 from blockgauge.sources.tables import concurrently
 from blockgauge.storage import SharedPath, new_folder
 
+POSITION = ("file_id", "path", "byte_offset")
 RECORD = struct(byte_offset=LONG, byte_length=LONG, reason=TEXT)
 
 
-def read_bson(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: StructType | None,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """One row per record of the given files or folders, so that every byte is accounted for.
+def read_bson(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The well-formed documents of a file or folder. Without a schema, a first pass infers one."""
+    return read_bson_pairs(spark, path, schema).select("value.*")
 
-    The columns are ``file_id``, ``path``, ``byte_offset``, ``byte_length`` and ``reason``: null
-    for a well-formed document, ``malformed`` for any other, after which reading goes on,
-    ``unread`` for an end of a file that cannot be framed, and ``empty`` for a file without bytes.
-    With a schema there is also the ``document``, and whether it ``has_id``. A missing field or a
-    value of the wrong kind is null.
-    """
-    sizes = {}
-    for path in [paths] if isinstance(paths, str) else paths:
-        sizes |= list_files(spark, path, ".bson")
-    file_id = F.regexp_extract("path", r"/(-?\d+)\.bson$", 1).try_cast("long")
-    chunks = file_chunks(spark, sizes, chunk_bytes).withColumn("file_id", file_id)
-    return _decode(chunks, ["file_id", "path"], schema)
-
-
-def read_bson_pairs(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType
-) -> DataFrame:
-    """Every well-formed document whole as ``value``, with its ``_id`` as ``key``."""
-    documents = read_bson(spark, paths, schema).where("reason IS NULL")
-    return documents.selectExpr(
-        "file_id", "path", "byte_offset", "document._id AS key", "document AS value"
+
+def read_bson_pairs(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Every well-formed document as ``value``, with its ``_id`` as ``key``, and where it lies."""
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"there is no file or folder {path}")
+    chunks = file_chunks(spark, path)
+    schema = schema or infer_bson_schema(chunks) or struct(_id=TEXT)
+    key = "document._id" if "_id" in schema.names else "null"
+    return (
+        decode_chunks(chunks, schema)
+        .where("reason IS NULL")
+        .selectExpr(*POSITION, "byte_length", "has_id", f"{key} AS key", "document AS value")
     )
 
 
-def read_bson_column(files: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """What ``read_bson`` gives, for files held in a ``content`` column. Other columns are kept."""
-    ids = [name for name in files.columns if name != "content"]
-    return _decode(content_chunks(files, ids), ids, schema)
+def decode_chunks(chunks: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """One row per record of the chunks' files, so that every byte is accounted for.
+
+    Beside the file's columns there are ``byte_offset``, ``byte_length`` and ``reason``: null for a
+    well-formed document, ``malformed`` for any other, after which reading goes on, ``unread`` for
+    an end of a file that cannot be framed, and ``empty`` for a file without bytes. With a schema
+    there is also the ``document``, and whether it ``has_id``. A missing field or a value of the
+    wrong kind is null.
+    """
+    ids = file_columns(chunks)
+    result = StructType([*chunks.select(*ids).schema, *RECORD])
+    read = None
+    if schema is not None:
+        result.add("has_id", BooleanType()).add("document", schema)
+        read = bson.readers(schema)[bson.DOCUMENT]
+
+    def records(chunk: dict) -> Iterator[dict]:
+        file = {name: chunk[name] for name in ids}
+        data, base, stop = chunk_content(chunk), chunk["start"], 0
+        for start, stop in bson.frames(data, 0, len(data)):
+            record = dict(file, byte_offset=base + start, byte_length=stop - start)
+            if not bson.is_well_formed(data, start, stop):
+                record["reason"] = "malformed"
+            elif read:
+                document = read(data, start, stop)
+                record.update(document=document, has_id="_id" in document)
+            yield record
+        if unread := len(data) - stop + chunk["unread"]:
+            yield dict(file, byte_offset=base + stop, byte_length=unread, reason="unread")
+        elif base + stop == 0:
+            yield dict(file, byte_offset=0, byte_length=0, reason="empty")
+
+    return flat_map_rows(chunks, records, result)
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructType]) -> Intake:
     """The named collections of a dump. Usable documents are well-formed and have a fitting id."""
     if not SharedPath(spark, dump_dir).exists():
         raise FileNotFoundError(f"there is no dump folder {dump_dir}")
-    position = ("file_id", "path", "byte_offset")
-    parts = (
-        read_bson(spark, [f"{dump_dir}/{name}", f"{dump_dir}/{name}.bson"], schema).select(
-            *position,
-            "byte_length",
-            F.lit(name).alias("collection"),
-            F.expr("coalesce(reason, if(document._id IS NULL, 'bad_id', null)) AS reason"),
-            F.expr(f"document AS {quote_name(name)}"),
+    parts = []
+    for name, schema in schemas.items():
+        chunks = file_chunks(spark, f"{dump_dir}/{name}", f"{dump_dir}/{name}.bson")
+        parts.append(
+            decode_chunks(chunks, schema).selectExpr(
+                *POSITION,
+                "byte_length",
+                f"{quote_text(name)} AS collection",
+                "coalesce(reason, if(document._id IS NULL, 'bad_id', null)) AS reason",
+                f"document AS {quote_name(name)}",
+            )
         )
-        for name, schema in schemas.items()
-    )
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return Intake(records, position, tuple(schemas))
+    return Intake(records, POSITION, tuple(schemas))
 
 
 def write_bson(documents: DataFrame, folder: str, key: str | None = None) -> None:
@@ -118,34 +130,6 @@ def unpack_dump(files: DataFrame) -> str:
     return dump_dir
 
 
-def _decode(chunks: DataFrame, ids: Sequence[str], schema: StructType | None) -> DataFrame:
-    result = StructType([*chunks.select(*ids).schema, *RECORD])
-    read = None
-    if schema is not None:
-        result.add("has_id", BooleanType()).add("document", schema)
-        read = bson.readers(schema)[bson.DOCUMENT]
-
-    def records(chunk: dict) -> Iterator[dict]:
-        file, base, stop = {name: chunk[name] for name in ids}, chunk["start"], 0
-        data = chunk.get("content")
-        if data is None:
-            data = read_range(chunk["path"], base, chunk["stop"])
-        for start, stop in bson.frames(data, 0, len(data)):
-            record = dict(file, byte_offset=base + start, byte_length=stop - start)
-            if not bson.is_well_formed(data, start, stop):
-                record["reason"] = "malformed"
-            elif read:
-                document = read(data, start, stop)
-                record.update(document=document, has_id="_id" in document)
-            yield record
-        if unread := len(data) - stop + chunk["unread"]:
-            yield dict(file, byte_offset=base + stop, byte_length=unread, reason="unread")
-        elif base + stop == 0:
-            yield dict(file, byte_offset=0, byte_length=0, reason="empty")
-
-    return flat_map_rows(chunks, records, result)
-
-
 def _write(documents: DataFrame, folder: str) -> None:
     schema = documents.schema
 

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -17,14 +18,18 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
+    StructField,
     StructType,
 )
 
-from blockgauge.functions.json_values import SOURCE_NAME
+from blockgauge.functions.names import SOURCE_NAME
 
 # The names that lead to a value, with None for "an element of", and the kind of that value.
 Sighting = tuple[Sequence[str | None], str]
 
+# Documents with more distinct paths than this use their keys as data, and make no table.
+MAX_PATHS = 100_000
+
 SCALAR_TYPES = {
     frozenset({"int"}): LongType(),
     frozenset({"float"}): DoubleType(),
@@ -51,11 +56,7 @@ def sightings(text: str, wide_integers: type = float) -> set[Sighting]:
 
 
 def infer_schema(seen: Iterable[Sighting]) -> StructType:
-    """The schema that holds all the sighted values, its fields in name order.
-
-    Spark and Parquet take names that differ only in case for the same, so all but the first of
-    them get underscores appended; their metadata keeps the name they have in the documents.
-    """
+    """The schema that holds all the sighted values, its fields in name order."""
     root = _Field()
     for path, kind in seen:
         node = root
@@ -65,6 +66,33 @@ def infer_schema(seen: Iterable[Sighting]) -> StructType:
     return root.as_struct()
 
 
+def distinct_columns(fields: Iterable[StructField]) -> StructType:
+    """A struct of the fields that can be stored as a table, which an empty struct cannot.
+
+    Spark and Parquet take names that differ only in case for the same, so all but the first of
+    them get underscores appended; their metadata keeps the name they have in the documents.
+    """
+    schema, taken = StructType(), set()
+    for member in fields:
+        if member.dataType == StructType():
+            continue
+        column = member.name
+        while not column or column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        renamed = {} if column == member.name else {SOURCE_NAME: member.name}
+        schema.add(column, member.dataType, metadata=member.metadata | renamed)
+    return schema
+
+
+def take_paths(paths: DataFrame) -> list[Row]:
+    """The aggregated paths that a schema is built from. Raises if they are too many for one."""
+    rows = paths.take(MAX_PATHS + 1)
+    if len(rows) > MAX_PATHS:
+        raise ValueError(f"the documents have over {MAX_PATHS} distinct paths; declare a schema")
+    return rows
+
+
 def _walk(document: dict) -> Iterator[Sighting]:
     pending = [((), document)]
     while pending:
@@ -90,13 +118,5 @@ class _Field:
         return SCALAR_TYPES.get(kinds, StringType())
 
     def as_struct(self) -> StructType:
-        schema, taken = StructType(), set()
-        for name, member in sorted(self.members.items()):
-            data_type, column = member.data_type(), name
-            if data_type == StructType():
-                continue
-            while not column or column.lower() in taken:
-                column += "_"
-            taken.add(column.lower())
-            schema.add(column, data_type, metadata=None if column == name else {SOURCE_NAME: name})
-        return schema
+        members = sorted(self.members.items())
+        return distinct_columns(StructField(name, member.data_type()) for name, member in members)

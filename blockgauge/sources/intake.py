@@ -44,3 +44,7 @@ class Intake:
         """The last usable version of each document, as columns beside its position."""
         versions = self.usable(collection).select(*self.position, "document.*")
         return latest_per_key(versions, ["_id"], self.position)
+
+    def latest_collections(self) -> dict[str, DataFrame]:
+        """Each collection as a table of its documents' last usable versions."""
+        return {name: self.latest(name).drop(*self.position) for name in self.collections}

@@ -10,7 +10,7 @@ from blockgauge.functions.json_values import JsonValue
 from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import TEXT, struct
-from blockgauge.sources.inference import infer_schema, sightings
+from blockgauge.sources.inference import infer_schema, sightings, take_paths
 from blockgauge.sources.intake import Intake
 
 # The document of a line, and whether it is exactly one JSON object, after ``parse_lines``.
@@ -18,9 +18,6 @@ DOCUMENT = JsonValue("parsed", "$[0]")
 IS_JSON = f"({JsonValue('parsed', '$[1]').cast('bigint')} <=> xxhash64(body))"
 IS_OBJECT = f"({IS_JSON} AND {DOCUMENT.fits(StructType())})"
 
-# Documents with more distinct paths than this use their keys as data, and make no table.
-MAX_PATHS = 100_000
-
 
 def parse_lines(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
     """The lines of the given collections, with their body ``parsed``.
@@ -78,9 +75,7 @@ def infer_schemas(lines: DataFrame, collections: Sequence[str]) -> dict[str, Str
         .agg(F.any_value("body").alias("body"))
     )
     schema = struct(collection=TEXT, path=ArrayType(TEXT), kind=TEXT)
-    seen = flat_map_rows(examples, paths, schema).distinct().take(MAX_PATHS + 1)
-    if len(seen) > MAX_PATHS:
-        raise ValueError(f"the documents have over {MAX_PATHS} distinct paths; declare a schema")
+    seen = take_paths(flat_map_rows(examples, paths, schema).distinct())
     return {
         name: infer_schema((row.path, row.kind) for row in seen if row.collection == name)
         for name in collections

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from blockgauge.schemas import CREATORS, METADATA
 from blockgauge.sources.files import safe_name, write_files
 from blockgauge.sources.inference import infer_schema, sightings
 from blockgauge.storage import new_folder
@@ -59,3 +60,8 @@ def loading_schemas(
         if finding.name == "EFGS" and "size" in finding.dataType.names:
             finding.dataType["size"].dataType = DoubleType()
     return schemas
+
+
+def export_schemas(samples: DataFrame) -> dict[str, StructType]:
+    """The schemas of all four collections of an export: two declared, and two by example."""
+    return {"metadata": METADATA, **loading_schemas(samples), "creators": CREATORS}

@@ -53,7 +53,8 @@ def publish(
     path = f"{output_folder(spark, output_dir)}/{name}"
     options = FORMAT_OPTIONS[file_format]
     result.write.format(file_format).options(**options).mode("overwrite").save(path)
-    return spark.read.format(file_format).options(**options).schema(result.schema).load(path)
+    # CSV holds null as nothing and empty text as "". Its default null marker would match both.
+    return spark.read.load(path, file_format, result.schema, nullValue="\0", **options)
 
 
 def publish_all(results: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
