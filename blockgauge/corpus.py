@@ -18,6 +18,7 @@ from blockgauge.catalog import ALIASES, Catalog
 from blockgauge.functions.levels import PROFICIENT, mastery_level, size_level
 from blockgauge.functions.names import quote_name
 from blockgauge.functions.numbers import ColumnOrName, finite
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.sources.tables import read_collections
 
 # Conditions on the joined table. They name stored fields, so that they reach the scans.
@@ -89,8 +90,8 @@ class Corpus:
             *catalog.counts(),
             F.expr("DC.interSpriteClone AS dc_inter"),
         )
-        joined = described_projects(metadata, metrics, creators, rules).join(findings, "project_id")
-        return cls(metadata, joined, catalog, rules)
+        projects = _described_projects(metadata, metrics, creators, rules)
+        return cls(metadata, projects.join(findings, "project_id"), catalog, rules)
 
     @property
     def analyzed(self) -> DataFrame:
@@ -117,18 +118,22 @@ class Corpus:
         return self.originals.select(*columns, *self.catalog.values())
 
 
-def described_projects(
+def candidate_originals(metadata: DataFrame, metrics: DataFrame, creators: DataFrame) -> DataFrame:
+    """The projects that are originals once they have a report, for jobs in which reports change."""
+    return _described_projects(metadata, metrics, creators).where(IS_ANALYZED).where(IS_ORIGINAL)
+
+
+def _described_projects(
     metadata: DataFrame, metrics: DataFrame, creators: DataFrame, rules: StudyRules = StudyRules()
 ) -> DataFrame:
-    """The joined table without the reports, for jobs in which those change.
+    """The joined table without the reports.
 
-    Creators are joined first. Only narrow metadata rows then go through the one shuffle that can
-    be skewed, and as no later step relies on its partitioning, adaptive execution is free to split
-    a prolific creator among tasks. The wide rows move once, by project.
+    Creators are joined first. Only narrow metadata rows then go through the shuffle by creator, in
+    which prolific accounts are salted, and the wide rows move once, by project.
     """
     blocks = finite("PS.bloc")
     return (
-        metadata.join(creator_scores(creators), "creator")
+        join_many_to_one(metadata, creator_scores(creators), ["creator"], spread=["_id"])
         .join(metrics, "_id")
         .withColumnRenamed("_id", "project_id")
         .select(

@@ -45,25 +45,14 @@ class JsonValue:
     def cast(self, sql_type: str) -> str:
         return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
 
-    def shape(self) -> str:
-        """The names and kinds of everything in the value, as one text."""
-        return f"schema_of_variant({self._variant()})"
-
-    def field_names(self) -> str:
-        """The keys of an object. Casting the values to empty structs avoids copying them."""
-        return f"map_keys({self.cast('map<string,struct<>>')})"
-
-    def is_missing(self) -> str:
-        """Whether the value is absent or null."""
-        return f"coalesce({self.shape()} = 'VOID', true)"
-
     def fits(self, data_type: DataType) -> str:
         """Whether the value is of the type's kind, whatever an object or a list holds."""
         if isinstance(data_type, StructType):
             return f"({self.cast('struct<>')} IS NOT NULL)"
         if isinstance(data_type, ArrayType):
             return f"({self.cast('array<struct<>>')} IS NOT NULL)"
-        return f"(substring_index({self.shape()}, '(', 1) IN ({ACCEPTED[data_type]}))"
+        value = self.root if self.path == "$" else self.cast("variant")
+        return f"(substring_index(schema_of_variant({value}), '(', 1) IN ({ACCEPTED[data_type]}))"
 
     def read(self, data_type: DataType, anything_as_text: bool = False) -> str:
         """The value as the given type. ``anything_as_text`` lets text columns take any kind."""
@@ -85,9 +74,6 @@ class JsonValue:
             value = self.cast(data_type.simpleString())
         return f"if({self.fits(data_type)}, {value}, null)"
 
-    def _variant(self) -> str:
-        return self.root if self.path == "$" else self.cast("variant")
-
 
 def _utc_time(text: str) -> str:
     """ISO text as a time in UTC. Text without an offset is in UTC already."""

@@ -8,7 +8,7 @@ MEDIUM_BLOCKS, LARGE_BLOCKS = 300, 1000
 
 # Each mastery level spans seven points of a creator's score.
 POINTS_PER_LEVEL = 7
-BASIC, DEVELOPING, PROFICIENT = 1, 2, 3
+BASIC, PROFICIENT = 1, 3
 
 
 def mastery_level(score: Column) -> Column:

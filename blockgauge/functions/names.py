@@ -5,7 +5,7 @@ instead of one for each operation.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,18 @@ def leaf_fields(schema: StructType) -> Iterator[tuple[StructField, ...]]:
             yield (field,)
 
 
+def only_leaves(schema: StructType, names: Container[str]) -> StructType:
+    """The schema cut down to the leaves with the given names, at whatever depth they are."""
+    kept = StructType()
+    for field in schema:
+        if not isinstance(field.dataType, StructType):
+            if field.name in names:
+                kept.add(field)
+        elif inner := only_leaves(field.dataType, names):
+            kept.add(field.name, inner)
+    return kept
+
+
 def flat_column(*path: str) -> Column:
     """A nested field as a top-level column in snake case: ``DC.groupSize`` as ``dc_group_size``."""
     name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(path)).lower()

@@ -1,4 +1,7 @@
-"""Ratios and percentages that stay exact where a result depends on the last digit."""
+"""Ratios and percentages that stay exact where a result depends on the last digit.
+
+Arguments given as text are SQL expressions, such as a column name or an aggregate.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,10 +9,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def is_finite(value: ColumnOrName) -> Column:
     """False for the infinities, and for NaN, which Spark orders above them."""
     return F.abs(value) < float("inf")
@@ -17,7 +16,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return F.when(is_finite(value), as_column(value))
+    return F.when(is_finite(value), F.col(value) if isinstance(value, str) else value)
 
 
 def density(count: str) -> Column:
@@ -25,40 +24,34 @@ def density(count: str) -> Column:
     return F.expr(f"try_divide(zeroifnull({count}), bloc)")
 
 
-def quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division, which is null instead of an error when the divisor is 0."""
-    return F.call_function("div", dividend, F.when(divisor != 0, divisor))
-
-
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``100 * part / whole``, unrounded, and null when ``whole`` is 0."""
-    return F.try_divide(as_column(part) * 100.0, whole)
+    return F.expr(f"try_divide(100D * {part}, {whole})")
 
 
-def percent_rounded(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The percentage of two counts to two decimals, halves to even.
+def percent_rounded(part: str, whole: str) -> Column:
+    """The percentage of two counts to two decimals, halves to even, and null when ``whole`` is 0.
 
     Rounding is decided on integers: a half such as 2.675 has no exact form as a double.
     """
-    scaled, whole = as_column(part).cast("long") * 10_000, as_column(whole)
-    hundredths = quotient(scaled, whole)
-    rounds_up = (scaled - hundredths * whole) * 2 + hundredths.bitwiseAND(1) > whole
-    return (hundredths + rounds_up.cast("long")) / 100
+    hundredths = f"(10000L * {part} div if({whole} = 0, null, {whole}))"
+    remainder = f"(10000L * {part} - {hundredths} * {whole})"
+    return F.expr(f"({hundredths} + int(2 * {remainder} + ({hundredths} & 1) > {whole})) / 100")
 
 
-def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent_text(part: str, whole: str) -> Column:
     """The percentage of two counts as text such as ``12.30%``, and null when ``whole`` is 0."""
-    return F.concat(percent_rounded(part, whole).cast("decimal(20,2)").cast("string"), F.lit("%"))
+    return F.concat(percent_rounded(part, whole).cast("decimal(20,2)"), F.lit("%"))
 
 
-def scaled_floor(part: ColumnOrName, whole: ColumnOrName, scale: int) -> Column:
+def scaled_floor(part: str, whole: str, scale: int) -> Column:
     """``floor(scale * part / whole)`` of the exact ratio.
 
     Doubles decide every case but those within a hair of a whole number, which are redone in
     decimals.
     """
-    part, whole = as_column(part), as_column(whole)
-    estimate = F.try_divide(part, whole) * scale
-    exact = quotient(part.try_cast("decimal(27,9)") * scale, whole.try_cast("decimal(27,9)"))
-    is_close_call = (estimate > 0.5) & (F.abs(estimate - F.rint(estimate)) < 1e-6)
-    return F.coalesce(F.when(is_close_call, exact), F.floor(estimate))
+    estimate = f"(try_divide({part}, {whole}) * {scale})"
+    dividend, divisor = (f"try_cast({number} AS decimal(27,9))" for number in (part, whole))
+    is_close_call = f"{estimate} > 0.5 AND abs({estimate} - rint({estimate})) < 1e-6"
+    exact = f"if({is_close_call} AND {divisor} <> 0, {dividend} * {scale} div {divisor}, null)"
+    return F.expr(f"coalesce({exact}, floor({estimate}))")

@@ -1,7 +1,7 @@
 """Running a small Python helper over rows that travel in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
 def flat_map_rows(
     df: DataFrame,
     expand: Callable[[dict], Iterable[dict]],
@@ -19,7 +23,7 @@ def flat_map_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
+        results = chain.from_iterable(map(expand, rows_of(batches)))
         while block := list(islice(results, batch_rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(block, pa.struct(arrow_schema)))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.storage import materialize
 
 
@@ -22,36 +23,26 @@ def trace_to_top(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     on_node = [*keys, "node"]
     parents = links.select(*keys, F.col("parent").alias("node")).distinct()
     walks = links.withColumns({"top": F.col("parent"), "depth": F.lit(1).cast("long")})
-    inner = walks.join(parents, on_node, "left_semi").select(
-        *on_node, "top", "depth", F.lit(True).alias("walking")
-    )
-    inner, walked_before = materialize(inner), None
-    while True:
-        inner = materialize(_jump(inner, inner, keys))
-        walking = inner.where("walking").count()
-        if walking in (0, walked_before):
+    inner = walks.join(parents, on_node, "left_semi")
+    inner = materialize(inner.selectExpr(*on_node, "top", "depth", "true AS walking"))
+    walking = inner_rows = inner.count()
+
+    def jump(walks: DataFrame, known: DataFrame) -> DataFrame:
+        """Extend each walk by the known walk that starts where it stands, if there is one."""
+        onward = known.selectExpr(*keys, "node AS top", "struct(top, depth, walking) AS onward")
+        joined = join_many_to_one(walks, onward, [*keys, "top"], ["node"], "left", inner_rows)
+        extended = {
+            "top": F.expr("coalesce(onward.top, top)"),
+            "depth": F.expr("depth + zeroifnull(onward.depth)"),
+            "walking": F.expr("onward.walking IS TRUE"),
+        }
+        return joined.withColumns(extended).drop("onward")
+
+    while walking:
+        inner = materialize(jump(inner, inner))
+        walking, walked_before = inner.where("walking").count(), walking
+        if walking == walked_before:
             break
-        walked_before = walking
-
-    arrived = ~F.col("walking")
-    return (
-        _jump(walks, inner, keys)
-        .withColumns({name: F.when(arrived, F.col(name)) for name in ("top", "depth")})
-        .drop("walking")
-    )
-
-
-def _jump(walks: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Extend each walk by the known walk that starts where it stands, if there is one."""
-    onward = known.selectExpr(*keys, "node AS top", "struct(top, depth, walking) AS onward")
-    return (
-        walks.join(onward, [*keys, "top"], "left")
-        .withColumns(
-            {
-                "top": F.expr("coalesce(onward.top, top)"),
-                "depth": F.expr("depth + zeroifnull(onward.depth)"),
-                "walking": F.expr("onward.walking IS TRUE"),
-            }
-        )
-        .drop("onward")
-    )
+
+    on_arrival = {name: F.expr(f"if(walking, null, {name})") for name in ("top", "depth")}
+    return jump(walks, inner).withColumns(on_arrival).drop("walking")

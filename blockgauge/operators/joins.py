@@ -1,4 +1,4 @@
-"""Joins that pick their strategy from a measured size."""
+"""Joins in which one key may hold a large part of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,25 +10,52 @@ from blockgauge.storage import materialize
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# A key is hot if it has this many rows, going by a sample of this share of them. No key beyond the
+# hottest ``HOT_KEYS`` can hold more than a thousandth of the rows.
+HOT_ROWS, HOT_SAMPLE, HOT_KEYS = 20_000, 0.01, 1_000
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialize ``df``, and mark it for broadcast only if its counted rows are few enough."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+def join_many_to_one(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join facts with a table of unique keys, without sending a hot key's facts to one task.
+
+    A table whose counted ``table_rows`` are few is broadcast. The join is plain if either side is
+    below Spark's broadcast threshold, or if no key is hot. Otherwise the hot keys' facts are salted
+    by their ``spread`` columns, and the table's rows of those keys are repeated for every salt. The
+    sample that finds hot keys only decides where rows go, never which rows there are.
+    """
+    keys = list(keys)
+    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(table), keys, how)
+    hot_keys = [] if _is_small(table) or _is_small(facts) else _hot_keys(facts, keys)
+    if not hot_keys:
+        return facts.join(table, keys, how)
+    is_hot = F.xxhash64(*(F.col(k).try_cast(facts.schema[k].dataType) for k in keys)).isin(hot_keys)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, 4 * tasks).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def skewed_lookup(
+def join_frequent_first(
     facts: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     frequency: str,
     max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner-join facts with a table of unique keys, a few of which most facts refer to.
+    """Inner-join facts with a table of unique keys that counts them in its ``frequency`` column.
 
-    ``frequency`` is the table's column that counts the facts of each key; it is dropped. A small
-    table is broadcast whole. Of a large one only the most frequent keys are, and the remaining
-    facts are shuffled: none of their keys holds more than ``1 / max_rows`` of the facts.
+    A small table is broadcast whole. Of a large one only the most frequent keys are, so that most
+    facts stay where they are. The others are shuffled, and none of their keys holds more than
+    ``1 / max_rows`` of the facts.
     """
     keys = list(keys)
     table = materialize(table)
@@ -40,7 +67,26 @@ def skewed_lookup(
     return facts.join(frequent, keys).unionByName(rest)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialize ``df``, and mark it for broadcast only if its counted rows are few enough."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``stored`` whose key is not among them."""
     kept = stored.join(changes.select(*keys), list(keys), "left_anti")
     return changes.unionByName(kept, allowMissingColumns=True)
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within its broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that have many rows. Null is a key like any other."""
+    counts = facts.sample(HOT_SAMPLE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = counts.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE).orderBy(F.desc("count"))
+    return [key for key, _ in hottest.take(HOT_KEYS)]

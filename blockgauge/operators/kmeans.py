@@ -6,35 +6,50 @@ refined on all points until they have settled.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockgauge.functions.names import quote_name, sql_array
 from blockgauge.operators.regression import ConvergenceError
 
-SEEDING_POINTS, RESTARTS = 2_000, 20
+SEEDING_POINTS, RESTARTS, SEEDING_STEPS = 2_000, 20, 20
 
 
+@dataclass(frozen=True)
 class Clustering:
     """Points belong to the nearest of the ``centres``; ``means`` are the means of their members."""
 
-    def __init__(self, axes: Sequence[str], centres: np.ndarray, means: np.ndarray):
-        self.axes, self.centres, self.means = axes, centres, means
+    axes: Sequence[str]
+    centres: np.ndarray
+    means: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``cluster`` and its ``squared_distance`` to that cluster's mean."""
-        assigned = _with_nearest(points, self.axes, self.centres, "cluster")
-        distance = F.get(_distances(self.axes, self.means), "cluster").cast("double")
-        return assigned.withColumn("squared_distance", distance)
+        """Add ``cluster``, the ``squared_distance`` to its mean, and the ``nearest`` mean."""
+        return points.withColumn("_fit", self._fit()).select("*", "_fit.*").drop("_fit")
+
+    def _fit(self) -> Column:
+        centres, means = self.centres, self.means
+
+        @F.arrow_udf("struct<cluster:int,squared_distance:double,nearest:int>")
+        def fit(*coordinates: pa.Array) -> pa.Array:
+            points = np.column_stack(coordinates)
+            cluster, nearest = (_nearest(points, to).astype("i4") for to in (centres, means))
+            distance = ((points - means[cluster]) ** 2).sum(axis=1)
+            names = ["cluster", "squared_distance", "nearest"]
+            return pa.StructArray.from_arrays([cluster, distance, nearest], names)
+
+        return fit(*map(quote_name, self.axes))
 
 
 def k_means(
     points: DataFrame,
     axes: Sequence[str],
     k: int,
-    unsettled: float = 0.002,
+    unsettled: float = 0.005,
     seed: int = 0,
     max_passes: int = 200,
 ) -> Clustering:
@@ -43,54 +58,41 @@ def k_means(
     It stops once at most the share ``unsettled`` of the weight is nearer to another cluster's mean
     than to its own. There are ``k`` clusters, or one per point if there are fewer points.
     """
-    centres = before = _best_start(*_weighted_sample(points, axes, seed), k, seed)
-    means = sql_array(f"sum(weight * {quote_name(axis)}) / sum(weight)" for axis in axes)
-    are_means = False
+    start = _best_start(*_weighted_sample(points, axes, seed), k, seed)
+    clustering, has_true_means = Clustering(axes, start, start), False
+    mean = sql_array(f"sum(weight * {quote_name(axis)}) / sum(weight)" for axis in axes)
+    moved = "sum(if(nearest = cluster, 0, weight))"
+    totals = ["sum(weight) AS weight", f"{moved} AS moved", f"{mean} AS mean"]
     for _ in range(max_passes):
-        assigned = _with_nearest(_with_nearest(points, axes, before, "was"), axes, centres, "cluster")
-        clusters = sorted(
-            assigned.groupBy("cluster")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.expr("sum(if(cluster = was, 0, weight)) AS moved"),
-                F.expr(f"{means} AS mean"),
-            )
-            .collect()
-        )
-        moved, weight = sum(c.moved for c in clusters), sum(c.weight for c in clusters)
-        if are_means and moved <= unsettled * weight:
-            return Clustering(axes, before, centres)
-        are_means = len(clusters) == len(centres)
-        before, centres = centres, np.array([cluster.mean for cluster in clusters])
-        if not are_means:
-            centres = _with_farthest(points, axes, centres, len(before))
+        regrouped = clustering.assign(points).groupBy("nearest")
+        clusters = sorted(regrouped.agg(*map(F.expr, totals)).collect())
+        if has_true_means and sum(c.moved - unsettled * c.weight for c in clusters) <= 0:
+            return clustering
+        means, has_true_means = [c.mean for c in clusters], len(clusters) == len(start)
+        if not has_true_means:
+            # The points that fit worst take the place of clusters that lost all their members.
+            worst = clustering.assign(points).orderBy(F.desc("squared_distance"))
+            means += worst.select(*map(quote_name, axes)).take(len(start) - len(means))
+        clustering = Clustering(axes, clustering.means, np.array(means))
     raise ConvergenceError("the clusters did not settle")
 
 
-def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        gaps = (f"({quote_name(axis)} - {at:.17e}D)" for axis, at in zip(axes, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(sql_array(map(distance, centres)))
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _distances(points, centres).argmin(axis=1)
 
 
-def _with_nearest(points: DataFrame, axes: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
-    nearest = F.expr("int(array_position(_distances, array_min(_distances)) - 1)")
-    measured = points.withColumn("_distances", _distances(axes, centres).cast("array<double>"))
-    return measured.withColumn(name, nearest).drop("_distances")
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    gaps = points[:, None, :] - centres
+    return np.einsum("pca,pca->pc", gaps, gaps)
 
 
-def _with_farthest(points: DataFrame, axes: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """Replace clusters that lost all their members with the points farthest from the others."""
-    ranked = points.orderBy(F.array_min(_distances(axes, centres)).desc())
-    return np.vstack([centres, ranked.select(*axes).take(k - len(centres))])
-
-
-def _weighted_sample(points: DataFrame, axes: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(
+    points: DataFrame, axes: Sequence[str], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample (Duffield, Lund and Thorup, 2007) with unbiased weights."""
-    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *axes), 11) + 1) / 2.0**53
-    ranked = points.select((F.col("weight") / luck).alias("priority"), "weight", *axes)
+    coordinates = [quote_name(axis) for axis in axes]
+    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *coordinates), 11) + 1) / 2.0**53
+    ranked = points.select((F.col("weight") / luck).alias("priority"), "weight", *coordinates)
     rows = np.array(ranked.orderBy(F.desc("priority")).take(SEEDING_POINTS + 1), dtype=float)
     rows = rows.reshape(-1, len(axes) + 2)
     bar = rows[SEEDING_POINTS, 0] if len(rows) > SEEDING_POINTS else 0
@@ -102,19 +104,15 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> n
     if len(points) <= k:
         return points
     random, runs = np.random.default_rng(seed), []
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
     for _ in range(RESTARTS):
         chosen, odds = [], weights
         while len(chosen) < k:
             chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
+            odds = weights * _distances(points, points[chosen]).min(axis=1)
         centres = points[chosen]
-        for _ in range(20):
-            members = np.eye(k)[distances(centres).argmin(axis=1)].T * weights
+        for _ in range(SEEDING_STEPS):
+            members = np.eye(k)[_nearest(points, centres)].T * weights
             mass = members.sum(axis=1, keepdims=True)
             centres = np.divide(members @ points, mass, out=centres, where=mass > 0)
-        runs.append((weights @ distances(centres).min(axis=1), centres))
-    return min(runs, key=lambda run: run[0])[1]
+        runs.append(centres)
+    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))

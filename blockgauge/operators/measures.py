@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockgauge.functions.names import quote_name, quote_text
+from blockgauge.functions.names import quote_name, quote_text, sql_array
 from blockgauge.functions.numbers import is_finite
 
 
@@ -33,9 +33,10 @@ def measure_pairs_to_rows(
 
 
 def for_every_measure(result: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Give a per-smell result a row of nulls for each smell that it lacks."""
-    rows = ", ".join(f"({quote_text(name)})" for name in measures)
-    return result.sparkSession.sql(f"VALUES {rows} AS smells(smell)").join(result, "smell", "left")
+    """Give a summary, which has a fixed number of rows per smell, a row for each that it lacks."""
+    one_row = result.sparkSession.range(1, numPartitions=1)
+    smells = one_row.selectExpr(f"explode({sql_array(map(quote_text, measures))}) AS smell")
+    return smells.join(F.broadcast(result), "smell", "left")
 
 
 def array_elements(df: DataFrame, array: str, *keep: str) -> DataFrame:

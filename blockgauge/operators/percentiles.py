@@ -36,8 +36,9 @@ def weighted_percentiles(
     repeats are never produced: running totals give every value's first position.
 
     With a ``resolution``, a value is repeated ``floor(resolution * its share of the weight)``
-    times, where the weight of null values counts towards the whole. With ``None``, the weights
-    are the repeats. A group without entries gives no row.
+    times, where the weight of null values counts towards the whole; the histogram is then read
+    twice, so pass it materialized. With ``None``, the weights are the repeats. A group without
+    entries gives no row.
     """
     keys = [*by, "smell"]
     if resolution is None:

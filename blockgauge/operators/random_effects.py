@@ -51,7 +51,7 @@ VARIANCES = (
 
 @dataclass(frozen=True)
 class CountModel:
-    """``errors`` are the standard errors of ``beta``, robust to a misjudged covariance."""
+    """``errors`` are the standard errors of ``beta``, valid even if the covariance is off."""
 
     beta: np.ndarray
     group_variance: float = 0.1
@@ -140,7 +140,7 @@ def group_effects(
 
 
 def _improved(model: CountModel, sums: Row, tolerance: float) -> CountModel:
-    """One scoring step. No coefficient moves by more than 1, and a move that turns back is halved."""
+    """One scoring step, of at most 1 in any coefficient, and halved if it turns back."""
     shape = (len(model.beta),) * 2
     inverse = solve(np.reshape(sums.information, shape), np.eye(shape[0]))
     step = inverse @ sums.score

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockgauge.operators.joins import broadcast_if_small
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.operators.ordered import running_totals
 from blockgauge.storage import materialize
 
@@ -30,16 +30,16 @@ def rank_correlations(
         .agg(F.sum("n").alias("n"))
     )
     # Rows below minus rows above is the mean rank, centred on 0 and doubled.
-    ranks = broadcast_if_small(
+    ranks = materialize(
         running_totals(margins, [*keys, "axis"], ["point"], ["n"]).selectExpr(
             *keys, "axis", "point", "double(2 * n_before + n - n_total) AS rank"
         )
     )
+    ranked, rank_rows = cells, ranks.count()
     for axis in axes:
         of_axis = ranks.where(F.col("axis") == axis)
-        cells = cells.join(
-            of_axis.selectExpr(*keys, f"point AS {axis}", f"rank AS {axis}_rank"), [*keys, axis]
-        )
+        lookup = of_axis.selectExpr(*keys, f"point AS {axis}", f"rank AS {axis}_rank")
+        ranked = join_many_to_one(ranked, lookup, [*keys, axis], axes, table_rows=rank_rows)
 
     def moment(first: str, second: str) -> Column:
         return F.expr(f"sum(n * {first}_rank * {second}_rank)")
@@ -48,7 +48,7 @@ def rank_correlations(
         spread = F.sqrt(moment(outcome, outcome) * moment(covariate, covariate))
         return F.try_divide(moment(outcome, covariate), spread).alias(f"rho_{covariate}")
 
-    return cells.groupBy(*keys).agg(F.sum("n").alias("measured"), *map(correlation, covariates))
+    return ranked.groupBy(*keys).agg(F.sum("n").alias("measured"), *map(correlation, covariates))
 
 
 def cliffs_delta(df: DataFrame, keys: Sequence[str], value: str, is_treated: Column) -> DataFrame:

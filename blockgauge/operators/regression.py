@@ -4,6 +4,7 @@ Spark does all the summing. Only a few numbers per smell come back to be solved
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ class ConvergenceError(RuntimeError):
     """A fit was still moving after its last allowed pass."""
 
 
-def with_model(df: DataFrame, models: Mapping[str, Sequence[float]], how: str = "inner") -> DataFrame:
-    """Join each row with its smell's numbers, as the array ``model``: one broadcast row per smell."""
-    table = pa.table(
-        {"smell": list(models), "model": [list(map(float, numbers)) for numbers in models.values()]},
-        pa.schema({"smell": pa.string(), "model": pa.list_(pa.float64())}),
-    )
+def with_model(
+    df: DataFrame, models: Mapping[str, Sequence[float]], how: str = "inner"
+) -> DataFrame:
+    """Give each row its smell's numbers as the array ``model``, by one broadcast row per smell."""
+    numbers = pa.array([list(model) for model in models.values()], pa.list_(pa.float64()))
+    table = pa.table({"smell": pa.array(list(models), pa.string()), "model": numbers})
     return df.join(F.broadcast(df.sparkSession.createDataFrame(table)), "smell", how)
 
 
@@ -36,7 +37,11 @@ def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     ``y`` is constant.
     """
     varies = " AND ".join(f"min({name}) < max({name})" for name in (y, x1, x2))
-    pairs = {"11": (x1, x1), "12": (x1, x2), "22": (x2, x2), "1y": (x1, y), "2y": (x2, y), "yy": (y, y)}
+    columns = {"1": x1, "2": x2, "y": y}
+    covariances = [
+        F.covar_pop(columns[a], columns[b]).alias(f"s{a}{b}")
+        for a, b in combinations_with_replacement(columns, 2)
+    ]
     determinant = "s11 * s22 - s12 * s12"
     return (
         df.groupBy("smell")
@@ -44,7 +49,7 @@ def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
             F.count("*").alias("measured"),
             F.expr(f"{varies} AS varies"),
             *(F.avg(name).alias(name) for name in (y, x1, x2)),
-            *(F.covar_pop(*names).alias(f"s{label}") for label, names in pairs.items()),
+            *covariances,
         )
         .selectExpr(
             "*",

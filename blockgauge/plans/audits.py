@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.functions.numbers import is_finite
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.sources.tables import publish, read_collections, read_table
 
 # Findings whose count should be the sum of two details.
@@ -31,7 +32,7 @@ PRESENCE_PROBLEMS = {
 def broken_links(
     metadata: DataFrame, reports: DataFrame, metrics: DataFrame, creators: DataFrame
 ) -> DataFrame:
-    """One row per ``project_id`` and ``problem``: a missing document or an unknown reference."""
+    """One row per ``project_id`` and ``problem``: a missing document or a link to nothing."""
     holders = {"in_metadata": metadata, "in_reports": reports, "in_metrics": metrics}
     sightings = (
         df.select("_id", *(F.lit(flag == holder).alias(flag) for flag in holders))
@@ -45,12 +46,15 @@ def broken_links(
         .selectExpr("_id AS project_id", f"explode(array({problems})) AS problem")
         .where("problem IS NOT NULL")
     )
-    no_creator = metadata.join(creators.selectExpr("_id AS creator"), "creator", "left_anti")
-    no_original = metadata.where("original IS DISTINCT FROM _id").join(
-        metadata.selectExpr("_id AS original"), "original", "left_anti"
-    )
-    return missing.union(no_creator.selectExpr("_id", "'unknown_creator'")).union(
-        no_original.selectExpr("_id", "'unknown_original'")
+
+    def dangling(projects: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+        known = targets.select(F.col("_id").alias(column))
+        unknown = join_many_to_one(projects, known, [column], ["_id"], "left_anti")
+        return unknown.select("_id", F.lit(f"unknown_{column}"))
+
+    not_own_original = metadata.where("original IS DISTINCT FROM _id")
+    return missing.union(dangling(metadata, "creator", creators)).union(
+        dangling(not_own_original, "original", metadata)
     )
 
 

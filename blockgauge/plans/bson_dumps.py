@@ -9,7 +9,6 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 from blockgauge.functions.numbers import finite
 from blockgauge.schemas import FINDINGS, LONG, METRICS, TEXT, struct
 from blockgauge.sources.bson_chunks import file_chunks, file_columns, table_chunks
-from blockgauge.sources.bson_decode import object_id_field
 from blockgauge.sources.bson_files import (
     decode_chunks,
     read_bson_pairs,
@@ -17,6 +16,7 @@ from blockgauge.sources.bson_files import (
     write_bson,
     write_dump,
 )
+from blockgauge.sources.bson_format import object_id_field
 from blockgauge.sources.bson_schema import value_types
 from blockgauge.sources.tables import publish_all, read_collections, read_table
 from blockgauge.storage import SharedPath, output_folder, staged

@@ -54,7 +54,8 @@ def creator_features(
             *(F.expr(f"{feature} AS x_{i}") for i, feature in enumerate(features)),
         )
         .join(creator_scores(creators), "creator", "left")
-        .withColumns({"role": role, "proficient": mastery_level(F.col("mastery_total")) == PROFICIENT})
+        .withColumn("role", role)
+        .withColumn("proficient", mastery_level(F.col("mastery_total")) == PROFICIENT)
     )
 
 

@@ -57,7 +57,7 @@ def balanced_prevalence(corpus: Corpus) -> DataFrame:
             F.count("*").alias("creators"),
             F.count_if(F.col("projects_with") > 0).alias("creators_with"),
             F.avg(percent("projects_with", "projects")).alias("balanced_pct"),
-            percent(F.sum("projects_with"), F.sum("projects")).alias("project_pct"),
+            percent("sum(projects_with)", "sum(projects)").alias("project_pct"),
         )
     )
     return for_every_measure(totals, corpus.smells).fillna(0, ["creators", "creators_with"])
@@ -83,9 +83,10 @@ def learning_curve(corpus: Corpus) -> DataFrame:
 
 
 def affected_creators(corpus: Corpus) -> DataFrame:
-    """Per smell and size level, and over ``all`` sizes: affected projects and estimated creators."""
+    """Per smell and size level, and over ``all`` sizes: its projects and estimated creators."""
     # The sketch skips empty text, so it is fed a hash of the name.
-    counts = corpus.analyzed.select("size_level", F.xxhash64("creator").alias("who"), *corpus.smells)
+    who = F.xxhash64("creator").alias("who")
+    counts = corpus.analyzed.select("size_level", who, *corpus.smells)
     sketches = (
         measures_to_rows(counts, corpus.smells)
         .where("value > 0")

@@ -1,13 +1,13 @@
 """Loading a raw JSON export into typed tables, and auditing what its schemas lose."""
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from blockgauge.functions.json_values import JsonValue
 from blockgauge.functions.names import (
     flat_columns,
     leaf_fields,
@@ -16,26 +16,17 @@ from blockgauge.functions.names import (
     source_name,
 )
 from blockgauge.operators.batches import flat_map_rows
-from blockgauge.schemas import TEXT, struct
-from blockgauge.sources.json_lines import (
-    DOCUMENT,
-    IS_OBJECT,
-    infer_schemas,
-    parse_lines,
-    read_export,
-)
+from blockgauge.schemas import LONG, TEXT, struct
+from blockgauge.sources.json_lines import document_shapes, infer_schemas, read_export
 from blockgauge.sources.samples import (
     loading_schemas,
     read_samples,
-    sample_schemas,
+    sample_texts,
     schema_of_sample,
     unpack_samples,
 )
 from blockgauge.sources.tables import publish_all, read_table
 
-# How the variant type describes an integer too wide for 64 bits.
-WIDE_INTEGER = "^DECIMAL[(](19|[23][0-9]),0[)]$"
-
 
 def sample_fields(samples: DataFrame) -> DataFrame:
     """The ``path`` and ``data_type`` of every leaf field of every collection's sample."""
@@ -54,7 +45,7 @@ def sample_fields(samples: DataFrame) -> DataFrame:
 def load_sampled(
     lines: DataFrame, samples: DataFrame, collection: str, output_dir: str | None
 ) -> DataFrame:
-    """Publish a collection's latest documents under its sample's schema, and quarantine bad lines."""
+    """Publish a collection's latest documents under its sample's schema, and its bad lines."""
     with read_export(lines, loading_schemas(samples, [collection])).staged() as intake:
         tables = {
             collection: intake.latest(collection),
@@ -80,52 +71,46 @@ def load_inferred(
     return reduce(DataFrame.union, fields)
 
 
-def schema_drift(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Per collection and ``path``, the documents in which a field departs from the schema.
+def schema_drift(lines: DataFrame, samples: Mapping[str, dict]) -> DataFrame:
+    """Per collection and ``path``, the documents in which a field departs from the sample.
 
     The ``problem`` is ``missing`` (absent or null), ``unexpected`` or ``mistyped``. Fields inside
     such a field are not reported.
     """
-    cases = " ".join(
-        f"WHEN collection = {quote_text(name)} THEN {_problems(DOCUMENT, schema, '')}"
-        for name, schema in schemas.items()
-    )
+
+    def problems(shape: dict) -> Iterator[dict]:
+        document = json.loads(shape.pop("example"))
+        for path, problem in set(_departures(document, samples[shape["collection"]])):
+            yield dict(shape, path=path, problem=problem)
+
+    found = struct(collection=TEXT, path=TEXT, problem=TEXT, documents=LONG, first_line_id=LONG)
     return (
-        parse_lines(lines, list(schemas))
-        .selectExpr("collection", "line_id", f"inline(if({IS_OBJECT}, CASE {cases} END, null))")
+        flat_map_rows(document_shapes(lines, list(samples)), problems, found)
         .groupBy("collection", "path", "problem")
-        .agg(F.count("*").alias("documents"), F.min("line_id").alias("first_line_id"))
+        .agg(F.sum("documents").alias("documents"), F.min("first_line_id").alias("first_line_id"))
     )
 
 
-def _problems(value: JsonValue, schema: StructType, prefix: str) -> str:
-    """SQL for the array of ``path`` and ``problem`` of a value that is an object."""
-    known = ", ".join(quote_text(source_name(field)) for field in schema)
-    found = [
-        f"transform(array_except({value.field_names()}, array({known})), "
-        f"name -> struct({quote_text(prefix)} || name AS path, 'unexpected' AS problem))"
-    ]
-    for field in schema:
-        member, path = value.field(source_name(field)), prefix + source_name(field)
-        is_struct = isinstance(field.dataType, StructType)
-        inside = _problems(member, field.dataType, f"{path}.") if is_struct else "array()"
-        problem = f"if({member.is_missing()}, 'missing', 'mistyped')"
-        found.append(
-            f"if({_has_kind(member, field.dataType)}, {inside}, "
-            f"array(struct({quote_text(path)} AS path, {problem} AS problem)))"
-        )
-    return f"concat({', '.join(found)})"
-
-
-def _has_kind(value: JsonValue, data_type: DataType) -> str:
-    """Like ``fits``, but an integer may be of any width, and a list's elements must fit too."""
-    if isinstance(data_type, ArrayType):
-        item = JsonValue("item")
-        test = f"{_has_kind(item, data_type.elementType)} OR {item.is_missing()}"
-        return f"forall({value.cast('array<variant>')}, item -> {test})"
-    if data_type == LongType():
-        return f"({value.fits(data_type)} OR {value.shape()} RLIKE '{WIDE_INTEGER}')"
-    return value.fits(data_type)
+def _departures(document: dict, sample: dict, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for name in document.keys() | sample.keys():
+        value, path = document.get(name), prefix + name
+        if name not in sample:
+            yield path, "unexpected"
+        elif value is None:
+            yield path, "missing"
+        elif not _is_like(value, sample[name]):
+            yield path, "mistyped"
+        elif isinstance(value, dict):
+            yield from _departures(value, sample[name], f"{path}.")
+
+
+def _is_like(value: object, example: object) -> bool:
+    """An integer is like a fraction too. A list's elements must be like one of the example's."""
+    if isinstance(value, list) and isinstance(example, list):
+        elements = (element for element in value if element is not None)
+        return all(any(_is_like(element, e) for e in example or [""]) for element in elements)
+    expected = str if example is None else type(example)
+    return type(value) is expected or (type(value), expected) == (int, float)
 
 
 def _filled_fields(table: DataFrame, collection: str, schema: StructType) -> DataFrame:
@@ -170,5 +155,6 @@ def scan_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields of the export are missing, unknown or of another type than the samples'."""
-    schemas = sample_schemas(read_table(spark, data_dir, "format_samples"))
-    return schema_drift(read_table(spark, data_dir, "json_export"), schemas)
+    texts = sample_texts(read_table(spark, data_dir, "format_samples"))
+    samples = {collection: json.loads(text) for collection, text in texts.items()}
+    return schema_drift(read_table(spark, data_dir, "json_export"), samples)

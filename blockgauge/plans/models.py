@@ -114,7 +114,7 @@ def profile_clusters(corpus: Corpus, clusters: int = 5) -> tuple[DataFrame, Data
 
 
 def _first_guess(moments: Row) -> tuple[float, float, float]:
-    """The coefficients that would be right if sizes were log-normal and skill made no difference."""
+    """The coefficients that are right if sizes are log-normal and skill makes no difference."""
     slope = moments.covariance / moments.rate / max(moments.size_variance, 1e-6)
     slope = min(max(slope, -2.0), 2.0)
     return log(moments.rate) - slope * (moments.size + slope * moments.size_variance / 2), slope, 0

@@ -41,14 +41,13 @@ def prevalence_by_origin(corpus: Corpus) -> DataFrame:
     """Prevalence and mean value of each smell in originals and in remixes."""
     kind = origin(F.col("project_id"), F.col("original")).alias("origin")
     projects = corpus.analyzed.where("original IS NOT NULL").select(kind, *corpus.catalog.values())
-    total, found = F.count("*"), F.count_if(F.col("value") > 0)
     return (
         measures_to_rows(projects, corpus.smells)
         .groupBy("smell", "origin")
         .agg(
-            total.alias("projects"),
-            found.alias("projects_with"),
-            percent(found, total).alias("freq_pct"),
+            F.count("*").alias("projects"),
+            F.expr("count_if(value > 0) AS projects_with"),
+            percent("count_if(value > 0)", "count(*)").alias("freq_pct"),
             F.avg("value").alias("mean_value"),
         )
     )
@@ -65,7 +64,7 @@ def prevalence_by_month(corpus: Corpus, trailing_months: int = 3) -> DataFrame:
         .orderBy(F.year("shared_month") * 12 + F.month("shared_month"))
         .rangeBetween(1 - trailing_months, 0)
     )
-    trailing = percent(F.sum("projects_with").over(recent), F.sum("projects").over(recent))
+    trailing = 100 * F.sum("projects_with").over(recent) / F.sum("projects").over(recent)
     return prevalence(dated, corpus.smells, by=["shared_month"]).withColumns(
         {"freq_pct": percent("projects_with", "projects"), "trailing_pct": trailing}
     )

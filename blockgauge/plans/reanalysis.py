@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from blockgauge.catalog import Catalog
-from blockgauge.corpus import IS_ANALYZED, IS_ORIGINAL, described_projects
-from blockgauge.functions.names import quote_name
+from blockgauge.corpus import candidate_originals
 from blockgauge.operators.measures import measure_pairs_to_rows, measures_to_rows
 from blockgauge.operators.ordered import with_previous
 from blockgauge.operators.selection import latest_per_key
@@ -55,7 +54,8 @@ def count_changes(reports: DataFrame, writes: DataFrame) -> DataFrame:
     steps = (
         with_previous(versions, ["project_id"], WRITE_ORDER, ["write_id", "new_count"])
         .where("previous IS NOT NULL")
-        .selectExpr("*", "previous.write_id AS previous_write_id", "previous.new_count AS old_count")
+        .withColumn("previous_write_id", F.col("previous.write_id"))
+        .withColumn("old_count", F.col("previous.new_count"))
     )
     return (
         measure_pairs_to_rows(steps, catalog.codes, "old_count", "new_count")
@@ -97,8 +97,7 @@ def refresh_history(
     dated = writes.withColumn("received_day", day)
     with staged(latest_per_key(dated, ["project_id", "received_day"], WRITE_ORDER)) as daily:
         if last_day := daily.select(F.max("received_day")).first()[0]:
-            projects = described_projects(metadata, metrics, creators)
-            originals = projects.where(f"{IS_ANALYZED} AND {IS_ORIGINAL}")
+            originals = candidate_originals(metadata, metrics, creators)
             history.upsert(_daily_prevalence(originals, merged.read(), daily))
             quarantine.upsert(keyless_writes(writes))
             current = merged.read().join(daily, "project_id", "left_semi")
@@ -126,7 +125,7 @@ def _daily_prevalence(originals: DataFrame, merged: DataFrame, daily: DataFrame)
     )
     every_day = daily.selectExpr("received_day", "0L AS mask", "0L AS before")
     gains = [
-        F.expr(f"sum(getbit(mask, {bit}) - getbit(zeroifnull(before), {bit})) AS {quote_name(code)}")
+        F.expr(f"sum(getbit(mask, {bit}) - getbit(zeroifnull(before), {bit}))").alias(code)
         for bit, code in enumerate(catalog.codes)
     ]
     changes = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blockgauge.catalog import Catalog
 from blockgauge.functions.names import quote_name
 from blockgauge.operators.forest import trace_to_top
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.operators.measures import for_every_measure, measure_pairs_to_rows
 from blockgauge.sources.tables import read_table
 from blockgauge.storage import materialize
@@ -28,16 +29,16 @@ def lineage(metadata: DataFrame) -> DataFrame:
     has the status ``cycle`` and no root.
     """
     collected = metadata.selectExpr("_id AS parent")
-    links = materialize(remix_links(metadata).join(collected, "parent", "left_semi"))
+    links = materialize(_join_source(remix_links(metadata), collected))
     statuses = metadata.selectExpr(
-        "_id AS root_id",
+        "_id AS top",
         "CASE WHEN original = _id THEN 'rooted' WHEN original IS NULL THEN 'unknown' "
         "ELSE 'lost' END AS status",
     )
-    roots = statuses.join(links.selectExpr("node AS root_id"), "root_id", "left_anti")
-    remixes = trace_to_top(links).withColumnRenamed("top", "root_id").join(statuses, "root_id", "left")
-    return roots.selectExpr("root_id AS project_id", "status", "root_id", "0L AS depth").union(
-        remixes.selectExpr("node", "coalesce(status, 'cycle')", "root_id", "depth")
+    roots = statuses.join(links.selectExpr("node AS top"), "top", "left_anti")
+    remixes = join_many_to_one(trace_to_top(links), statuses, ["top"], ["node"], "left")
+    return roots.selectExpr("top AS project_id", "status", "top AS root_id", "0L AS depth").union(
+        remixes.selectExpr("node", "coalesce(status, 'cycle')", "top", "depth")
     )
 
 
@@ -89,11 +90,8 @@ def smell_origins(metadata: DataFrame, reports: DataFrame) -> DataFrame:
     carriers = materialize(metadata.select("_id", "original").join(masks.where("mask <> 0"), "_id"))
     sources = carriers.selectExpr("_id AS parent", "mask AS parent_mask")
     inherited = catalog.smells_in(F.expr("mask & parent_mask"))
-    links = (
-        remix_links(carriers, "mask")
-        .join(sources, "parent")
-        .select(F.explode(inherited).alias("smell"), "node", "parent")
-    )
+    pairs = _join_source(remix_links(carriers, "mask"), sources, carriers.count())
+    links = pairs.select(F.explode(inherited).alias("smell"), "node", "parent")
     return (
         trace_to_top(materialize(links), ["smell"])
         .where("top IS NOT NULL")
@@ -110,11 +108,8 @@ def change_from_source(metadata: DataFrame, reports: DataFrame) -> DataFrame:
     """Per smell, how remixes' counts compare with their direct sources', where both are known."""
     catalog = Catalog.from_schema(reports.schema)
     counts = reports.select("_id", F.struct(*catalog.counts()))
-    pairs = (
-        remix_links(metadata)
-        .join(counts.toDF("parent", "old"), "parent")
-        .join(counts.toDF("node", "new"), "node")
-    )
+    sourced = _join_source(remix_links(metadata), counts.toDF("parent", "old"))
+    pairs = sourced.join(counts.toDF("node", "new"), "node")
     outcomes = {
         "pairs": "true",
         "grew": "new > old",
@@ -135,6 +130,11 @@ def change_from_source(metadata: DataFrame, reports: DataFrame) -> DataFrame:
     return for_every_measure(changes, catalog.codes).fillna(0, list(outcomes))
 
 
+def _join_source(links: DataFrame, sources: DataFrame, rows: int | None = None) -> DataFrame:
+    """Join each remix with its ``parent``. One starter project may be the parent of very many."""
+    return join_many_to_one(links, sources, ["parent"], ["node"], table_rows=rows)
+
+
 def _metadata_and_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in ("project_metadata", "smell_reports")]
 

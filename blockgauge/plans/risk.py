@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blockgauge.corpus import CLONE_FIELDS, SEGMENT, Corpus, load_corpus
 from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.functions.numbers import density, percent, percent_rounded, percent_text
-from blockgauge.operators.joins import skewed_lookup
+from blockgauge.operators.joins import join_frequent_first
 from blockgauge.operators.measures import for_every_measure, known_values, measures_to_rows
 from blockgauge.operators.ordered import running_totals
 from blockgauge.operators.percentiles import exceedance
@@ -54,7 +54,7 @@ def clone_scope_comparison(corpus: Corpus) -> DataFrame:
 def values_and_thresholds(corpus: Corpus, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The normalized originals, joined only once, and the thresholds derived from them."""
     values = materialize(corpus.normalized("bloc", "mastery_level", *columns))
-    histogram = benchmark_histogram(values, corpus.smells)
+    histogram = materialize(benchmark_histogram(values, corpus.smells))
     return values, thresholds_from(histogram, corpus.rules.resolution)
 
 
@@ -126,7 +126,8 @@ def percentile_ranks(corpus: Corpus) -> DataFrame:
     ranks = running_totals(histogram, ["smell"], ["value"], ["weight"]).select(
         "smell", "value", "projects", percent("weight_before", "weight_total").alias("rank_pct")
     )
-    ranked = skewed_lookup(known_values(values, corpus.smells), ranks, ["smell", "value"], "projects")
+    known = known_values(values, corpus.smells)
+    ranked = join_frequent_first(known, ranks, ["smell", "value"], frequency="projects")
     return ranked.select("project_id", "smell", "value", "rank_pct")
 
 

@@ -74,7 +74,7 @@ def threshold_intervals(
     values = corpus.cohort.select(pool_of("creator", pools, seed), "bloc", *corpus.catalog.values())
     pooled = value_histogram(values, corpus.smells, ["pool"], weight=F.sum("bloc"))
     histograms = materialize(
-        with_replicates(pooled, replicates, seed)
+        with_replicates(pooled, replicates, seed, "smell", "value")
         .groupBy("replicate", "smell", "value")
         .agg(F.expr("sum(draws * weight) AS weight"))
     )
@@ -95,7 +95,7 @@ def threshold_intervals(
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 30 flagged originals per smell and size, for checking the analyzer's findings by hand."""
+    """Draw 30 flagged originals per smell and size, to check the analyzer's findings by hand."""
     return review_sample(load_corpus(spark, data_dir))
 
 

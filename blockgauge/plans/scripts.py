@@ -33,12 +33,11 @@ def purity_cutoffs(corpus: Corpus) -> DataFrame:
 
 def low_purity_report(corpus: Corpus) -> DataFrame:
     """The originals, and those whose mean purity is low. An unknown purity is not low."""
-    projects, low = F.count("*"), F.count_if(finite("SO.avg") < LOW_PURITY)
-    return corpus.originals.agg(
-        projects.alias("projects"),
-        low.alias("low_purity"),
-        percent(low, projects).alias("low_purity_pct"),
+    counts = corpus.originals.agg(
+        F.count("*").alias("projects"),
+        F.count_if(finite("SO.avg") < LOW_PURITY).alias("low_purity"),
     )
+    return counts.withColumn("low_purity_pct", percent("low_purity", "projects"))
 
 
 def length_distribution(corpus: Corpus) -> DataFrame:

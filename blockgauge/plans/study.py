@@ -6,11 +6,11 @@ from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from blockgauge.catalog import FAMILIES, Catalog
-from blockgauge.corpus import SEGMENT, Corpus, StudyRules
-from blockgauge.functions.names import quote_name
+from blockgauge.corpus import CLONE_FIELDS, SEGMENT, Corpus, StudyRules
+from blockgauge.functions.names import only_leaves, quote_name
 from blockgauge.plans import risk, scripts, segments, summary
 from blockgauge.plans.thresholds import PERCENTS
 from blockgauge.schemas import COLLECTION_TABLES
@@ -40,6 +40,9 @@ FINDINGS_REPORTS = {
     "risk_exceedance": risk.RISK_COLUMNS,
 }
 
+# The fields that the findings depend on. Nothing else of a raw export needs to be decoded.
+FINDINGS_FIELDS = {"_id", "creator", "original", "total", "script", "bloc", *CLONE_FIELDS.values()}
+
 
 def run_study(
     spark: SparkSession,
@@ -76,7 +79,7 @@ def run_json_study(
     export: DataFrame, sample_dir: str, output_dir: str, rules: StudyRules = StudyRules()
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a JSON export."""
-    intake = read_export(export, export_schemas(read_samples(export.sparkSession, sample_dir)))
+    intake = read_export(export, _studied_fields(export.sparkSession, sample_dir))
     return _study_intake(intake, output_dir, rules)
 
 
@@ -88,7 +91,7 @@ def run_bson_study(
     rules: StudyRules = StudyRules(),
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a BSON dump."""
-    intake = read_dump(spark, dump_dir, export_schemas(read_samples(spark, sample_dir)))
+    intake = read_dump(spark, dump_dir, _studied_fields(spark, sample_dir))
     return _study_intake(intake, output_dir, rules)
 
 
@@ -126,15 +129,23 @@ def _joined_once(corpus: Corpus) -> Iterator[Corpus]:
 
 def _publish_findings(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
     findings = materialize(risk.findings(corpus))
-    tables = {name: findings.select("smell", *columns) for name, columns in FINDINGS_REPORTS.items()}
+    tables = {name: findings.select("smell", *FINDINGS_REPORTS[name]) for name in FINDINGS_REPORTS}
     return publish_all(tables, output_dir)
 
 
+def _studied_fields(spark: SparkSession, sample_dir: str) -> dict[str, StructType]:
+    schemas = export_schemas(read_samples(spark, sample_dir))
+    return {name: only_leaves(schema, FINDINGS_FIELDS) for name, schema in schemas.items()}
+
+
 def _study_intake(intake: Intake, output_dir: str, rules: StudyRules) -> dict[str, DataFrame]:
     with intake.staged() as decoded:
-        publish(decoded.rejected(), output_dir, "quarantine")
         corpus = Corpus.of(**decoded.latest_collections(), rules=rules)
-        return _publish_findings(corpus, output_dir)
+        steps = {
+            "findings": partial(_publish_findings, corpus, output_dir),
+            "quarantine": partial(publish, decoded.rejected(), output_dir, "quarantine"),
+        }
+        return concurrently(decoded.records.sparkSession, steps)["findings"]
 
 
 def _side_by_side(reports: Mapping[str, DataFrame]) -> DataFrame:

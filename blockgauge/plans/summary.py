@@ -17,6 +17,7 @@ from blockgauge.corpus import (
 )
 from blockgauge.functions.levels import mastery_level
 from blockgauge.functions.numbers import percent
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.sources.tables import read_collections
 
 # Subsets of the analyzed projects. An unknown number of variables or blocks is not "none".
@@ -70,8 +71,9 @@ def funnel(
     metadata: DataFrame, reports: DataFrame, metrics: DataFrame, creators: DataFrame
 ) -> DataFrame:
     """One row per stage: the ``projects`` that end there, and those that ``reached`` it."""
+    accounts = creator_scores(creators).withColumn("has_creator", F.lit(True))
     projects = (
-        metadata.join(creator_scores(creators).withColumn("has_creator", F.lit(True)), "creator", "left")
+        join_many_to_one(metadata, accounts, ["creator"], ["_id"], "left")
         .join(reports.selectExpr("_id", "true AS has_report"), "_id", "left")
         .join(metrics.selectExpr("_id", "PS", "PS.script", "true AS has_metrics"), "_id", "left")
         .withColumn("mastery_level", mastery_level(F.col("mastery_total")))

@@ -26,8 +26,8 @@ PERCENTS = (70, 80, 90)
 
 def cohort_histogram(corpus: Corpus, weight: str = "bloc") -> DataFrame:
     """Per smell and value: the cohort's ``projects`` and their summed ``weight``."""
-    values = corpus.cohort.select("bloc", *corpus.catalog.values())
-    return value_histogram(values, corpus.smells, projects=F.count("*"), weight=F.sum(F.expr(weight)))
+    values = corpus.cohort.select(F.expr(f"{weight} AS weight"), *corpus.catalog.values())
+    return value_histogram(values, corpus.smells, projects=F.count("*"), weight=F.sum("weight"))
 
 
 def benchmark_histogram(originals: DataFrame, smells: Sequence[str]) -> DataFrame:
@@ -40,13 +40,13 @@ def benchmark_histogram(originals: DataFrame, smells: Sequence[str]) -> DataFram
 
 
 def thresholds_from(histogram: DataFrame, resolution: int | None) -> DataFrame:
-    """``p70``, ``p80`` and ``p90`` of every smell that has weighted values in the histogram."""
+    """``p70``, ``p80`` and ``p90`` of every smell with weight in a materialized histogram."""
     return weighted_percentiles(histogram, PERCENTS, resolution).drop("entries")
 
 
 def threshold_report(corpus: Corpus) -> DataFrame:
     """The thresholds of every smell, null where the cohort has no value of it."""
-    thresholds = thresholds_from(cohort_histogram(corpus), corpus.rules.resolution)
+    thresholds = thresholds_from(materialize(cohort_histogram(corpus)), corpus.rules.resolution)
     return for_every_measure(thresholds, corpus.smells)
 
 

@@ -10,8 +10,9 @@ the chain from byte 0 arrives exactly at it, and where the chain arrives elsewhe
 walked again from that point. Wrong guesses therefore cost time, but never change the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,27 @@ from pyspark.sql.types import BooleanType, StructType
 
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import LONG, TEXT, struct
-from blockgauge.sources.bson_decode import frames, is_well_formed
+from blockgauge.sources.bson_decode import DocumentBatch
+from blockgauge.sources.bson_format import frames
 from blockgauge.sources.files import list_files, read_range
 from blockgauge.storage import materialize
 
-CHUNK_BYTES = 64 * 2**20
+# The bytes that one task takes of a file, that are decoded at once, and that a guess looks at.
+CHUNK_BYTES, BATCH_BYTES, GUESS_BYTES = 64 * 2**20, 2**20, 2**22
 
 # A run of documents in a file of ``size`` bytes, and whether the framing ends with it.
 WALK = struct(path=TEXT, size=LONG, start=LONG, stop=LONG, last=BooleanType())
 
 
+class Record(NamedTuple):
+    """Bytes of a file, and the ``reason`` to give if they are not a well-formed document."""
+
+    chunk: dict
+    byte_offset: int
+    byte_length: int
+    reason: str
+
+
 def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of the given files, or of the BSON files in the given folders.
 
@@ -43,7 +55,8 @@ def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES
         pa.table(listing, pa.schema({"path": pa.string(), "size": pa.int64()}))
     )
     is_large = F.col("size") > chunk_bytes
-    chunks = files.where(~is_large).selectExpr("path", "0L AS start", "size AS stop", "0L AS unread")
+    small_files = files.where(~is_large)
+    chunks = small_files.selectExpr("path", "0L AS start", "size AS stop", "0L AS unread")
     cores = spark.sparkContext.defaultParallelism
     tasks = max(sum(sizes.values()) // chunk_bytes + 1, min(len(sizes), cores))
     if any(size > chunk_bytes for size in sizes.values()):
@@ -52,7 +65,7 @@ def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES
     return chunks.repartition(tasks).select(file_id.alias("file_id"), "*")
 
 
-def table_chunks(files: DataFrame, chunk_bytes: int = 2**20) -> DataFrame:
+def table_chunks(files: DataFrame, chunk_bytes: int = BATCH_BYTES) -> DataFrame:
     """The chunks of files that a table holds as ``content``, each with its bytes as ``content``."""
 
     def cut(file: dict) -> Iterator[dict]:
@@ -72,10 +85,33 @@ def file_columns(chunks: DataFrame) -> list[str]:
     return [name for name in chunks.columns if name not in ("start", "stop", "unread", "content")]
 
 
-def chunk_content(chunk: dict) -> bytes:
-    if "content" in chunk:
-        return chunk["content"]
-    return read_range(chunk["path"], chunk["start"], chunk["stop"])
+def framed_batches(chunks: Iterable[dict]) -> Iterator[tuple[list[Record], DocumentBatch]]:
+    """The records of a task's chunks, and their documents, in batches of an efficient size.
+
+    Bytes that hold no document stand in the batch as an empty one, which is not well-formed.
+    """
+    records, documents, size = [], [], 0
+    for chunk in chunks:
+        for record, document in _records(chunk):
+            records.append(record)
+            documents.append(document)
+            size += len(document)
+            if size >= BATCH_BYTES:
+                yield records, DocumentBatch(documents)
+                records, documents, size = [], [], 0
+    if records:
+        yield records, DocumentBatch(documents)
+
+
+def _records(chunk: dict) -> Iterator[tuple[Record, bytes]]:
+    data, base, stop = chunk.pop("content", None), chunk["start"], 0
+    if data is None:
+        data = read_range(chunk["path"], base, chunk["stop"])
+    for start, stop in frames(data, 0, len(data)):
+        yield Record(chunk, base + start, stop - start, "malformed"), data[start:stop]
+    unread = len(data) - stop + chunk["unread"]
+    if unread or base + stop == 0:
+        yield Record(chunk, base + stop, unread, "unread" if unread else "empty"), b""
 
 
 def _split(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
@@ -109,11 +145,12 @@ def _walk(path: str, size: int, start: int, guess: bool, chunk_bytes: int) -> It
 
 
 def _likely_document(data: bytes) -> int | None:
-    """The first offset at which two well-formed documents follow each other."""
+    """The first offset at which three well-formed documents follow each other."""
     for offset in range(len(data)):
-        pair = list(islice(frames(data, offset, len(data)), 2))
-        if len(pair) == 2 and all(is_well_formed(data, *frame) for frame in pair):
-            return offset
+        run = list(islice(frames(data, offset, min(len(data), offset + GUESS_BYTES)), 3))
+        if len(run) == 3 and not any(data[stop - 1] for _, stop in run):
+            if DocumentBatch([data[start:stop] for start, stop in run]).well_formed.all():
+                return offset
     return None
 
 

@@ -1,161 +1,205 @@
-"""Reading single BSON documents, as specified at bsonspec.org.
+"""Decoding a batch of BSON documents into Arrow columns, all documents at once.
 
-A document is a 32-bit length, a run of elements and a zero byte. An element is a type byte, a
-zero-terminated name and a value. Numbers are little-endian.
+The batch is first taken apart into a table of its values, one nesting level after another, which
+also checks it. Columns are then gathered from that table. No value becomes a Python object.
 """
 
-import re
-from collections.abc import Callable, Iterator
-from struct import error as StructError
-from struct import unpack_from
+from collections.abc import Sequence
 
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from blockgauge.functions.names import source_name
-
-# The type bytes of the format.
-DOUBLE, STRING, DOCUMENT, ARRAY, BINARY, UNDEFINED, OBJECT_ID, BOOLEAN, DATETIME = range(1, 10)
-NULL, REGEX, POINTER, CODE, SYMBOL, SCOPED_CODE, INT32, TIMESTAMP, INT64, DECIMAL = range(10, 20)
-MAX_KEY, MIN_KEY = 0x7F, 0xFF
-
-# The size of each fixed-size value, and what each other value takes beyond the length it states.
-FIXED_SIZES = {DOUBLE: 8, UNDEFINED: 0, OBJECT_ID: 12, BOOLEAN: 1, DATETIME: 8, NULL: 0}
-FIXED_SIZES |= {INT32: 4, TIMESTAMP: 8, INT64: 8, DECIMAL: 16, MAX_KEY: 0, MIN_KEY: 0}
-OVERHEADS = {STRING: 4, DOCUMENT: 0, ARRAY: 0, BINARY: 5, POINTER: 16}
-OVERHEADS |= {CODE: 4, SYMBOL: 4, SCOPED_CODE: 0}
-
-# A run of numbers with ASCII names. They are most of the bytes, and one match checks them all.
-NUMBERS = re.compile(rb"(?:[\x01\x12][\x01-\x7f]*\0.{8}|\x10[\x01-\x7f]*\0.{4})*", re.DOTALL)
-
-Reader = Callable[[bytes, int, int], object]
-
-
-def object_id_field(name: str) -> StructField:
-    """A text column that holds object ids in hexadecimal, and is read and written as such."""
-    return StructField(name, StringType(), metadata={"object_id": True})
-
-
-def holds_object_ids(field: StructField) -> bool:
-    return field.metadata.get("object_id", False)
-
-
-def frames(data: bytes, start: int, size: int) -> Iterator[tuple[int, int]]:
-    """The start and stop of each document, by the length prefixes in ``data``.
-
-    ``data`` is the beginning of ``size`` bytes. A length below 5 or past them ends the framing.
+from blockgauge.sources import bson_format as bson
+
+# The BSON types that fit each column type, and how their values are stored.
+STORED_AS = {
+    "bigint": {bson.INT32: "<i4", bson.INT64: "<i8"},
+    "double": {bson.INT32: "<i4", bson.INT64: "<i8", bson.DOUBLE: "<f8"},
+    "boolean": {bson.BOOLEAN: "?"},
+    "timestamp": {bson.DATETIME: "<i8"},
+    "timestamp_ntz": {bson.DATETIME: "<i8"},
+}
+
+# Properties of each type byte. ``SIZES`` is -1 for one that is not defined.
+_SIZES = bson.FIXED_SIZES | bson.OVERHEADS | {bson.REGEX: 0}
+SIZES = np.array([_SIZES.get(byte, -1) for byte in range(256)], np.int8)
+STATES_LENGTH = np.isin(range(256), list(bson.OVERHEADS))
+HOLDS_DOCUMENT = np.isin(range(256), [bson.DOCUMENT, bson.ARRAY, bson.SCOPED_CODE])
+HOLDS_TEXT = STATES_LENGTH & ~np.isin(range(256), [bson.DOCUMENT, bson.ARRAY, bson.BINARY])
+
+# The row of the value table that stands for a missing field.
+MISSING = -1
+
+
+class DocumentBatch:
+    """Framed documents, and a table of the values in them.
+
+    The table's first rows are the documents. Each row has its ``kind``, its ``parent`` row, its
+    ``document``, and the offsets of its ``name`` and of its value's ``start`` and ``stop``. Rows
+    are ordered by parent, then by position. ``well_formed`` has one flag per document.
     """
-    while start + 4 <= len(data):
-        stop = start + _int32(data, start)
-        if stop < start + 5 or stop > size:
-            return
-        yield start, stop
-        start = stop
-
-
-def is_well_formed(data: bytes, start: int, stop: int) -> bool:
-    """Whether a framed document follows the format at every depth."""
-    pending = [(start, stop)]
-    try:
-        while pending:
-            start, stop = pending.pop()
-            if stop - start < 5 or _int32(data, start) != stop - start or data[stop - 1]:
-                return False
-            unchecked = NUMBERS.match(data, start + 4, stop - 1).end()
-            for kind, _, begin, end in elements(data, unchecked, stop - 1):
-                if kind in (DOCUMENT, ARRAY):
-                    pending.append((begin, end))
-                elif kind in (STRING, POINTER, CODE, SYMBOL):
-                    _check_text(data, begin, end)
-                elif kind == SCOPED_CODE:
-                    pending.append((_check_text(data, begin + 4, end), end))
-                elif kind == REGEX:
-                    data[begin:end].decode()
-                elif kind == BOOLEAN and data[begin] > 1:
-                    return False
-    except (ValueError, StructError):
-        return False
-    return True
-
-
-def elements(data: bytes, position: int, last: int) -> Iterator[tuple[int, str, int, int]]:
-    """The type, name, start and stop of each value up to a document's closing byte at ``last``."""
-    while position < last:
-        kind = data[position]
-        start = data.index(0, position + 1, last) + 1
-        name = data[position + 1 : start - 1].decode()
-        if kind in FIXED_SIZES:
-            position = start + FIXED_SIZES[kind]
-        elif kind in OVERHEADS and (length := _int32(data, start)) >= 0:
-            position = start + length + OVERHEADS[kind]
-        elif kind == REGEX:
-            position = data.index(0, data.index(0, start, last) + 1, last) + 1
-        else:
-            raise ValueError("undefined type or negative length")
-        if position > last:
-            raise ValueError("value runs past its document")
-        yield kind, name, start, position
-
-
-def readers(data_type: DataType, object_ids: bool = False) -> dict[int, Reader]:
-    """How to read each BSON type that fits a column type. Values of other types read as null."""
-    if isinstance(data_type, StructType):
-        return {DOCUMENT: _struct_reader(data_type)}
-    if isinstance(data_type, ArrayType):
-        return {ARRAY: _list_reader(readers(data_type.elementType, object_ids))}
-    if object_ids:
-        return {OBJECT_ID: lambda data, start, stop: data[start:stop].hex()}
-    scalars = {
-        "bigint": {INT32: _number("<i", int), INT64: _number("<q", int)},
-        "double": {INT32: _number("<i"), INT64: _number("<q"), DOUBLE: _number("<d")},
-        "boolean": {BOOLEAN: _number("?", bool)},
-        "string": {STRING: lambda data, start, stop: data[start + 4 : stop - 1].decode()},
-        "binary": {BINARY: lambda data, start, stop: data[start + 5 : stop]},
-        "timestamp": {DATETIME: _microseconds},
-        "timestamp_ntz": {DATETIME: _microseconds},
-    }
-    if data_type.simpleString() not in scalars:
-        raise TypeError(f"cannot read BSON values as {data_type.simpleString()}")
-    return scalars[data_type.simpleString()]
-
-
-def _struct_reader(schema: StructType) -> Reader:
-    columns = {source_name(field): field.name for field in schema}
-    fields = {source_name(f): readers(f.dataType, holds_object_ids(f)) for f in schema}
-    return lambda data, start, stop: {
-        columns[name]: fields[name].get(kind, _null)(data, begin, end)
-        for kind, name, begin, end in elements(data, start + 4, stop - 1)
-        if name in fields
-    }
-
-
-def _list_reader(items: dict[int, Reader]) -> Reader:
-    return lambda data, start, stop: [
-        items.get(kind, _null)(data, begin, end)
-        for kind, _, begin, end in elements(data, start + 4, stop - 1)
-    ]
-
-
-def _number(form: str, convert: type = float) -> Reader:
-    return lambda data, start, _: convert(unpack_from(form, data, start)[0])
-
-
-def _microseconds(data: bytes, start: int, _: int) -> int | None:
-    moment = unpack_from("<q", data, start)[0] * 1000
-    return moment if abs(moment) < 2**63 else None
-
-
-def _null(*_: object) -> None:
-    return None
-
-
-def _int32(data: bytes, start: int) -> int:
-    return unpack_from("<i", data, start)[0]
-
-
-def _check_text(data: bytes, start: int, limit: int) -> int:
-    """Where a length-prefixed string stops. Raises unless it is zero-terminated UTF-8."""
-    stop = start + 4 + _int32(data, start)
-    if not start + 5 <= stop <= limit or data[stop - 1]:
-        raise ValueError("unterminated string")
-    data[start + 4 : stop].decode()
-    return stop
+
+    def __init__(self, documents: Sequence[bytes]):
+        self.data = b"".join([*documents, bytes(16)])
+        self.bytes = np.frombuffer(self.data, np.uint8)
+        self.well_formed = np.ones(len(documents), bool)
+        is_zero = self.bytes == 0
+        self._zero_runs = np.flatnonzero(is_zero[1:] > is_zero[:-1]) + 1
+        self._beyond_ascii = np.append(np.flatnonzero(self.bytes > 127), len(self.data))
+        self._value_starts, self._value_stops = self._possible_elements()
+
+        edges, rows = np.cumsum([0, *map(len, documents)]), np.arange(len(documents))
+        levels = [np.broadcast_arrays(bson.DOCUMENT, MISSING, rows, 0, edges[:-1], edges[1:])]
+        size = 0
+        while level_size := len(levels[-1][0]):
+            levels.append(self._members(levels[-1], first_row=size))
+            size += level_size
+        missing = [bson.NULL], [size], [0], [0], [0], [0]
+        table = map(np.concatenate, zip(*levels, missing))
+        self.kind, self.parent, self.document, self.name, self.start, self.stop = table
+
+    def sound_rows(self) -> np.ndarray:
+        """Each document's row, or ``MISSING`` if it is malformed."""
+        return np.where(self.well_formed, np.arange(len(self.well_formed)), MISSING)
+
+    def children(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the values inside the given ones, in order, and how many each has."""
+        first, end = (self.parent.searchsorted(rows, side) for side in ("left", "right"))
+        counts = np.where(rows == MISSING, 0, end - first)
+        return _runs(first, counts), counts
+
+    def fields(self, rows: np.ndarray, names: Sequence[str]) -> list[np.ndarray]:
+        """For each name, that field's row in each of the given documents. The last one counts."""
+        members, counts = self.children(rows)
+        owners, offsets = np.arange(len(rows)).repeat(counts), self.name[members]
+        lengths, found = self.start[members] - offsets - 1, []
+        for name in map(str.encode, names):
+            matches = np.flatnonzero(lengths == len(name))
+            for place, byte in enumerate(name):
+                matches = matches[self.bytes[offsets[matches] + place] == byte]
+            found.append(np.full(len(rows), MISSING))
+            np.maximum.at(found[-1], owners[matches], members[matches])
+        return found
+
+    def column(self, rows: np.ndarray, data_type: T.DataType, object_ids: bool = False) -> pa.Array:
+        """The given values as a column. A value of a kind that does not fit the type is null."""
+        kind, start, stop = self.kind[rows], self.start[rows], self.stop[rows]
+        if isinstance(data_type, T.StructType):
+            wrong = kind != bson.DOCUMENT
+            fields = self.fields(np.where(wrong, MISSING, rows), list(map(source_name, data_type)))
+            columns = [
+                self.column(field_rows, field.dataType, bson.holds_object_ids(field))
+                for field_rows, field in zip(fields, data_type)
+            ]
+            return pa.StructArray.from_arrays(columns, data_type.names, mask=pa.array(wrong))
+        if isinstance(data_type, T.ArrayType):
+            wrong = kind != bson.ARRAY
+            items, counts = self.children(np.where(wrong, MISSING, rows))
+            values = self.column(items, data_type.elementType, object_ids)
+            return pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], values, mask=pa.array(wrong))
+        if object_ids:
+            ids = self.slices(start, stop, kind == bson.OBJECT_ID).to_pylist()
+            return pa.array([raw and raw.hex() for raw in ids], pa.string())
+        if isinstance(data_type, T.StringType):
+            return self.slices(start + 4, stop - 1, kind == bson.STRING).cast(pa.string())
+        if isinstance(data_type, T.BinaryType):
+            return self.slices(start + 5, stop, kind == bson.BINARY)
+        return self._scalars(kind, start, data_type)
+
+    def slices(self, start: np.ndarray, stop: np.ndarray, present: np.ndarray) -> pa.Array:
+        """The bytes between the offsets where ``present``, and null elsewhere."""
+        sizes = np.where(present, stop - start, 0)
+        offsets = np.r_[0, sizes.cumsum()].astype("i4")
+        buffers = np.packbits(present, bitorder="little"), offsets, self.bytes[_runs(start, sizes)]
+        return pa.Array.from_buffers(pa.binary(), len(sizes), list(map(pa.py_buffer, buffers)))
+
+    def _scalars(self, kind: np.ndarray, start: np.ndarray, data_type: T.DataType) -> pa.Array:
+        forms = STORED_AS.get(data_type.simpleString())
+        if forms is None:
+            raise TypeError(f"cannot read BSON values as {data_type.simpleString()}")
+        values, fits = np.zeros(len(kind), np.result_type(*forms.values())), kind < 0
+        for fitting, form in forms.items():
+            chosen = kind == fitting
+            values[chosen], fits = self._read(start[chosen], form), fits | chosen
+        if bson.DATETIME in forms:
+            fits &= np.abs(values * 1000.0) < 2.0**63
+            values *= 1000
+        return pa.array(values, mask=~fits).cast(to_arrow_type(data_type))
+
+    def _read(self, offsets: np.ndarray, form: str = "<i4") -> np.ndarray:
+        at_every_byte = np.ndarray(len(self.data) - 8, form, self.data, strides=1)
+        return at_every_byte[offsets]
+
+    def _past_zero(self, offsets: np.ndarray) -> np.ndarray:
+        """The offset after the first zero byte at or after each offset."""
+        next_run = self._zero_runs.take(self._zero_runs.searchsorted(offsets), mode="clip")
+        return np.where(self.bytes[offsets] == 0, offsets, next_run) + 1
+
+    def _possible_elements(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every byte, the start and stop of the value if an element began there.
+
+        Where none can, the stop is past the end. Following a document is then one lookup per step.
+        """
+        at = np.flatnonzero(SIZES.take(self.bytes) >= 0)
+        kind, start = self.bytes[at], self._past_zero(at)
+        # Read as unsigned, a negative length runs past the end.
+        stop = start + SIZES.take(kind) + self._read(start, "<u4") * STATES_LENGTH.take(kind)
+        patterns = np.flatnonzero(kind == bson.REGEX)
+        stop[patterns] = self._past_zero(self._past_zero(start[patterns]))
+        starts, stops = np.full((2, len(self.data)), len(self.data), np.int32)
+        starts[at], stops[at] = start, np.minimum(stop, len(self.data))
+        return starts, stops
+
+    def _members(self, level: Sequence[np.ndarray], first_row: int) -> list[np.ndarray]:
+        """Check the values of one level, and return the level of the values inside them."""
+        kind, _, document, _, start, stop = level
+        content, sound = self._check_values(kind, start, stop)
+        self.well_formed[document[~sound]] = False
+        holders = np.flatnonzero(sound & HOLDS_DOCUMENT.take(kind))
+
+        at, last, steps = content[holders] + 4, stop[holders] - 1, [holders[:0]]
+        while len(at := at[(inside := at < last)]):
+            steps.append(at)
+            at, last = self._value_stops.take(at), last[inside]
+        at = np.sort(np.concatenate(steps))
+        holder = holders.repeat(np.diff(at.searchsorted(start[holders]), append=len(at)))
+        begin, end = self._value_starts[at].astype(int), self._value_stops[at].astype(int)
+        fits = end < stop[holder]
+        fits &= self._is_utf8(at + 1, begin * fits)
+        self.well_formed[document[holder[~fits]]] = False
+        members = self.bytes[at], first_row + holder, document[holder], at + 1, begin, end
+        return [column[fits] for column in members]
+
+    def _check_values(self, kind: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple:
+        """Where the document in each value begins, if it has one, and whether it is sound."""
+        content, sound = start.copy(), (kind != bson.BOOLEAN) | (self.bytes[start] <= 1)
+        patterns = kind == bson.REGEX
+        sound[patterns] = self._is_utf8(start[patterns], stop[patterns])
+
+        texts = np.flatnonzero(HOLDS_TEXT.take(kind))
+        begin = start[texts] + np.where(kind[texts] == bson.SCOPED_CODE, 8, 4)
+        stated_end = begin + self._read(begin - 4)
+        end = np.clip(stated_end, begin + 1, stop[texts])
+        terminated = (end == stated_end) & (end > begin) & (self.bytes[end - 1] == 0)
+        sound[texts], content[texts] = terminated & self._is_utf8(begin, end), end
+
+        holders = np.flatnonzero(HOLDS_DOCUMENT.take(kind))
+        begin, end = content[holders], stop[holders]
+        framed = (end - begin >= 5) & (self._read(begin) == end - begin)
+        sound[holders] &= framed & (self.bytes[end - 1] == 0)
+        return content, sound
+
+    def _is_utf8(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        valid = self._beyond_ascii[self._beyond_ascii.searchsorted(start)] >= stop
+        for doubtful in np.flatnonzero(~valid):
+            raw = self.data[start[doubtful] : stop[doubtful]]
+            valid[doubtful] = raw.decode(errors="ignore").encode() == raw
+        return valid
+
+
+def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ranges of ``counts`` numbers from each ``first``, end to end."""
+    return np.arange(counts.sum()) + (first - counts.cumsum() + counts).repeat(counts)

@@ -6,15 +6,17 @@ import pyarrow.compute as pc
 from pyspark.sql import types as T
 
 from blockgauge.functions.names import source_name
-from blockgauge.sources import bson_decode as bson
+from blockgauge.sources import bson_format as bson
 
 
 def encode_batch(batch: pa.RecordBatch, schema: T.StructType) -> bytes:
-    """The rows as documents, end to end. Nulls are written as null, but a null ``_id`` is left out."""
+    """The rows as documents, end to end. A null is written as such, unless it is the ``_id``."""
     fields = []
     for field, column in zip(schema, batch.columns):
         encoded = _field(field, column)
-        fields.append(pc.if_else(column.is_valid(), encoded, b"") if field.name == "_id" else encoded)
+        if field.name == "_id":
+            encoded = pc.if_else(column.is_valid(), encoded, b"")
+        fields.append(encoded)
     return b"".join(_document(_concat(*fields)).to_pylist())
 
 

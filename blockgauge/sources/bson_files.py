@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from blockgauge.functions.names import quote_name, quote_text
-from blockgauge.operators.batches import flat_map_rows
+from blockgauge.operators.batches import rows_of
 from blockgauge.schemas import LONG, TEXT, struct
-from blockgauge.sources import bson_decode as bson
-from blockgauge.sources.bson_chunks import chunk_content, file_chunks, file_columns
+from blockgauge.sources.bson_chunks import file_chunks, file_columns, framed_batches
+from blockgauge.sources.bson_decode import MISSING
 from blockgauge.sources.bson_encode import encode_batch
 from blockgauge.sources.bson_schema import infer_bson_schema
 from blockgauge.sources.files import NamedBytes, safe_name, write_files, write_partitions
@@ -28,6 +29,9 @@ from blockgauge.sources.pairs import keyed_documents
 from blockgauge.sources.tables import concurrently
 from blockgauge.storage import SharedPath, new_folder
 
+# A task starts a new file after about this many bytes, so that readers need not split any.
+FILE_BYTES = 16 * 2**20
+
 POSITION = ("file_id", "path", "byte_offset")
 RECORD = struct(byte_offset=LONG, byte_length=LONG, reason=TEXT)
 
@@ -62,28 +66,22 @@ def decode_chunks(chunks: DataFrame, schema: StructType | None = None) -> DataFr
     """
     ids = file_columns(chunks)
     result = StructType([*chunks.select(*ids).schema, *RECORD])
-    read = None
     if schema is not None:
         result.add("has_id", BooleanType()).add("document", schema)
-        read = bson.readers(schema)[bson.DOCUMENT]
-
-    def records(chunk: dict) -> Iterator[dict]:
-        file = {name: chunk[name] for name in ids}
-        data, base, stop = chunk_content(chunk), chunk["start"], 0
-        for start, stop in bson.frames(data, 0, len(data)):
-            record = dict(file, byte_offset=base + start, byte_length=stop - start)
-            if not bson.is_well_formed(data, start, stop):
-                record["reason"] = "malformed"
-            elif read:
-                document = read(data, start, stop)
-                record.update(document=document, has_id="_id" in document)
-            yield record
-        if unread := len(data) - stop + chunk["unread"]:
-            yield dict(file, byte_offset=base + stop, byte_length=unread, reason="unread")
-        elif base + stop == 0:
-            yield dict(file, byte_offset=0, byte_length=0, reason="empty")
-
-    return flat_map_rows(chunks, records, result)
+    arrow_schema = to_arrow_schema(result)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records, documents in framed_batches(rows_of(batches)):
+            files, offsets, lengths, reasons = zip(*records)
+            columns = [[file[name] for file in files] for name in ids]
+            columns += [offsets, lengths, pa.array(reasons, mask=documents.well_formed)]
+            if schema is not None:
+                rows = documents.sound_rows()
+                columns.append(documents.fields(rows, ["_id"])[0] != MISSING)
+                columns.append(documents.column(rows, schema))
+            yield pa.record_batch(columns, arrow_schema)
+
+    return chunks.mapInArrow(decode, result)
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructType]) -> Intake:
@@ -106,19 +104,31 @@ def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructTy
     return Intake(records, POSITION, tuple(schemas))
 
 
-def write_bson(documents: DataFrame, folder: str, key: str | None = None) -> None:
+def write_bson(
+    documents: DataFrame, folder: str, key: str | None = None, file_bytes: int = FILE_BYTES
+) -> None:
     """Write each row as a document into a new folder, with the ``key`` column as its ``_id``.
 
     A row with a null key gets no ``_id``. The folder appears only when every file is whole.
     """
+    if key is not None:
+        documents = keyed_documents(documents, key)
     with _whole_or_nothing(documents.sparkSession, folder) as unfinished:
-        _write(documents if key is None else keyed_documents(documents, key), unfinished)
+        _write(documents, unfinished, file_bytes)
 
 
-def write_dump(spark: SparkSession, collections: Mapping[str, DataFrame], dump_dir: str) -> None:
+def write_dump(
+    spark: SparkSession,
+    collections: Mapping[str, DataFrame],
+    dump_dir: str,
+    file_bytes: int = FILE_BYTES,
+) -> None:
     """Write a new dump with one folder per collection. It appears only when all are whole."""
     with _whole_or_nothing(spark, dump_dir) as unfinished:
-        steps = {name: partial(_write, df, f"{unfinished}/{name}") for name, df in collections.items()}
+        steps = {
+            name: partial(_write, documents, f"{unfinished}/{name}", file_bytes)
+            for name, documents in collections.items()
+        }
         concurrently(spark, steps)
 
 
@@ -130,12 +140,15 @@ def unpack_dump(files: DataFrame) -> str:
     return dump_dir
 
 
-def _write(documents: DataFrame, folder: str) -> None:
+def _write(documents: DataFrame, folder: str, file_bytes: int) -> None:
     schema = documents.schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
-        name = f"part-{TaskContext.get().partitionId():05d}.bson"
-        return ((name, encode_batch(batch, schema)) for batch in batches)
+        partition, written = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            encoded = encode_batch(batch, schema)
+            yield f"part-{partition:05d}-{written // file_bytes:05d}.bson", encoded
+            written += len(encoded)
 
     write_partitions(documents, folder, encode)
 

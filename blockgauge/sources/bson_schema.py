@@ -1,16 +1,21 @@
 """Finding out what a BSON dump holds, so that it can be read without a declared schema."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from blockgauge.operators.batches import flat_map_rows
+from blockgauge.operators.batches import rows_of
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
-from blockgauge.sources import bson_decode as bson
-from blockgauge.sources.bson_chunks import chunk_content
+from blockgauge.sources import bson_format as bson
+from blockgauge.sources.bson_chunks import framed_batches
+from blockgauge.sources.bson_decode import DocumentBatch
 from blockgauge.sources.inference import distinct_columns, take_paths
 
 # The names of the BSON types that have a column type, and of null.
@@ -42,14 +47,17 @@ def value_types(chunks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A field is the list of names that lead to it, with null for "an element of".
     """
+    tallied = struct(field=T.ArrayType(TEXT), bson_type=TEXT, values=LONG)
+    schema = T.StructType([*chunks.select(*by).schema, *tallied])
+    arrow_schema = to_arrow_schema(schema)
 
-    def tally(chunk: dict) -> Iterator[dict]:
-        group = {name: chunk[name] for name in by}
-        for (field, kind), values in Counter(_sightings(chunk_content(chunk))).items():
-            yield dict(group, field=field, bson_type=TYPE_NAMES.get(kind, "other"), values=values)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, members in groupby(rows_of(batches), lambda chunk: [chunk[name] for name in by]):
+            for _, documents in framed_batches(members):
+                if rows := [(*group, *counted) for counted in _count_values(documents)]:
+                    yield pa.record_batch(list(zip(*rows)), arrow_schema)
 
-    tallied = struct(field=T.ArrayType(TEXT), bson_type=TEXT, values=LONG)
-    tallies = flat_map_rows(chunks, tally, T.StructType([*chunks.select(*by).schema, *tallied]))
+    tallies = chunks.mapInArrow(tally, schema)
     return tallies.groupBy(*by, "field", "bson_type").agg(F.sum("values").alias("values"))
 
 
@@ -58,16 +66,22 @@ def infer_bson_schema(chunks: DataFrame) -> T.StructType:
     return _as_struct(take_paths(value_types(chunks)), depth=0)
 
 
-def _sightings(data: bytes) -> Iterator[tuple[tuple, int]]:
-    for frame in bson.frames(data, 0, len(data)):
-        pending = [((), bson.DOCUMENT, *frame)] if bson.is_well_formed(data, *frame) else []
-        while pending:
-            parent, parent_kind, start, stop = pending.pop()
-            for kind, name, begin, end in bson.elements(data, start + 4, stop - 1):
-                field = (*parent, name if parent_kind == bson.DOCUMENT else None)
-                yield field, kind
-                if kind in (bson.DOCUMENT, bson.ARRAY):
-                    pending.append((field, kind, begin, end))
+def _count_values(documents: DocumentBatch) -> Iterator[tuple[tuple, str, int]]:
+    """Level by level, number the distinct fields and count their values by type."""
+    rows = documents.sound_rows()
+    fields, numbers = [()], np.zeros(len(rows), int)
+    while len(rows):
+        rows, counts = documents.children(rows)
+        is_named = documents.kind[documents.parent[rows]] != bson.ARRAY
+        names = documents.slices(documents.name[rows], documents.start[rows] - 1, is_named)
+        names = names.cast(pa.string()).dictionary_encode(null_encoding="encode")
+        words = names.dictionary.to_pylist()
+        steps = numbers.repeat(counts) * len(words) + names.indices.to_numpy()
+        steps, numbers = np.unique(steps, return_inverse=True)
+        fields = [(*fields[step // len(words)], words[step % len(words)]) for step in steps]
+        codes = numbers * 256 + documents.kind[rows]
+        for code, count in zip(*np.unique(codes, return_counts=True)):
+            yield fields[code // 256], TYPE_NAMES.get(code % 256, "other"), count
 
 
 def _as_struct(tallies: Iterable[Row], depth: int) -> T.StructType:

@@ -95,7 +95,7 @@ class _ServerCollection:
         return self.spark.read.load(format=CONNECTOR, schema=schema, **self.settings)
 
     def append(self, documents: DataFrame) -> None:
-        """The ids are fixed first, so that a repeated task rewrites its documents, not adds them."""
+        """The ids are fixed first, so that a repeated task does not add its documents again."""
         self.upsert(materialize(documents))
 
     def upsert(self, documents: DataFrame) -> None:
@@ -117,7 +117,8 @@ class _FolderCollection:
         if not self._has_table():
             return upserts.read()
         stored = self.spark.read.load(self.table, "parquet", schema, **self.settings)
-        return stored if upserts.last_version() is None else overlay(stored, upserts.read(), ["_id"])
+        has_upserts = upserts.last_version() is not None
+        return overlay(stored, upserts.read(), ["_id"]) if has_upserts else stored
 
     def append(self, documents: DataFrame) -> None:
         documents.write.save(self.table, "parquet", "append", **self.settings)
@@ -129,7 +130,8 @@ class _FolderCollection:
         return SharedPath(self.spark, self.table).exists()
 
     def _upserts(self, schema: StructType | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.name}.upserts", ["_id"], schema, options=self.settings)
+        path = f"{self.name}.upserts"
+        return KeyedTable(self.spark, path, ["_id"], schema, options=self.settings)
 
 
 def _open(

@@ -1,34 +1,35 @@
-"""JSON exports: tables, or streams, of ``line_id``, ``collection`` and one document as ``body``."""
+"""JSON exports: tables, or streams, of ``line_id``, ``collection`` and one document as ``body``.
+
+Spark's parsers stop after the first value of a text and overlook whatever follows. So a body is
+parsed inside a list, followed by a *seal* that holds its hash. The body was exactly one value if
+the seal is the list's second element.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from blockgauge.functions.json_values import JsonValue
-from blockgauge.functions.names import quote_name, quote_text
+from blockgauge.functions.names import quote_name, quote_text, source_name
 from blockgauge.operators.batches import flat_map_rows
-from blockgauge.schemas import TEXT, struct
+from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
 from blockgauge.sources.inference import infer_schema, sightings, take_paths
 from blockgauge.sources.intake import Intake
 
-# The document of a line, and whether it is exactly one JSON object, after ``parse_lines``.
+PARSE = """try_parse_json(concat('[', body, ',{"blockgauge_seal":', xxhash64(body), '}]'))"""
+
+# Of a line that has been ``parsed``: its document, and whether that is one value or one object.
 DOCUMENT = JsonValue("parsed", "$[0]")
-IS_JSON = f"({JsonValue('parsed', '$[1]').cast('bigint')} <=> xxhash64(body))"
+IS_JSON = f"({JsonValue('parsed', '$[1].blockgauge_seal').cast('bigint')} <=> xxhash64(body))"
 IS_OBJECT = f"({IS_JSON} AND {DOCUMENT.fits(StructType())})"
 
-
-def parse_lines(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
-    """The lines of the given collections, with their body ``parsed``.
-
-    Spark's parser stops after the first value and overlooks whatever follows it. So the body is
-    parsed inside a list, followed by its own hash: it was exactly one value if the hash is the
-    list's second element. Of a repeated key the last value counts.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
-    return lines.where(F.col("collection").isin(*collections)).withColumn("parsed", parsed)
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def read_export(
@@ -39,44 +40,101 @@ def read_export(
     A line is usable if it is one JSON object with an ``_id`` of the schema's type. With schemas
     that were ``inferred`` from the lines, nothing is to be lost: every object is usable, and text
     columns take values of any kind.
+
+    Checking every value's kind takes five times as long as Spark's typed parser. Where that parser
+    is strict enough it goes first, and only the lines that do not fit it are checked.
     """
-    documents, problems = [], {"trim(coalesce(body, '')) = ''": "empty"}
+    fitting = {
+        name: _read_if_fitting(name, schema)
+        for name, schema in schemas.items()
+        if not inferred and _holds_only_numbers(schema)
+    }
+    problems = {"trim(coalesce(body, '')) = ''": "empty"}
     problems |= {f"NOT {IS_JSON}": "invalid_json", f"NOT {IS_OBJECT}": "not_an_object"}
+    documents = []
     for name, schema in schemas.items():
-        belongs = f"collection = {quote_text(name)}"
-        document = DOCUMENT.read(schema, anything_as_text=inferred)
-        documents.append(f"if({belongs}, {document}, null) AS {quote_name(name)}")
+        column, belongs = quote_name(name), f"collection = {quote_text(name)}"
+        checked = DOCUMENT.read(schema, anything_as_text=inferred)
+        otherwise = column if name in fitting else "null"
+        documents.append(f"if({belongs} AND NOT fits, {checked}, {otherwise}) AS {column}")
         if not inferred:
             has_id = DOCUMENT.field("_id").fits(schema["_id"].dataType)
             problems[f"{belongs} AND {has_id} IS NOT TRUE"] = "bad_id"
-    reason = " ".join(f"WHEN {test} THEN '{name}'" for test, name in problems.items())
+
+    fits = " OR ".join(f"{quote_name(name)} IS NOT NULL" for name in fitting) or "false"
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in problems.items())
+    reason = f"CASE WHEN fits THEN null {cases} END AS reason"
     records = (
-        parse_lines(lines, list(schemas))
-        .selectExpr("line_id", "collection", f"CASE {reason} END AS reason", "body", *documents)
+        _lines_of(lines, list(schemas))
+        .withColumns(fitting)
+        .selectExpr("*", f"{fits} AS fits", f"if(fits, null, {PARSE}) AS parsed")
+        .selectExpr("line_id", "collection", reason, "body", *documents)
         .withColumn("body", F.expr("if(reason IS NULL, null, body)"))
     )
     return Intake(records, ("line_id",), tuple(schemas))
 
 
-def infer_schemas(lines: DataFrame, collections: Sequence[str]) -> dict[str, StructType]:
-    """Each collection's schema, inferred from all of its lines that are JSON objects.
+def document_shapes(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
+    """One row per collection and shape of the lines that are JSON objects.
 
-    Documents with the same names and kinds of value say the same about the schema. The JVM groups
-    them by that shape, and only one document of each is taken apart in Python.
+    Documents of one shape have the same names and kinds of value, so whatever depends only on
+    those can be worked out on one ``example``. ``documents`` counts them, from ``first_line_id``.
     """
+    # The shape does not tell very long integers from fractions, so such documents stand alone.
+    long_number = "if(body RLIKE '[^.0-9][0-9]{19}', body, '')"
+    shape = f"if({IS_OBJECT}, sha2(schema_of_variant(parsed) || {long_number}, 256), null)"
+    return (
+        _lines_of(lines, collections)
+        .selectExpr("*", f"{PARSE} AS parsed", f"{shape} AS shape")
+        .groupBy("shape", "collection")
+        .agg(
+            F.any_value("body").alias("example"),
+            F.count("shape").alias("documents"),
+            F.min("line_id").alias("first_line_id"),
+        )
+        .where("documents > 0")
+    )
 
-    def paths(line: dict) -> Iterator[dict]:
-        for path, kind in sightings(line["body"] or ""):
-            yield {"collection": line["collection"], "path": path, "kind": kind}
 
-    examples = (
-        parse_lines(lines, collections)
-        .groupBy("collection", F.expr(f"sha2(if({IS_OBJECT}, {DOCUMENT.shape()}, ''), 256) AS shape"))
-        .agg(F.any_value("body").alias("body"))
-    )
+def infer_schemas(lines: DataFrame, collections: Sequence[str]) -> dict[str, StructType]:
+    """Each collection's schema, inferred from all of its lines that are JSON objects."""
+
+    def paths(shape: dict) -> Iterator[dict]:
+        for path, kind in sightings(shape["example"]):
+            yield {"collection": shape["collection"], "path": path, "kind": kind}
+
     schema = struct(collection=TEXT, path=ArrayType(TEXT), kind=TEXT)
-    seen = take_paths(flat_map_rows(examples, paths, schema).distinct())
+    seen = take_paths(flat_map_rows(document_shapes(lines, collections), paths, schema).distinct())
     return {
         name: infer_schema((row.path, row.kind) for row in seen if row.collection == name)
         for name in collections
     }
+
+
+def _lines_of(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
+    # An object that repeats a key is valid JSON; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines.where(F.col("collection").isin(*collections))
+
+
+def _read_if_fitting(collection: str, schema: StructType) -> Column:
+    """The line's document if it belongs to the collection, is usable and has no misfit value."""
+    sealed = F.expr("""concat('{"list":[', body, ',{"_id":', xxhash64(body), '}]}')""")
+    parsed = F.from_json(sealed, struct(list=ArrayType(schema), misfit=TEXT), STRICT_JSON)
+
+    def document(read: Column) -> Column:
+        first, seal = F.get(read["list"], 0), F.get(read["list"], 1)
+        is_whole = read["misfit"].isNull() & (seal["_id"] == F.xxhash64("body"))
+        return F.when(is_whole & first["_id"].isNotNull(), first)
+
+    # Binding the result to a lambda variable keeps Spark from parsing again for each use of it.
+    return F.when(F.col("collection") == collection, F.transform(F.array(parsed), document)[0])
+
+
+def _holds_only_numbers(data_type: DataType) -> bool:
+    """Spark's typed parser is strict about numbers, but reads anything into a text column."""
+    if isinstance(data_type, StructType):
+        return all(f.name == source_name(f) and _holds_only_numbers(f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        return _holds_only_numbers(data_type.elementType)
+    return data_type in (LONG, DOUBLE)

@@ -36,16 +36,15 @@ def unpack_samples(samples: DataFrame) -> str:
     return sample_dir
 
 
-def sample_schemas(
+def sample_texts(
     samples: DataFrame, collections: Sequence[str] = SAMPLED_COLLECTIONS
-) -> dict[str, StructType]:
-    """The schemas of the named collections, exactly as their samples have them."""
-    bodies = dict(samples.where(F.col("collection").isin(*collections)).collect())
-    schemas = {name: schema_of_sample(bodies.get(name, "")) for name in collections}
-    missing = [name for name, schema in schemas.items() if not schema.fields]
+) -> dict[str, str]:
+    """The one sample document of each named collection. Raises unless each is a JSON object."""
+    texts = dict(samples.where(F.col("collection").isin(*collections)).collect())
+    missing = [name for name in collections if not schema_of_sample(texts.get(name, ""))]
     if missing:
         raise ValueError(f"no usable sample document for {', '.join(missing)}")
-    return schemas
+    return texts
 
 
 def loading_schemas(
@@ -55,7 +54,8 @@ def loading_schemas(
 
     ``EFGS.size`` is a mean that is a whole number in the sample, so it is widened to a double.
     """
-    schemas = sample_schemas(samples, collections)
+    texts = sample_texts(samples, collections)
+    schemas = {name: schema_of_sample(texts[name]) for name in collections}
     for finding in schemas.get("reports", []):
         if finding.name == "EFGS" and "size" in finding.dataType.names:
             finding.dataType["size"].dataType = DoubleType()

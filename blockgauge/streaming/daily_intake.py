@@ -65,5 +65,6 @@ def stream_daily_intake(
 ) -> DataFrame:
     """Take in the analyzer's writes, and return the counts of each day of analysis."""
     output_dir = output_folder(spark, output_dir)
-    start_daily_intake(stream_table(spark, data_dir, "report_writes"), output_dir).awaitTermination()
+    writes = stream_table(spark, data_dir, "report_writes")
+    start_daily_intake(writes, output_dir).awaitTermination()
     return read_daily_intake(spark, output_dir)

@@ -43,7 +43,8 @@ def start_project_assembly(
     projects = _projects(spark, output_dir)
     quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["line_id"])
     latest = [
-        F.expr(f"max_by({name}, if(collection = '{name}', line_id, null)) AS {name}") for name in PARTS
+        F.expr(f"max_by({name}, if(collection = '{name}', line_id, null)) AS {name}")
+        for name in PARTS
     ]
     assembled = (
         read_export(lines, PARTS)

@@ -55,7 +55,8 @@ def stream_report_upsert(
 ) -> DataFrame:
     """Take in the analyzer's writes, and return the smell counts of each project's newest."""
     output_dir = output_folder(spark, output_dir)
-    start_report_upsert(stream_table(spark, data_dir, "report_writes"), output_dir).awaitTermination()
+    writes = stream_table(spark, data_dir, "report_writes")
+    start_report_upsert(writes, output_dir).awaitTermination()
     return read_newest_reports(spark, output_dir).select(
         "project_id", "write_id", "writes", *flat_columns(NEWEST_REPORTS, named="count")
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockgauge.corpus import Corpus, load_corpus
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.operators.measures import measures_to_rows
 from blockgauge.plans.thresholds import benchmark_histogram, thresholds_from
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
 from blockgauge.sources.keyed_table import KeyedTable
-from blockgauge.storage import output_folder
+from blockgauge.storage import materialize, output_folder
 from blockgauge.streaming.runner import SEED_VERSION, distinct_writes, start_saving, stream_table
 
 ALERTS = struct(write_id=LONG, smell=TEXT, project_id=LONG, value=DOUBLE, threshold=DOUBLE)
@@ -20,25 +21,23 @@ def start_risk_alerts(
 ) -> StreamingQuery:
     """Append one alert per write and smell whose value is above the 90th-percentile threshold.
 
-    The originals and their thresholds are stored at the first start, so that a restart judges
+    The originals and their thresholds are stored at the first start, so that a restart rates
     writes by the same benchmark. Late and superseded writes alert too; a repeated one does not.
     """
     spark = writes.sparkSession
     originals = _frozen(
         corpus.normalized("project_id", "bloc", "mastery_level"), output_dir, "originals"
     )
-    histogram = benchmark_histogram(originals, corpus.smells)
-    thresholds = _frozen(thresholds_from(histogram, corpus.rules.resolution), output_dir, "thresholds")
+    histogram = materialize(benchmark_histogram(originals, corpus.smells))
+    thresholds = thresholds_from(histogram, corpus.rules.resolution)
+    highest = thresholds.selectExpr("smell", "p90 AS threshold")
     # One row per smell.
-    limits = F.broadcast(thresholds.selectExpr("smell", "p90 AS threshold"))
-    alerts = _alerts(spark, output_dir)
+    limits = F.broadcast(_frozen(highest, output_dir, "thresholds"))
+    sizes, alerts = originals.select("project_id", "bloc"), _alerts(spark, output_dir)
 
     def save(batch: DataFrame, version: int) -> None:
-        values = (
-            originals.select("project_id", "bloc")
-            .join(batch, "project_id")
-            .select("write_id", "project_id", *corpus.catalog.values())
-        )
+        sized = join_many_to_one(batch, sizes, ["project_id"], spread=["write_id"])
+        values = sized.select("write_id", "project_id", *corpus.catalog.values())
         rated = measures_to_rows(values, corpus.smells).join(limits, "smell")
         alerts.upsert(rated.where("value > threshold").select(*ALERTS.names), version)
 

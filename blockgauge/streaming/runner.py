@@ -13,6 +13,9 @@ from blockgauge.sources.tables import table_path
 # The version under which a table is seeded. Micro-batches take the numbers after it.
 SEED_VERSION = 0
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
@@ -47,6 +50,9 @@ def start_saving(
         finally:
             batch.unpersist()
 
+    # State grows with the data, so it is kept off the heap unless the session says otherwise.
+    settings = stream.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, None) or ROCKSDB)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockgauge.catalog import Catalog
-from blockgauge.corpus import IS_ANALYZED, IS_ORIGINAL, SEGMENT, described_projects
+from blockgauge.corpus import SEGMENT, candidate_originals
 from blockgauge.operators.measures import known_values
 from blockgauge.plans.reanalysis import WRITE_ORDER, as_writes, newest_writes
 from blockgauge.sources.keyed_table import KeyedTable
@@ -39,7 +39,7 @@ def start_segment_means(
     def counted(rows: DataFrame) -> DataFrame:
         return rows.select("project_id", F.struct(*WRITE_ORDER, *catalog.counts()).alias("report"))
 
-    originals = described_projects(metadata, metrics, creators).where(f"{IS_ANALYZED} AND {IS_ORIGINAL}")
+    originals = candidate_originals(metadata, metrics, creators)
     seed = originals.select("project_id", *SEGMENT, "bloc").join(
         counted(as_writes(reports, writes)), "project_id", "left"
     )

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every value, and all of the damage, is made up for the tests."""
+"""Small tables full of awkward rows. All values and all damage are made up for the tests."""
 
 import json
 import math
@@ -92,10 +92,12 @@ def _metrics(rng: random.Random, project: int) -> dict:
     sizes = [None, 0.0, -5.0, NAN, INF, 0.5, 12.25, 299.0, 300.0, 301.0, 999.0, 1000.0, 4000.0]
     sizes += [float(sum(filter(None, lengths or [])))] * 4 + [float(rng.randint(1, 600))] * 12
     purities = [0.0, 0.1, 0.25, 1 / 3, 0.5, 0.5, 1.0, 1.0, NAN, -INF]
+    elements = {name: rng.choice([None, -1, 0, 3]) for name in ("varCount", "customBlockCount")}
+    organization = {"avg": _maybe(rng, rng.choice(purities)), "purity_vals": some(purities)}
     return {
         "_id": project,
         "MS": _maybe(rng, {"total": rng.randrange(22)}),
-        "PE": _maybe(rng, {k: rng.choice([None, -1, 0, 3]) for k in ("varCount", "customBlockCount")}),
+        "PE": _maybe(rng, elements),
         "PS": {
             "bloc": rng.choice(sizes),
             "blocPerScript": lengths,
@@ -105,7 +107,7 @@ def _metrics(rng: random.Random, project: int) -> dict:
             "sprite": _maybe(rng, 2),
         },
         "SCI": _maybe(rng, {"impurity_vals": some(purities)}),
-        "SO": _maybe(rng, {"avg": _maybe(rng, rng.choice(purities)), "purity_vals": some(purities)}),
+        "SO": _maybe(rng, organization),
     }
 
 

@@ -40,8 +40,8 @@ def records(content: bytes | None) -> Iterator[tuple[int, int, dict | None]]:
         if not 5 <= length <= len(content) - offset:
             break
         try:
-            yield offset, length, _load(io.BytesIO(content[offset : offset + length]))
-        except (ValueError, IndexError, struct.error):
+            yield offset, length, dict(_load(io.BytesIO(content[offset : offset + length])))
+        except (ValueError, LookupError):
             yield offset, length, None
         offset += length
 
@@ -63,32 +63,68 @@ def _dump_value(value) -> tuple[int, bytes]:
     return 10, b""
 
 
-def _load(stream: io.BytesIO) -> dict:
-    end, document = stream.tell() + _read(stream, "<i"), {}
-    while kind := stream.read(1)[0]:
-        name = bytes(iter(lambda: stream.read(1)[0], 0)).decode()
-        document[name] = _load_value(kind, stream)
+def _load(stream: io.BytesIO) -> list[tuple]:
+    end, members = stream.tell() + _read(stream, "<i"), []
+    while kind := _read(stream, "B"):
+        members.append((_name(stream), _load_value(kind, stream)))
     if stream.tell() != end:
         raise ValueError("wrong length")
-    return document
+    return members
 
 
 def _load_value(kind: int, stream: io.BytesIO):
     for python_type, (fixed_kind, form) in FIXED.items():
-        if kind == fixed_kind:
+        if kind == fixed_kind and python_type is not bool:
             return python_type(_read(stream, form))
     loaders = {
-        2: lambda: stream.read(_read(stream, "<i"))[:-1].decode(),
-        3: lambda: _load(stream),
-        4: lambda: list(_load(stream).values()),
-        5: lambda: stream.read(_read(stream, "<i") + 1)[1:],
-        7: lambda: ObjectId(stream.read(12)),
+        2: lambda: _string(stream),
+        3: lambda: dict(_load(stream)),
+        4: lambda: [value for _, value in _load(stream)],
+        5: lambda: _take(stream, _read(stream, "<I") + 1)[1:],
+        7: lambda: ObjectId(_take(stream, 12)),
+        8: lambda: [False, True][_read(stream, "B")],
         10: lambda: None,
     }
-    if kind not in loaders:
-        raise ValueError("unknown type")
-    return loaders[kind]()
+    skipped = {
+        11: lambda: (_name(stream), _name(stream)),
+        12: lambda: (_string(stream), _take(stream, 12)),
+        15: lambda: _code_with_scope(stream),
+        17: lambda: _take(stream, 8),
+        19: lambda: _take(stream, 16),
+        **dict.fromkeys([13, 14], lambda: _string(stream)),
+        **dict.fromkeys([6, 127, 255], lambda: None),
+    }
+    if kind in loaders:
+        return loaders[kind]()
+    skipped[kind]()
+    return NotImplemented
+
+
+def _code_with_scope(stream: io.BytesIO) -> None:
+    end = stream.tell() + _read(stream, "<i")
+    _string(stream)
+    _load(stream)
+    if stream.tell() != end:
+        raise ValueError("wrong length")
+
+
+def _name(stream: io.BytesIO) -> str:
+    return bytes(iter(lambda: _read(stream, "B"), 0)).decode()
+
+
+def _string(stream: io.BytesIO) -> str:
+    raw = _take(stream, _read(stream, "<I"))
+    if raw[-1]:
+        raise ValueError("unterminated")
+    return raw[:-1].decode()
+
+
+def _take(stream: io.BytesIO, size: int) -> bytes:
+    raw = stream.read(size)
+    if len(raw) < size:
+        raise ValueError("cut off")
+    return raw
 
 
 def _read(stream: io.BytesIO, form: str):
-    return struct.unpack(form, stream.read(struct.calcsize(form)))[0]
+    return struct.unpack(form, _take(stream, struct.calcsize(form)))[0]

@@ -1,5 +1,6 @@
 """The BSON helpers against bytes written by hand. All damage is made up for the tests."""
 
+import random
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blockgauge.schemas import DOUBLE, LONG, TEXT, TIME, struct
-from blockgauge.sources import bson_decode as bson
+from blockgauge.sources import bson_format as bson
+from blockgauge.sources.bson_decode import DocumentBatch
 from blockgauge.sources.bson_encode import encode_batch
-from tests.plain_bson import Int32, Millis, ObjectId, dump, framed
+from tests.plain_bson import Int32, Millis, ObjectId, dump, framed, records
 
 # The first example of the format's specification.
 HELLO = b"\x16\0\0\0\x02hello\0\x06\0\0\0world\0\0"
@@ -52,11 +54,12 @@ MALFORMED = {
 
 
 def is_well_formed(data: bytes) -> bool:
-    return bson.is_well_formed(data, 0, len(data))
+    return DocumentBatch([HELLO, data, HELLO]).well_formed.tolist() == [True] * 3
 
 
 def decode(data: bytes, schema: T.StructType) -> dict:
-    return bson.readers(schema)[bson.DOCUMENT](data, 0, len(data))
+    batch = DocumentBatch([data])
+    return batch.column(batch.sound_rows(), schema)[0].as_py()
 
 
 def batch_of(rows: list[dict], schema: T.StructType) -> pa.RecordBatch:
@@ -101,7 +104,7 @@ def test_values_of_the_wrong_kind_are_null():
         DOUBLE: {0: 1.0, 1: 2.0**40, 2: 1.5},
         TEXT: {3: "1"},
         T.BooleanType(): {4: True},
-        TIME: {5: 3000},
+        TIME: {5: datetime(1970, 1, 1, microsecond=3000)},
         T.BinaryType(): {6: b"x"},
     }
     for data_type, expected in fitting.items():
@@ -109,14 +112,28 @@ def test_values_of_the_wrong_kind_are_null():
         assert found == [expected.get(place) for place in range(len(values))]
 
 
-@settings(max_examples=1000, database=None, deadline=None)
-@given(st.dictionaries(st.integers(4, 85), st.integers(0, 255), max_size=3))
-def test_damage_never_raises(changes):
-    data = bytearray(dump({"a": [1.5, Int32(2), "x"], "b": {"c": "é", "d": b"xy"}, "e": 1}))
-    for place, value in changes.items():
-        data[min(place, len(data) - 1)] = value
-    if is_well_formed(bytes(data)):
-        decode(bytes(data), struct(a=T.ArrayType(DOUBLE), b=struct(c=TEXT, d=T.BinaryType())))
+def test_random_damage_is_found_as_a_plain_reader_finds_it():
+    rng = random.Random(0)
+    sound = dump({"a": ["x", 1.5, Int32(2), "é"], "b": {"c": "y", "d": b"xy"}, "e": True})
+    originals = [framed(body + sound[4:-1]) for body in (WELL_FORMED | MALFORMED).values()]
+    documents = []
+    for _ in range(40_000):
+        data = bytearray(rng.choice(originals))
+        for _ in range(rng.randrange(3)):
+            data[rng.randrange(4, len(data))] = rng.choice([0, 255, 97, *range(20), *range(20)])
+        documents.append(bytes(data))
+
+    def texts(document):
+        values = (document or {}).get("a")
+        return [v if type(v) is str else None for v in values] if type(values) is list else None
+
+    expected = [next(records(data))[2] for data in documents]
+    batch = DocumentBatch(documents)
+    assert batch.well_formed.tolist() == [document is not None for document in expected]
+    column = batch.column(batch.sound_rows(), struct(a=T.ArrayType(TEXT)))
+    assert column.flatten()[0].to_pylist() == list(map(texts, expected))
+    for data, document in zip(documents[:2000], expected):
+        assert DocumentBatch([data]).well_formed[0] == (document is not None)
 
 
 def optional(values):

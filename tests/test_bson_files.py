@@ -188,7 +188,8 @@ def test_reading_without_a_schema_and_writing_pairs_restores_the_bytes(spark, tm
 
 
 def test_a_dump_may_hold_a_collection_as_one_file(spark, tmp_path):
-    (tmp_path / "c.bson").write_bytes(dump({"_id": 1, "v": 1}) + dump({"_id": 1, "v": 2}) + dump({}))
+    versions = [{"_id": 1, "v": 1}, {"_id": 1, "v": 2}, {}]
+    (tmp_path / "c.bson").write_bytes(b"".join(map(dump, versions)))
     intake = read_dump(spark, str(tmp_path), {"c": struct(_id=LONG, v=LONG)})
     assert intake.latest_collections()["c"].collect() == [(1, 2)]
     assert [row.reason for row in intake.rejected().collect()] == ["bad_id"]
@@ -207,7 +208,7 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path):
         "longer than a range": plain(5) + dump({"raw": plain(80)}) + plain(40),
         "cut off": plain(100)[:-3],
         "sound after a bad length": plain(30) + bytes(4) + plain(100),
-        "malformed in between": plain(30) + (dump({"text": "x" * 99})[:-1] + b"\1") * 25 + plain(30),
+        "some malformed": plain(30) + (dump({"text": "x" * 99})[:-1] + b"\1") * 25 + plain(30),
         "no documents": b"\xff" * 2500,
         "small": plain(2),
         "empty": b"",
@@ -215,7 +216,7 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path):
     expected = []
     for file_id, content in enumerate(files.values()):
         (tmp_path / f"{file_id}.bson").write_bytes(content)
-        expected += [(file_id, at, size) for at, size, found in records(content) if found is not None]
+        expected += [(file_id, *record[:2]) for record in records(content) if record[2] is not None]
 
     chunks = file_chunks(spark, str(tmp_path), chunk_bytes=chunk_bytes)
     assert chunks.where("file_id = 0").count() >= len(files["plain"]) // chunk_bytes

@@ -53,7 +53,7 @@ def test_upserted_pairs_replace_whole_documents(spark, address):
 
 
 def test_options_override_the_address(spark, address, tmp_path):
-    options = {"connection.uri": str(tmp_path / "other"), "collection": "log", "compression": "gzip"}
+    options = {"connection.uri": f"{tmp_path}/other", "collection": "log", "compression": "gzip"}
     append_documents(spark.range(3), address, options)
     assert list((tmp_path / "other" / "db" / "log.parquet").glob("*.gz.parquet"))
     assert not (tmp_path / "db").exists()

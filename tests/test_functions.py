@@ -45,6 +45,6 @@ def test_scaled_floor_is_exact_where_doubles_are_not(spark):
 
 
 def test_quoting_survives_any_name(spark):
-    for name in ["a.b", "it's", "back`tick", "back\\slash", "${env:HOME}", "line\nbreak", "\\u0041"]:
+    for name in ["a.b", "it's", "a`tick", "a\\slash", "${env:HOME}", "line\nbreak", "\\u0041"]:
         row = spark.range(1).selectExpr(f"{quote_text(name)} AS {quote_name(name[:6])}").first()
         assert row.asDict() == {name[:6]: name}

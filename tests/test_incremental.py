@@ -64,7 +64,8 @@ def test_streams_resume_without_losing_or_doubling(spark, tmp_path, monkeypatch,
     # A stop after a batch was saved, but before Spark recorded that, replays the batch.
     for commit in ("2", ".2.crc"):
         (output / "checkpoint" / "commits" / commit).unlink()
-    assert_same_rows(job(spark, folder, str(output)), run_sql(folder, sql_definition(job)).fetchall())
+    expected = run_sql(folder, sql_definition(job)).fetchall()
+    assert_same_rows(job(spark, folder, str(output)), expected)
 
 
 def test_a_running_stream_keeps_its_table_current(spark, odd_dir, tmp_path):
@@ -96,7 +97,7 @@ def test_unusable_lines_are_quarantined(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_at", ["history", "reports"])
-def test_the_refresh_neither_skips_nor_doubles_a_day(spark, odd_dir, tmp_path, monkeypatch, stopped_at):
+def test_the_refresh_takes_each_day_once(spark, odd_dir, tmp_path, monkeypatch, stopped_at):
     def refresh(through=None):
         return incremental_prevalence_refresh(spark, odd_dir, str(tmp_path), through)
 

@@ -12,7 +12,7 @@ from blockgauge.plans import json_ingest
 from blockgauge.schemas import TABLES
 from blockgauge.sources import inference
 from blockgauge.sources.json_lines import infer_schemas, read_export
-from blockgauge.sources.samples import loading_schemas, sample_schemas
+from blockgauge.sources.samples import loading_schemas, sample_texts, schema_of_sample
 from tests.support import assert_same_rows, sample_rows, stored_rows, write_tables
 
 
@@ -64,7 +64,9 @@ def test_unusable_lines_get_a_reason(spark):
 @pytest.mark.parametrize(
     ("column_type", "values"),
     [
-        ("long", {"7": 7, "-0": 0, "7.0": None, "7e0": None, '"7"': None, "true": None, "[7]": None}),
+        ("long", {"7": 7, "-0": 0, "7.0": None, "7e0": None, '"7"': None, '""': None}),
+        ("long", {"true": None, "[7]": None, "{}": None, str(2**63): None}),
+        ("double", {'"NaN"': None, '"Infinity"': None, '""': None, "1e999": float("inf")}),
         ("double", {"7": 7.0, "0.1": 0.1, "1E-3": 0.001, str(10**40): 1e40, '"1.5"': None}),
         ("string", {'"\\u00e9 "': "é ", '""': "", "7": None, "{}": None, "null": None}),
         ("boolean", {"true": True, "1": None, '"true"': None}),
@@ -116,15 +118,17 @@ def test_sample_fields(spark, tmp_path):
 
 
 def test_no_samples_give_no_fields(spark, tmp_path):
-    assert json_ingest.schema_from_sample(spark, write_tables(tmp_path, format_samples=[])).isEmpty()
+    folder = write_tables(tmp_path, format_samples=[])
+    assert json_ingest.schema_from_sample(spark, folder).isEmpty()
 
 
 def test_sample_schemas_are_widened_only_for_loading(spark):
     samples = spark.createDataFrame(sample_rows(), TABLES["format_samples"])
-    assert sample_schemas(samples)["reports"]["EFGS"].simpleString().endswith("size:bigint>")
+    as_sampled = schema_of_sample(sample_texts(samples)["reports"])
+    assert as_sampled["EFGS"].simpleString().endswith("size:bigint>")
     assert loading_schemas(samples)["reports"]["EFGS"].simpleString().endswith("size:double>")
     with pytest.raises(ValueError, match="metrics"):
-        sample_schemas(samples.where("collection = 'reports'"))
+        loading_schemas(samples.where("collection = 'reports'"))
 
 
 def described(values: list) -> str:
@@ -173,7 +177,8 @@ def test_inferred_schemas_with_awkward_names_and_depth(spark, tmp_path):
         deep = {"down": deep}
     documents = [
         {"a": 1, "A": "x", "a_": True, "": 2, "it's `b`.c?": {"é\"": [1]}, "deep": deep, "é": 1},
-        {"objects": [{"x": 1}], "lists": [[], [1, None]], "hollow": {}, "wide": 2**63, "k": [{"v": 1}]},
+        {"objects": [{"x": 1}], "lists": [[], [1, None]], "hollow": {}},
+        {"wide": 2**63, "k": [{"v": 1}]},
         {"lists": [[2.5]], "either": {"x": 1}, "hollow": None, "k": [{"V": 1}], "line_id": 3},
         {"either": 3, "reason": "none", "document": {"document": 1}},
     ]
@@ -210,7 +215,8 @@ def departures(document: dict, sample: dict, prefix: str = ""):
 
 
 def test_schema_drift(spark, data_dir):
-    samples = {s["collection"]: json.loads(s["body"]) for s in stored_rows(data_dir, "format_samples")}
+    rows = stored_rows(data_dir, "format_samples")
+    samples = {row["collection"]: json.loads(row["body"]) for row in rows}
     lines = defaultdict(list)
     for collection, line_id, document in objects(data_dir, samples):
         for departure in departures(document, samples[collection]):

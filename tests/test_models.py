@@ -36,7 +36,8 @@ def test_growth_regression_is_least_squares(spark, data_dir):
         rows, fit = counts[counts.smell == smell], [None] * 4
         if rows.instances.nunique() > 1:
             y = np.log1p(rows.instances.to_numpy(float))
-            beta, (residual,), *_ = np.linalg.lstsq(design(np.log(rows.bloc), rows.mastery_total), y)
+            x = design(np.log(rows.bloc), rows.mastery_total)
+            beta, (residual,), *_ = np.linalg.lstsq(x, y)
             fit = [*beta.tolist(), float(1 - residual / y.var() / len(y))]
         expected.append((smell, len(rows), *fit))
     assert_same_rows(models.smell_growth_regression(spark, data_dir), expected)
@@ -69,7 +70,8 @@ def test_logistic_fit_of_separable_data_is_finite(spark):
     cells["successes"] = cells.trials * (cells.a == 11)
     beta = ridge_logistic(spark.createDataFrame(cells), ["a", "b"])["s"]
     x = design(cells.a, cells.b)
-    assert np.abs(logistic_gradient(x, cells.trials.values, cells.successes.values, beta)).max() < 1e-6
+    gradient = logistic_gradient(x, cells.trials.values, cells.successes.values, beta)
+    assert np.abs(gradient).max() < 1e-6
 
 
 def test_classifier_beats_ranking_by_size_and_is_saved(spark, typical_dir, tmp_path):
@@ -147,7 +149,7 @@ def test_profile_clusters_are_settled_and_good(spark, data_dir, tmp_path):
 def test_fewer_points_than_clusters(spark):
     points = spark.createDataFrame([(0.0, 9), (1.0, 1), (5.0, 2)], ["x", "weight"])
     assigned = kmeans.k_means(points, ["x"], 5).assign(points).collect()
-    assert sorted((row.cluster, row.squared_distance) for row in assigned) == [(0, 0), (1, 0), (2, 0)]
+    assert {row.cluster: row.squared_distance for row in assigned} == {0: 0, 1: 0, 2: 0}
 
 
 def test_a_cluster_that_empties_is_replaced(spark, monkeypatch):

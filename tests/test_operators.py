@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blockgauge.operators.forest import trace_to_top
 from blockgauge.operators.itemsets import subset_supports
-from blockgauge.operators.joins import broadcast_if_small, skewed_lookup
+from blockgauge.operators.joins import broadcast_if_small, join_frequent_first
 from blockgauge.operators.ordered import row_numbers, running_totals, with_previous
 from blockgauge.operators.percentiles import (
     approx_weighted_percentiles,
@@ -91,7 +91,8 @@ def test_top_per_group(spark, grouped, groups, group_limit_threshold):
 
 
 def test_latest_per_key_takes_null_for_oldest(spark):
-    rows = [(1, None, 9, "a"), (1, 5, 1, None), (1, 5, 0, "c"), (2, None, 1, "d"), (2, None, 2, "e")]
+    rows = [(1, None, 9, "a"), (1, 5, 1, None), (1, 5, 0, "c")]
+    rows += [(2, None, 1, "d"), (2, None, 2, "e")]
     writes = spark.createDataFrame(rows, "key int, at int, id int, text string")
     assert_same_rows(latest_per_key(writes, ["key"], ["at", "id"]), [rows[1], rows[4]])
 
@@ -131,11 +132,11 @@ def test_array_percentiles_interpolate(spark):
 
 
 @pytest.mark.parametrize("max_rows", [100, 3])
-def test_skewed_lookup_is_a_plain_join_either_way(grouped, max_rows):
+def test_join_frequent_first_is_a_plain_join_either_way(grouped, max_rows):
     table = grouped.where("key <> 'a'").groupBy("key").agg(F.count("*").alias("n"), F.max("step"))
     table = table.union(table.selectExpr("key || '!'", "0", "0"))
     expected = grouped.join(table.drop("n"), "key").collect()
-    assert_same_rows(skewed_lookup(grouped, table, ["key"], "n", max_rows), expected)
+    assert_same_rows(join_frequent_first(grouped, table, ["key"], "n", max_rows), expected)
 
 
 def test_only_small_tables_are_broadcast(spark, capsys):
@@ -151,7 +152,8 @@ def test_chains_of_any_length_and_rings(spark):
     star = {n: 3 for n in range(1000, 1400)}
     rings = {2000 + n: 2000 + (n + 1) % 8 for n in range(8)} | {3000: 3001, 3001: 3000}
     into_ring = {n: n + 1 for n in range(1950, 2000)}
-    forests = {"a": chain | star | rings | into_ring, "b": {n: rng.randrange(220) for n in range(200)}}
+    tangle = {n: rng.randrange(220) for n in range(200)}
+    forests = {"a": chain | star | rings | into_ring, "b": tangle}
     expected = []
     for key, parents in forests.items():
         for node, parent in parents.items():
@@ -161,7 +163,7 @@ def test_chains_of_any_length_and_rings(spark):
                 top = parents[top]
             ending = (None, None) if top in seen else (top, len(seen))
             expected.append((key, node, parent, *ending))
-    links = spark.createDataFrame([row[:3] for row in expected], "key string, node long, parent long")
+    links = spark.createDataFrame([row[:3] for row in expected], ["key", "node", "parent"])
     traced = trace_to_top(links, ["key"]).select("key", "node", "parent", "top", "depth")
     assert_same_rows(traced, expected)
 

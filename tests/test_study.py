@@ -19,6 +19,7 @@ from tests.plain_bson import Int32, records
 from tests.support import assert_same_rows, run_sql, sample_rows, stored_rows, write_tables
 
 REPORT_NAMES = sorted([*study.REPORTS, *study.FINDINGS_REPORTS])
+KEY_COLUMNS = ("smell", "size_level", "mastery_level")
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def test_the_study_publishes_its_thirteen_reports(spark, data_dir, tmp_path):
     for name in REPORT_NAMES:
         report = run_sql(data_dir, sql_definition(all_jobs()[name]))
         for row in (dict(zip(report.columns, row)) for row in report.fetchall()):
-            keys = [str(row.pop(key)) for key in ("smell", "size_level", "mastery_level") if key in row]
+            keys = [str(row.pop(key)) for key in KEY_COLUMNS if key in row]
             expected += [
                 (name, "/".join(keys) or "all", measure, None if value is None else float(value))
                 for measure, value in row.items()
@@ -119,7 +120,8 @@ def test_a_restored_export_gives_the_same_findings(spark, data_dir, tmp_path):
         name: lines.count(name) for name in COLLECTION_TABLES if name in lines
     }
     expected = run_sql(data_dir, sql_definition(study.smell_study_from_json)).fetchall()
-    assert_same_rows(prevalence.smell_prevalence(spark, str(tmp_path)), [row[:4] for row in expected])
+    report = prevalence.smell_prevalence(spark, str(tmp_path))
+    assert_same_rows(report, [row[:4] for row in expected])
 
 
 def test_command_line(spark, odd_dir, sample_dir, tmp_path, capsys):
@@ -135,7 +137,8 @@ def test_command_line(spark, odd_dir, sample_dir, tmp_path, capsys):
     host, name = os.path.split(odd_dir)
     common = ("--samples", sample_dir, "--exact-weights")
     exact = thresholds_in(run("run", "exact_weight_thresholds", "--data", odd_dir), "result")
-    assert_same_rows(thresholds_in(run("study", "--source", host, "--database", name, *common)), exact)
+    from_database = run("study", "--source", host, "--database", name, *common)
+    assert_same_rows(thresholds_in(from_database), exact)
     write_dump(spark, read_collections(spark, odd_dir), str(tmp_path / "dump"))
     assert_same_rows(thresholds_in(run("study-bson", "--dump", tmp_path / "dump", *common)), exact)
     from_json = run("study-json", "--export", f"{odd_dir}/json_export.parquet", *common)

@@ -45,8 +45,8 @@ def folder(tmp_path_factory):
         fields = ("count", "sameSpriteClone", "interSpriteClone")
         duplicates = clones and dict(zip(fields, (sum(clones), *clones)))
         if key != WITHOUT_REPORT:
-            long_scripts = {"count": len(lengths)}
-            reports.append({"_id": key, "UV": {"count": unused}, "DC": duplicates, "LS": long_scripts})
+            findings = {"UV": {"count": unused}, "DC": duplicates, "LS": {"count": len(lengths)}}
+            reports.append({"_id": key, **findings})
     return write_tables(
         tmp_path_factory.mktemp("example"),
         project_metadata=metadata,
