@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockgauge.session import shuffle_tasks
 from blockgauge.storage import materialize
 
 # The most rows of a narrow table that are sent to every executor.
@@ -37,9 +38,8 @@ def join_many_to_one(
     if not hot_keys:
         return facts.join(table, keys, how)
     is_hot = F.xxhash64(*(F.col(k).try_cast(facts.schema[k].dataType) for k in keys)).isin(hot_keys)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salts fall on tasks at random, so it takes many more salts than tasks to load them evenly.
-    salts = F.when(is_hot, max(4 * tasks, 256)).otherwise(1)
+    salts = F.when(is_hot, max(4 * shuffle_tasks(facts.sparkSession), 256)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -99,8 +99,8 @@ def array_percentiles(df: DataFrame, array: str, percents: Sequence[int]) -> Dat
     for p in percents:
         neighbours.append(_value_at(f"{p} * (repeats_total - 1) div 100", f"low{p}"))
         neighbours.append(_value_at(f"({p} * (repeats_total - 1) + 99) div 100", f"high{p}"))
-        fraction = f"mod({p} * (elements - 1), 100) / 100"
-        blends.append(f"low{p} + (high{p} - low{p}) * ({fraction}) AS p{p}")
+        hundredths = f"mod({p} * (elements - 1), 100)"
+        blends.append(f"low{p} + (high{p} - low{p}) * {hundredths} / 100 AS p{p}")
     return (
         running_totals(histogram, ["measure"], ["value"], ["repeats"])
         .agg(F.zeroifnull(F.sum("repeats")).alias("elements"), *neighbours)

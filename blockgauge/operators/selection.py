@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockgauge.functions.names import quote_name
 from blockgauge.functions.numbers import ColumnOrName
+from blockgauge.session import shuffle_tasks
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,7 +26,7 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Up to its group-limit threshold, Spark has each task keep only its own first ``k`` rows before
-    the shuffle. Beyond it, an explicit pass per input partition does the same.
+    the shuffle. Beyond it, a first pass over salted groups does the same.
     """
 
     def first_rows(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -33,6 +34,6 @@ def top_per_group(
         return rows.withColumn(name, place).where(F.col(name) <= k)
 
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        parts = df.withColumn("_part", F.spark_partition_id())
-        df = first_rows(parts, [*keys, "_part"]).drop("_part")
+        salted = df.withColumn("_salt", F.pmod(F.hash("*"), shuffle_tasks(df.sparkSession)))
+        df = first_rows(salted, [*keys, "_salt"]).drop("_salt")
     return first_rows(df, keys)

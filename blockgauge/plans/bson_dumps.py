@@ -8,9 +8,10 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from blockgauge.functions.numbers import finite
 from blockgauge.schemas import FINDINGS, LONG, METRICS, TEXT, struct
-from blockgauge.sources.bson_chunks import file_chunks, file_columns, table_chunks
+from blockgauge.sources.bson_chunks import file_columns, table_chunks
 from blockgauge.sources.bson_files import (
     decode_chunks,
+    dumped_records,
     read_bson_pairs,
     unpack_dump,
     write_bson,
@@ -19,7 +20,7 @@ from blockgauge.sources.bson_files import (
 from blockgauge.sources.bson_format import object_id_field
 from blockgauge.sources.bson_schema import value_types
 from blockgauge.sources.tables import publish_all, read_collections, read_table
-from blockgauge.storage import SharedPath, output_folder, staged
+from blockgauge.storage import output_folder, staged
 
 # Dumped metadata also records the crawler's fetch and the project's icon.
 DUMPED_METADATA = struct(
@@ -48,24 +49,16 @@ def restore_collection(
     spark: SparkSession, dump_dir: str, collection: str, schema: StructType, output_dir: str | None
 ) -> DataFrame:
     """Publish every well-formed document of a dumped collection, and quarantine the damage."""
-    chunks = file_chunks(spark, f"{dump_dir}/{collection}", f"{dump_dir}/{collection}.bson")
-    with staged(decode_chunks(chunks, schema)) as records:
+    with staged(dumped_records(spark, dump_dir, collection, schema)) as records:
         sound = records.where("reason IS NULL").select("file_id", "byte_offset", "document.*")
         damaged = records.where("reason IS NOT NULL").drop("has_id", "document")
         tables = {collection: sound, f"{collection}_quarantine": damaged}
         return publish_all(tables, output_dir)[collection]
 
 
-def _unpack_collection(spark: SparkSession, data_dir: str, collection: str) -> str:
-    archive = read_table(spark, data_dir, "bson_dumps")
-    dump_dir = unpack_dump(archive.where(F.col("collection") == collection))
-    SharedPath(spark, f"{dump_dir}/{collection}").make_folder()
-    return dump_dir
-
-
 def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the dumped project metrics into a typed table, surviving damaged files."""
-    dump_dir = _unpack_collection(spark, data_dir, "metrics")
+    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), ["metrics"])
     return restore_collection(spark, dump_dir, "metrics", METRICS, output_dir).select(
         "file_id",
         "byte_offset",
@@ -81,7 +74,7 @@ def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def bson_scan_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dumped project metadata as pairs, keeping dates, object ids and binary values."""
-    dump_dir = _unpack_collection(spark, data_dir, "metadata")
+    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), ["metadata"])
     return read_bson_pairs(spark, f"{dump_dir}/metadata", DUMPED_METADATA).selectExpr(
         "file_id",
         "byte_offset",

@@ -1,6 +1,5 @@
 """Loading a raw JSON export into typed tables, and auditing what its schemas lose."""
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
@@ -17,6 +16,7 @@ from blockgauge.functions.names import (
 )
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import LONG, TEXT, struct
+from blockgauge.sources.inference import load_object
 from blockgauge.sources.json_lines import document_shapes, infer_schemas, read_export
 from blockgauge.sources.samples import (
     loading_schemas,
@@ -79,7 +79,7 @@ def schema_drift(lines: DataFrame, samples: Mapping[str, dict]) -> DataFrame:
     """
 
     def problems(shape: dict) -> Iterator[dict]:
-        document = json.loads(shape.pop("example"))
+        document = load_object(shape.pop("example"))
         for path, problem in set(_departures(document, samples[shape["collection"]])):
             yield dict(shape, path=path, problem=problem)
 
@@ -156,5 +156,5 @@ def scan_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields of the export are missing, unknown or of another type than the samples'."""
     texts = sample_texts(read_table(spark, data_dir, "format_samples"))
-    samples = {collection: json.loads(text) for collection, text in texts.items()}
+    samples = {collection: load_object(text) for collection, text in texts.items()}
     return schema_drift(read_table(spark, data_dir, "json_export"), samples)

@@ -11,6 +11,7 @@ from blockgauge.operators.kmeans import k_means
 from blockgauge.operators.measures import for_every_measure, measures_to_rows, prevalence
 from blockgauge.operators.random_effects import fit_count_models, group_effects
 from blockgauge.operators.regression import least_squares, ridge_logistic, with_model
+from blockgauge.session import shuffle_tasks
 from blockgauge.sources.tables import publish
 from blockgauge.storage import materialize
 
@@ -61,7 +62,7 @@ def creator_effects(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     """
     # Keeping a creator's projects together lets each pass sum them before it shuffles, and
     # cutting by range spreads a prolific creator over as many tasks as needed.
-    tasks = int(corpus.joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(corpus.joined.sparkSession)
     projects = _with_predictors(corpus).repartitionByRange(tasks, "creator", "project_id")
     counts = _known_counts(materialize(projects), corpus.smells)
     totals = materialize(

@@ -60,5 +60,5 @@ def restore_bson_dump(
 ) -> DataFrame:
     """Restore the archived BSON dump as a data folder, and count what became of its records."""
     schemas = export_schemas(read_table(spark, data_dir, "format_samples"))
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"))
+    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES)
     return restore_tables(read_dump(spark, dump_dir, schemas), output_dir)

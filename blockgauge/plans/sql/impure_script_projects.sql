@@ -12,7 +12,7 @@ benchmark AS (
     FROM elements WHERE mastery_level = 3
 ),
 rated AS (
-    SELECT *, (SELECT low + (high - low) * (mod(hundredths, 100) / 100) FROM benchmark) AS cutoff
+    SELECT *, (SELECT low + (high - low) * mod(hundredths, 100) / 100 FROM benchmark) AS cutoff
     FROM elements
 )
 SELECT _id AS project_id, count(*) AS purities, count(*) FILTER (value < cutoff) AS low_purities,

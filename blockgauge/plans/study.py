@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
 from blockgauge.catalog import FAMILIES, Catalog
-from blockgauge.corpus import CLONE_FIELDS, SEGMENT, Corpus, StudyRules
+from blockgauge.corpus import CLONE_FIELDS, IS_ORIGINAL, IS_PROFICIENT, SEGMENT, Corpus, StudyRules
 from blockgauge.functions.names import only_leaves, quote_name
 from blockgauge.plans import risk, scripts, segments, summary
 from blockgauge.plans.thresholds import PERCENTS
@@ -117,11 +117,13 @@ def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
 @contextmanager
 def _joined_once(corpus: Corpus) -> Iterator[Corpus]:
     """The corpus with its joined table stored, cut down to what the reports read."""
+    in_cohort = f"{IS_ORIGINAL} AND {IS_PROFICIENT}"
     needed = corpus.joined.selectExpr(
-        *("project_id", "creator", "original", "mastery_total", "script", "bloc", *SEGMENT),
-        "struct(PS.bloc, PS.blocPerScript) AS PS",
-        *("PE", "SO", "dc_inter"),
+        *("project_id", "creator", "original", "mastery_total", "script", "bloc", "PE", "dc_inter"),
+        *SEGMENT,
         *map(quote_name, corpus.smells),
+        f"struct(PS.bloc, if({in_cohort}, PS.blocPerScript, null) AS blocPerScript) AS PS",
+        f"struct(SO.avg, if({in_cohort}, SO.purity_vals, null) AS purity_vals) AS SO",
     )
     with staged(needed) as joined:
         yield replace(corpus, joined=joined)
@@ -175,6 +177,6 @@ def smell_study_from_bson(
 ) -> DataFrame:
     """Run the study on the archived BSON dump, and return prevalence, thresholds and risk."""
     sample_dir = unpack_samples(read_table(spark, data_dir, "format_samples"))
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"))
+    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES)
     output_dir = output_folder(spark, output_dir)
     return _side_by_side(run_bson_study(spark, dump_dir, sample_dir, output_dir))

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
-    # Splits the shuffle partition of a prolific creator or a much-remixed project among tasks.
+    # Merges small shuffle partitions, and splits those that are large in spite of salting.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation dominates planning of wide tables.
@@ -24,4 +25,16 @@ def build_session(
 ) -> SparkSession:
     """Start or fetch a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("blockgauge").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(PARTITIONS, None) is None:
+        spark.conf.set(PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITIONS))

@@ -24,7 +24,7 @@ from blockgauge.schemas import LONG, TEXT, struct
 from blockgauge.sources.bson_decode import DocumentBatch
 from blockgauge.sources.bson_format import frames
 from blockgauge.sources.files import list_files, read_range
-from blockgauge.storage import materialize
+from blockgauge.storage import SharedPath, materialize
 
 # The bytes that one task takes of a file, that are decoded at once, and that a guess looks at.
 CHUNK_BYTES, BATCH_BYTES, GUESS_BYTES = 64 * 2**20, 2**20, 2**22
@@ -47,6 +47,8 @@ def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES
 
     Each says where its bytes are: in ``path``, whose ``file_id`` is its name if that is a number.
     """
+    if not any(SharedPath(spark, path).exists() for path in paths):
+        raise FileNotFoundError(f"there is no {' or '.join(paths)}")
     sizes = {}
     for path in paths:
         sizes |= list_files(spark, path, ".bson")

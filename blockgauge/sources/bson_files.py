@@ -5,7 +5,7 @@ A *dump* is a folder that holds each collection as ``<collection>.bson`` or as a
 """
 
 import posixpath
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -23,15 +23,12 @@ from blockgauge.sources.bson_chunks import file_chunks, file_columns, framed_bat
 from blockgauge.sources.bson_decode import MISSING
 from blockgauge.sources.bson_encode import encode_batch
 from blockgauge.sources.bson_schema import infer_bson_schema
-from blockgauge.sources.files import NamedBytes, safe_name, write_files, write_partitions
+from blockgauge.sources.files import NamedBytes, write_files, write_partitions
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.pairs import keyed_documents
 from blockgauge.sources.tables import concurrently
 from blockgauge.storage import SharedPath, new_folder
 
-# A task starts a new file after about this many bytes, so that readers need not split any.
-FILE_BYTES = 16 * 2**20
-
 POSITION = ("file_id", "path", "byte_offset")
 RECORD = struct(byte_offset=LONG, byte_length=LONG, reason=TEXT)
 
@@ -43,8 +40,6 @@ def read_bson(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def read_bson_pairs(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Every well-formed document as ``value``, with its ``_id`` as ``key``, and where it lies."""
-    if not SharedPath(spark, path).exists():
-        raise FileNotFoundError(f"there is no file or folder {path}")
     chunks = file_chunks(spark, path)
     schema = schema or infer_bson_schema(chunks) or struct(_id=TEXT)
     key = "document._id" if "_id" in schema.names else "null"
@@ -84,29 +79,31 @@ def decode_chunks(chunks: DataFrame, schema: StructType | None = None) -> DataFr
     return chunks.mapInArrow(decode, result)
 
 
+def dumped_records(
+    spark: SparkSession, dump_dir: str, collection: str, schema: StructType
+) -> DataFrame:
+    """The decoded records of one collection of a dump. Raises if the dump lacks the collection."""
+    chunks = file_chunks(spark, f"{dump_dir}/{collection}", f"{dump_dir}/{collection}.bson")
+    return decode_chunks(chunks, schema).where("byte_length > 0")
+
+
 def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructType]) -> Intake:
     """The named collections of a dump. Usable documents are well-formed and have a fitting id."""
-    if not SharedPath(spark, dump_dir).exists():
-        raise FileNotFoundError(f"there is no dump folder {dump_dir}")
-    parts = []
-    for name, schema in schemas.items():
-        chunks = file_chunks(spark, f"{dump_dir}/{name}", f"{dump_dir}/{name}.bson")
-        parts.append(
-            decode_chunks(chunks, schema).selectExpr(
-                *POSITION,
-                "byte_length",
-                f"{quote_text(name)} AS collection",
-                "coalesce(reason, if(document._id IS NULL, 'bad_id', null)) AS reason",
-                f"document AS {quote_name(name)}",
-            )
+    parts = (
+        dumped_records(spark, dump_dir, name, schema).selectExpr(
+            *POSITION,
+            "byte_length",
+            f"{quote_text(name)} AS collection",
+            "coalesce(reason, if(document._id IS NULL, 'bad_id', null)) AS reason",
+            f"document AS {quote_name(name)}",
         )
+        for name, schema in schemas.items()
+    )
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return Intake(records, POSITION, tuple(schemas))
 
 
-def write_bson(
-    documents: DataFrame, folder: str, key: str | None = None, file_bytes: int = FILE_BYTES
-) -> None:
+def write_bson(documents: DataFrame, folder: str, key: str | None = None) -> None:
     """Write each row as a document into a new folder, with the ``key`` column as its ``_id``.
 
     A row with a null key gets no ``_id``. The folder appears only when every file is whole.
@@ -114,41 +111,38 @@ def write_bson(
     if key is not None:
         documents = keyed_documents(documents, key)
     with _whole_or_nothing(documents.sparkSession, folder) as unfinished:
-        _write(documents, unfinished, file_bytes)
+        _write(documents, unfinished)
 
 
-def write_dump(
-    spark: SparkSession,
-    collections: Mapping[str, DataFrame],
-    dump_dir: str,
-    file_bytes: int = FILE_BYTES,
-) -> None:
+def write_dump(spark: SparkSession, collections: Mapping[str, DataFrame], dump_dir: str) -> None:
     """Write a new dump with one folder per collection. It appears only when all are whole."""
     with _whole_or_nothing(spark, dump_dir) as unfinished:
         steps = {
-            name: partial(_write, documents, f"{unfinished}/{name}", file_bytes)
+            name: partial(_write, documents, f"{unfinished}/{name}")
             for name, documents in collections.items()
         }
         concurrently(spark, steps)
 
 
-def unpack_dump(files: DataFrame) -> str:
-    """Save an archive table of ``file_id``, ``collection`` and ``content`` as a new dump folder."""
-    dump_dir = new_folder(files.sparkSession, "dump")
-    name = F.format_string("%s/%d.bson", safe_name("collection"), "file_id")
+def unpack_dump(archive: DataFrame, collections: Collection[str]) -> str:
+    """Save collections of a table of ``file_id``, ``collection`` and ``content`` as a new dump."""
+    spark = archive.sparkSession
+    dump_dir = new_folder(spark, "dump")
+    for name in collections:
+        SharedPath(spark, f"{dump_dir}/{name}").make_folder()
+    files = archive.where(F.col("collection").isin(*collections))
+    name = F.format_string("%s/%d.bson", "collection", "file_id")
     write_files(files.withColumn("name", name), dump_dir)
     return dump_dir
 
 
-def _write(documents: DataFrame, folder: str, file_bytes: int) -> None:
+def _write(documents: DataFrame, folder: str) -> None:
+    """One file per partition, so that a repeated task replaces exactly what it wrote before."""
     schema = documents.schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
-        partition, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            encoded = encode_batch(batch, schema)
-            yield f"part-{partition:05d}-{written // file_bytes:05d}.bson", encoded
-            written += len(encoded)
+        name = f"part-{TaskContext.get().partitionId():05d}.bson"
+        return ((name, encode_batch(batch, schema)) for batch in batches)
 
     write_partitions(documents, folder, encode)
 

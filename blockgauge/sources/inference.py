@@ -7,7 +7,7 @@ booleans, and text in any other case. Nulls have no say.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -38,21 +38,38 @@ SCALAR_TYPES = {
 }
 
 
-def sightings(text: str, wide_integers: type = float) -> set[Sighting]:
-    """Every path and kind of value in a JSON object; none if the text is not one.
+def load_object(text: str, wide_integers: type = int) -> dict:
+    """A JSON object, or an empty one if the text is none.
 
-    ``wide_integers`` is the kind of an integer that does not fit 64 bits.
+    An integer that does not fit 64 bits becomes a zero of the type ``wide_integers``.
     """
 
     def integer(digits: str) -> int | float:
-        return 0 if -(2**63) <= int(digits) < 2**63 else wide_integers()
+        return int(digits) if -(2**63) <= int(digits) < 2**63 else wide_integers()
+
+    def fields(pairs: list[tuple[str, object]]) -> dict:
+        # Half of a surrogate pair cannot be stored. Spark reads it as a question mark too.
+        return {name.encode(errors="replace").decode(): value for name, value in pairs}
 
     try:
         # ``int`` raises on NaN and Infinity, which Python accepts and JSON does not.
-        document = json.loads(text, parse_int=integer, parse_constant=int)
+        value = json.loads(text, parse_int=integer, parse_constant=int, object_pairs_hook=fields)
     except ValueError:
-        return set()
-    return set(_walk(document)) if isinstance(document, dict) else set()
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def sightings(document: dict) -> set[Sighting]:
+    """Every path and kind of value in a document."""
+    seen, pending = set(), [((), document)]
+    while pending:
+        path, value = pending.pop()
+        seen.add((path, type(value).__name__))
+        if isinstance(value, dict):
+            pending.extend(((*path, name), member) for name, member in value.items())
+        elif isinstance(value, list):
+            pending.extend(((*path, None), element) for element in value)
+    return seen
 
 
 def infer_schema(seen: Iterable[Sighting]) -> StructType:
@@ -93,17 +110,6 @@ def take_paths(paths: DataFrame) -> list[Row]:
     return rows
 
 
-def _walk(document: dict) -> Iterator[Sighting]:
-    pending = [((), document)]
-    while pending:
-        path, value = pending.pop()
-        yield path, type(value).__name__
-        if isinstance(value, dict):
-            pending.extend(((*path, name), member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend(((*path, None), element) for element in value)
-
-
 @dataclass
 class _Field:
     kinds: set[str] = field(default_factory=set)

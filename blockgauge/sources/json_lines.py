@@ -15,7 +15,7 @@ from blockgauge.functions.json_values import JsonValue
 from blockgauge.functions.names import quote_name, quote_text, source_name
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
-from blockgauge.sources.inference import infer_schema, sightings, take_paths
+from blockgauge.sources.inference import infer_schema, load_object, sightings, take_paths
 from blockgauge.sources.intake import Intake
 
 PARSE = """try_parse_json(concat('[', body, ',{"blockgauge_seal":', xxhash64(body), '}]'))"""
@@ -100,7 +100,7 @@ def infer_schemas(lines: DataFrame, collections: Sequence[str]) -> dict[str, Str
     """Each collection's schema, inferred from all of its lines that are JSON objects."""
 
     def paths(shape: dict) -> Iterator[dict]:
-        for path, kind in sightings(shape["example"]):
+        for path, kind in sightings(load_object(shape["example"], wide_integers=float)):
             yield {"collection": shape["collection"], "path": path, "kind": kind}
 
     schema = struct(collection=TEXT, path=ArrayType(TEXT), kind=TEXT)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from blockgauge.schemas import CREATORS, METADATA
-from blockgauge.sources.files import safe_name, write_files
-from blockgauge.sources.inference import infer_schema, sightings
+from blockgauge.sources.files import write_files
+from blockgauge.sources.inference import infer_schema, load_object, sightings
 from blockgauge.storage import new_folder
 
 SAMPLED_COLLECTIONS = ("reports", "metrics")
@@ -16,7 +16,7 @@ SAMPLED_COLLECTIONS = ("reports", "metrics")
 
 def schema_of_sample(text: str) -> StructType:
     """The nested schema of one JSON object. It has no fields if the text is no object."""
-    return infer_schema(sightings(text, wide_integers=int))
+    return infer_schema(sightings(load_object(text)))
 
 
 def read_samples(spark: SparkSession, sample_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def read_samples(spark: SparkSession, sample_dir: str) -> DataFrame:
 def unpack_samples(samples: DataFrame) -> str:
     """Save a table of ``collection`` and ``body`` as a new sample folder, and return its path."""
     sample_dir = new_folder(samples.sparkSession, "samples")
-    name = F.concat(safe_name("collection"), F.lit(".json"))
-    content = F.col("body").cast("binary")
-    write_files(samples.select(name.alias("name"), content.alias("content")), sample_dir)
+    # Escaped like this, a name can neither leave the folder nor be taken for a hidden file's.
+    name = "replace(replace(url_encode(collection), '.', '%2E'), '_', '%5F') || '.json'"
+    write_files(samples.selectExpr(f"{name} AS name", "binary(body) AS content"), sample_dir)
     return sample_dir
 
 

@@ -193,6 +193,8 @@ def test_a_dump_may_hold_a_collection_as_one_file(spark, tmp_path):
     intake = read_dump(spark, str(tmp_path), {"c": struct(_id=LONG, v=LONG)})
     assert intake.latest_collections()["c"].collect() == [(1, 2)]
     assert [row.reason for row in intake.rejected().collect()] == ["bad_id"]
+    with pytest.raises(FileNotFoundError, match="other.bson"):
+        read_dump(spark, str(tmp_path), {"other": struct(_id=LONG)})
 
 
 def test_large_files_are_split_without_changing_the_result(spark, tmp_path):
