@@ -56,16 +56,20 @@ def with_previous(
     """Add ``previous``, a struct of ``columns`` from the row before; null on a group's first."""
     rows = _sliced(df, [*keys, *order])
     current = F.struct(*columns)
-    last_rows = rows.groupBy(*keys, SLICE).agg(F.max_by(current, F.struct(*order)).alias("_last"))
-    from_earlier_slice = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
-    carried = last_rows.withColumn("_last", from_earlier_slice).where("_last IS NOT NULL")
+    key, position = F.struct(*keys), F.struct(*keys, *order)
+    head = F.struct(F.min(key).alias("key"), F.lit(None).alias("last"))
+    tail = F.max_by(F.struct(key.alias("key"), current.alias("last")), position)
+    ends = rows.groupBy(SLICE).agg(F.inline(F.array(head, tail)))
+    # Within a group, the head of a slice comes right after the tail of the slice before.
+    earlier_tail = F.lag("last").over(Window.partitionBy("key").orderBy(SLICE, F.isnotnull("last")))
+    heads = ends.withColumn("_carried", earlier_tail).where("last IS NULL")
     within_slice = F.lag(current).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    # At most one group crosses each cut, so ``carried`` has fewer rows than there are slices.
     return (
         rows.withColumn("previous", within_slice)
-        .join(F.broadcast(carried), [*keys, SLICE], "left")
-        .withColumn("previous", F.coalesce("previous", "_last"))
-        .drop(SLICE, "_last")
+        # One row per slice.
+        .join(F.broadcast(heads.select("key.*", SLICE, "_carried")), [*keys, SLICE], "left")
+        .withColumn("previous", F.coalesce("previous", "_carried"))
+        .drop(SLICE, "_carried")
     )
 
 

@@ -13,6 +13,7 @@ from blockgauge.functions.numbers import scaled_floor
 from blockgauge.operators.joins import broadcast_if_small
 from blockgauge.operators.measures import array_elements, measures_to_rows
 from blockgauge.operators.ordered import running_totals
+from blockgauge.session import shuffle_tasks
 
 
 def value_histogram(
@@ -59,17 +60,17 @@ def weighted_percentiles(
 
 
 def approx_weighted_percentiles(
-    histogram: DataFrame, percents: Sequence[int], rank_error: float, shards: int = 256
+    histogram: DataFrame, percents: Sequence[int], rank_error: float, shards: int | None = None
 ) -> DataFrame:
     """Weighted percentiles within ``rank_error`` of the weight, as ``weight`` and ``p<percent>``.
 
-    This needs no global order and no checkpoint. Values are hashed into shards, and each shard
-    merges neighbours into the highest of them, moving less than ``rank_error`` of its weight past
-    any point. That bound is certain, and it leaves ``shards / rank_error`` values per smell.
+    This needs no global order and no checkpoint. Values are hashed into shards, by default one per
+    shuffle task. Each shard merges neighbours into the highest of them, moving less than
+    ``rank_error`` of its weight past any point. That bound is certain, and it leaves
+    ``shards / rank_error`` values per smell.
     """
-    sharded = histogram.where("value IS NOT NULL").withColumn(
-        "shard", F.pmod(F.xxhash64("value"), F.lit(shards))
-    )
+    shard = F.pmod(F.xxhash64("value"), shards or shuffle_tasks(histogram.sparkSession))
+    sharded = histogram.where("value IS NOT NULL").withColumn("shard", shard)
     step = F.floor(F.try_divide("weight_before", "weight_total") / rank_error)
     summary = (
         _small_running_total(sharded, ["smell", "shard"], "weight")

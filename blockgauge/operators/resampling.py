@@ -11,6 +11,8 @@ from math import exp, factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockgauge.session import shuffle_tasks
+
 # Poisson(1) exceeds this less than once in 10 ** 13 draws.
 MOST_DRAWS = 15
 
@@ -29,14 +31,14 @@ def with_replicates(pooled: DataFrame, replicates: int, seed: int, *together: st
     """Repeat each row for every ``replicate`` that draws its ``pool``, with the ``draws``.
 
     Replicate 0 is the sample itself, which draws every pool once. Each row becomes many, so the
-    rows are first spread over all cores, those that agree in the columns ``together`` to the same:
+    rows are first spread over all tasks, those that agree in the columns ``together`` to the same:
     an aggregate by these columns then needs no shuffle of the repeated rows.
     """
     chances = accumulate(exp(-1) / factorial(draws) for draws in range(MOST_DRAWS))
     cases = " ".join(f"WHEN luck < {chance}D THEN {draws}" for draws, chance in enumerate(chances))
     draws = F.expr(f"CASE WHEN replicate = 0 THEN 1 {cases} ELSE {MOST_DRAWS} END")
     return (
-        pooled.repartition(pooled.sparkSession.sparkContext.defaultParallelism, *together)
+        pooled.repartition(shuffle_tasks(pooled.sparkSession), *together)
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("luck", F.xxhash64(F.lit(seed), "pool", "replicate") / 2.0**64 + 0.5)
         .withColumn("draws", draws)

@@ -75,7 +75,7 @@ def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def bson_scan_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dumped project metadata as pairs, keeping dates, object ids and binary values."""
     dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), ["metadata"])
-    return read_bson_pairs(spark, f"{dump_dir}/metadata", DUMPED_METADATA).selectExpr(
+    return read_bson_pairs(spark, f"{dump_dir}/metadata", DUMPED_METADATA, whole=True).selectExpr(
         "file_id",
         "byte_offset",
         "key AS doc_key",

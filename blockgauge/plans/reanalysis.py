@@ -48,6 +48,7 @@ def count_changes(reports: DataFrame, writes: DataFrame) -> DataFrame:
     versions = (
         as_writes(reports, writes)
         .select(*columns)
+        .join(writes.select("project_id").distinct(), "project_id", "left_semi")
         .union(rewrites)
         .select("project_id", *WRITE_ORDER, F.struct(*catalog.codes).alias("new_count"))
     )

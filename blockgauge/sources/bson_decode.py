@@ -43,6 +43,7 @@ class DocumentBatch:
     """
 
     def __init__(self, documents: Sequence[bytes]):
+        self.encoded = documents
         self.data = b"".join([*documents, bytes(16)])
         self.bytes = np.frombuffer(self.data, np.uint8)
         self.well_formed = np.ones(len(documents), bool)

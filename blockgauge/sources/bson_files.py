@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.operators.batches import rows_of
@@ -38,31 +38,42 @@ def read_bson(spark: SparkSession, path: str, schema: StructType | None = None)
     return read_bson_pairs(spark, path, schema).select("value.*")
 
 
-def read_bson_pairs(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Every well-formed document as ``value``, with its ``_id`` as ``key``, and where it lies."""
+def read_bson_pairs(
+    spark: SparkSession, path: str, schema: StructType | None = None, whole: bool = False
+) -> DataFrame:
+    """Every well-formed document as ``value``, with its ``_id`` as ``key``, and where it lies.
+
+    The value has the fields of ``schema``. ``whole`` adds the document's own bytes as ``bson``,
+    so that nothing is lost which the schema lacks.
+    """
     chunks = file_chunks(spark, path)
     schema = schema or infer_bson_schema(chunks) or struct(_id=TEXT)
-    key = "document._id" if "_id" in schema.names else "null"
     return (
-        decode_chunks(chunks, schema)
+        decode_chunks(chunks, schema, whole)
         .where("reason IS NULL")
-        .selectExpr(*POSITION, "byte_length", "has_id", f"{key} AS key", "document AS value")
+        .withColumn("key", F.col("document._id") if "_id" in schema.names else F.lit(None))
+        .withColumnRenamed("document", "value")
+        .drop("reason")
     )
 
 
-def decode_chunks(chunks: DataFrame, schema: StructType | None = None) -> DataFrame:
+def decode_chunks(
+    chunks: DataFrame, schema: StructType | None = None, whole: bool = False
+) -> DataFrame:
     """One row per record of the chunks' files, so that every byte is accounted for.
 
     Beside the file's columns there are ``byte_offset``, ``byte_length`` and ``reason``: null for a
     well-formed document, ``malformed`` for any other, after which reading goes on, ``unread`` for
     an end of a file that cannot be framed, and ``empty`` for a file without bytes. With a schema
     there is also the ``document``, and whether it ``has_id``. A missing field or a value of the
-    wrong kind is null.
+    wrong kind is null. ``whole`` adds the document's bytes as ``bson``.
     """
     ids = file_columns(chunks)
     result = StructType([*chunks.select(*ids).schema, *RECORD])
     if schema is not None:
         result.add("has_id", BooleanType()).add("document", schema)
+    if whole:
+        result.add("bson", BinaryType())
     arrow_schema = to_arrow_schema(result)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,6 +85,8 @@ def decode_chunks(chunks: DataFrame, schema: StructType | None = None) -> DataFr
                 rows = documents.sound_rows()
                 columns.append(documents.fields(rows, ["_id"])[0] != MISSING)
                 columns.append(documents.column(rows, schema))
+            if whole:
+                columns.append(documents.encoded)
             yield pa.record_batch(columns, arrow_schema)
 
     return chunks.mapInArrow(decode, result)

@@ -16,7 +16,7 @@ from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
 from blockgauge.sources import bson_format as bson
 from blockgauge.sources.bson_chunks import framed_batches
 from blockgauge.sources.bson_decode import DocumentBatch
-from blockgauge.sources.inference import distinct_columns, take_paths
+from blockgauge.sources.inference import MAX_DEPTH, distinct_columns, take_paths
 
 # The names of the BSON types that have a column type, and of null.
 TYPE_NAMES = {
@@ -90,16 +90,16 @@ def _as_struct(tallies: Iterable[Row], depth: int) -> T.StructType:
     for tally in tallies:
         members[tally.field[depth]].append(tally)
     members.pop(None, None)
-    return distinct_columns(_as_field(name, members[name], depth + 1) for name in sorted(members))
+    return distinct_columns(_as_field(name, members[name], depth + 1) for name in members)
 
 
 def _as_field(name: str, tallies: Sequence[Row], depth: int) -> T.StructField:
     counts = {t.bson_type: t["values"] for t in tallies if len(t.field) == depth}
     inside = [t for t in tallies if len(t.field) > depth]
     commonest = max(sorted(counts.keys() - {"null", "other"}), key=counts.get, default=None)
-    if commonest == "document":
+    if commonest == "document" and depth < MAX_DEPTH:
         return T.StructField(name, _as_struct(inside, depth))
-    if commonest == "array":
+    if commonest == "array" and depth < MAX_DEPTH:
         element = _as_field(name, [t for t in inside if t.field[depth] is None], depth + 1)
         return T.StructField(name, T.ArrayType(element.dataType or TEXT), metadata=element.metadata)
     if commonest == "object_id":

@@ -30,6 +30,9 @@ Sighting = tuple[Sequence[str | None], str]
 # Documents with more distinct paths than this use their keys as data, and make no table.
 MAX_PATHS = 100_000
 
+# Spark cannot plan columns that are nested much deeper. What lies below is kept as JSON text.
+MAX_DEPTH = 40
+
 SCALAR_TYPES = {
     frozenset({"int"}): LongType(),
     frozenset({"float"}): DoubleType(),
@@ -73,7 +76,7 @@ def sightings(document: dict) -> set[Sighting]:
 
 
 def infer_schema(seen: Iterable[Sighting]) -> StructType:
-    """The schema that holds all the sighted values, its fields in name order."""
+    """The schema that holds all the sighted values."""
     root = _Field()
     for path, kind in seen:
         node = root
@@ -84,13 +87,13 @@ def infer_schema(seen: Iterable[Sighting]) -> StructType:
 
 
 def distinct_columns(fields: Iterable[StructField]) -> StructType:
-    """A struct of the fields that can be stored as a table, which an empty struct cannot.
+    """A struct of the fields in name order, but for empty structs, which no table can store.
 
-    Spark and Parquet take names that differ only in case for the same, so all but the first of
-    them get underscores appended; their metadata keeps the name they have in the documents.
+    Spark and Parquet take names that differ only in case for the same. All but the one in lowest
+    case get underscores appended, and their metadata keeps the name they have in the documents.
     """
     schema, taken = StructType(), set()
-    for member in fields:
+    for member in sorted(fields, key=lambda f: (f.name.lower(), f.name.swapcase())):
         if member.dataType == StructType():
             continue
         column = member.name
@@ -115,14 +118,14 @@ class _Field:
     kinds: set[str] = field(default_factory=set)
     members: dict = field(default_factory=lambda: defaultdict(_Field))
 
-    def data_type(self, in_list: bool = False) -> DataType:
+    def data_type(self, depth: int, in_list: bool = False) -> DataType:
         kinds = frozenset(self.kinds - {"NoneType"})
-        if kinds == {"dict"} and not in_list:
-            return self.as_struct()
-        if kinds == {"list"}:
-            return ArrayType(self.members[None].data_type(in_list=True))
+        if kinds == {"dict"} and depth < MAX_DEPTH and not in_list:
+            return self.as_struct(depth)
+        if kinds == {"list"} and depth < MAX_DEPTH:
+            return ArrayType(self.members[None].data_type(depth + 1, in_list=True))
         return SCALAR_TYPES.get(kinds, StringType())
 
-    def as_struct(self) -> StructType:
-        members = sorted(self.members.items())
-        return distinct_columns(StructField(name, member.data_type()) for name, member in members)
+    def as_struct(self, depth: int = 0) -> StructType:
+        members = self.members.items()
+        return distinct_columns(StructField(name, m.data_type(depth + 1)) for name, m in members)

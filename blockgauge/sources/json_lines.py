@@ -81,7 +81,7 @@ def document_shapes(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
     those can be worked out on one ``example``. ``documents`` counts them, from ``first_line_id``.
     """
     # The shape does not tell very long integers from fractions, so such documents stand alone.
-    long_number = "if(body RLIKE '[^.0-9][0-9]{19}', body, '')"
+    long_number = "if(body RLIKE '[0-9]{19}', body, '')"
     shape = f"if({IS_OBJECT}, sha2(schema_of_variant(parsed) || {long_number}, 256), null)"
     return (
         _lines_of(lines, collections)

@@ -12,7 +12,13 @@ from pyspark.errors import PySparkException
 from blockgauge.plans import bson_dumps
 from blockgauge.schemas import COLLECTION_TABLES, LONG, struct
 from blockgauge.sources.bson_chunks import file_chunks, table_chunks
-from blockgauge.sources.bson_files import decode_chunks, read_bson, read_dump, write_bson
+from blockgauge.sources.bson_files import (
+    decode_chunks,
+    read_bson,
+    read_bson_pairs,
+    read_dump,
+    write_bson,
+)
 from blockgauge.sources.pairs import as_pairs
 from blockgauge.sources.tables import read_table
 from tests.plain_bson import Int32, Millis, ObjectId, dump, records
@@ -175,16 +181,26 @@ def test_a_failed_export_leaves_nothing_and_a_dump_is_never_overwritten(spark, t
 
 def test_reading_without_a_schema_and_writing_pairs_restores_the_bytes(spark, tmp_path):
     document = {
-        "A": True,
         "_id": ObjectId(range(12)),
         "a": {"at": Millis(-5), "ids": [ObjectId(bytes(12))]},
+        "A": True,
         "parts": [{"raw": b"\0", "size": 1.5}],
     }
     (tmp_path / "in.bson").write_bytes(dump(document))
     documents = read_bson(spark, str(tmp_path / "in.bson"))
     write_bson(as_pairs(documents), str(tmp_path / "out"), key="key")
     (written,) = encoded_documents(tmp_path / "out")
-    assert written == dump({"_id": None} | document)
+    assert written == dump(document)
+
+
+def test_pairs_keep_what_the_schema_lacks(spark, tmp_path):
+    documents = [dump({"_id": 1, "_ID": 2, "n": 3}), dump({"_id": 4, "n": 4.5, "tags": [{}]})]
+    (tmp_path / "in.bson").write_bytes(b"".join(documents))
+    whole = read_bson_pairs(spark, str(tmp_path), struct(_id=LONG), whole=True)
+    assert_same_rows(whole.select("key", "bson"), zip([1, 4], documents))
+    inferred = read_bson_pairs(spark, str(tmp_path)).select("key", "value.*")
+    assert inferred.columns == ["key", "_id", "_ID_", "n", "tags"]
+    assert_same_rows(inferred, [(1, 1, 2, 3.0, None), (4, 4, None, 4.5, [None])])
 
 
 def test_a_dump_may_hold_a_collection_as_one_file(spark, tmp_path):

@@ -191,6 +191,13 @@ def test_inferred_schemas_with_awkward_names_and_depth(spark, tmp_path):
     assert_inference_matches_brute_force(spark, folder, tmp_path / "out")
 
 
+def test_very_deep_values_are_kept_as_text(spark):
+    deep = "[" * 300 + "]" * 300
+    lines = export(spark, [f'{{"a": {deep}}}'])
+    value = read_export(lines, infer_schemas(lines, ["c"]), inferred=True).records.first().c.a
+    assert json.dumps(value).replace('"', "") == deep
+
+
 def test_keys_used_as_data_are_refused(spark, monkeypatch):
     monkeypatch.setattr(inference, "MAX_PATHS", 10)
     with pytest.raises(ValueError, match="declare a schema"):
