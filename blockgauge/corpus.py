@@ -15,23 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.catalog import ALIASES, Catalog
-from blockgauge.functions.levels import PROFICIENT, mastery_level, size_level
+from blockgauge.functions.levels import PROFICIENT, mastery_level, origin, size_level
 from blockgauge.functions.names import quote_name
 from blockgauge.functions.numbers import ColumnOrName, finite
 from blockgauge.operators.joins import join_many_to_one
-from blockgauge.sources.tables import read_collections
+from blockgauge.schemas import METADATA
+from blockgauge.sources.tables import publish, read_collections, table_path
+from blockgauge.storage import SharedPath
 
-# Conditions on the joined table. They name stored fields, so that they reach the scans.
+# Conditions on the joined table. Those on sizes name stored fields, to reach the scans.
 HAS_SCRIPTS = "script > 0"
 HAS_BLOCKS = "PS.bloc > 0 AND PS.bloc < double('infinity')"
 HAS_MASTERY = "mastery_total > 0"
 IS_ANALYZED = f"{HAS_SCRIPTS} AND {HAS_BLOCKS} AND {HAS_MASTERY}"
-IS_ORIGINAL = "original = project_id"
-IS_REMIX = "original <> project_id"
+IS_ORIGINAL = "origin = 'original'"
+IS_REMIX = "origin = 'remix'"
 IS_PROFICIENT = f"mastery_level = {PROFICIENT}"
 HAS_VARIABLES = "PE.varCount > 0"
 HAS_CUSTOM_BLOCKS = "PE.customBlockCount > 0"
 
+# The tables of a prepared data folder.
+JOINED_TABLE, COLLECTED_TABLE = "joined_projects", "collected_projects"
+
 SEGMENT = ("size_level", "mastery_level")
 
 # The field of a duplicate-code finding that counts the clones of each scope.
@@ -63,7 +68,7 @@ class Corpus:
     """The projects under study.
 
     ``joined`` has the metadata and metrics columns, with ``_id`` as ``project_id``; the nested
-    ``report``; one count column per smell; and ``dc_inter``, ``script``, ``bloc``,
+    ``report``; one count column per smell; and ``dc_inter``, ``script``, ``bloc``, ``origin``,
     ``mastery_total``, ``size_level`` and ``mastery_level``. ``collected`` is all the metadata.
     """
 
@@ -132,6 +137,7 @@ def _described_projects(
     which prolific accounts are salted, and the wide rows move once, by project.
     """
     blocks = finite("PS.bloc")
+    metadata = metadata.select([name for name in METADATA.names if name in metadata.columns])
     return (
         join_many_to_one(metadata, creator_scores(creators), ["creator"], spread=["_id"])
         .join(metrics, "_id")
@@ -142,6 +148,7 @@ def _described_projects(
             blocks.alias("bloc"),
             size_level(blocks, rules.close_size_gap).alias("size_level"),
             mastery_level(F.col("mastery_total")).alias("mastery_level"),
+            origin(F.col("project_id"), F.col("original")).alias("origin"),
         )
     )
 
@@ -160,5 +167,23 @@ def count_clones_as(reports: DataFrame, scope: str) -> DataFrame:
 
 
 def load_corpus(spark: SparkSession, data_dir: str, rules: StudyRules = StudyRules()) -> Corpus:
-    """The corpus held by the Parquet tables of a data folder."""
-    return Corpus.of(**read_collections(spark, data_dir), rules=rules)
+    """The corpus of a data folder: its four tables joined, or as ``save_corpus`` prepared it."""
+    prepared = table_path(data_dir, JOINED_TABLE)
+    if not SharedPath(spark, prepared).exists():
+        return Corpus.of(**read_collections(spark, data_dir), rules=rules)
+    if rules != StudyRules(resolution=rules.resolution):
+        raise ValueError("a prepared corpus is already joined; only its resolution can be chosen")
+    joined = spark.read.parquet(prepared)
+    catalog = Catalog.from_schema(joined.schema["report"].dataType)
+    collected = spark.read.parquet(table_path(data_dir, COLLECTED_TABLE))
+    return Corpus(collected, joined, catalog, rules)
+
+
+def save_corpus(collections: Mapping[str, DataFrame], folder: str) -> None:
+    """Join the collections once into a new data folder, from which a corpus loads without a join.
+
+    Each file is sorted by origin and mastery, so that a scan for one population skips the others.
+    """
+    publish(collections["metadata"].select("_id", "original"), folder, f"{COLLECTED_TABLE}.parquet")
+    joined = Corpus.of(**collections).joined.sortWithinPartitions("origin", "mastery_level")
+    publish(joined, folder, f"{JOINED_TABLE}.parquet")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from blockgauge.corpus import HAS_CUSTOM_BLOCKS, HAS_VARIABLES, Corpus, load_corpus
-from blockgauge.functions.levels import origin
 from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.functions.numbers import percent, percent_rounded, percent_text
 from blockgauge.operators.measures import measures_to_rows, prevalence
@@ -39,8 +38,8 @@ def prevalence_where_applicable(corpus: Corpus) -> DataFrame:
 
 def prevalence_by_origin(corpus: Corpus) -> DataFrame:
     """Prevalence and mean value of each smell in originals and in remixes."""
-    kind = origin(F.col("project_id"), F.col("original")).alias("origin")
-    projects = corpus.analyzed.where("original IS NOT NULL").select(kind, *corpus.catalog.values())
+    classified = corpus.analyzed.where("original IS NOT NULL")
+    projects = classified.select("origin", *corpus.catalog.values())
     return (
         measures_to_rows(projects, corpus.smells)
         .groupBy("smell", "origin")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockgauge.corpus import IS_ANALYZED, SEGMENT, Corpus, load_corpus
-from blockgauge.functions.levels import origin
+from blockgauge.corpus import IS_ANALYZED, SEGMENT, Corpus, load_corpus, save_corpus
 from blockgauge.functions.numbers import density
 from blockgauge.operators.measures import known_values, share_of_total
-from blockgauge.storage import materialize
+from blockgauge.sources.tables import read_collections
+from blockgauge.storage import materialize, output_folder
 
 
 def classified_projects(corpus: Corpus) -> DataFrame:
@@ -21,7 +21,7 @@ def classified_projects(corpus: Corpus) -> DataFrame:
         "dc_inter",
         *SEGMENT,
         F.expr(f"({IS_ANALYZED}) IS TRUE AS analyzed"),
-        origin(F.col("project_id"), F.col("original")).alias("origin"),
+        "origin",
     )
 
 
@@ -69,6 +69,15 @@ def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified_projects(load_corpus(spark, data_dir))
 
 
+def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the join as a data folder for later analyses, and count what it holds."""
+    output_dir = output_folder(spark, output_dir)
+    save_corpus(read_collections(spark, data_dir), output_dir)
+    populations = load_corpus(spark, output_dir).joined.groupBy("origin", "mastery_level")
+    analyzed = F.count_if(F.expr(IS_ANALYZED))
+    return populations.agg(F.count("*").alias("projects"), analyzed.alias("analyzed"))
+
+
 def normalized_smells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each original its comparable smell values: densities for some, counts for the rest."""
     return normalized_projects(load_corpus(spark, data_dir))

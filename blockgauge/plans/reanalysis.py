@@ -77,8 +77,8 @@ def refresh_history(
     """Merge the days not yet merged into ``reports``, add them to ``history`` and return that.
 
     The history says, per day on which writes were received, how many originals had each smell at
-    that day's end. A merged day is never reopened, so while writes still arrive pass the last
-    complete day as ``through``.
+    that day's end. A day's rows are never changed, so while writes still arrive pass the last
+    complete day as ``through``. Otherwise the rest of that day counts only from the next one on.
 
     The merged table's version is its last day, and it is written last. A run that stops earlier
     has therefore merged nothing, and the next one writes the same rows under the same keys.
@@ -90,10 +90,12 @@ def refresh_history(
     merged.upsert(as_writes(reports, writes), version=0)
 
     day = F.col("received_at").cast("date")
-    if merged_through := merged.last_version():
-        writes = writes.where(day > date.fromordinal(merged_through))
     if through:
         writes = writes.where(day <= through)
+    if version := merged.last_version():
+        # Writes of the last merged day get no day of their own, like the merged reports.
+        writes = writes.where(F.col("received_at") >= date.fromordinal(version))
+        day = F.when(day > date.fromordinal(version), day)
     # One write per project and day is enough, which also bounds the window per project below.
     dated = writes.withColumn("received_day", day)
     with staged(latest_per_key(dated, ["project_id", "received_day"], WRITE_ORDER)) as daily:

@@ -66,13 +66,10 @@ def run_study(
         for name in COLLECTION_TABLES
     }
     with _joined_once(Corpus.of(**collections, rules=rules)) as corpus:
-
-        def publish_report(name: str) -> dict[str, DataFrame]:
-            return {name: publish(REPORTS[name](corpus), output_dir, name)}
-
-        steps = {"findings": lambda: _publish_findings(corpus, output_dir)}
-        steps |= {name: partial(publish_report, name) for name in REPORTS}
-        return reduce(dict.__or__, concurrently(spark, steps).values())
+        steps = {"findings": partial(_publish_findings, corpus, output_dir)}
+        steps |= {name: partial(_publish_report, corpus, output_dir, name) for name in REPORTS}
+        tables = concurrently(spark, steps)
+    return tables.pop("findings") | tables
 
 
 def run_json_study(
@@ -119,7 +116,7 @@ def _joined_once(corpus: Corpus) -> Iterator[Corpus]:
     """The corpus with its joined table stored, cut down to what the reports read."""
     in_cohort = f"{IS_ORIGINAL} AND {IS_PROFICIENT}"
     needed = corpus.joined.selectExpr(
-        *("project_id", "creator", "original", "mastery_total", "script", "bloc", "PE", "dc_inter"),
+        *("project_id", "creator", "origin", "mastery_total", "script", "bloc", "PE", "dc_inter"),
         *SEGMENT,
         *map(quote_name, corpus.smells),
         f"struct(PS.bloc, if({in_cohort}, PS.blocPerScript, null) AS blocPerScript) AS PS",
@@ -129,6 +126,10 @@ def _joined_once(corpus: Corpus) -> Iterator[Corpus]:
         yield replace(corpus, joined=joined)
 
 
+def _publish_report(corpus: Corpus, output_dir: str, name: str) -> DataFrame:
+    return publish(REPORTS[name](corpus), output_dir, name)
+
+
 def _publish_findings(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
     findings = materialize(risk.findings(corpus))
     tables = {name: findings.select("smell", *FINDINGS_REPORTS[name]) for name in FINDINGS_REPORTS}

@@ -15,7 +15,7 @@ from blockgauge.corpus import (
     creator_scores,
     load_corpus,
 )
-from blockgauge.functions.levels import mastery_level
+from blockgauge.functions.levels import mastery_level, origin
 from blockgauge.functions.numbers import percent
 from blockgauge.operators.joins import join_many_to_one
 from blockgauge.sources.tables import read_collections
@@ -77,7 +77,7 @@ def funnel(
         .join(reports.selectExpr("_id", "true AS has_report"), "_id", "left")
         .join(metrics.selectExpr("_id", "PS", "PS.script", "true AS has_metrics"), "_id", "left")
         .withColumn("mastery_level", mastery_level(F.col("mastery_total")))
-        .withColumnRenamed("_id", "project_id")
+        .withColumn("origin", origin(F.col("_id"), F.col("original")))
     )
     stages = list(enumerate(FUNNEL, start=1))
     stops = " ".join(f"WHEN ({FUNNEL[name]}) IS NOT TRUE THEN {number}" for number, name in stages)

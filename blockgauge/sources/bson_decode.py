@@ -1,8 +1,4 @@
-"""Decoding a batch of BSON documents into Arrow columns, all documents at once.
-
-The batch is first taken apart into a table of its values, one nesting level after another, which
-also checks it. Columns are then gathered from that table. No value becomes a Python object.
-"""
+"""Decoding a batch of BSON documents into Arrow, a whole column at a time."""
 
 from collections.abc import Sequence
 
@@ -13,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from blockgauge.functions.names import source_name
 from blockgauge.sources import bson_format as bson
+from blockgauge.sources.bson_values import Buffer, find_values
 
 # The BSON types that fit each column type, and how their values are stored.
 STORED_AS = {
@@ -23,84 +20,51 @@ STORED_AS = {
     "timestamp_ntz": {bson.DATETIME: "<i8"},
 }
 
-# Properties of each type byte. ``SIZES`` is -1 for one that is not defined.
-_SIZES = bson.FIXED_SIZES | bson.OVERHEADS | {bson.REGEX: 0}
-SIZES = np.array([_SIZES.get(byte, -1) for byte in range(256)], np.int8)
-STATES_LENGTH = np.isin(range(256), list(bson.OVERHEADS))
-HOLDS_DOCUMENT = np.isin(range(256), [bson.DOCUMENT, bson.ARRAY, bson.SCOPED_CODE])
-HOLDS_TEXT = STATES_LENGTH & ~np.isin(range(256), [bson.DOCUMENT, bson.ARRAY, bson.BINARY])
-
-# The row of the value table that stands for a missing field.
+# Stands in place of a row for a value that is not there.
 MISSING = -1
 
 
 class DocumentBatch:
-    """Framed documents, and a table of the values in them.
-
-    The table's first rows are the documents. Each row has its ``kind``, its ``parent`` row, its
-    ``document``, and the offsets of its ``name`` and of its value's ``start`` and ``stop``. Rows
-    are ordered by parent, then by position. ``well_formed`` has one flag per document.
-    """
-
-    def __init__(self, documents: Sequence[bytes]):
-        self.encoded = documents
-        self.data = b"".join([*documents, bytes(16)])
-        self.bytes = np.frombuffer(self.data, np.uint8)
-        self.well_formed = np.ones(len(documents), bool)
-        is_zero = self.bytes == 0
-        self._zero_runs = np.flatnonzero(is_zero[1:] > is_zero[:-1]) + 1
-        self._beyond_ascii = np.append(np.flatnonzero(self.bytes > 127), len(self.data))
-        self._value_starts, self._value_stops = self._possible_elements()
-
-        edges, rows = np.cumsum([0, *map(len, documents)]), np.arange(len(documents))
-        levels = [np.broadcast_arrays(bson.DOCUMENT, MISSING, rows, 0, edges[:-1], edges[1:])]
-        size = 0
-        while level_size := len(levels[-1][0]):
-            levels.append(self._members(levels[-1], first_row=size))
-            size += level_size
-        missing = [bson.NULL], [size], [0], [0], [0], [0]
-        table = map(np.concatenate, zip(*levels, missing))
-        self.kind, self.parent, self.document, self.name, self.start, self.stop = table
+    """Framed documents. Their values are addressed by their rows in the table ``values``."""
+
+    def __init__(self, encoded: Sequence[bytes]):
+        self.encoded, self.buffer = encoded, Buffer(encoded)
+        self.values, self.well_formed = find_values(self.buffer)
 
     def sound_rows(self) -> np.ndarray:
         """Each document's row, or ``MISSING`` if it is malformed."""
-        return np.where(self.well_formed, np.arange(len(self.well_formed)), MISSING)
+        return np.where(self.well_formed, np.arange(len(self.encoded)), MISSING)
 
     def children(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the values inside the given ones, in order, and how many each has."""
-        first, end = (self.parent.searchsorted(rows, side) for side in ("left", "right"))
+        first, end = (self.values.parent.searchsorted(rows, side) for side in ("left", "right"))
         counts = np.where(rows == MISSING, 0, end - first)
         return _runs(first, counts), counts
 
-    def fields(self, rows: np.ndarray, names: Sequence[str]) -> list[np.ndarray]:
+    def fields(self, rows: np.ndarray, names: Sequence[str]) -> np.ndarray:
         """For each name, that field's row in each of the given documents. The last one counts."""
         members, counts = self.children(rows)
-        owners, offsets = np.arange(len(rows)).repeat(counts), self.name[members]
-        lengths, found = self.start[members] - offsets - 1, []
-        for name in map(str.encode, names):
+        owners, offsets = np.arange(len(rows)).repeat(counts), self.values.name[members]
+        lengths = self.values.start[members] - offsets - 1
+        found = np.full((len(names), len(rows)), MISSING)
+        for name, field_rows in zip(map(str.encode, names), found):
             matches = np.flatnonzero(lengths == len(name))
             for place, byte in enumerate(name):
-                matches = matches[self.bytes[offsets[matches] + place] == byte]
-            found.append(np.full(len(rows), MISSING))
-            np.maximum.at(found[-1], owners[matches], members[matches])
+                matches = matches[self.buffer.bytes[offsets[matches] + place] == byte]
+            np.maximum.at(field_rows, owners[matches], members[matches])
         return found
 
     def column(self, rows: np.ndarray, data_type: T.DataType, object_ids: bool = False) -> pa.Array:
         """The given values as a column. A value of a kind that does not fit the type is null."""
-        kind, start, stop = self.kind[rows], self.start[rows], self.stop[rows]
+        kind = np.where(rows == MISSING, bson.NULL, self.values.kind[rows])
+        start, stop = self.values.start[rows], self.values.stop[rows]
         if isinstance(data_type, T.StructType):
-            wrong = kind != bson.DOCUMENT
-            fields = self.fields(np.where(wrong, MISSING, rows), list(map(source_name, data_type)))
-            columns = [
-                self.column(field_rows, field.dataType, bson.holds_object_ids(field))
-                for field_rows, field in zip(fields, data_type)
-            ]
-            return pa.StructArray.from_arrays(columns, data_type.names, mask=pa.array(wrong))
+            return self._structs(np.where(kind == bson.DOCUMENT, rows, MISSING), data_type)
         if isinstance(data_type, T.ArrayType):
-            wrong = kind != bson.ARRAY
-            items, counts = self.children(np.where(wrong, MISSING, rows))
-            values = self.column(items, data_type.elementType, object_ids)
-            return pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], values, mask=pa.array(wrong))
+            items, counts = self.children(np.where(kind == bson.ARRAY, rows, MISSING))
+            elements = self.column(items, data_type.elementType, object_ids)
+            nulls = pa.array(kind != bson.ARRAY)
+            return pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], elements, mask=nulls)
         if object_ids:
             ids = self.slices(start, stop, kind == bson.OBJECT_ID).to_pylist()
             return pa.array([raw and raw.hex() for raw in ids], pa.string())
@@ -113,92 +77,35 @@ class DocumentBatch:
     def slices(self, start: np.ndarray, stop: np.ndarray, present: np.ndarray) -> pa.Array:
         """The bytes between the offsets where ``present``, and null elsewhere."""
         sizes = np.where(present, stop - start, 0)
-        offsets = np.r_[0, sizes.cumsum()].astype("i4")
-        buffers = np.packbits(present, bitorder="little"), offsets, self.bytes[_runs(start, sizes)]
-        return pa.Array.from_buffers(pa.binary(), len(sizes), list(map(pa.py_buffer, buffers)))
+        parts = [
+            np.packbits(present, bitorder="little"),
+            np.r_[0, sizes.cumsum()].astype("i4"),
+            self.buffer.bytes[_runs(start, sizes)],
+        ]
+        return pa.Array.from_buffers(pa.binary(), len(sizes), list(map(pa.py_buffer, parts)))
+
+    def _structs(self, rows: np.ndarray, schema: T.StructType) -> pa.Array:
+        fields = self.fields(rows, [source_name(field) for field in schema])
+        columns = [
+            self.column(field_rows, field.dataType, bson.holds_object_ids(field))
+            for field_rows, field in zip(fields, schema)
+        ]
+        return pa.StructArray.from_arrays(columns, schema.names, mask=pa.array(rows == MISSING))
 
     def _scalars(self, kind: np.ndarray, start: np.ndarray, data_type: T.DataType) -> pa.Array:
         forms = STORED_AS.get(data_type.simpleString())
         if forms is None:
             raise TypeError(f"cannot read BSON values as {data_type.simpleString()}")
-        values, fits = np.zeros(len(kind), np.result_type(*forms.values())), kind < 0
+        numbers = np.zeros(len(kind), np.result_type(*forms.values()))
+        fits = np.zeros(len(kind), bool)
         for fitting, form in forms.items():
             chosen = kind == fitting
-            values[chosen], fits = self._read(start[chosen], form), fits | chosen
+            numbers[chosen], fits[chosen] = self.buffer.read(start[chosen], form), True
         if bson.DATETIME in forms:
-            fits &= np.abs(values * 1000.0) < 2.0**63
-            values *= 1000
-        return pa.array(values, mask=~fits).cast(to_arrow_type(data_type))
-
-    def _read(self, offsets: np.ndarray, form: str = "<i4") -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.data) - 8, form, self.data, strides=1)
-        return at_every_byte[offsets]
-
-    def _past_zero(self, offsets: np.ndarray) -> np.ndarray:
-        """The offset after the first zero byte at or after each offset."""
-        next_run = self._zero_runs.take(self._zero_runs.searchsorted(offsets), mode="clip")
-        return np.where(self.bytes[offsets] == 0, offsets, next_run) + 1
-
-    def _possible_elements(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every byte, the start and stop of the value if an element began there.
-
-        Where none can, the stop is past the end. Following a document is then one lookup per step.
-        """
-        at = np.flatnonzero(SIZES.take(self.bytes) >= 0)
-        kind, start = self.bytes[at], self._past_zero(at)
-        # Read as unsigned, a negative length runs past the end.
-        stop = start + SIZES.take(kind) + self._read(start, "<u4") * STATES_LENGTH.take(kind)
-        patterns = np.flatnonzero(kind == bson.REGEX)
-        stop[patterns] = self._past_zero(self._past_zero(start[patterns]))
-        starts, stops = np.full((2, len(self.data)), len(self.data), np.int32)
-        starts[at], stops[at] = start, np.minimum(stop, len(self.data))
-        return starts, stops
-
-    def _members(self, level: Sequence[np.ndarray], first_row: int) -> list[np.ndarray]:
-        """Check the values of one level, and return the level of the values inside them."""
-        kind, _, document, _, start, stop = level
-        content, sound = self._check_values(kind, start, stop)
-        self.well_formed[document[~sound]] = False
-        holders = np.flatnonzero(sound & HOLDS_DOCUMENT.take(kind))
-
-        at, last, steps = content[holders] + 4, stop[holders] - 1, [holders[:0]]
-        while len(at := at[(inside := at < last)]):
-            steps.append(at)
-            at, last = self._value_stops.take(at), last[inside]
-        at = np.sort(np.concatenate(steps))
-        holder = holders.repeat(np.diff(at.searchsorted(start[holders]), append=len(at)))
-        begin, end = self._value_starts[at].astype(int), self._value_stops[at].astype(int)
-        fits = end < stop[holder]
-        fits &= self._is_utf8(at + 1, begin * fits)
-        self.well_formed[document[holder[~fits]]] = False
-        members = self.bytes[at], first_row + holder, document[holder], at + 1, begin, end
-        return [column[fits] for column in members]
-
-    def _check_values(self, kind: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple:
-        """Where the document in each value begins, if it has one, and whether it is sound."""
-        content, sound = start.copy(), (kind != bson.BOOLEAN) | (self.bytes[start] <= 1)
-        patterns = kind == bson.REGEX
-        sound[patterns] = self._is_utf8(start[patterns], stop[patterns])
-
-        texts = np.flatnonzero(HOLDS_TEXT.take(kind))
-        begin = start[texts] + np.where(kind[texts] == bson.SCOPED_CODE, 8, 4)
-        stated_end = begin + self._read(begin - 4)
-        end = np.clip(stated_end, begin + 1, stop[texts])
-        terminated = (end == stated_end) & (end > begin) & (self.bytes[end - 1] == 0)
-        sound[texts], content[texts] = terminated & self._is_utf8(begin, end), end
-
-        holders = np.flatnonzero(HOLDS_DOCUMENT.take(kind))
-        begin, end = content[holders], stop[holders]
-        framed = (end - begin >= 5) & (self._read(begin) == end - begin)
-        sound[holders] &= framed & (self.bytes[end - 1] == 0)
-        return content, sound
-
-    def _is_utf8(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        valid = self._beyond_ascii[self._beyond_ascii.searchsorted(start)] >= stop
-        for doubtful in np.flatnonzero(~valid):
-            raw = self.data[start[doubtful] : stop[doubtful]]
-            valid[doubtful] = raw.decode(errors="ignore").encode() == raw
-        return valid
+            # Milliseconds become microseconds, where those fit 64 bits.
+            fits &= np.abs(numbers * 1000.0) < 2.0**63
+            numbers *= 1000
+        return pa.array(numbers, mask=~fits).cast(to_arrow_type(data_type))
 
 
 def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -68,18 +68,18 @@ def infer_bson_schema(chunks: DataFrame) -> T.StructType:
 
 def _count_values(documents: DocumentBatch) -> Iterator[tuple[tuple, str, int]]:
     """Level by level, number the distinct fields and count their values by type."""
-    rows = documents.sound_rows()
+    rows, values = documents.sound_rows(), documents.values
     fields, numbers = [()], np.zeros(len(rows), int)
     while len(rows):
         rows, counts = documents.children(rows)
-        is_named = documents.kind[documents.parent[rows]] != bson.ARRAY
-        names = documents.slices(documents.name[rows], documents.start[rows] - 1, is_named)
+        is_named = values.kind[values.parent[rows]] != bson.ARRAY
+        names = documents.slices(values.name[rows], values.start[rows] - 1, is_named)
         names = names.cast(pa.string()).dictionary_encode(null_encoding="encode")
         words = names.dictionary.to_pylist()
         steps = numbers.repeat(counts) * len(words) + names.indices.to_numpy()
         steps, numbers = np.unique(steps, return_inverse=True)
         fields = [(*fields[step // len(words)], words[step % len(words)]) for step in steps]
-        codes = numbers * 256 + documents.kind[rows]
+        codes = numbers * 256 + values.kind[rows]
         for code, count in zip(*np.unique(codes, return_counts=True)):
             yield fields[code // 256], TYPE_NAMES.get(code % 256, "other"), count
 

@@ -10,7 +10,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             # Tiny inputs must still be spread over several tasks, or no cut is ever crossed.

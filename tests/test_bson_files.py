@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from blockgauge.plans import bson_dumps
@@ -179,6 +180,17 @@ def test_a_failed_export_leaves_nothing_and_a_dump_is_never_overwritten(spark, t
     assert read_bson(spark, folder).count() == 8
 
 
+def test_an_export_survives_tasks_that_fail_midway(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    numbers = spark.range(60_000, numPartitions=2)
+    write_bson(numbers.mapInArrow(fail_once, numbers.schema), str(tmp_path / "out"), key="id")
+    assert_same_rows(read_bson(spark, str(tmp_path / "out")), numbers.collect())
+
+
 def test_reading_without_a_schema_and_writing_pairs_restores_the_bytes(spark, tmp_path):
     document = {
         "_id": ObjectId(range(12)),

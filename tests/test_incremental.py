@@ -1,7 +1,7 @@
 """Streams and the daily refresh give the same result however their input is cut up or stopped."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -96,6 +96,20 @@ def test_unusable_lines_are_quarantined(spark, tmp_path):
     assert_same_rows(quarantine, [(1, "invalid_json"), (2, "empty")])
 
 
+def test_the_rest_of_a_day_that_was_merged_early_is_not_lost(spark, tmp_path):
+    tables, cut = odd_tables(), datetime(2024, 3, 10, 3)
+    writes = tables.pop("report_writes")
+    early = [write for write in writes if write["received_at"] < cut]
+    folder = write_tables(tmp_path / "data", report_writes=early, **tables)
+    first = incremental_prevalence_refresh(spark, folder, str(tmp_path)).collect()
+
+    write_tables(tmp_path / "data", report_writes=writes, **tables)
+    complete = run_sql(folder, sql_definition(incremental_prevalence_refresh)).fetchall()
+    assert not set(first) <= set(complete)
+    later = [row for row in complete if row[0] > cut.date()]
+    assert_same_rows(incremental_prevalence_refresh(spark, folder, str(tmp_path)), first + later)
+
+
 @pytest.mark.parametrize("stopped_at", ["history", "reports"])
 def test_the_refresh_takes_each_day_once(spark, odd_dir, tmp_path, monkeypatch, stopped_at):
     def refresh(through=None):

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from blockgauge import load_corpus
+from blockgauge import StudyRules, load_corpus
 from blockgauge.definitions import sql_definition
 from blockgauge.operators import joins, ordered
-from blockgauge.plans import prevalence, risk, scripts, segments, thresholds
+from blockgauge.plans import prevalence, projects, risk, scripts, segments, thresholds
 from blockgauge.registry import all_jobs
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -129,5 +129,18 @@ def test_analyses_with_several_passes_join_only_once(spark, plan_of, monkeypatch
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
 
 
+def test_a_prepared_corpus_gives_the_same_results_without_a_join(spark, odd_dir, tmp_path, capsys):
+    prepared = str(tmp_path)
+    projects.prepare_corpus(spark, odd_dir, prepared)
+    for name in ("dataset_summary", "remix_rate_by_risk", "smell_detail_breakdown"):
+        job = all_jobs()[name]
+        assert_same_rows(job(spark, prepared), run_sql(odd_dir, sql_definition(job)).fetchall())
+    segments.dead_code_means(spark, prepared).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "EqualTo(origin,original)" in plan
+    with pytest.raises(ValueError, match="already joined"):
+        load_corpus(spark, prepared, StudyRules(close_size_gap=True))
+
+
 def test_the_worst_projects_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(risk.worst_projects))
