@@ -110,6 +110,10 @@ class Corpus:
     def remixes(self) -> DataFrame:
         return self.analyzed.where(IS_REMIX)
 
+    @property
+    def with_variables(self) -> DataFrame:
+        return self.analyzed.where(HAS_VARIABLES)
+
     @property
     def cohort(self) -> DataFrame:
         return self.originals.where(IS_PROFICIENT)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from blockgauge.schemas import CREATORS, METADATA
-from blockgauge.sources.files import write_files
 from blockgauge.sources.inference import infer_schema, load_object, sightings
-from blockgauge.storage import new_folder
+from blockgauge.storage import SharedPath, new_folder
 
 SAMPLED_COLLECTIONS = ("reports", "metrics")
 
@@ -28,11 +27,14 @@ def read_samples(spark: SparkSession, sample_dir: str) -> DataFrame:
 
 
 def unpack_samples(samples: DataFrame) -> str:
-    """Save a table of ``collection`` and ``body`` as a new sample folder, and return its path."""
+    """Save a table with one ``body`` per ``collection`` as a new sample folder."""
     sample_dir = new_folder(samples.sparkSession, "samples")
+    folder = SharedPath(samples.sparkSession, sample_dir)
+    folder.make_folder()
     # Escaped like this, a name can neither leave the folder nor be taken for a hidden file's.
     name = "replace(replace(url_encode(collection), '.', '%2E'), '_', '%5F') || '.json'"
-    write_files(samples.selectExpr(f"{name} AS name", "binary(body) AS content"), sample_dir)
+    for file_name, body in samples.selectExpr(name, "body").collect():
+        folder.write_file(file_name, body.encode())
     return sample_dir
 
 

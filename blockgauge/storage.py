@@ -6,7 +6,7 @@ Nothing is kept on an executor's own disk, so losing an executor never loses a r
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,11 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small new file into this folder."""
+        with closing(self._files.create(self._new_path(self._path, name), False)) as stream:
+            stream.write(content)
+
     def rename(self, target: str) -> None:
         if not self._files.rename(self._path, self._new_path(target)):
             raise OSError(f"could not rename {self.qualified()} to {target}")

@@ -69,6 +69,7 @@ def test_populations(corpus):
     assert ids(corpus.analyzed) == list(range(1, 9))
     assert ids(corpus.originals) == list(range(1, 7))
     assert ids(corpus.remixes) == [7]
+    assert ids(corpus.with_variables) == [1, 3, 5, 7, 8]
     assert ids(corpus.cohort) == [1, 2, 3, 4]
 
 
