@@ -57,6 +57,7 @@ def with_previous(
     rows = _sliced(df, [*keys, *order])
     current = F.struct(*columns)
     key, position = F.struct(*keys), F.struct(*keys, *order)
+    # A slice's head is the group that it begins with; its tail is its last row.
     head = F.struct(F.min(key).alias("key"), F.lit(None).alias("last"))
     tail = F.max_by(F.struct(key.alias("key"), current.alias("last")), position)
     ends = rows.groupBy(SLICE).agg(F.inline(F.array(head, tail)))

@@ -16,6 +16,10 @@ from blockgauge.functions.names import sql_array
 # Predictors count as collinear when one leaves less than this share of the other's variance.
 COLLINEAR = 1e-12
 
+# Newton's method squares its error, so nothing is left to gain after a step this small. A loss
+# may rise by the relative noise of its summation without the fit being worse.
+LAST_STEP, SUMMING_NOISE = 1e-6, 1e-10
+
 
 class ConvergenceError(RuntimeError):
     """A fit was still moving after its last allowed pass."""
@@ -77,14 +81,7 @@ def ridge_logistic(
     Newton step is one aggregate over ``cells``, which should be materialized; a step that makes
     the fit worse is halved. Smells with only one outcome have no fit.
     """
-    terms = ["1", *predictors]
     ridge = penalty * np.diag([0.0] + [1.0] * len(predictors))
-    sums = [
-        "sum(trials * (greatest(eta, 0) + log1p(exp(-abs(eta)))) - successes * eta)",
-        sql_array(f"sum((trials * chance - successes) * {a})" for a in terms),
-        sql_array(f"sum(trials * chance * (1 - chance) * {a} * {b})" for a in terms for b in terms),
-    ]
-    eta = " + ".join(f"model[{i}] * {term}" for i, term in enumerate(terms))
     trying = {
         smell: np.array([np.log(successes / (trials - successes))] + [0.0] * len(predictors))
         for smell, successes, trials in cells.groupBy("smell").sum("successes", "trials").collect()
@@ -94,20 +91,19 @@ def ridge_logistic(
     for _ in range(max_passes):
         if not trying:
             return fitted
-        scored = with_model(cells, trying).selectExpr(
-            "*", f"{eta} AS eta", "1 / (1 + exp(-eta)) AS chance"
-        )
-        totals = scored.groupBy("smell").agg(*map(F.expr, sums))
-        for smell, loss, gradient, curvature in totals.collect():
+        for smell, loss, gradient, curvature in _logistic_sums(cells, predictors, trying).collect():
             beta = trying.pop(smell)
             loss += beta @ ridge @ beta / 2
             last_beta, last_loss = accepted.get(smell, (beta, loss))
-            if loss > last_loss * (1 + 1e-10):
+            if loss > last_loss * (1 + SUMMING_NOISE):
                 trying[smell] = (beta + last_beta) / 2
                 continue
             accepted[smell] = beta, loss
             step = solve(np.reshape(curvature, ridge.shape) + ridge, gradient + ridge @ beta)
-            (fitted if np.abs(step).max() < 1e-6 else trying)[smell] = beta - step
+            if np.abs(step).max() < LAST_STEP:
+                fitted[smell] = beta - step
+            else:
+                trying[smell] = beta - step
     raise ConvergenceError(f"no logistic fit for {', '.join(trying)}")
 
 
@@ -116,3 +112,22 @@ def solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     scale = np.sqrt(np.maximum(np.diag(matrix), 1e-300))
     units = np.outer(scale, scale)
     return np.linalg.pinv(matrix / units, rcond=COLLINEAR, hermitian=True) / units @ target
+
+
+def _logistic_sums(
+    cells: DataFrame, predictors: Sequence[str], models: Mapping[str, np.ndarray]
+) -> DataFrame:
+    """Per smell, the negative log likelihood of its model, with its gradient and its curvature."""
+    terms = ["1", *predictors]
+    eta = " + ".join(f"model[{i}] * {term}" for i, term in enumerate(terms))
+    sums = [
+        "sum(trials * (greatest(eta, 0) + log1p(exp(-abs(eta)))) - successes * eta)",
+        sql_array(f"sum((trials * chance - successes) * {a})" for a in terms),
+        sql_array(f"sum(trials * chance * (1 - chance) * {a} * {b})" for a in terms for b in terms),
+    ]
+    return (
+        with_model(cells, models)
+        .selectExpr("*", f"{eta} AS eta", "1 / (1 + exp(-eta)) AS chance")
+        .groupBy("smell")
+        .agg(*map(F.expr, sums))
+    )

@@ -41,32 +41,24 @@ def read_export(
     that were ``inferred`` from the lines, nothing is to be lost: every object is usable, and text
     columns take values of any kind.
 
-    Checking every value's kind takes five times as long as Spark's typed parser. Where that parser
-    is strict enough it goes first, and only the lines that do not fit it are checked.
+    Checking every value's kind takes several times as long as Spark's typed parser. Where that is
+    strict enough it goes first, and only the lines that do not fit it are checked.
     """
     fitting = {
         name: _read_if_fitting(name, schema)
         for name, schema in schemas.items()
         if not inferred and _holds_only_numbers(schema)
     }
-    problems = {"trim(coalesce(body, '')) = ''": "empty"}
-    problems |= {f"NOT {IS_JSON}": "invalid_json", f"NOT {IS_OBJECT}": "not_an_object"}
-    documents = []
-    for name, schema in schemas.items():
-        column, belongs = quote_name(name), f"collection = {quote_text(name)}"
-        checked = DOCUMENT.read(schema, anything_as_text=inferred)
-        otherwise = column if name in fitting else "null"
-        documents.append(f"if({belongs} AND NOT fits, {checked}, {otherwise}) AS {column}")
-        if not inferred:
-            has_id = DOCUMENT.field("_id").fits(schema["_id"].dataType)
-            problems[f"{belongs} AND {has_id} IS NOT TRUE"] = "bad_id"
-
-    fits = " OR ".join(f"{quote_name(name)} IS NOT NULL" for name in fitting) or "false"
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in problems.items())
-    reason = f"CASE WHEN fits THEN null {cases} END AS reason"
+    fits = " OR ".join(f"{quote_name(name)} IS NOT NULL" for name in schemas)
+    documents = [
+        f"if(collection = {quote_text(name)} AND NOT fits, {DOCUMENT.read(schema, inferred)}, "
+        f"{quote_name(name)}) AS {quote_name(name)}"
+        for name, schema in schemas.items()
+    ]
+    reason = f"if(fits, null, {_reason({} if inferred else schemas)}) AS reason"
     records = (
         _lines_of(lines, list(schemas))
-        .withColumns(fitting)
+        .withColumns(dict.fromkeys(schemas, F.lit(None)) | fitting)
         .selectExpr("*", f"{fits} AS fits", f"if(fits, null, {PARSE}) AS parsed")
         .selectExpr("line_id", "collection", reason, "body", *documents)
         .withColumn("body", F.expr("if(reason IS NULL, null, body)"))
@@ -117,6 +109,20 @@ def _lines_of(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
     return lines.where(F.col("collection").isin(*collections))
 
 
+def _reason(keyed: Mapping[str, StructType]) -> str:
+    """SQL for why a parsed line is unusable. The ``keyed`` collections need an ``_id``."""
+    reasons = {
+        "trim(coalesce(body, '')) = ''": "empty",
+        f"NOT {IS_JSON}": "invalid_json",
+        f"NOT {IS_OBJECT}": "not_an_object",
+    }
+    for name, schema in keyed.items():
+        has_id = DOCUMENT.field("_id").fits(schema["_id"].dataType)
+        reasons[f"collection = {quote_text(name)} AND {has_id} IS NOT TRUE"] = "bad_id"
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in reasons.items())
+    return f"CASE {cases} END"
+
+
 def _read_if_fitting(collection: str, schema: StructType) -> Column:
     """The line's document if it belongs to the collection, is usable and has no misfit value."""
     sealed = F.expr("""concat('{"list":[', body, ',{"_id":', xxhash64(body), '}]}')""")
