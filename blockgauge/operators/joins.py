@@ -34,7 +34,7 @@ def join_many_to_one(
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(table), keys, how)
-    hot_keys = [] if _is_small(table) or _is_small(facts) else _hot_keys(facts, keys)
+    hot_keys = [] if _is_small(table) or _is_small(facts) else find_hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     is_hot = F.xxhash64(*(F.col(k).try_cast(facts.schema[k].dataType) for k in keys)).isin(hot_keys)
@@ -80,14 +80,14 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return changes.unionByName(kept, allowMissingColumns=True)
 
 
-def _is_small(df: DataFrame) -> bool:
-    """Whether Spark's own estimate of the size is within its broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that have many rows. Null is a key like any other."""
     counts = facts.sample(HOT_SAMPLE, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = counts.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE).orderBy(F.desc("count"))
     return [key for key, _ in hottest.take(HOT_KEYS)]
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within its broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

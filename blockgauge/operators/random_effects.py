@@ -10,7 +10,8 @@ The coefficients solve the generalized estimating equations of that covariance (
 that a pass needs from a group are sums over its rows, however many it has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
@@ -18,8 +19,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blockgauge.functions.names import sql_array
+from blockgauge.functions.names import quote_name, quote_text, sql_array
+from blockgauge.operators.joins import find_hot_keys
 from blockgauge.operators.regression import solve, with_model
+from blockgauge.session import shuffle_tasks
 
 # Sums over a group's rows that the variances come from. ``y`` and ``m`` are the count and its mean,
 # both divided by ``1 + mu`` so that large rows do not drown out the rest.
@@ -61,6 +64,28 @@ class CountModel:
     converged: bool = False
 
 
+@contextmanager
+def rows_by_group(
+    counts: DataFrame, smells: Sequence[str], group: str, row_id: str
+) -> Iterator[DataFrame]:
+    """One row per smell with 0 or more ``instances``, from a materialized table of counts.
+
+    The rows are cached with each group in one task, so that no pass has to shuffle them. A hot
+    group is cut into numbered pieces instead; for all others, ``piece`` is null.
+    """
+    tasks = shuffle_tasks(counts.sparkSession)
+    is_hot = F.xxhash64(group).isin(find_hot_keys(counts, [group]))
+    pieces = counts.withColumn("piece", F.when(is_hot, F.pmod(F.hash(row_id), 16 * tasks)))
+    cached = pieces.repartition(tasks, group, "piece").persist()
+    # Unlike ``unpivot``, ``stack`` keeps the partitioning.
+    labelled = ", ".join(f"{quote_text(smell)}, {quote_name(smell)}" for smell in smells)
+    stacked = cached.selectExpr("*", f"stack({len(smells)}, {labelled}) AS (smell, instances)")
+    try:
+        yield stacked.drop(*smells).where("instances >= 0")
+    finally:
+        cached.unpersist()
+
+
 def fit_count_models(
     rows: DataFrame,
     group: str,
@@ -71,7 +96,7 @@ def fit_count_models(
 ) -> dict[str, CountModel]:
     """Fit ``instances`` for each ``smell`` in ``start``, which gives its first coefficients.
 
-    Every pass reads ``rows``, so pass them materialized. A model has ``converged`` when a pass
+    The ``rows`` come from ``rows_by_group``. A model has ``converged`` when a pass
     moves no coefficient, and no variance relative to ``1 +`` itself, by ``tolerance``.
     """
     models = {smell: CountModel(np.array(beta, dtype=float)) for smell, beta in start.items()}
@@ -105,12 +130,11 @@ def group_effects(
     The effect is the group's ratio of observed to expected instances, shrunk towards 1 the more,
     the less evidence the group has.
     """
-    terms = dict(enumerate(["1", *predictors]))
+    keys, terms = ["smell", "variance", group], dict(enumerate(["1", *predictors]))
     parameters = {s: [m.group_variance, m.row_variance, *m.beta] for s, m in models.items()}
     eta = " + ".join(f"model[{i + 2}] * {term}" for i, term in terms.items())
     sums = [
         "count(*) AS rows",
-        "max(model[0]) AS variance",
         *MOMENT_SUMS,
         *(f"sum(weight * instances * {term}) AS observed{i}" for i, term in terms.items()),
         *(f"sum(weight * mu * {term}) AS expected{i}" for i, term in terms.items()),
@@ -119,23 +143,26 @@ def group_effects(
             for i, j in combinations_with_replacement(terms, 2)
         ),
     ]
-    return (
+    pieces = (
         with_model(rows, parameters)
         .selectExpr(
             "*",
+            "model[0] AS variance",
             f"exp({eta}) AS mu",
             "1 / (1 + model[1] * mu) AS weight",
             "instances / (1 + mu) AS y",
             "mu / (1 + mu) AS m",
         )
-        .groupBy("smell", group)
+        .groupBy(*keys, "piece")
         .agg(*map(F.expr, sums))
-        .selectExpr(
-            "*",
-            *PAIR_SUMS,
-            "1 / (1 + variance * expected0) AS trust",
-            "trust * (1 + variance * observed0) AS effect",
-        )
+    )
+    whole, cut = (pieces.where(f"piece IS {test}").drop("piece") for test in ("NULL", "NOT NULL"))
+    merged = cut.groupBy(*keys).agg(*map(F.sum, cut.drop(*keys).columns))
+    return whole.union(merged).selectExpr(
+        "*",
+        *PAIR_SUMS,
+        "1 / (1 + variance * expected0) AS trust",
+        "trust * (1 + variance * observed0) AS effect",
     )
 
 

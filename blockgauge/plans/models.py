@@ -1,5 +1,6 @@
 """Statistical models of how smells depend on project size, creator skill and personal habit."""
 
+from collections.abc import Mapping
 from math import log
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,9 +10,13 @@ from blockgauge.corpus import Corpus, load_corpus
 from blockgauge.functions.names import quote_name
 from blockgauge.operators.kmeans import k_means
 from blockgauge.operators.measures import for_every_measure, measures_to_rows, prevalence
-from blockgauge.operators.random_effects import fit_count_models, group_effects
+from blockgauge.operators.random_effects import (
+    CountModel,
+    fit_count_models,
+    group_effects,
+    rows_by_group,
+)
 from blockgauge.operators.regression import least_squares, ridge_logistic, with_model
-from blockgauge.session import shuffle_tasks
 from blockgauge.sources.tables import publish
 from blockgauge.storage import materialize
 
@@ -60,40 +65,16 @@ def creator_effects(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     of both. In the second table a ``habit`` of 2 means twice the instances that size and skill
     explain. A smell that never occurs has no fit.
     """
-    # Keeping a creator's projects together lets each pass sum them before it shuffles, and
-    # cutting by range spreads a prolific creator over as many tasks as needed.
-    tasks = shuffle_tasks(corpus.joined.sparkSession)
-    projects = _with_predictors(corpus).repartitionByRange(tasks, "creator", "project_id")
-    counts = _known_counts(materialize(projects), corpus.smells)
-    totals = materialize(
-        counts.groupBy("smell").agg(
-            F.count("*").alias("measured"),
-            F.count_distinct("creator").alias("creators"),
-            F.avg("instances").alias("rate"),
-            F.avg("size").alias("size"),
-            F.var_pop("size").alias("size_variance"),
-            F.covar_pop("instances", "size").alias("covariance"),
-        )
-    )
+    projects = materialize(_with_predictors(corpus))
+    totals = materialize(_count_moments(projects, corpus.smells))
     start = {row.smell: _first_guess(row) for row in totals.where("rate > 0").collect()}
-    models = fit_count_models(counts, "creator", PREDICTORS, start)
-    figures = {
-        smell: [*m.beta, *m.errors[1:], m.group_variance, m.row_variance, float(m.converged)]
-        for smell, m in models.items()
-    }
-    names = ("intercept", "size_slope", "mastery_slope", "size_error", "mastery_error")
-    names += ("creator_variance", "project_variance")
-    smells = for_every_measure(totals, corpus.smells).fillna(0, ["measured", "creators"])
-    fits = with_model(smells, figures, "left").selectExpr(
-        "smell",
-        "measured",
-        "creators",
-        *(f"model[{i}] AS {name}" for i, name in enumerate(names)),
-        "try_divide(creator_variance, creator_variance + project_variance) AS habit_share",
-        f"model[{len(names)}] = 1 AS converged",
+    with rows_by_group(projects, corpus.smells, "creator", "project_id") as counts:
+        models = fit_count_models(counts, "creator", PREDICTORS, start)
+        habits = group_effects(counts, "creator", PREDICTORS, models)
+    return (
+        _model_table(for_every_measure(totals, corpus.smells), models),
+        habits.selectExpr("creator", "smell", "rows AS projects", "effect AS habit"),
     )
-    habits = group_effects(counts, "creator", PREDICTORS, models)
-    return fits, habits.selectExpr("creator", "smell", "rows AS projects", "effect AS habit")
 
 
 def profile_clusters(corpus: Corpus, clusters: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +95,38 @@ def profile_clusters(corpus: Corpus, clusters: int = 5) -> tuple[DataFrame, Data
     )
 
 
+def _count_moments(projects: DataFrame, smells: list[str]) -> DataFrame:
+    """Per smell, over the projects with a known count: their moments and their ``creators``."""
+    known = [F.expr("count_if({0} >= 0) AS {0}".format(quote_name(smell))) for smell in smells]
+    creators = prevalence(projects.groupBy("creator").agg(*known), smells)
+    counts = _known_counts(projects, smells)
+    moments = counts.groupBy("smell").agg(
+        F.count("*").alias("measured"),
+        F.avg("instances").alias("rate"),
+        F.avg("size").alias("size"),
+        F.var_pop("size").alias("size_variance"),
+        F.covar_pop("instances", "size").alias("covariance"),
+    )
+    return moments.join(creators.selectExpr("smell", "projects_with AS creators"), "smell")
+
+
+def _model_table(totals: DataFrame, models: Mapping[str, CountModel]) -> DataFrame:
+    names = ("intercept", "size_slope", "mastery_slope", "size_error", "mastery_error")
+    names += ("creator_variance", "project_variance")
+    figures = {
+        smell: [*m.beta, *m.errors[1:], m.group_variance, m.row_variance, float(m.converged)]
+        for smell, m in models.items()
+    }
+    return with_model(totals, figures, "left").selectExpr(
+        "smell",
+        "zeroifnull(measured) AS measured",
+        "zeroifnull(creators) AS creators",
+        *(f"model[{i}] AS {name}" for i, name in enumerate(names)),
+        "try_divide(creator_variance, creator_variance + project_variance) AS habit_share",
+        f"model[{len(names)}] = 1 AS converged",
+    )
+
+
 def _first_guess(moments: Row) -> tuple[float, float, float]:
     """The coefficients that are right if sizes are log-normal and skill makes no difference."""
     slope = moments.covariance / moments.rate / max(moments.size_variance, 1e-6)

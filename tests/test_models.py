@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from blockgauge.operators import kmeans
-from blockgauge.operators.random_effects import fit_count_models, group_effects
+from blockgauge.operators import joins, kmeans
+from blockgauge.operators.random_effects import fit_count_models, group_effects, rows_by_group
 from blockgauge.operators.regression import least_squares, ridge_logistic
 from blockgauge.plans import classifier, models
 from blockgauge.sources.tables import read_collections
@@ -158,33 +158,30 @@ def test_a_cluster_that_empties_is_replaced(spark, monkeypatch):
     assert sorted(kmeans.k_means(points, ["x"], 3).means.ravel()) == [0.5, 5.5, 20]
 
 
-def test_count_model_recovers_known_parameters(spark):
+@pytest.mark.parametrize("hot_rows", [5_000, 50_000])
+def test_count_model_recovers_known_parameters(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
     rng = np.random.default_rng(0)
     creator = np.concatenate([np.zeros(10_000, int), rng.integers(1, 4000, 20_000)])
     habit, skill = rng.gamma(2, 0.5, 4000), rng.integers(1, 22, 4000)[creator]
     size = rng.normal(4, 1, len(creator))
     mean = np.exp(-3 + 0.9 * size - 0.04 * skill)
     rows = pd.DataFrame({"creator": creator, "size": size, "skill": skill})
-    habitual = rng.poisson(mean * rng.gamma(habit[creator] / 0.3, 0.3))
-    accidental = rng.poisson(mean * rng.gamma(1, 1, len(creator)))
-    counts = spark.createDataFrame(
-        pd.concat(
-            [
-                rows.assign(smell="habitual", instances=habitual),
-                rows.assign(smell="accidental", instances=accidental),
-            ]
-        )
-    ).cache()
+    rows["habitual"] = rng.poisson(mean * rng.gamma(habit[creator] / 0.3, 0.3))
+    rows["accidental"] = rng.poisson(mean * rng.gamma(1, 1, len(creator)))
     start = dict.fromkeys(["habitual", "accidental"], (-4, 1, 0))
-    fits = fit_count_models(counts, "creator", ["size", "skill"], start)
+    projects = spark.createDataFrame(rows.reset_index())
+    with rows_by_group(projects, list(start), "creator", "index") as counts:
+        fits = fit_count_models(counts, "creator", ["size", "skill"], start)
+        effects = group_effects(counts, "creator", ["size", "skill"], fits)
+        effects = effects.where("smell = 'habitual'").toPandas()
     for smell, variances in {"habitual": (0.5, 0.3), "accidental": (0, 1)}.items():
         fit = fits[smell]
         assert fit.converged
         assert np.all(np.abs(fit.beta - [-3, 0.9, -0.04]) < 3 * fit.errors)
         assert np.all(fit.errors < [0.1, 0.02, 0.01])
         assert (fit.group_variance, fit.row_variance) == pytest.approx(variances, abs=0.06)
-    effects = group_effects(counts, "creator", ["size", "skill"], fits)
-    effects = effects.where("smell = 'habitual'").toPandas()
+    assert sorted(effects.rows) == sorted(rows.creator.value_counts())
     assert np.corrcoef(effects.effect, habit[effects.creator])[0, 1] > 0.8
 
 
