@@ -13,6 +13,9 @@ from blockgauge.sources.tables import table_path
 # The version under which a table is seeded. Micro-batches take the numbers after it.
 SEED_VERSION = 0
 
+# A small batch is saved by few tasks, and not as one tiny file per state partition.
+ROWS_PER_TASK = 50_000
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,9 +47,9 @@ def start_saving(
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         # The count runs the whole batch, and so commits its state, even if nothing is left to save.
-        batch.persist().count()
+        rows = batch.persist().count()
         try:
-            save(batch, SEED_VERSION + 1 + batch_id)
+            save(batch.coalesce(rows // ROWS_PER_TASK + 1), SEED_VERSION + 1 + batch_id)
         finally:
             batch.unpersist()
 
