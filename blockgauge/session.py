@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,19 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS))
+
+
+@contextmanager
+def using_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the block, and then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -43,6 +43,21 @@ def read_range(path: str, start: int, stop: int) -> bytes:
         return file.read_at(stop - start, start)
 
 
+def write_file(path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file under a hidden name and rename it when it is whole.
+
+    A lost or repeated task therefore leaves neither a partial nor a second file.
+    """
+    files, location = _open(path)
+    parent = posixpath.dirname(location)
+    unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
+    files.create_dir(parent)
+    with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    files.move(unfinished, location)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the binary ``content`` of each row to the file ``folder/name``."""
 
@@ -56,26 +71,14 @@ def write_files(files: DataFrame, folder: str) -> None:
 def write_partitions(
     df: DataFrame, folder: str, encode: Callable[[Iterator[pa.RecordBatch]], NamedBytes]
 ) -> None:
-    """Have each task write the pieces that ``encode`` makes of its rows, joined by file name.
-
-    A file is written under a hidden name and renamed when it is whole, so a lost or repeated task
-    leaves neither a partial nor a second file.
-    """
+    """Have each task write the pieces that ``encode`` makes of its rows, joined by file name."""
     target_folder = SharedPath(df.sparkSession, folder)
     target_folder.make_folder()
     root = target_folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, location = _open(root)
         for name, pieces in groupby(encode(batches), key=itemgetter(0)):
-            target = f"{location}/{name}"
-            parent = posixpath.dirname(target)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
-            files.create_dir(parent)
-            with files.open_output_stream(unfinished) as stream:
-                for _, piece in pieces:
-                    stream.write(piece)
-            files.move(unfinished, target)
+            write_file(f"{root}/{name}", (piece for _, piece in pieces))
             yield pa.record_batch({"name": [name]})
 
     df.mapInArrow(write, "name string").write.format("noop").mode("append").save()
