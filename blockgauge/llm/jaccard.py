@@ -17,10 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.llm.components import connected_components
-from blockgauge.llm.rows import only, without_clashes
+from blockgauge.llm.rows import FREQUENT_KEYS, only, without_clashes
 from blockgauge.llm.shingles import BLOCK_BYTES, ordered_sets
 from blockgauge.llm.tables import read_documents
-from blockgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_many_to_one
+from blockgauge.operators.joins import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    join_frequent_first,
+    join_many_to_one,
+)
 from blockgauge.operators.selection import latest_per_key
 from blockgauge.session import using_settings
 from blockgauge.storage import materialize, staged
@@ -143,9 +148,9 @@ def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame
 def _copies(sets: DataFrame) -> DataFrame:
     """The documents whose set a smaller id has too, with the smallest as their ``original``."""
     known = sets.where("size > 0 AND doc_id IS NOT NULL").select("digest", "doc_id")
-    ends = known.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("z"))
-    originals = ends.where("original < z").drop("z")
-    return join_many_to_one(known, originals, ["digest"], ["doc_id"]).where("doc_id != original")
+    groups = known.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    grouped = join_frequent_first(known, groups.where("n > 1"), ["digest"], "n", FREQUENT_KEYS)
+    return grouped.where("doc_id != original")
 
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -205,8 +210,8 @@ def _with_pivots(members: DataFrame, order: Column) -> DataFrame:
     """The members of lists that hold a possible pair, each with the ``pivot`` of its list."""
     first = F.min(F.struct(~F.col("scans"), order, _member().alias("pivot")))
     lists = members.groupBy("signature").agg(first["pivot"].alias("pivot"), F.count("*").alias("n"))
-    pivots = lists.where("n > 1 AND pivot.scans").drop("n")
-    return join_many_to_one(members.select(*POSTING, "component"), pivots, ["signature"], ["doc_id"])
+    members, pivots = members.select(*POSTING, "component"), lists.where("n > 1 AND pivot.scans")
+    return join_frequent_first(members, pivots, ["signature"], "n", FREQUENT_KEYS)
 
 
 def _met(members: DataFrame, least: Fraction) -> DataFrame:
@@ -230,7 +235,8 @@ def _open_lists(members: DataFrame) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
-    joined = join_many_to_one(members, lists.where("outsiders > 0"), ["signature"], ["doc_id"])
+    lists = lists.where("outsiders > 0").withColumn("n", F.col("length"))
+    joined = join_frequent_first(members, lists, ["signature"], "n", FREQUENT_KEYS)
     return joined.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from blockgauge.operators.joins import BROADCAST_ROWS
+from blockgauge.session import shuffle_tasks
 from blockgauge.storage import materialize
 
 # The columns of ``row_key``. Sorting by them puts documents in the order of their ids, null last.
@@ -13,6 +14,10 @@ ROW_KEY = ["_id", "_variant"]
 
 LAST_ID = 2**63 - 1
 
+# So many of a join's most frequent keys are broadcast. No other can hold a larger share of the rows
+# than one in so many.
+FREQUENT_KEYS = 50_000
+
 
 def without_clashes(df: DataFrame, read: Sequence[str], added: Sequence[str] = ()) -> DataFrame:
     """Drop the columns that would be taken for a ``read`` one, or that ``added`` ones replace.
@@ -42,6 +47,11 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered_groups(df: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that counts from 0. Dealt in turn, the groups load all tasks evenly."""
+    return df.repartitionById(min(groups, shuffle_tasks(df.sparkSession)), number).groupBy(number)
+
+
 def row_key(content: Sequence[str] = ("text",)) -> list[Column]:
     """What tells rows apart even where ids are null or repeated. Equal rows have equal keys."""
     return [part.alias(name) for part, name in zip(_key_parts(F.col, content), ROW_KEY)]

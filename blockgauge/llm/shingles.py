@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from blockgauge.llm.rows import numbered_groups
 from blockgauge.llm.words import groups_needed, offsets_of, readable, split_words
 
 # Text in a block, and blocks per hash range: a range adds up some two million counts.
@@ -32,7 +33,7 @@ CELL_BITS = 28
 # An odd number near 2^64 divided by the golden ratio.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
-ROUTE = [("block", pa.int64()), ("range", pa.int64())]
+ROUTE = [("block", pa.int32()), ("range", pa.int32())]
 COUNTS = pa.schema([*ROUTE, ("gaps", pa.binary()), ("counts", pa.binary())])
 TOTALS = pa.schema([*ROUTE, ("totals", pa.binary())])
 SETS = pa.schema(
@@ -57,10 +58,11 @@ def ordered_sets(
     """
     blocks = groups_needed(docs, block_bytes)
     ranges = math.ceil(blocks / BLOCKS_PER_RANGE)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
 
-    def dealt():
-        return docs.select(block, "doc_id", readable("text").alias("text")).groupBy("block")
+    def dealt() -> GroupedData:
+        texts = docs.select(block, "doc_id", readable("text").alias("text"))
+        return numbered_groups(texts, "block", blocks)
 
     def count(texts: pa.Table) -> pa.Table:
         return _count_block(texts, width, ranges)
@@ -69,8 +71,9 @@ def ordered_sets(
         return _order_block(texts, totals, width, ranges, min_shared)
 
     counts = dealt().applyInArrow(count, from_arrow_schema(COUNTS))
-    totals = counts.groupBy("range").applyInArrow(_add_up, from_arrow_schema(TOTALS))
-    return dealt().cogroup(totals.groupBy("block")).applyInArrow(order, from_arrow_schema(SETS))
+    totals = numbered_groups(counts, "range", ranges).applyInArrow(_add_up, from_arrow_schema(TOTALS))
+    answered = dealt().cogroup(numbered_groups(totals, "block", blocks))
+    return answered.applyInArrow(order, from_arrow_schema(SETS))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
