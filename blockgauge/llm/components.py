@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockgauge.operators.forest import trace_to_top
 from blockgauge.operators.joins import join_many_to_one
-from blockgauge.storage import materialize
+from blockgauge.storage import materialize, staged
 
 # The most links that one task finishes in memory, at about 100 bytes each.
 TASK_LINKS = 1_000_000
@@ -23,13 +23,13 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     rounds. Once the counted links fit one task, the remaining rounds run there.
     """
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links = materialize(ordered.distinct())
-    if links.count() <= task_links:
-        return materialize(links.coalesce(1).mapInArrow(_contract, "node long, component long"))
-
-    hooks = materialize(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
-    tops = materialize(trace_to_top(hooks).selectExpr("node", "top AS component"))
-    contracted = _renamed(materialize(_renamed(links, "a", "b", tops)), "b", "a", tops)
+    # Unlike a checkpoint, a table resets Spark's size estimate, which every round would square.
+    with staged(ordered.distinct()) as links:
+        if links.count() <= task_links:
+            return materialize(links.coalesce(1).mapInArrow(_contract, "node long, component long"))
+        hooks = materialize(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
+        tops = materialize(trace_to_top(hooks).selectExpr("node", "top AS component"))
+        contracted = _renamed(materialize(_renamed(links, "a", "b", tops)), "b", "a", tops)
     above = connected_components(contracted, task_links)
     return materialize(_renamed(tops, "component", "node", above).unionByName(above))
 

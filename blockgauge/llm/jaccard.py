@@ -10,6 +10,7 @@ and members that are connected by then are not compared. This keeps a large grou
 linear, while every pair that could still join two classes is verified.
 """
 
+from contextlib import ExitStack
 from fractions import Fraction
 from itertools import count
 
@@ -130,19 +131,21 @@ def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame
     links = copies.selectExpr("doc_id AS a", "original AS b")
     # The member with the fewest rarer shingles is the one most likely to resemble the others.
     pivot_order, work_before = F.col("size") - F.col("reach"), None
-    for seed in count():
-        members = materialize(_with_pivots(members, pivot_order))
-        labels = connected_components(links.union(_verified(_met(members, least), sets, least)))
-        members = materialize(_open_lists(_labelled(members.select(*POSTING), labels)))
-        links = labels.toDF("a", "b")
-        remaining, work = members.select(F.count("*"), F.sum("outsiders")).first()
-        if not remaining:
-            return labels
-        if work <= ROUND_COST * remaining or (work_before and work > 0.9 * work_before):
-            break
-        chance = F.shiftrightunsigned(F.xxhash64("doc_id", "signature", F.lit(seed)), 1)
-        pivot_order, work_before = F.when(F.col("is_outsider"), -chance).otherwise(1), work
-    return connected_components(links.union(_verified(_scanned(members, least), sets, least)))
+    with ExitStack() as tables:
+        for seed in count():
+            members = materialize(_with_pivots(members, pivot_order))
+            labels = connected_components(links.union(_verified(_met(members, least), sets, least)))
+            links = labels.toDF("a", "b")
+            still_open = _open_lists(_labelled(members.select(*POSTING), labels))
+            members = tables.enter_context(staged(still_open))
+            remaining, work = members.select(F.count("*"), F.sum("outsiders")).first()
+            if not remaining:
+                return labels
+            if work <= ROUND_COST * remaining or (work_before and work > 0.9 * work_before):
+                break
+            chance = F.shiftrightunsigned(F.xxhash64("doc_id", "signature", F.lit(seed)), 1)
+            pivot_order, work_before = F.when(F.col("is_outsider"), -chance).otherwise(1), work
+        return connected_components(links.union(_verified(_scanned(members, least), sets, least)))
 
 
 def _copies(sets: DataFrame) -> DataFrame:
