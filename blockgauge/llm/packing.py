@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,25 +19,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from blockgauge.llm.rows import only
+from blockgauge.llm.rows import numbered_groups, only
 from blockgauge.llm.tables import read_documents
-from blockgauge.llm.vocabularies import WordEncoder, once_per_worker, vocabulary_path
-from blockgauge.llm.words import (
-    SPACES,
-    groups_needed,
-    offsets_of,
-    readable,
-    small_batches,
-    split_words,
-)
+from blockgauge.llm.tokenizing import TextEncoder
+from blockgauge.llm.vocabularies import once_per_worker, vocabulary_path
+from blockgauge.llm.words import groups_needed, readable, small_batches
 
 # Text whose pieces are packed together. Rounding up costs each group one sequence at most.
 GROUP_BYTES = 4 << 20
 
 PLACE = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
-PIECES = pa.schema([("group", pa.int64()), *PLACE, ("ids", pa.binary())])
+PIECES = pa.schema([("group", pa.int32()), *PLACE, ("ids", pa.binary())])
 SEQUENCES = pa.schema(
     [
         ("sequence_id", pa.int64()),
@@ -94,17 +87,14 @@ def pack_documents(
     docs = only(docs, "doc_id", "text")
     groups = groups_needed(docs, group_bytes)
     path = vocabulary_path(tokenizer_path, "word_bpe_49k.json")
-    encoder = once_per_worker(docs.sparkSession, path, _load_encoder)
+    encoder = once_per_worker(docs.sparkSession, path, TextEncoder)
 
     def pack(pieces: pa.Table) -> pa.Table:
         return _pack_group(pieces, groups, rules)
 
-    return (
-        docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-        .mapInArrow(partial(_pieces, encoder, groups, rules), from_arrow_schema(PIECES))
-        .groupBy("group")
-        .applyInArrow(pack, from_arrow_schema(SEQUENCES))
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    pieces = texts.mapInArrow(partial(_pieces, encoder, groups, rules), from_arrow_schema(PIECES))
+    return numbered_groups(pieces, "group", groups).applyInArrow(pack, from_arrow_schema(SEQUENCES))
 
 
 def piece_manifest(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
@@ -160,42 +150,13 @@ def balance(lengths: list[int], rules: PackingRules) -> list[list[Cut]]:
     return sequences
 
 
-def _load_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids, end to end in the narrowest type, and their bounds."""
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    id_type = "<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        encoding = encode(words, is_pretokenized=True)
-        ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
-
-    # A vocabulary that drops white space gives the same ids word by word, which is far cheaper.
-    probe = ["It's", "1", "2", "a", "b.", ","]
-    apart = list(chain.from_iterable(encode_words(probe)))
-    drops_space = all(encode(gap.join(probe)).ids == apart for gap in (*SPACES, SPACES))
-    by_word = WordEncoder(encode_words)
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if drops_space:
-            ids, bounds = by_word.encode(split_words(texts))
-            return ids.astype(id_type), bounds
-        whole = [encode(text).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(whole), id_type), offsets_of(list(map(len, whole)))
-
-    return encode_texts
-
-
 def _pieces(
     encoder: Callable, groups: int, rules: PackingRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Cut documents to the capacity. Equal pieces go to successive groups, not all to one."""
     repeats: Counter[int] = Counter()
     for batch in small_batches(batches):
-        ids, bounds = encoder()(batch["text"])
+        ids, bounds = encoder().encode(batch["text"])
         ending = np.array([rules.end_id], np.min_scalar_type(rules.end_id))
         rows = []
         for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist())):
