@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large part of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,18 +24,21 @@ def join_many_to_one(
     spread: Sequence[str],
     how: str = "inner",
     table_rows: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts with a table of unique keys, without sending a hot key's facts to one task.
 
     A table whose counted ``table_rows`` are few is broadcast. The join is plain if either side is
     below Spark's broadcast threshold, or if no key is hot. Otherwise the hot keys' facts are salted
     by their ``spread`` columns, and the table's rows of those keys are repeated for every salt. The
-    sample that finds hot keys only decides where rows go, never which rows there are.
+    sample that finds hot keys only decides where rows go, never which rows there are. It is drawn
+    from the facts, or from a cheaper table whose keys are ``like`` theirs.
     """
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(table), keys, how)
-    hot_keys = [] if _is_small(table) or _is_small(facts) else find_hot_keys(facts, keys)
+    sampled = facts if like is None else like
+    hot_keys = [] if _is_small(table) or _is_small(sampled) else find_hot_keys(sampled, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     is_hot = F.xxhash64(*(F.col(k).try_cast(facts.schema[k].dataType) for k in keys)).isin(hot_keys)
@@ -89,5 +93,14 @@ def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate of the size is within its broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    spark = df.sparkSession
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {df}", df=df).collect()[0][0]
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimate is not None and _bytes(estimate[1]) <= _bytes(threshold)
+
+
+def _bytes(size: str) -> float:
+    """A size as Spark writes it in plans and settings, such as ``1.5 MiB``, ``10m`` or ``-1``."""
+    number, unit = re.fullmatch(r"(.*?) *([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit or " ")

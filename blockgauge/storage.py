@@ -6,7 +6,7 @@ Nothing is kept on an executor's own disk, so losing an executor never loses a r
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +28,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """This path if it exists, and otherwise those that it matches as a pattern."""
+        return [self.qualified()] if self.exists() else self._expand(self._path)
+
     def glob(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        return [match.getPath().toString() for match in matches]
+        return self._expand(self._new_path(self._path, pattern))
+
+    def _expand(self, pattern) -> list[str]:
+        return [match.getPath().toString() for match in self._files.globStatus(pattern) or []]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -84,10 +90,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which lasts for the block."""
+    return SharedPath(spark, shared_folder(spark)).temporary_child(label)
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Hold ``df`` as a Parquet table for the block, so that each reader scans only its columns."""
     spark = df.sparkSession
-    with SharedPath(spark, shared_folder(spark)).temporary_child("staged") as folder:
+    with scratch_folder(spark, "staged") as folder:
         df.write.parquet(f"{folder}/table")
         yield spark.read.schema(df.schema).parquet(f"{folder}/table")
