@@ -1,5 +1,6 @@
 """Input tables of a data folder, and published result tables."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
@@ -9,10 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from blockgauge.schemas import COLLECTION_TABLES, TABLES
-from blockgauge.storage import materialize, output_folder
+from blockgauge.storage import SharedPath, materialize, output_folder
 
 T = TypeVar("T")
 
+# The subfolder of an output folder that keeps the tables which newer ones have replaced.
+REPLACED = "_replaced"
+
 # Options under which each format reads back what was written, nulls and line breaks included.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -46,13 +50,21 @@ def publish(
 ) -> DataFrame:
     """Write ``result`` as the table ``output_dir/name`` and return the table as stored.
 
-    The table replaces any earlier one. Its files appear only when the whole write commits, so a
-    stopped run leaves no part of a table and a rerun never doubles one.
+    An earlier table stays in place until the new one is whole, so a failed run loses nothing and a
+    rerun never doubles a table. It is then kept under ``output_dir/_replaced``, not deleted.
     """
     spark = result.sparkSession
-    path = f"{output_folder(spark, output_dir)}/{name}"
-    options = FORMAT_OPTIONS[file_format]
-    result.write.format(file_format).options(**options).mode("overwrite").save(path)
+    folder = output_folder(spark, output_dir)
+    path, options = f"{folder}/{name}", FORMAT_OPTIONS[file_format]
+    writer, earlier = result.write.format(file_format).options(**options), SharedPath(spark, path)
+    if earlier.exists():
+        with SharedPath(spark, folder).temporary_child("_unfinished") as unfinished:
+            writer.save(f"{unfinished}/table")
+            SharedPath(spark, f"{folder}/{REPLACED}").make_folder()
+            earlier.rename(f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}")
+            SharedPath(spark, f"{unfinished}/table").rename(path)
+    else:
+        writer.save(path)
     # CSV holds null as nothing and empty text as "". Its default null marker would match both.
     return spark.read.load(path, file_format, result.schema, nullValue="\0", **options)
 

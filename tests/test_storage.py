@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from blockgauge.plans.prevalence import report_sink
 from blockgauge.schemas import LONG, TEXT, struct
@@ -35,6 +36,14 @@ def test_published_tables_read_back_unchanged(spark, tmp_path, file_format):
     assert_same_rows(table, rows)
 
 
+def test_a_failed_publication_keeps_the_earlier_table(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "table")
+    with pytest.raises(PySparkException):
+        publish(spark.range(8).selectExpr("1 div (id - 7) AS id").coalesce(1), str(tmp_path), "table")
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
 def test_nothing_of_an_earlier_report_survives(spark, odd_dir, empty_dir, tmp_path):
     report_sink(spark, odd_dir, str(tmp_path))
     rows = report_sink(spark, empty_dir, str(tmp_path)).collect()
