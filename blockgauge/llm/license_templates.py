@@ -75,6 +75,7 @@ def _creative_commons(terms: str) -> list[str]:
 WORDINGS = {
     "AGPL-3.0": _gnu("Affero General", "3"),
     "Apache-2.0": [APACHE],
+    "Artistic-2.0": ["The Artistic License 2.0"],
     "BSD-2-Clause": [BSD.format("")],
     "BSD-3-Clause": [BSD.format(NO_ENDORSEMENT)],
     "CC-BY-4.0": _creative_commons("Attribution"),
@@ -85,12 +86,16 @@ WORDINGS = {
     "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike"),
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons CC0 Public Domain Dedication"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License 1.3"],
+    "GPL-1.0": _gnu("General", "1"),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
     "ISC": [ISC],
+    "LGPL-2.0": _gnu("Library General", "2"),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "MIT": [MIT],
+    "MPL-1.1": ["Mozilla Public License 1.1"],
     "MPL-2.0": ["Mozilla Public License 2.0", MOZILLA],
     "Unlicense": [UNLICENSE],
 }
