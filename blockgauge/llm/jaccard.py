@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.llm.components import connected_components
-from blockgauge.llm.rows import FREQUENT_KEYS, only, without_clashes
+from blockgauge.llm.rows import FREQUENT_KEYS, RELEASE_SHUFFLES, only, without_clashes
 from blockgauge.llm.shingles import BLOCK_BYTES, ordered_sets
 from blockgauge.llm.tables import read_documents
 from blockgauge.operators.joins import (
@@ -37,9 +37,6 @@ ROUND_COST = 8
 # A list is scanned in tiles of about so many members on either side.
 TILE = 1_000
 
-# Every step stores its result, so its shuffle files can go as soon as it ends.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 POSTING = ["signature", "weight", "doc_id", "size", "reach", "scans"]
 
 

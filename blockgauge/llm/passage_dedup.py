@@ -1,14 +1,10 @@
-"""Removing repeated passages by hashing the paragraphs, lines or clauses that they consist of."""
+"""Removing repeated passages by hashing the lines or paragraphs that they consist of."""
 
-import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -16,28 +12,29 @@ from pyspark.sql.types import StructType
 
 from blockgauge.llm.rows import ROW_KEY, attach, row_key, spare_name, without_clashes
 from blockgauge.llm.tables import read_documents
-from blockgauge.llm.words import offsets_of, readable, small_batches
-
-# What ends a unit. Clauses also find the passages that begin or end inside a line.
-UNIT_ENDS = {
-    "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
-    "line": re.compile(r"\n\s*"),
-    "clause": re.compile(r"[\n.,;:!?。，；！？](?:\s+|(?<![.,;:!?]))"),
-}
+from blockgauge.llm.text_units import BREAKS, Units, split_units
+from blockgauge.llm.words import readable, small_batches
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(SPAN)), ("words", pa.int64())])
 
+Splitter = Callable[[pa.Array], Units]
+
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "clause", min_words: int = 25, rank: str | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    max_words: int | None = 12,
+    min_words: int = 25,
+    rank: str | None = None,
 ) -> DataFrame:
-    """Keep the earliest occurrence of each unit, and remove runs of later ones.
+    """Keep the earliest occurrence of each ``line`` or ``paragraph``, and remove runs of later ones.
 
-    Units are compared by a 64-bit digest after NFKC normalisation, case folding and collapsing of
-    white space. Occurrences are ordered by the column ``rank`` if given, then by ``doc_id``, both
-    with null last, then by position. Consecutive later occurrences go, with the space after them,
-    if together they have ``min_words`` words; so a common short phrase stays.
+    Units are compared by a 64-bit digest of their normalised words, and long ones in parts of at
+    most ``max_words``, unless that is ``None``. Occurrences are ordered by the column ``rank`` if
+    given, then by ``doc_id``, both with null last, then by position. Consecutive later occurrences
+    go, with the space after them, if together they have ``min_words`` words. So a common short
+    phrase stays, and every repeat of ``min_words + 2 * max_words`` words is found.
 
     Returns ``docs`` with the remaining ``text``, ``n_removed_words`` and ``removed``: the ranges
     ``[start, end)`` in code points of the original text.
@@ -45,23 +42,20 @@ def remove_repeated_passages(
     A null or empty text stays as it is, and a long one is handled whole. Rows equal in id, text and
     rank are one occurrence and get the same result; different texts that tie are ordered by a hash.
     """
+    if unit not in BREAKS:
+        raise ValueError(f"the unit is one of {', '.join(BREAKS)}")
     content = ["text", *filter(None, [rank])]
     docs = without_clashes(docs, ["doc_id", *content], ["removed", "n_removed_words"])
-    ends, firsts, cut = UNIT_ENDS[unit], spare_name(docs, "firsts"), spare_name(docs, "cut")
+    split = partial(split_units, unit=unit, max_words=max_words)
+    firsts, cut = spare_name(docs, "firsts"), spare_name(docs, "cut")
     ranking = [F.isnull(rank).alias("unranked"), F.col(rank).alias("rank")] if rank else []
     texts = docs.select(*ranking, *row_key(content), readable("text").alias("text"))
-    order = texts.drop("text").schema
-    units = texts.mapInArrow(
-        partial(_digests, ends), StructType([*order]).add("place", "integer").add("digest", "long")
-    )
-    # Only the winners travel on, so a frequent unit is one row per task and is never joined on.
-    earliest = units.groupBy("digest").agg(F.min(F.struct(*order.names, "place")).alias("first"))
-    places = earliest.select("first.*").groupBy(*ROW_KEY).agg(F.collect_list("place").alias(firsts))
+    places = _first_occurrences(texts, split).groupBy(*ROW_KEY).agg(F.collect_list("place"))
 
     @F.arrow_udf(from_arrow_type(CUT))
     def cut_texts(texts: pa.Array, kept: pa.Array) -> pa.Array:
-        pairs = ((text.as_py(), set(own.as_py() or ())) for text, own in zip(texts, kept))
-        return pa.array([_cut(text, own, ends, min_words) for text, own in pairs], CUT)
+        batches = small_batches([pa.record_batch({"text": texts, "kept": kept})])
+        return pa.array([row for batch in batches for row in _cut(batch, split, min_words)], CUT)
 
     results = {
         "text": F.coalesce(F.col(cut)["text"], "text"),
@@ -69,7 +63,7 @@ def remove_repeated_passages(
         "removed": F.col(cut)["removed"],
     }
     return (
-        attach(docs, places, content=content, entries=F.size(firsts))
+        attach(docs, places.toDF(*ROW_KEY, firsts), content=content, entries=F.size(firsts))
         .withColumn(cut, cut_texts(readable("text"), firsts))
         .withColumns(results)
         .drop(firsts, cut)
@@ -81,43 +75,53 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def _bounds(text: str, ends: re.Pattern) -> list[int]:
-    """Where the units begin, and where the last one ends. Together they are the whole text."""
-    bounds = [0, *(match.end() for match in ends.finditer(text))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
-
-
-def _digest(unit: str) -> int:
-    words = unicodedata.normalize("NFKC", unit).casefold().split()
-    return xxhash.xxh3_64_intdigest(" ".join(words).encode())
-
-
-def _digests(ends: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        digests, counts = [], []
-        for text in batch["text"].to_pylist():
-            bounds = _bounds(text, ends)
-            digests += [_digest(text[start:end]) for start, end in pairwise(bounds)]
-            counts.append(len(bounds) - 1)
-        owners = np.repeat(np.arange(len(batch)), counts)
-        places = np.arange(len(owners)) - offsets_of(counts)[owners]
-        units = batch.drop_columns("text").take(owners)
-        units = units.append_column("place", pa.array(places, pa.int32()))
-        yield units.append_column("digest", pa.array(np.array(digests, np.uint64).view(np.int64)))
-
-
-def _cut(text: str, firsts: set[int], ends: re.Pattern, min_words: int) -> dict:
-    """Remove the long runs of units that are not among ``firsts``. An unchanged text is null."""
-    bounds, removed, kept, resume, total = _bounds(text, ends), [], [], 0, 0
-    for is_first, run in groupby(range(len(bounds) - 1), firsts.__contains__):
-        if is_first:
-            continue
-        places = list(run)
-        start, end = bounds[places[0]], bounds[places[-1] + 1]
-        words = len(text[start:end].split())
-        if words >= max(min_words, 1):
-            removed.append({"start": start, "end": end})
-            kept.append(text[resume:start])
-            resume, total = end, total + words
-    remaining = "".join([*kept, text[resume:]]) if removed else None
-    return {"text": remaining, "removed": removed, "words": total}
+def _first_occurrences(texts: DataFrame, split: Splitter) -> DataFrame:
+    """The ``place`` of each digest's first unit, in the order of the columns other than ``text``.
+
+    Only these travel on, so a frequent unit is one row per task, and is never joined on.
+    """
+    order = texts.drop("text").schema
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            units = split(batch["text"])
+            places = np.arange(len(units.digests)) - units.bounds[units.owners]
+            rows = batch.drop_columns("text").take(units.owners)
+            rows = rows.append_column("place", pa.array(places, pa.int32()))
+            yield rows.append_column("digest", pa.array(units.digests))
+
+    schema = StructType([*order]).add("place", "integer").add("digest", "long")
+    first = F.min(F.struct(*order.names, "place")).alias("first")
+    return texts.mapInArrow(digests, schema).groupBy("digest").agg(first).select("first.*")
+
+
+def _cut(batch: pa.RecordBatch, split: Splitter, min_words: int) -> list[dict]:
+    """Remove the long runs of units that are not ``kept``. An unchanged text comes back as null."""
+    units, kept = split(batch["text"]), batch["kept"]
+    owners, is_later = units.owners, np.ones(len(units.starts), bool)
+    text_starts = np.repeat(units.bounds[:-1], kept.value_lengths().fill_null(0))
+    is_later[text_starts + kept.flatten().to_numpy()] = False
+    starts = np.flatnonzero(np.diff(2 * owners + is_later, prepend=-1))
+    ends, words = np.append(starts, len(owners))[1:], np.add.reduceat(units.words, starts)
+
+    results = [{"removed": [], "words": 0} for _ in range(len(batch))]
+    for run in np.flatnonzero(is_later[starts] & (words >= min_words)):
+        owner, end = owners[starts[run]], ends[run]
+        last_byte = units.starts[end] if end < units.bounds[owner + 1] else None
+        results[owner]["removed"].append((units.starts[starts[run]], last_byte))
+        results[owner]["words"] += words[run]
+    for text, result in zip(batch["text"], results):
+        if result["removed"]:
+            result["text"], result["removed"] = _without(text.as_py().encode(), result["removed"])
+    return results
+
+
+def _without(text: bytes, ranges: list[tuple]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without some ranges of its bytes, and those ranges in code points."""
+    kept, spans, resume, position = [], [], 0, 0
+    for start, end in ranges:
+        kept.append(text[resume:start].decode())
+        first = position + len(kept[-1])
+        position, resume = first + len(text[start:end].decode()), end or len(text)
+        spans.append((first, position))
+    return "".join([*kept, text[resume:].decode()]), spans

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from blockgauge.operators.joins import BROADCAST_ROWS
-from blockgauge.session import shuffle_tasks
+from blockgauge.session import shuffle_tasks, using_settings
 from blockgauge.storage import materialize
 
 # The columns of ``row_key``. Sorting by them puts documents in the order of their ids, null last.
@@ -18,6 +18,9 @@ LAST_ID = 2**63 - 1
 # than one in so many.
 FREQUENT_KEYS = 50_000
 
+# For steps that store their result, whose shuffle files can go as soon as they end.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def without_clashes(df: DataFrame, read: Sequence[str], added: Sequence[str] = ()) -> DataFrame:
     """Drop the columns that would be taken for a ``read`` one, or that ``added`` ones replace.
@@ -69,7 +72,8 @@ def attach(
     The texts stay where they are if the findings are few enough to broadcast. Where a finding holds
     a list, ``entries`` gives its length, so that the count bounds the size.
     """
-    findings = materialize(findings)
+    with using_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        findings = materialize(findings)
     counted = F.count("*") if entries is None else F.zeroifnull(F.sum(entries))
     strategy = "broadcast" if findings.select(counted).first()[0] <= BROADCAST_ROWS else "merge"
     keys = [findings[name] for name in ROW_KEY]

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blockgauge.llm.rows import numbered_groups
-from blockgauge.llm.words import groups_needed, offsets_of, readable, split_words
+from blockgauge.llm.words import (
+    groups_needed,
+    hashes_of,
+    offsets_of,
+    readable,
+    scrambled,
+    split_words,
+)
 
 # Text in a block, and blocks per hash range: a range adds up some two million counts.
 BLOCK_BYTES, BLOCKS_PER_RANGE = 4 << 20, 3
@@ -30,9 +37,6 @@ BLOCK_BYTES, BLOCKS_PER_RANGE = 4 << 20, 3
 # With so many cells in a range, under 1% of the unique shingles share theirs.
 CELL_BITS = 28
 
-# An odd number near 2^64 divided by the golden ratio.
-MULTIPLIER = 0x9E3779B97F4A7C15
-
 ROUTE = [("block", pa.int32()), ("range", pa.int32())]
 COUNTS = pa.schema([*ROUTE, ("gaps", pa.binary()), ("counts", pa.binary())])
 TOTALS = pa.schema([*ROUTE, ("totals", pa.binary())])
@@ -79,13 +83,11 @@ def ordered_sets(
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's shingles. A shorter text is one shingle."""
     words = split_words(pc.ascii_lower(texts))
-    distinct = words.distinct.cast(pa.large_binary()).to_numpy(False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.ids]
+    hashes = hashes_of(words.distinct)[words.ids]
     # runs[k][i] stands for the k + 1 words from word i on.
     runs = [hashes]
     for step in range(1, width):
-        mixed = runs[-1][:-1] * np.uint64(MULTIPLIER)
-        runs.append((mixed ^ (mixed >> np.uint64(29))) + hashes[step:])
+        runs.append(scrambled(runs[-1][:-1]) + hashes[step:])
     sets = []
     for start, end in pairwise(words.bounds.tolist()):
         step = max(min(width, end - start) - 1, 0)

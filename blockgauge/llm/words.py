@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ BATCH_BYTES = 2 << 20
 # What a row is taken to weigh beyond its text, so that empty texts fill batches and groups too.
 ROW_BYTES = 100
 
+# An odd number near 2^64 divided by the golden ratio.
+MULTIPLIER = 0x9E3779B97F4A7C15
+
 
 def word_count(text: str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
@@ -56,6 +60,17 @@ def offsets_of(lengths) -> np.ndarray:
     return offsets
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    raw = words.cast(pa.large_binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64)
+
+
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit hashes, after which they can be added without losing order."""
+    mixed = hashes * np.uint64(MULTIPLIER)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 class Words(NamedTuple):
     """The words of several texts: text ``i`` is ``distinct[ids[bounds[i]:bounds[i + 1]]]``."""
 

@@ -1,11 +1,14 @@
+import random
 import re
-import unicodedata
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from blockgauge.llm.passage_dedup import deduplicated_passages, remove_repeated_passages
-from tests.llm.texts import prose, texts_table, with_clashes
+from blockgauge.llm.tables import read_documents
+from blockgauge.llm.text_units import split_units
+from tests.llm.texts import prose, texts_table, with_clashes, words_of
 from tests.support import stored_rows
 
 
@@ -13,8 +16,8 @@ def brute_force(rows):
     seen, result = set(), {}
     for doc_id, text in sorted(rows):
         units = []
-        for unit in filter(None, re.findall(r"(?s).*?(?:[.,;:!?]\s+|\n\s*|\Z)", text)):
-            key = tuple(unicodedata.normalize("NFKC", unit).casefold().split())
+        for unit in re.findall(r"\S[^\n]*\s*", text):
+            key = tuple(unit.lower().split())
             units.append((key in seen, unit))
             seen.add(key)
         runs = [(old, "".join(u for _, u in run)) for old, run in groupby(units, lambda u: u[0])]
@@ -22,24 +25,48 @@ def brute_force(rows):
     return result
 
 
-def test_stored_documents_match_brute_force_and_keep_their_offsets(spark, typical_dir):
+def test_whole_lines_of_stored_documents_match_brute_force(spark, typical_dir):
+    docs = read_documents(spark, typical_dir).select("doc_id", "text")
+    found = remove_repeated_passages(docs, max_words=None).select("doc_id", "text")
+    assert dict(found.collect()) == brute_force(docs.collect())
+
+
+def test_every_long_repeat_is_found_and_only_repeated_words_go(spark, typical_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(typical_dir, "documents")}
-    found = deduplicated_passages(spark, typical_dir).collect()
-    assert {row.doc_id: row.text for row in found} == brute_force(texts.items())
-    for row in found:
-        text = texts[row.doc_id]
+    seen = set()
+    for row in sorted(deduplicated_passages(spark, typical_dir).collect()):
+        text, repeats = texts[row.doc_id], set()
+        words = words_of(text.lower())
+        for width in (5, 49):
+            for window in zip(*(words[shift:] for shift in range(width))):
+                repeats |= {width} if hash(window) in seen else set()
+                seen.add(hash(window))
+        assert (49 in repeats) <= bool(row.removed) <= (5 in repeats)
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]
         assert text == row.text
 
 
+def test_a_passage_is_cut_alike_wherever_it_stands():
+    draw = random.Random(0)
+    for _ in range(200):
+        vocabulary = ["a", "b.", "c", "é,", *map(str, range(draw.choice([0, 5, 500])))]
+        passage = draw.choices(vocabulary, k=49)
+        texts = [[*draw.choices(vocabulary, k=n), *passage, *vocabulary[:n]] for n in (0, 20)]
+        units = split_units(pa.array(map(" ".join, texts)), "line", 12)
+        other = set(units.digests[units.bounds[1] :])
+        own = zip(units.digests[: units.bounds[1]], units.words)
+        assert units.words.max() <= 12 and sum(n for digest, n in own if digest in other) >= 25
+
+
 def test_a_passage_inside_a_line_goes_and_a_short_phrase_stays(spark):
-    passage = prose(0, 60, per_line=6).replace("\n", " ")
-    rows = [(1, f"Thank you. {passage} Yours."), (2, f"😀 Thank you. Other. {passage.upper()} End.")]
+    passage = prose(0, 80, per_line=80).removesuffix(".")
+    rows = [(1, f"Thank you.\nSee {passage} here"), (2, f"Thank you.\n😀 {passage.upper()} end")]
     first, second = sorted(remove_repeated_passages(texts_table(spark, rows)).collect())
     assert (first.text, first.removed) == (rows[0][1], [])
-    assert (second.text, second.n_removed_words) == ("😀 Thank you. Other. End.", 60)
-    assert second.removed == [(20, 21 + len(passage))]
+    ((start, end),) = second.removed
+    assert rows[1][1][start:end].strip() in passage.upper() and second.n_removed_words >= 56
+    assert second.text == rows[1][1][:start] + rows[1][1][end:]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +76,7 @@ def test_the_best_ranked_line_or_paragraph_stays(spark, monkeypatch, unit, remai
     monkeypatch.setattr("blockgauge.llm.rows.BROADCAST_ROWS", 0)
     rows = [(1, "Ｏne  two\nnew\n\nTHREE", 5), (2, "one two\n\nthree\n", 1), (0, "three", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, trust long")
-    found = remove_repeated_passages(docs, unit, min_words=1, rank="trust")
+    found = remove_repeated_passages(docs, unit, None, min_words=1, rank="trust")
     assert dict(found.select("doc_id", "text").collect()) == {0: "", 1: remaining, 2: rows[1][1]}
 
 
