@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 def _renamed(rows: DataFrame, column: str, other: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` by their labels, where they have one."""
     joined = join_many_to_one(rows, labels.toDF(column, "label"), [column], [other], "left")
-    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
+    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
