@@ -10,7 +10,8 @@ and members that are connected by then are not compared. This keeps a large grou
 linear, while every pair that could still join two classes is verified.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from itertools import count
 
@@ -58,19 +59,29 @@ def near_duplicate_components(
     compared whole. Rows that share an id, repeated rows included, are one document with the links
     of all its texts. A row with a null id links with nothing, and its component is null.
     """
-    least = Fraction(threshold).limit_denominator(10_000)
-    if not Fraction(1, 2) < least <= 1 or width < 1:
-        raise ValueError("threshold must be above 0.5 and at most 1, and width at least 1")
-    texts = only(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    with (
-        using_settings(docs.sparkSession, RELEASE_SHUFFLES),
-        staged(ordered_sets(texts, width, least, block_bytes)) as sets,
-    ):
+    least = _as_fraction(threshold)
+    with _stored_sets(docs, least, width, block_bytes) as sets:
         labels = _labels(sets, least, boundary)
         labelled = _labelled(sets.selectExpr("doc_id", "size AS n_shingles"), labels)
         return materialize(labelled.withColumnRenamed("component", "component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, boundary: int | None = None
+) -> DataFrame:
+    """The links of ``near_duplicate_components``: ids ``a`` above ``b``, and their ``similarity``.
+
+    Documents with equal sets link only to the smallest of them, which stands for them in all other
+    links. A group of many different near copies has quadratically many links; where only the
+    classes matter, ask for those.
+    """
+    least = _as_fraction(threshold)
+    with _stored_sets(docs, least, width, BLOCK_BYTES) as sets:
+        copies, members = _indexed(sets, least, boundary)
+        links = _verified(_scanned(materialize(_open_lists(members)), least), sets, least)
+        return materialize(links.union(copies.withColumn("similarity", F.lit(1.0))).distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep the document with the smallest id of each class, and all rows with a null id.
 
@@ -120,18 +131,48 @@ def choose_boundary(prefixes: DataFrame, least: Fraction) -> int:
     return min(sorted([1, *(row.size + 1 for row in costs)]), key=total)
 
 
-def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame:
+def _as_fraction(threshold: float) -> Fraction:
+    least = Fraction(threshold).limit_denominator(10_000)
+    if not Fraction(1, 2) < least <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
+    return least
+
+
+@contextmanager
+def _stored_sets(
+    docs: DataFrame, least: Fraction, width: int, block_bytes: int
+) -> Iterator[DataFrame]:
+    if width < 1:
+        raise ValueError("a shingle holds at least one word")
+    texts = only(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    with (
+        using_settings(docs.sparkSession, RELEASE_SHUFFLES),
+        staged(ordered_sets(texts, width, least, block_bytes)) as sets,
+    ):
+        yield sets
+
+
+def _indexed(sets: DataFrame, least: Fraction, boundary: int | None) -> tuple[DataFrame, DataFrame]:
+    """The links from copies to their originals, and all other documents as members of lists."""
     copies = broadcast_if_small(_copies(sets))
     prefixes = materialize(_prefixes(sets, least).join(copies, ["doc_id", "digest"], "left_anti"))
     postings = _postings(prefixes, boundary or choose_boundary(prefixes, least), least)
     members = postings.withColumn("component", F.col("doc_id"))
-    links = copies.selectExpr("doc_id AS a", "original AS b")
+    return copies.selectExpr("doc_id AS a", "original AS b"), members
+
+
+def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame:
+    def connect(known: DataFrame, candidates: DataFrame) -> DataFrame:
+        found = _verified(candidates, sets, least).select("a", "b")
+        return connected_components(known.union(found))
+
+    links, members = _indexed(sets, least, boundary)
     # The member with the fewest rarer shingles is the one most likely to resemble the others.
     pivot_order, work_before = F.col("size") - F.col("reach"), None
     with ExitStack() as tables:
         for seed in count():
             members = materialize(_with_pivots(members, pivot_order))
-            labels = connected_components(links.union(_verified(_met(members, least), sets, least)))
+            labels = connect(links, _met(members, least))
             links = labels.toDF("a", "b")
             still_open = _open_lists(_labelled(members.select(*POSTING), labels))
             members = tables.enter_context(staged(still_open))
@@ -142,7 +183,7 @@ def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame
                 break
             chance = F.shiftrightunsigned(F.xxhash64("doc_id", "signature", F.lit(seed)), 1)
             pivot_order, work_before = F.when(F.col("is_outsider"), -chance).otherwise(1), work
-        return connected_components(links.union(_verified(_scanned(members, least), sets, least)))
+        return connect(links, _scanned(members, least))
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -267,7 +308,7 @@ def _scanned(members: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough, with that ``similarity``."""
     pairs = materialize(pairs)
     sets = sets.where("shared IS NOT NULL").select("doc_id", F.struct("size", "shared"))
     if pairs.count() <= BROADCAST_ROWS:
@@ -277,4 +318,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     both = join_many_to_one(half, sets.toDF("b", "other"), ["b"], ["a"])
     overlap = F.size(F.array_intersect("one.shared", "other.shared")).cast("long")
     sizes = F.col("one.size") + F.col("other.size")
-    return both.where(_is_enough(overlap, sizes, least)).select("a", "b")
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    return both.where(_is_enough(overlap, sizes, least)).select("a", "b", similarity)

@@ -8,7 +8,7 @@ import pytest
 from blockgauge.llm import jaccard
 from blockgauge.llm.components import connected_components
 from tests.llm.texts import prose, texts_table, with_clashes, words_of
-from tests.support import stored_rows
+from tests.support import assert_same_rows, stored_rows
 
 
 def smallest_reachable(nodes, links):
@@ -19,7 +19,7 @@ def smallest_reachable(nodes, links):
     return label
 
 
-def brute_force(rows, percent=75, width=5):
+def sets_and_links(rows, percent, width):
     sets, holders = {}, defaultdict(list)
     for doc_id, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
@@ -33,6 +33,11 @@ def brute_force(rows, percent=75, width=5):
         for (a, b), n in overlaps.items()
         if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
+    return sets, links
+
+
+def brute_force(rows, percent=75, width=5):
+    sets, links = sets_and_links(rows, percent, width)
     label = smallest_reachable(sets, links)
     return sorted((doc_id, len(found), label[doc_id]) for doc_id, found in sets.items())
 
@@ -66,6 +71,18 @@ def test_any_boundary_matches_brute_force(spark, monkeypatch, percent, width, bo
     assert sorted(found.collect()) == brute_force(rows, percent, width)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = families(1, 60)
+    sets, links = sets_and_links(rows, 75, 3)
+    first = {n: min(m for m in sets if sets[m] == sets[n]) for n in sets}
+    expected = [
+        (b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if first[a] == a and first[b] in (a, b)
+    ]
+    assert_same_rows(jaccard.similar_pairs(texts_table(spark, rows), 0.75, 3, 15), expected)
+
+
 def test_stored_documents_match_brute_force(spark, typical_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(typical_dir, "documents")]
     assert sorted(jaccard.near_duplicate_classes(spark, typical_dir).collect()) == brute_force(rows)
