@@ -35,7 +35,7 @@ class ChatTemplate:
         is_distinct = len({begin, named[0], *self._roles}) == len(marks) + 2
         is_nested = any(a in b for a in self.controls for b in self.controls if a != b)
         if not is_distinct or is_nested or any(len(c) < 2 or "\\" in c for c in self.controls):
-            raise ValueError("control strings must be distinct, of 2 characters or more, without \\")
+            raise ValueError("control strings must be distinct, longer than 1, and free of \\")
         starts = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
         self._to_escape = re.compile("|".join([r"\\", *starts]))
         self._control = re.compile(f"({'|'.join(map(re.escape, self.controls))})")

@@ -95,7 +95,8 @@ def fingerprint_groups(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     any other. Tasks add up their own rows first, so a group may be of any size.
     """
     lanes = F.regexp_extract_all(F.coalesce("fingerprint", F.lit(EMPTY)), F.lit("...."), 0)
-    cells = only(docs, *keys, "fingerprint").select(F.struct(*keys).alias("key"), F.posexplode(lanes))
+    key = F.struct(*keys).alias("key")
+    cells = only(docs, *keys, "fingerprint").select(key, F.posexplode(lanes))
     total = F.expr("format_string('%04x', sum(bigint(conv(col, 16, 10))) % 65536) AS lane")
     ordered = F.sort_array(F.collect_list(F.struct("pos", "lane")))["lane"]
     groups = cells.groupBy("key", "pos").agg(total).groupBy("key")

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
 # Some line of every notice has one of these, in any case.
-CUE = r"licen[sc]|copyright|permission|warrant|distribut|public domain|creative commons|cc[ -]by|cc0"
+CUE = r"licen[sc]|copyright|permission|warrant|distribut|public domain|creative commons|cc.by|cc0"
 
 # Words that introduce any licence and tell none from another.
 FILLER = frozenset(
@@ -61,7 +61,7 @@ class LicenseMatcher:
                 self._postings[term].append((template, weight))
 
     def nearest(self, terms: Counter[str]) -> tuple[str | None, float]:
-        """The licence with the most similar template, the first by name on a tie, and the cosine."""
+        """The licence of the most similar template, the first by name on a tie, and the cosine."""
         cosines: defaultdict[int, float] = defaultdict(float)
         for term, weight in self._unit_vector(terms).items():
             for template, other in self._postings.get(term, ()):

@@ -1,4 +1,4 @@
-"""Wordings of common licences by their SPDX identifiers: names, standard notices and short texts."""
+"""Wordings of common licences by SPDX identifier: names, standard notices and short texts."""
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without

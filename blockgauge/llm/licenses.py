@@ -56,7 +56,7 @@ def license_notice(
 def scan_licenses(
     files: DataFrame, templates: Templates = TEMPLATES, min_similarity: float = 0.6
 ) -> DataFrame:
-    """The ``license`` of each row of ``doc_id``, ``path`` and ``text``, and the ``evidence`` for it.
+    """The ``license`` of each row of ``doc_id``, ``path`` and ``text``, and its ``evidence``.
 
     That is the file's own ``notice``, or that it is a ``license_file``, or that it has
     ``inherited`` from a licence file in its directory or the nearest one above; without any, both

@@ -71,15 +71,14 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
     """A frequent window is reduced in each task before the shuffle, and salted in the join."""
-    place = F.struct(*ROW_KEY, "start")
-    firsts = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = firsts.where("n > 1").drop("n")
-    occurrences = join_many_to_one(windows, repeated, ["high", "low"], [*ROW_KEY, "start"])
+    place, hashes = F.struct(*ROW_KEY, "start"), ["high", "low"]
+    firsts = windows.groupBy(hashes).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    occurrences = join_many_to_one(windows, firsts.where("n > 1"), hashes, [*ROW_KEY, "start"])
     return occurrences.where(place != F.col("first"))
 
 
 def _merged(windows: DataFrame) -> DataFrame:
-    """Merge each document's windows where they overlap or touch. Their ends rise with their starts."""
+    """Merge each document's windows where they overlap or touch. Ends rise with starts."""
     spans = windows.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_set("start")).alias("starts"),
         F.sort_array(F.collect_set("end")).alias("ends"),

@@ -28,7 +28,7 @@ def remove_repeated_passages(
     min_words: int = 25,
     rank: str | None = None,
 ) -> DataFrame:
-    """Keep the earliest occurrence of each ``line`` or ``paragraph``, and remove runs of later ones.
+    """Keep the first occurrence of each ``line`` or ``paragraph``, and remove runs of later ones.
 
     Units are compared by a 64-bit digest of their normalised words, and long ones in parts of at
     most ``max_words``, unless that is ``None``. Occurrences are ordered by the column ``rank`` if

@@ -111,7 +111,7 @@ def fertility_bands(measures: DataFrame) -> DataFrame:
     rounded to hundredths, so a language of any size is reduced to a small histogram in each task.
     """
     distinct = measures.where("NOT base_failed").select("script", "lang", *RULES).distinct()
-    grouped = distinct.select(F.explode(F.array_compact(F.array(*_band_names()))).alias("band"), "*")
+    grouped = distinct.withColumn("band", F.explode(F.array_compact(F.array(*_band_names()))))
     quartiles = grouped.groupBy("band").agg(
         F.count("*").alias("texts"),
         *(F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in RULES),

@@ -74,8 +74,8 @@ def ordered_sets(
     def order(texts: pa.Table, totals: pa.Table) -> pa.Table:
         return _order_block(texts, totals, width, ranges, min_shared)
 
-    counts = dealt().applyInArrow(count, from_arrow_schema(COUNTS))
-    totals = numbered_groups(counts, "range", ranges).applyInArrow(_add_up, from_arrow_schema(TOTALS))
+    sent = dealt().applyInArrow(count, from_arrow_schema(COUNTS))
+    totals = numbered_groups(sent, "range", ranges).applyInArrow(_add_up, from_arrow_schema(TOTALS))
     answered = dealt().cogroup(numbered_groups(totals, "block", blocks))
     return answered.applyInArrow(order, from_arrow_schema(SETS))
 

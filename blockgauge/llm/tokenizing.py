@@ -64,7 +64,7 @@ class TextEncoder:
         return self._ids(gap.join(parts)) == list(chain.from_iterable(map(self._ids, parts)))
 
     def _letter_spellings(self) -> dict[int, str]:
-        """How the model is handed each letter that neither splits a word nor depends on its place."""
+        """How the model sees each letter that neither splits a word nor depends on its place."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         if not normalizer or not splitter or any(token.content[0].isalpha() for token in added):

@@ -102,8 +102,7 @@ def index_files(spark: SparkSession, folder: str) -> DataFrame:
     def entries(file: dict) -> Iterator[dict]:
         offset = 0
         for length, record in gzip_members(_stream(f"{root}/{file['name']}", file["length"])):
-            entry = parse_record(record) | {"file": file["name"], "offset": offset, "length": length}
-            yield entry | {"payload": None}
+            yield _entry(record, file["name"], offset, length)
             offset += length
 
     listed = files.selectExpr("substring_index(path, '/', -1) AS name", "length")
@@ -174,6 +173,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return page_payloads(read_records(write_archive(read_pages(spark, data_dir), folder), folder))
 
 
+def _entry(record: bytes, file: str, offset: int, length: int) -> dict:
+    return parse_record(record) | dict(file=file, offset=offset, length=length, payload=None)
+
+
 def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
@@ -194,8 +197,7 @@ def _write(
         for row in islice(chain([first], pages), FILE_RECORDS):
             record = format_record(row["page"], row["payload"], date, row["response"])
             member = compress_record(record)
-            place = {"file": name, "offset": offset, "length": len(member), "payload": None}
-            entries.append(parse_record(record) | place)
+            entries.append(_entry(record, name, offset, len(member)))
             yield member
             offset += len(member)
             if offset >= file_bytes:

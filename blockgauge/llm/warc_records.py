@@ -21,7 +21,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def format_record(page: dict, payload: bytes, date: str, response: dict | None) -> bytes:
-    """The record of a page with ``page_id`` and ``url``; a revisit, if it repeats a ``response``."""
+    """The record of a page with ``page_id`` and ``url``: a revisit, given a ``response``."""
     digest = payload_digest(payload)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if response else payload)

@@ -44,7 +44,9 @@ def groups_needed(docs: DataFrame, group_bytes: int) -> int:
     return max(1, math.ceil((docs.select(F.sum(weight)).first()[0] or 0) / group_bytes))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], text: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BATCH_BYTES``. No text is cut."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy() + ROW_BYTES)

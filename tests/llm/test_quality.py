@@ -46,7 +46,8 @@ def test_stored_documents_are_counted_exactly_and_judged_like_their_labels(spark
 
 
 def test_measures_match_the_tokenizer(spark):
-    texts = [prose(1, 30_000), "a a a a\n \n \nb#\x0bc\nb#\x0bc\n\u00a0", "𐌰𐌱 привет мир 1", "x", "1 2"]
+    spaced = "a a a a\n \n \nb#\x0bc\nb#\x0bc\n\u00a0"
+    texts = [prose(1, 30_000), spaced, "𐌰𐌱 привет мир 1", "x", "1 2"]
     docs = documents_table(spark, [(n, text, "en", "s") for n, text in enumerate(texts)])
     model = SentencePieceProcessor(model_file=vocabulary_path(None, "piece_bpe_32k.model"))
     rows = sorted(quality.measure_texts(docs).collect())
@@ -76,7 +77,7 @@ def test_bands_go_by_language_then_script_then_default(spark):
     }
     rows = [(n, prose(n, 200), "xx", "s") for n in range(80)]
     rows += [(n, text, lang, "s") for n, (text, lang, _, _) in odd.items()]
-    found = {row.doc_id: row for row in quality.judge_quality(documents_table(spark, rows)).collect()}
+    found = {r.doc_id: r for r in quality.judge_quality(documents_table(spark, rows)).collect()}
     assert all(found[n].kept for n in range(80))
     assert {n: (found[n].reason, found[n].band) for n in odd} == {n: v[2:] for n, v in odd.items()}
 

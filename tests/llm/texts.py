@@ -2,6 +2,8 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,4 +42,6 @@ def with_clashes(df: DataFrame) -> DataFrame:
 
 
 def runs_python(df: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", df._jdf.queryExecution().executedPlan().toString()))
+    with redirect_stdout(StringIO()) as plan:
+        df.explain()
+    return bool(re.search("Python|Pandas|Arrow", plan.getvalue()))
