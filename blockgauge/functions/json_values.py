@@ -13,12 +13,14 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
 
-from blockgauge.functions.names import quote_text, source_name
+from blockgauge.functions.names import is_whole_document, quote_text, source_name, takes_any_kind
 
 # The variant types that each column type accepts.
 ACCEPTED = {
@@ -55,18 +57,20 @@ class JsonValue:
         return f"(substring_index(schema_of_variant({value}), '(', 1) IN ({ACCEPTED[data_type]}))"
 
     def read(self, data_type: DataType, anything_as_text: bool = False) -> str:
-        """The value as the given type. ``anything_as_text`` lets text columns take any kind."""
+        """The value as the given type. ``anything_as_text`` lets text columns take any kind.
+
+        A map holds each member of an object as JSON text.
+        """
+        if isinstance(data_type, MapType):
+            members = self.cast("map<string,variant>")
+            return f"transform_values({members}, (name, member) -> to_json(member))"
         if isinstance(data_type, ArrayType):
             element = JsonValue("item").read(data_type.elementType, anything_as_text)
             return f"transform({self.cast('array<variant>')}, item -> {element})"
         if anything_as_text and data_type == StringType():
             return self.cast("string")
         if isinstance(data_type, StructType):
-            members = (
-                f"{quote_text(field.name)}, "
-                + self.field(source_name(field)).read(field.dataType, anything_as_text)
-                for field in data_type
-            )
+            members = (self._member(field, anything_as_text) for field in data_type)
             value = f"named_struct({', '.join(members)})"
         elif data_type == TimestampNTZType():
             value = _utc_time(self.cast("string"))
@@ -74,6 +78,11 @@ class JsonValue:
             value = self.cast(data_type.simpleString())
         return f"if({self.fits(data_type)}, {value}, null)"
 
+    def _member(self, field: StructField, anything_as_text: bool) -> str:
+        source = self if is_whole_document(field) else self.field(source_name(field))
+        value = source.read(field.dataType, anything_as_text or takes_any_kind(field))
+        return f"{quote_text(field.name)}, {value}"
+
 
 def _utc_time(text: str) -> str:
     """ISO text as a time in UTC. Text without an offset is in UTC already."""

@@ -9,16 +9,27 @@ from collections.abc import Container, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 # Key of a field's metadata that holds its name in the documents, where its column has another.
 SOURCE_NAME = "source_name"
 
+# Keys that mark a column as holding the document itself, and one whose texts may be any JSON.
+WHOLE_DOCUMENT, ANY_KIND = "whole_document", "any_kind"
+
 
 def source_name(field: StructField) -> str:
     return field.metadata.get(SOURCE_NAME, field.name)
 
 
+def is_whole_document(field: StructField) -> bool:
+    return field.metadata.get(WHOLE_DOCUMENT, False)
+
+
+def takes_any_kind(field: StructField) -> bool:
+    return field.metadata.get(ANY_KIND, False)
+
+
 def quote_name(*path: str) -> str:
     """A column name, or a path into a struct, as SQL."""
     return ".".join("`" + name.replace("`", "``") + "`" for name in path)
@@ -54,6 +65,14 @@ def only_leaves(schema: StructType, names: Container[str]) -> StructType:
     return kept
 
 
+def without_metadata(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, without_metadata(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(without_metadata(data_type.elementType))
+    return data_type
+
+
 def flat_column(*path: str) -> Column:
     """A nested field as a top-level column in snake case: ``DC.groupSize`` as ``dc_group_size``."""
     name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(path)).lower()

@@ -1,45 +1,30 @@
 """Loading a raw JSON export into typed tables, and auditing what its schemas lose."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from blockgauge.functions.names import (
-    flat_columns,
-    leaf_fields,
-    quote_name,
-    quote_text,
-    source_name,
-)
+
+from blockgauge.functions.names import flat_columns
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import LONG, TEXT, struct
-from blockgauge.sources.inference import load_object
-from blockgauge.sources.json_lines import document_shapes, infer_schemas, read_export
-from blockgauge.sources.samples import (
-    loading_schemas,
-    read_samples,
-    sample_texts,
-    schema_of_sample,
-    unpack_samples,
+from blockgauge.sources.inference import INTEGER, gather_fields, leaf_listing
+from blockgauge.sources.json_lines import (
+    document_shapes,
+    exported_fields,
+    infer_schemas,
+    read_export,
 )
+from blockgauge.sources.json_text import WideInteger, load_object
+from blockgauge.sources.samples import loading_schemas, read_samples, sample_texts, unpack_samples
 from blockgauge.sources.tables import publish_all, read_table
 
 
 def sample_fields(samples: DataFrame) -> DataFrame:
     """The ``path`` and ``data_type`` of every leaf field of every collection's sample."""
-
-    def describe(sample: dict) -> Iterator[dict]:
-        for fields in leaf_fields(schema_of_sample(sample["body"])):
-            yield {
-                "collection": sample["collection"],
-                "path": ".".join(map(source_name, fields)),
-                "data_type": fields[-1].dataType.simpleString(),
-            }
-
-    return flat_map_rows(samples, describe, struct(collection=TEXT, path=TEXT, data_type=TEXT))
+    examples = samples.selectExpr("collection", "body AS example", "1L AS documents")
+    return leaf_listing(gather_fields(examples, wide_integers=INTEGER)).drop("filled")
 
 
 def load_sampled(
@@ -61,14 +46,14 @@ def load_inferred(
 
     The result has one row per leaf field, with the number of documents in which it is ``filled``.
     """
-    schemas = infer_schemas(lines, collections)
+    fields = exported_fields(lines, collections)
+    schemas = infer_schemas(fields, collections)
     # A table needs a column, so documents without any field are stored with an empty id.
     stored = {name: schema or struct(_id=TEXT) for name, schema in schemas.items()}
     with read_export(lines, stored, inferred=True).staged() as intake:
         documents = {name: intake.usable(name).select("document.*") for name in collections}
-        tables = publish_all(documents | {"quarantine": intake.rejected()}, output_dir)
-    fields = (_filled_fields(tables[name], name, schemas[name]) for name in collections)
-    return reduce(DataFrame.union, fields)
+        publish_all(documents | {"quarantine": intake.rejected()}, output_dir)
+    return leaf_listing(fields)
 
 
 def schema_drift(lines: DataFrame, samples: Mapping[str, dict]) -> DataFrame:
@@ -80,8 +65,9 @@ def schema_drift(lines: DataFrame, samples: Mapping[str, dict]) -> DataFrame:
 
     def problems(shape: dict) -> Iterator[dict]:
         document = load_object(shape.pop("example"))
-        for path, problem in set(_departures(document, samples[shape["collection"]])):
-            yield dict(shape, path=path, problem=problem)
+        if document is not None:
+            for path, problem in set(_departures(document, samples[shape["collection"]])):
+                yield dict(shape, path=path, problem=problem)
 
     found = struct(collection=TEXT, path=TEXT, problem=TEXT, documents=LONG, first_line_id=LONG)
     return (
@@ -109,18 +95,8 @@ def _is_like(value: object, example: object) -> bool:
     if isinstance(value, list) and isinstance(example, list):
         elements = (element for element in value if element is not None)
         return all(any(_is_like(element, e) for e in example or [""]) for element in elements)
-    expected = str if example is None else type(example)
-    return type(value) is expected or (type(value), expected) == (int, float)
-
-
-def _filled_fields(table: DataFrame, collection: str, schema: StructType) -> DataFrame:
-    rows = ", ".join(
-        f"({quote_text(collection)}, {quote_text('.'.join(map(source_name, fields)))}, "
-        f"'{fields[-1].dataType.simpleString()}', count({quote_name(*(f.name for f in fields))}))"
-        for fields in leaf_fields(schema)
-    )
-    row_type = "struct<collection:string,path:string,data_type:string,filled:bigint>"
-    return table.selectExpr(f"inline(cast(array({rows}) AS array<{row_type}>))")
+    found, expected = (int if type(v) is WideInteger else type(v) for v in (value, example))
+    return found is (str if example is None else expected) or (found, expected) == (int, float)
 
 
 def _load_flat(

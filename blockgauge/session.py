@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their scans and joins, and so the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An object that repeats a key is valid JSON. Without this, only Python would parse it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from blockgauge.functions.names import source_name
+from blockgauge.functions.names import is_whole_document, source_name
 from blockgauge.sources import bson_format as bson
 from blockgauge.sources.bson_values import Buffer, find_values
 
@@ -54,7 +54,7 @@ class DocumentBatch:
             np.maximum.at(field_rows, owners[matches], members[matches])
         return found
 
-    def column(self, rows: np.ndarray, data_type: T.DataType, object_ids: bool = False) -> pa.Array:
+    def column(self, rows: np.ndarray, data_type: T.DataType, held: int | None = None) -> pa.Array:
         """The given values as a column. A value of a kind that does not fit the type is null."""
         kind = np.where(rows == MISSING, bson.NULL, self.values.kind[rows])
         start, stop = self.values.start[rows], self.values.stop[rows]
@@ -62,10 +62,14 @@ class DocumentBatch:
             return self._structs(np.where(kind == bson.DOCUMENT, rows, MISSING), data_type)
         if isinstance(data_type, T.ArrayType):
             items, counts = self.children(np.where(kind == bson.ARRAY, rows, MISSING))
-            elements = self.column(items, data_type.elementType, object_ids)
+            elements = self.column(items, data_type.elementType, held)
             nulls = pa.array(kind != bson.ARRAY)
             return pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], elements, mask=nulls)
-        if object_ids:
+        if held == bson.DATETIME:
+            return pa.array(self.buffer.read(start, "<i8"), mask=kind != held)
+        if held in (bson.DOCUMENT, bson.ARRAY):
+            return self.slices(start, stop, kind == held)
+        if held == bson.OBJECT_ID:
             ids = self.slices(start, stop, kind == bson.OBJECT_ID).to_pylist()
             return pa.array([raw and raw.hex() for raw in ids], pa.string())
         if isinstance(data_type, T.StringType):
@@ -87,8 +91,8 @@ class DocumentBatch:
     def _structs(self, rows: np.ndarray, schema: T.StructType) -> pa.Array:
         fields = self.fields(rows, [source_name(field) for field in schema])
         columns = [
-            self.column(field_rows, field.dataType, bson.holds_object_ids(field))
-            for field_rows, field in zip(fields, schema)
+            self.column(rows if is_whole_document(f) else own, f.dataType, bson.declared_kind(f))
+            for own, f in zip(fields, schema)
         ]
         return pa.StructArray.from_arrays(columns, schema.names, mask=pa.array(rows == MISSING))
 

@@ -21,7 +21,7 @@ def encode_batch(batch: pa.RecordBatch, schema: T.StructType) -> bytes:
 
 
 def _field(field: T.StructField, column: pa.Array) -> pa.Array:
-    value = _value(field.dataType, column, bson.holds_object_ids(field))
+    value = _value(field.dataType, column, bson.declared_kind(field))
     return _element(source_name(field).encode(), column, *value)
 
 
@@ -31,25 +31,27 @@ def _element(name: bytes | pa.Array, column: pa.Array, kind: int, value: pa.Arra
     return _concat(kinds, name, b"\0", pc.if_else(known, value, b""))
 
 
-def _value(data_type: T.DataType, column: pa.Array, object_ids: bool) -> tuple[int, pa.Array]:
+def _value(data_type: T.DataType, column: pa.Array, held: int | None) -> tuple[int, pa.Array]:
     """The BSON type of a column, and the bytes of each of its values."""
     if isinstance(data_type, T.StructType):
         return bson.DOCUMENT, _document(_concat(*map(_field, data_type, column.flatten())))
     if isinstance(data_type, T.ArrayType):
         items, sizes = column.flatten(), column.value_lengths().fill_null(0).to_numpy()
         places = pa.array(np.arange(len(items)) - (sizes.cumsum() - sizes).repeat(sizes))
-        value = _value(data_type.elementType, items, object_ids)
+        value = _value(data_type.elementType, items, held)
         return bson.ARRAY, _gathered(_element(_text(places), items, *value), sizes)
     if isinstance(data_type, T.MapType):
         entries = column.cast(pa.list_(column.type.field(0)))
         (keys, items), sizes = entries.flatten().flatten(), entries.value_lengths().fill_null(0)
-        value = _value(data_type.valueType, items, object_ids)
+        value = _value(data_type.valueType, items, held)
         return bson.DOCUMENT, _gathered(_element(_text(keys), items, *value), sizes.to_numpy())
-    if object_ids:
+    if held in (bson.DOCUMENT, bson.ARRAY):
+        return held, column.cast(pa.binary())
+    if held == bson.OBJECT_ID:
         ids = [None if text is None else bytes.fromhex(text) for text in column.to_pylist()]
         return bson.OBJECT_ID, pa.array(ids, pa.binary(12)).cast(pa.binary())
     if isinstance(data_type, T.IntegralType):
-        return bson.INT64, _packed(column, "<i8")
+        return held or bson.INT64, _packed(column, "<i8")
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return bson.DOUBLE, _packed(column, "<f8")
     if isinstance(data_type, T.BooleanType):

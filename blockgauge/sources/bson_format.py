@@ -7,7 +7,7 @@ zero-terminated name and a value. Numbers are little-endian.
 from collections.abc import Iterator
 from struct import unpack_from
 
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
 # The type bytes.
 DOUBLE, STRING, DOCUMENT, ARRAY, BINARY, UNDEFINED, OBJECT_ID, BOOLEAN, DATETIME = range(1, 10)
@@ -36,8 +36,19 @@ def frames(data: bytes, start: int, size: int) -> Iterator[tuple[int, int]]:
 
 def object_id_field(name: str) -> StructField:
     """A text column that holds object ids in hexadecimal, and is read and written as such."""
-    return StructField(name, StringType(), metadata={"object_id": True})
+    return StructField(name, StringType(), metadata={"bson_type": OBJECT_ID})
 
 
-def holds_object_ids(field: StructField) -> bool:
-    return field.metadata.get("object_id", False)
+def millis_field(name: str) -> StructField:
+    """A column of datetimes as milliseconds since 1970, which reach further than a timestamp."""
+    return StructField(name, LongType(), metadata={"bson_type": DATETIME})
+
+
+def encoded_field(name: str, kind: int) -> StructField:
+    """A column of documents, or of arrays, as their own bytes."""
+    return StructField(name, BinaryType(), metadata={"bson_type": kind})
+
+
+def declared_kind(field: StructField) -> int | None:
+    """The BSON type of a column made by one of the functions above."""
+    return field.metadata.get("bson_type")

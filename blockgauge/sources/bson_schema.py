@@ -1,22 +1,23 @@
 """Finding out what a BSON dump holds, so that it can be read without a declared schema."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from blockgauge.functions.names import WHOLE_DOCUMENT
 from blockgauge.operators.batches import rows_of
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
 from blockgauge.sources import bson_format as bson
 from blockgauge.sources.bson_chunks import framed_batches
 from blockgauge.sources.bson_decode import DocumentBatch
-from blockgauge.sources.inference import MAX_DEPTH, distinct_columns, take_paths
+from blockgauge.sources.columns import FieldNode, distinct_columns, field_tree
+from blockgauge.storage import materialize
 
 # The names of the BSON types that have a column type, and of null.
 TYPE_NAMES = {
@@ -62,8 +63,19 @@ def value_types(chunks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def infer_bson_schema(chunks: DataFrame) -> T.StructType:
-    """A schema in which every field has its commonest type; integers among doubles are doubles."""
-    return _as_struct(take_paths(value_types(chunks)), depth=0)
+    """A schema in which every field has its commonest type; integers among doubles are doubles.
+
+    A document or array that is too wide or too deep for columns is kept as its bytes.
+    """
+    counts = F.map_from_entries(F.collect_list(F.struct("bson_type", "values")))
+    fields = value_types(chunks).groupBy(F.col("field").alias("path")).agg(counts.alias("counts"))
+    document = chunks.sparkSession.range(1).selectExpr("array()", "map()")
+    root = field_tree(materialize(fields.union(document)))
+    if root.is_complete:
+        return _as_struct(root)
+    whole = bson.encoded_field("document", bson.DOCUMENT)
+    whole.metadata[WHOLE_DOCUMENT] = True
+    return T.StructType([whole])
 
 
 def _count_values(documents: DocumentBatch) -> Iterator[tuple[tuple, str, int]]:
@@ -84,23 +96,19 @@ def _count_values(documents: DocumentBatch) -> Iterator[tuple[tuple, str, int]]:
             yield fields[code // 256], TYPE_NAMES.get(code % 256, "other"), count
 
 
-def _as_struct(tallies: Iterable[Row], depth: int) -> T.StructType:
-    """The struct of the named fields at a depth, from the tallies at and below it."""
-    members = defaultdict(list)
-    for tally in tallies:
-        members[tally.field[depth]].append(tally)
-    members.pop(None, None)
-    return distinct_columns(_as_field(name, members[name], depth + 1) for name in members)
+def _as_struct(node: FieldNode) -> T.StructType:
+    return distinct_columns(_as_field(*m) for m in node.members.items() if m[0] is not None)
 
 
-def _as_field(name: str, tallies: Sequence[Row], depth: int) -> T.StructField:
-    counts = {t.bson_type: t["values"] for t in tallies if len(t.field) == depth}
-    inside = [t for t in tallies if len(t.field) > depth]
+def _as_field(name: str, node: FieldNode | None) -> T.StructField:
+    counts = node.facts.counts if node else {}
     commonest = max(sorted(counts.keys() - {"null", "other"}), key=counts.get, default=None)
-    if commonest == "document" and depth < MAX_DEPTH:
-        return T.StructField(name, _as_struct(inside, depth))
-    if commonest == "array" and depth < MAX_DEPTH:
-        element = _as_field(name, [t for t in inside if t.field[depth] is None], depth + 1)
+    if commonest in ("document", "array") and not node.is_complete:
+        return bson.encoded_field(name, bson.ARRAY if commonest == "array" else bson.DOCUMENT)
+    if commonest == "document":
+        return T.StructField(name, _as_struct(node))
+    if commonest == "array":
+        element = _as_field(name, node.members.get(None))
         return T.StructField(name, T.ArrayType(element.dataType or TEXT), metadata=element.metadata)
     if commonest == "object_id":
         return bson.object_id_field(name)

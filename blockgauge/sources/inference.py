@@ -1,131 +1,159 @@
-"""Schemas inferred from JSON documents.
+"""Fields and schemas inferred from JSON documents.
 
-A field whose values are all objects is a struct, and one whose values are all lists is an array.
-Otherwise it is a bigint if they are all integers, a double if all numbers, a boolean if all
+A field whose values are all objects is descended into, and one whose values are all lists is an
+array. Otherwise it is a bigint if they are all integers, a double if all numbers, a boolean if all
 booleans, and text in any other case. Nulls have no say.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from blockgauge.functions.names import SOURCE_NAME
+from collections.abc import Iterator
+from functools import partial
+from hashlib import blake2b
 
-# The names that lead to a value, with None for "an element of", and the kind of that value.
-Sighting = tuple[Sequence[str | None], str]
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Documents with more distinct paths than this use their keys as data, and make no table.
-MAX_PATHS = 100_000
+from blockgauge.functions.names import ANY_KIND, WHOLE_DOCUMENT
+from blockgauge.operators.batches import flat_map_rows
+from blockgauge.operators.joins import join_many_to_one
+from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
+from blockgauge.sources.columns import COLUMN_DEPTH, FieldNode, distinct_columns, field_tree
+from blockgauge.sources.json_text import WideInteger, load_object
+from blockgauge.storage import materialize
 
-# Spark cannot plan columns that are nested much deeper. What lies below is kept as JSON text.
-MAX_DEPTH = 40
+# The kinds of value, as bits, so that a set of them is a number.
+INTEGER, FRACTION, BOOLEAN, STRING, LIST, OBJECT = (1 << bit for bit in range(6))
+KINDS = {int: INTEGER, float: FRACTION, bool: BOOLEAN, str: STRING, list: LIST, dict: OBJECT}
 
 SCALAR_TYPES = {
-    frozenset({"int"}): LongType(),
-    frozenset({"float"}): DoubleType(),
-    frozenset({"int", "float"}): DoubleType(),
-    frozenset({"bool"}): BooleanType(),
+    INTEGER: LONG,
+    FRACTION: DOUBLE,
+    INTEGER | FRACTION: DOUBLE,
+    BOOLEAN: T.BooleanType(),
 }
 
+# An object that cannot be a struct: its members as JSON text.
+MEMBERS = T.MapType(TEXT, TEXT)
+
+# The ``kinds`` of a field's values, ``level`` lists deep. A field's ``id`` is a digest of its path.
+SIGHTING = struct(
+    collection=TEXT,
+    id=T.BinaryType(),
+    level=LONG,
+    kinds=LONG,
+    documents=LONG,
+    path=T.ArrayType(TEXT),
+    enclosing=T.ArrayType(T.BinaryType()),
+)
 
-def load_object(text: str, wide_integers: type = int) -> dict:
-    """A JSON object, or an empty one if the text is none.
-
-    An integer that does not fit 64 bits becomes a zero of the type ``wide_integers``.
-    """
-
-    def integer(digits: str) -> int | float:
-        return int(digits) if -(2**63) <= int(digits) < 2**63 else wide_integers()
-
-    def fields(pairs: list[tuple[str, object]]) -> dict:
-        # Half of a surrogate pair cannot be stored. Spark reads it as a question mark too.
-        return {name.encode(errors="replace").decode(): value for name, value in pairs}
-
-    try:
-        # ``int`` raises on NaN and Infinity, which Python accepts and JSON does not.
-        value = json.loads(text, parse_int=integer, parse_constant=int, object_pairs_hook=fields)
-    except ValueError:
-        return {}
-    return value if isinstance(value, dict) else {}
 
+def gather_fields(examples: DataFrame, wide_integers: int = FRACTION) -> DataFrame:
+    """Every field, at any depth, of each collection's ``example`` texts.
 
-def sightings(document: dict) -> set[Sighting]:
-    """Every path and kind of value in a document."""
-    seen, pending = set(), [((), document)]
-    while pending:
-        path, value = pending.pop()
-        seen.add((path, type(value).__name__))
-        if isinstance(value, dict):
-            pending.extend(((*path, name), member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend(((*path, None), element) for element in value)
-    return seen
-
-
-def infer_schema(seen: Iterable[Sighting]) -> StructType:
-    """The schema that holds all the sighted values."""
-    root = _Field()
-    for path, kind in seen:
-        node = root
-        for name in path:
-            node = node.members[name]
-        node.kinds.add(kind)
-    return root.as_struct()
-
-
-def distinct_columns(fields: Iterable[StructField]) -> StructType:
-    """A struct of the fields in name order, but for empty structs, which no table can store.
-
-    Spark and Parquet take names that differ only in case for the same. All but the one in lowest
-    case get underscores appended, and their metadata keeps the name they have in the documents.
+    Each text stands for a number of ``documents``. A field has its ``path``, the ``kinds`` of its
+    values, the documents in which it is ``filled``, and its type: the kinds ``inside`` so many
+    ``lists``. ``wide_integers`` is the kind of an integer beyond 64 bits.
     """
-    schema, taken = StructType(), set()
-    for member in sorted(fields, key=lambda f: (f.name.lower(), f.name.swapcase())):
-        if member.dataType == StructType():
-            continue
-        column = member.name
-        while not column or column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        renamed = {} if column == member.name else {SOURCE_NAME: member.name}
-        schema.add(column, member.dataType, metadata=member.metadata | renamed)
-    return schema
-
-
-def take_paths(paths: DataFrame) -> list[Row]:
-    """The aggregated paths that a schema is built from. Raises if they are too many for one."""
-    rows = paths.take(MAX_PATHS + 1)
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"the documents have over {MAX_PATHS} distinct paths; declare a schema")
-    return rows
-
-
-@dataclass
-class _Field:
-    kinds: set[str] = field(default_factory=set)
-    members: dict = field(default_factory=lambda: defaultdict(_Field))
-
-    def data_type(self, depth: int, in_list: bool = False) -> DataType:
-        kinds = frozenset(self.kinds - {"NoneType"})
-        if kinds == {"dict"} and depth < MAX_DEPTH and not in_list:
-            return self.as_struct(depth)
-        if kinds == {"list"} and depth < MAX_DEPTH:
-            return ArrayType(self.members[None].data_type(depth + 1, in_list=True))
-        return SCALAR_TYPES.get(kinds, StringType())
-
-    def as_struct(self, depth: int = 0) -> StructType:
-        members = self.members.items()
-        return distinct_columns(StructField(name, m.data_type(depth + 1)) for name, m in members)
+    names = [F.any_value(name, True).alias(name) for name in ("path", "enclosing")]
+    levels = (
+        flat_map_rows(examples, partial(_sightings, wide_integers), SIGHTING)
+        .groupBy("collection", "id", "level")
+        .agg(F.bit_or("kinds").alias("kinds"), F.expr("sum(if(kinds > 0, documents, 0)) n"), *names)
+    )
+    innermost = F.min(F.when(F.col("kinds") != LIST, F.struct("level", "kinds")))
+    return materialize(
+        levels.groupBy("collection", "id").agg(
+            F.min_by("kinds", "level").alias("kinds"),
+            F.min_by("n", "level").alias("filled"),
+            innermost["level"].cast("int").alias("lists"),
+            innermost["kinds"].alias("inside"),
+            *names,
+        )
+    )
+
+
+def leaf_listing(fields: DataFrame) -> DataFrame:
+    """The dotted ``path``, ``data_type`` and ``filled`` of the gathered fields that are leaves.
+
+    A field that is only sometimes an object is a leaf, and hides what those objects hold.
+    """
+    leaves = fields.where(F.col("kinds") != OBJECT)
+    mixed = leaves.where(f"kinds & {OBJECT} > 0").selectExpr("id AS outer")
+    nested = leaves.selectExpr("id", "explode(enclosing) AS outer")
+    hidden = join_many_to_one(nested, mixed, ["outer"], ["id"], "left_semi")
+    cases = " ".join(f"WHEN {k} THEN '{t.simpleString()}'" for k, t in SCALAR_TYPES.items())
+    return leaves.join(hidden, "id", "left_anti").selectExpr(
+        "collection",
+        "array_join(path, '.') AS path",
+        f"repeat('array<', lists) || CASE inside {cases} ELSE 'string' END || repeat('>', lists)"
+        " AS data_type",
+        "filled",
+    )
+
+
+def table_schema(fields: DataFrame) -> T.StructType:
+    """A schema that holds every value of one collection's gathered fields."""
+    root = field_tree(fields.select("path", "kinds", "lists", "inside"))
+    data_type = _column_type(root) if root else T.StructType()
+    if data_type == MEMBERS:
+        return T.StructType().add("document", MEMBERS, metadata={WHOLE_DOCUMENT: True})
+    return data_type
+
+
+def example_schema(examples: list[dict], depth: int = 1) -> T.StructType:
+    """The schema that loaded objects define by example. A list of objects holds structs."""
+    names = {name for example in examples for name in example}
+    return distinct_columns(_example_field(n, [e.get(n) for e in examples], depth) for n in names)
+
+
+def _example_field(name: str, values: list, depth: int) -> T.StructField:
+    kinds, values = _kinds_of(values, INTEGER), [value for value in values if value is not None]
+    if kinds == OBJECT:
+        members = example_schema(values, depth + 1) if depth < COLUMN_DEPTH else MEMBERS
+        return T.StructField(name, members)
+    if kinds == LIST and depth < COLUMN_DEPTH:
+        item = _example_field(name, [item for value in values for item in value], depth + 1)
+        return T.StructField(name, T.ArrayType(item.dataType or MEMBERS), metadata=item.metadata)
+    as_json = {ANY_KIND: True} if kinds & (LIST | OBJECT) else {}
+    return T.StructField(name, SCALAR_TYPES.get(kinds, TEXT), metadata=as_json)
+
+
+def _kinds_of(values: list, wide_integers: int) -> int:
+    kinds = KINDS | {WideInteger: wide_integers, type(None): 0}
+    return sum({kinds[kind] for kind in set(map(type, values))})
+
+
+def _sightings(wide_integers: int, row: dict) -> Iterator[dict]:
+    document = load_object(row.pop("example"))
+    pending = [] if document is None else [(0, row["collection"], document)]
+    # The names and ids of the fields that lead to the current one, and its own.
+    path, ids = [], []
+    while pending:
+        depth, name, value = pending.pop()
+        own = blake2b(b"".join(ids[depth - 1 : depth]) + name.encode(), digest_size=16).digest()
+        path[depth:], ids[depth:] = [name], [own]
+        is_object = isinstance(value, dict)
+        if is_object:
+            pending.extend((depth + 1, *member) for member in value.items())
+        # Only leaves and columns get their whole path, so a deep chain stays cheap.
+        place = {"id": own} if is_object else {"id": own, "enclosing": ids[1:-1]}
+        if not is_object or depth <= COLUMN_DEPTH + 1:
+            place["path"] = path[1:]
+        values, level, kinds = [value], 0, LIST
+        while kinds == LIST:
+            kinds = _kinds_of(values, wide_integers)
+            yield row | place | {"level": level, "kinds": kinds}
+            values = [item for items in values if isinstance(items, list) for item in items]
+            level += 1
+
+
+def _column_type(node: FieldNode) -> T.DataType:
+    facts = node.facts
+    if facts.kinds == OBJECT:
+        members = (T.StructField(name, _column_type(m)) for name, m in node.members.items())
+        return distinct_columns(members) if node.is_complete else MEMBERS
+    lists = min(facts.lists, COLUMN_DEPTH - len(facts.path))
+    data_type = SCALAR_TYPES.get(facts.inside, TEXT) if lists == facts.lists else TEXT
+    for _ in range(lists):
+        data_type = T.ArrayType(data_type)
+    return data_type

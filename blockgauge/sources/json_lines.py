@@ -3,20 +3,25 @@
 Spark's parsers stop after the first value of a text and overlook whatever follows. So a body is
 parsed inside a list, followed by a *seal* that holds its hash. The body was exactly one value if
 the seal is the list's second element.
+
+The parsers also turn down valid JSON beyond certain sizes and, unless the session allows them,
+repeated keys. Only such lines are parsed a second time, in Python.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from blockgauge.functions.json_values import JsonValue
-from blockgauge.functions.names import quote_name, quote_text, source_name
-from blockgauge.operators.batches import flat_map_rows
+from blockgauge.functions.names import quote_name, quote_text, source_name, without_metadata
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
-from blockgauge.sources.inference import infer_schema, load_object, sightings, take_paths
+from blockgauge.sources.inference import gather_fields, table_schema
 from blockgauge.sources.intake import Intake
+from blockgauge.sources.json_text import conform, load
 
 PARSE = """try_parse_json(concat('[', body, ',{"blockgauge_seal":', xxhash64(body), '}]'))"""
 
@@ -25,6 +30,11 @@ DOCUMENT = JsonValue("parsed", "$[0]")
 IS_JSON = f"({JsonValue('parsed', '$[1].blockgauge_seal').cast('bigint')} <=> xxhash64(body))"
 IS_OBJECT = f"({IS_JSON} AND {DOCUMENT.fits(StructType())})"
 
+# Of a line that is not ``IS_JSON``: whether it may be valid all the same. The parser stops at names
+# of 50,000 characters and far longer texts, at 1,000 levels and at numbers of 1,000 digits.
+MAY_BE_JSON = """(octet_length(body) > 50000 OR regexp_count(body, '[{\\\\[]') > 900
+    OR body RLIKE '[0-9]{300}' OR json_object_keys(body) IS NOT NULL)"""
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,8 +71,9 @@ def read_export(
         .withColumns(dict.fromkeys(schemas, F.lit(None)) | fitting)
         .selectExpr("*", f"{fits} AS fits", f"if(fits, null, {PARSE}) AS parsed")
         .selectExpr("line_id", "collection", reason, "body", *documents)
-        .withColumn("body", F.expr("if(reason IS NULL, null, body)"))
     )
+    records = _parsed_again(records, schemas, inferred)
+    records = records.withColumn("body", F.expr("if(reason IS NULL, null, body)"))
     return Intake(records, ("line_id",), tuple(schemas))
 
 
@@ -71,10 +82,15 @@ def document_shapes(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
 
     Documents of one shape have the same names and kinds of value, so whatever depends only on
     those can be worked out on one ``example``. ``documents`` counts them, from ``first_line_id``.
+    A line that only Python can judge is a shape of its own, and may turn out to be no object.
     """
-    # The shape does not tell very long integers from fractions, so such documents stand alone.
-    long_number = "if(body RLIKE '[0-9]{19}', body, '')"
-    shape = f"if({IS_OBJECT}, sha2(schema_of_variant(parsed) || {long_number}, 256), null)"
+    # Spark types very long integers like fractions. With fewer digits they show as integers.
+    shortened = "try_parse_json(regexp_replace(body, '([0-9]{9})[0-9]{10,}', '$1'))"
+    integers = f"if(body RLIKE '[0-9]{{19}}', coalesce(schema_of_variant({shortened}), body), '')"
+    decimal = r"'(?<=: |<)DECIMAL\\([0-9,]+\\)(?=[,>])'"
+    kinds = f"regexp_replace(schema_of_variant(parsed) || {integers}, {decimal}, 'DOUBLE')"
+    unparsed = f"if(NOT {IS_JSON} AND {MAY_BE_JSON}, body, null)"
+    shape = f"sha2(if({IS_OBJECT}, {kinds}, {unparsed}), 256)"
     return (
         _lines_of(lines, collections)
         .selectExpr("*", f"{PARSE} AS parsed", f"{shape} AS shape")
@@ -88,27 +104,51 @@ def document_shapes(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_schemas(lines: DataFrame, collections: Sequence[str]) -> dict[str, StructType]:
-    """Each collection's schema, inferred from all of its lines that are JSON objects."""
+def exported_fields(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
+    """The fields of all the collections' lines that are JSON objects, as ``gather_fields`` has."""
+    shapes = document_shapes(lines, collections)
+    return gather_fields(shapes.select("collection", "example", "documents"))
 
-    def paths(shape: dict) -> Iterator[dict]:
-        for path, kind in sightings(load_object(shape["example"], wide_integers=float)):
-            yield {"collection": shape["collection"], "path": path, "kind": kind}
 
-    schema = struct(collection=TEXT, path=ArrayType(TEXT), kind=TEXT)
-    seen = take_paths(flat_map_rows(document_shapes(lines, collections), paths, schema).distinct())
-    return {
-        name: infer_schema((row.path, row.kind) for row in seen if row.collection == name)
-        for name in collections
-    }
+def infer_schemas(fields: DataFrame, collections: Sequence[str]) -> dict[str, StructType]:
+    """Each collection's schema, from the ``exported_fields``."""
+    return {name: table_schema(fields.where(F.col("collection") == name)) for name in collections}
 
 
 def _lines_of(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
-    # An object that repeats a key is valid JSON; its last value counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return lines.where(F.col("collection").isin(*collections))
 
 
+def _parsed_again(
+    records: DataFrame, schemas: Mapping[str, StructType], inferred: bool
+) -> DataFrame:
+    """Let Python decide the lines that Spark turned down but that may be valid, and no others."""
+    outcome = without_metadata(struct(reason=TEXT, documents=struct(**schemas)))
+
+    def judge(collection: str, body: str) -> dict:
+        try:
+            value = load(body)
+        except ValueError:
+            return {"reason": "invalid_json"}
+        if not isinstance(value, dict):
+            return {"reason": "not_an_object"}
+        document = conform(value, schemas[collection], inferred)
+        if not inferred and document["_id"] is None:
+            return {"reason": "bad_id"}
+        return {"documents": {collection: document}}
+
+    @F.arrow_udf(outcome)
+    def parse_again(lines: pa.Array) -> pa.Array:
+        outcomes = [line and judge(**line) for line in lines.to_pylist()]
+        return pa.array(outcomes, to_arrow_type(outcome))
+
+    is_doubtful = F.expr(f"reason <=> 'invalid_json' AND {MAY_BE_JSON}")
+    doubtful, again = F.when(is_doubtful, F.struct("collection", "body")), F.col("_again")
+    revised = {name: F.coalesce(quote_name(name), again["documents"][name]) for name in schemas}
+    revised["reason"] = F.when(again.isNull(), F.col("reason")).otherwise(again["reason"])
+    return records.withColumn("_again", parse_again(doubtful)).withColumns(revised).drop("_again")
+
+
 def _reason(keyed: Mapping[str, StructType]) -> str:
     """SQL for why a parsed line is unusable. The ``keyed`` collections need an ``_id``."""
     reasons = {

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from blockgauge.schemas import CREATORS, METADATA
-from blockgauge.sources.inference import infer_schema, load_object, sightings
+from blockgauge.sources.inference import example_schema
+from blockgauge.sources.json_text import load_object
 from blockgauge.storage import SharedPath, new_folder
 
 SAMPLED_COLLECTIONS = ("reports", "metrics")
@@ -15,7 +16,7 @@ SAMPLED_COLLECTIONS = ("reports", "metrics")
 
 def schema_of_sample(text: str) -> StructType:
     """The nested schema of one JSON object. It has no fields if the text is no object."""
-    return infer_schema(sightings(load_object(text)))
+    return example_schema([load_object(text) or {}])
 
 
 def read_samples(spark: SparkSession, sample_dir: str) -> DataFrame:

@@ -10,8 +10,14 @@ from pyspark.sql.types import StructType
 
 from blockgauge.plans import json_ingest
 from blockgauge.schemas import TABLES
-from blockgauge.sources import inference
-from blockgauge.sources.json_lines import infer_schemas, read_export
+from blockgauge.session import using_settings
+from blockgauge.sources import json_text
+from blockgauge.sources.json_lines import (
+    document_shapes,
+    exported_fields,
+    infer_schemas,
+    read_export,
+)
 from blockgauge.sources.samples import loading_schemas, sample_texts, schema_of_sample
 from tests.support import assert_same_rows, sample_rows, stored_rows, write_tables
 
@@ -173,7 +179,7 @@ def test_inferred_schemas(spark, data_dir, tmp_path):
 
 def test_inferred_schemas_with_awkward_names_and_depth(spark, tmp_path):
     deep = {"end": 1}
-    for _ in range(15):
+    for _ in range(43):
         deep = {"down": deep}
     documents = [
         {"a": 1, "A": "x", "a_": True, "": 2, "it's `b`.c?": {"é\"": [1]}, "deep": deep, "é": 1},
@@ -191,17 +197,73 @@ def test_inferred_schemas_with_awkward_names_and_depth(spark, tmp_path):
     assert_inference_matches_brute_force(spark, folder, tmp_path / "out")
 
 
-def test_very_deep_values_are_kept_as_text(spark):
-    deep = "[" * 300 + "]" * 300
-    lines = export(spark, [f'{{"a": {deep}}}'])
-    value = read_export(lines, infer_schemas(lines, ["c"]), inferred=True).records.first().c.a
-    assert json.dumps(value).replace('"', "") == deep
+def stored_document(spark, body):
+    lines = export(spark, [body])
+    schemas = infer_schemas(exported_fields(lines, ["c"]), ["c"])
+    return read_export(lines, schemas, inferred=True).records.first().c
+
 
+def nested(depth: int, leaf: str = "1") -> str:
+    return '{"a":' * depth + leaf + "}" * depth
 
-def test_keys_used_as_data_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_PATHS", 10)
-    with pytest.raises(ValueError, match="declare a schema"):
-        infer_schemas(export(spark, [f'{{"key{n}": 1}}' for n in range(20)]), ["c"])
+
+def test_very_deep_lists_are_stored_whole(spark):
+    deep = "[" * 300 + "]" * 300
+    assert json.dumps(stored_document(spark, f'{{"a": {deep}}}').a).replace('"', "") == deep
+
+
+def test_a_document_whose_keys_are_data_is_stored_as_a_map(spark):
+    document = {f"key{n}": [n, str(n), None][n % 3] for n in range(1_001)}
+    (members,) = stored_document(spark, json.dumps(document))
+    assert {name: json.loads(text) for name, text in members.items()} == document
+
+
+def test_any_number_of_paths_is_listed_at_any_depth(spark, tmp_path):
+    scores = {f"user{n}": n for n in range(100_001)}
+    bodies = [json.dumps({"_id": 1, "scores": scores}), f'{{"b": {nested(990)}}}', nested(1_100)]
+    listing = json_ingest.load_inferred(export(spark, bodies), ["c"], str(tmp_path)).toPandas()
+    paths = ["_id", "b" + ".a" * 990, ".".join("a" * 1_100), *(f"scores.{n}" for n in scores)]
+    assert sorted(listing.path) == sorted(paths)
+    assert set(zip(listing.data_type, listing.filled)) == {("bigint", 1)}
+    table = spark.read.parquet(str(tmp_path / "c"))
+    assert table.where("_id = 1").first().scores == {name: str(n) for name, n in scores.items()}
+    assert table.select(".".join("a" * 40)).dropna().first()[0] == {"a": nested(1_059)}
+
+
+def test_valid_lines_beyond_the_limits_of_the_parser_are_kept(spark):
+    title = "x" * 21_000_000
+    extras = [f'"title": "{title}"', f'"more": {nested(1_100)}', f'"more": {nested(30_000)}']
+    extras += [f'"{"n" * 60_000}": 1', f'"more": {"9" * 5_000}', '"title": 1, "title": "last"']
+    head = '{"_id": 1, "at": "2024-03-10T02:30:00+02:00", "sizes": [1, "2"], '
+    bodies = [f"{head}{extra}}}" for extra in extras]
+    bodies += [bodies[1][:-1], nested(30_000, "NaN"), nested(1_100), f"[{nested(1_100)}]"]
+    with using_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        records = read(spark, bodies, "title string, at timestamp_ntz, sizes array<double>")
+    rest = datetime(2024, 3, 10, 0, 30), [1.0, None]
+    assert [r.c for r in records[:6]] == [(1, t, *rest) for t in [title, *[None] * 4, "last"]]
+    reasons = ["invalid_json", "invalid_json", "bad_id", "not_an_object"]
+    assert [record.reason for record in records] == [None] * 6 + reasons
+    drift = json_ingest.schema_drift(export(spark, bodies[1:7]), {"c": {"gone": 1}})
+    assert drift.where("path = 'gone'").first().documents == 5
+
+
+def test_a_text_of_any_depth_survives_loading_and_dumping():
+    text = nested(20_000, f'["]}}\\"",{{}},{nested(900)},{"7" * 30},null,{{"é":1.5,"b":[]}}]')
+    assert json_text.dump(json_text.load(text)) == text
+
+
+def test_a_line_like_its_sample_loses_nothing(spark):
+    body = f'{{"_id": 1, "parts": [{{"n": 1}}, {{"m": "x"}}], "odd": [{{}}], "z": {nested(42)}}}'
+    records = read_export(export(spark, [body]), {"c": schema_of_sample(body)}).records
+    found = records.select("c.parts", "c.odd", "c.z" + ".a" * 39).first()
+    assert found == ([(None, 1), ("x", None)], [{}], {"a": nested(2)})
+
+
+def test_long_ids_and_varied_fractions_make_no_new_shapes(spark):
+    bodies = [json.dumps({"_id": 2**62 + n, "size": n / 7, "wide": 2**64 + n}) for n in range(500)]
+    bodies.append(json.dumps({"_id": 2**62, "size": 0.5, "wide": 0.5}))
+    shapes = document_shapes(export(spark, bodies), ["c"]).collect()
+    assert sorted(shape.documents for shape in shapes) == [1, 500]
 
 
 def fits(value, sample) -> bool:

@@ -18,7 +18,8 @@ from blockgauge.operators.percentiles import (
     weighted_percentiles,
 )
 from blockgauge.operators.selection import latest_per_key, top_per_group
-from tests.support import assert_same_rows, settings
+from blockgauge.session import using_settings
+from tests.support import assert_same_rows
 
 PERCENTS = [0, 1, 33, 50, 70, 99, 100]
 
@@ -85,7 +86,8 @@ def test_top_per_group(spark, grouped, groups, group_limit_threshold):
         for rows in groups.values()
         for place, row in enumerate(sorted(rows, key=lambda r: (-r[2], r[1]))[:5], start=1)
     ]
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit_threshold}):
+    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit_threshold}
+    with using_settings(spark, limit):
         top = top_per_group(grouped, ["key"], [F.desc("amount"), "step"], 5, "place")
         assert_same_rows(top, expected)
 
@@ -141,7 +143,7 @@ def test_join_frequent_first_is_a_plain_join_either_way(grouped, max_rows):
 
 def test_only_small_tables_are_broadcast(spark, capsys):
     for rows, is_broadcast in [(10, True), (11, False)]:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             spark.range(99).join(broadcast_if_small(spark.range(rows), 10), "id").explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
