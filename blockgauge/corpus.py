@@ -19,7 +19,7 @@ from blockgauge.functions.levels import PROFICIENT, mastery_level, origin, size_
 from blockgauge.functions.names import quote_name
 from blockgauge.functions.numbers import ColumnOrName, finite
 from blockgauge.operators.joins import join_many_to_one
-from blockgauge.schemas import METADATA
+from blockgauge.schemas import COLLECTION_TABLES, METADATA
 from blockgauge.sources.tables import publish, read_collections, table_path
 from blockgauge.storage import SharedPath
 
@@ -85,8 +85,13 @@ class Corpus:
         metrics: DataFrame,
         creators: DataFrame,
         rules: StudyRules = StudyRules(),
+        authorship: DataFrame | None = None,
     ) -> "Corpus":
-        """Join the four collections. The list of smells comes from the reports' schema."""
+        """Join the four collections. The list of smells comes from the reports' schema.
+
+        Prolific creators are found by sampling the metadata. Where that is costly to compute,
+        ``authorship`` is a stored table with about the same ``creator`` column to sample instead.
+        """
         catalog = Catalog.from_schema(reports.schema, rules.aliases)
         fields = ", ".join(quote_name(smell.field) for smell in catalog)
         findings = count_clones_as(reports, rules.clone_scope).select(
@@ -95,7 +100,7 @@ class Corpus:
             *catalog.counts(),
             F.expr("DC.interSpriteClone AS dc_inter"),
         )
-        projects = _described_projects(metadata, metrics, creators, rules)
+        projects = _described_projects(metadata, metrics, creators, rules, authorship)
         return cls(metadata, projects.join(findings, "project_id"), catalog, rules)
 
     @property
@@ -133,7 +138,11 @@ def candidate_originals(metadata: DataFrame, metrics: DataFrame, creators: DataF
 
 
 def _described_projects(
-    metadata: DataFrame, metrics: DataFrame, creators: DataFrame, rules: StudyRules = StudyRules()
+    metadata: DataFrame,
+    metrics: DataFrame,
+    creators: DataFrame,
+    rules: StudyRules = StudyRules(),
+    authorship: DataFrame | None = None,
 ) -> DataFrame:
     """The joined table without the reports.
 
@@ -143,7 +152,7 @@ def _described_projects(
     blocks = finite("PS.bloc")
     metadata = metadata.select([name for name in METADATA.names if name in metadata.columns])
     return (
-        join_many_to_one(metadata, creator_scores(creators), ["creator"], spread=["_id"])
+        join_many_to_one(metadata, creator_scores(creators), ["creator"], ["_id"], like=authorship)
         .join(metrics, "_id")
         .withColumnRenamed("_id", "project_id")
         .select(
@@ -171,10 +180,14 @@ def count_clones_as(reports: DataFrame, scope: str) -> DataFrame:
 
 
 def load_corpus(spark: SparkSession, data_dir: str, rules: StudyRules = StudyRules()) -> Corpus:
-    """The corpus of a data folder: its four tables joined, or as ``save_corpus`` prepared it."""
+    """The corpus of a data folder: its four tables joined, or as ``save_corpus`` prepared it.
+
+    A folder that holds both forms is refused, since its join may be older than its tables.
+    """
     prepared = table_path(data_dir, JOINED_TABLE)
     if not SharedPath(spark, prepared).exists():
         return Corpus.of(**read_collections(spark, data_dir), rules=rules)
+    _refuse_source_tables(spark, data_dir)
     if rules != StudyRules(resolution=rules.resolution):
         raise ValueError("a prepared corpus is already joined; only its resolution can be chosen")
     joined = spark.read.parquet(prepared)
@@ -188,6 +201,13 @@ def save_corpus(collections: Mapping[str, DataFrame], folder: str) -> None:
 
     Each file is sorted by origin and mastery, so that a scan for one population skips the others.
     """
+    _refuse_source_tables(collections["metadata"].sparkSession, folder)
     publish(collections["metadata"].select("_id", "original"), folder, f"{COLLECTED_TABLE}.parquet")
     joined = Corpus.of(**collections).joined.sortWithinPartitions("origin", "mastery_level")
     publish(joined, folder, f"{JOINED_TABLE}.parquet")
+
+
+def _refuse_source_tables(spark: SparkSession, folder: str) -> None:
+    for table in COLLECTION_TABLES.values():
+        if SharedPath(spark, table_path(folder, table)).exists():
+            raise ValueError(f"{folder} holds {table}; a prepared corpus needs a folder of its own")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockgauge.functions.names import quote_name, quote_text, sql_array
@@ -56,10 +56,12 @@ def prevalence(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -
     return rows.select("smell", *by, "projects", "projects_with")
 
 
-def segment_means(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per group: its ``projects``, and the mean of each measure under its lower-case name."""
+def segment_means(
+    df: DataFrame, by: Sequence[str], measures: Sequence[str], *more: Column
+) -> DataFrame:
+    """Per group: ``projects``, each measure's mean under its lower-case name, and ``more``."""
     means = [F.avg(quote_name(name)).alias(name.lower()) for name in measures]
-    return df.groupBy(*by).agg(F.count("*").alias("projects"), *means)
+    return df.groupBy(*by).agg(F.count("*").alias("projects"), *means, *more)
 
 
 def with_subtotal(cells: DataFrame, level: str) -> DataFrame:

@@ -13,19 +13,21 @@ from blockgauge.sources.bson_files import (
     decode_chunks,
     dumped_records,
     read_bson_pairs,
-    unpack_dump,
+    unpacked_dump,
     write_bson,
     write_dump,
 )
-from blockgauge.sources.bson_format import object_id_field
+from blockgauge.sources.bson_format import millis_field, object_id_field
 from blockgauge.sources.bson_schema import value_types
 from blockgauge.sources.tables import publish_all, read_collections, read_table
-from blockgauge.storage import output_folder, staged
+from blockgauge.storage import materialize, output_folder, staged
 
 # Dumped metadata also records the crawler's fetch and the project's icon.
-DUMPED_METADATA = struct(
-    _id=LONG, creator=TEXT, original=LONG, title=TEXT, shared_at=TimestampType(), icon=BinaryType()
-).add(object_id_field("fetch"))
+DUMPED_METADATA = (
+    struct(_id=LONG, creator=TEXT, original=LONG, title=TEXT, icon=BinaryType())
+    .add(millis_field("shared_at"))
+    .add(object_id_field("fetch"))
+)
 
 
 def damage_report(chunks: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ def restore_collection(
 
 def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the dumped project metrics into a typed table, surviving damaged files."""
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), ["metrics"])
-    return restore_collection(spark, dump_dir, "metrics", METRICS, output_dir).select(
+    with unpacked_dump(read_table(spark, data_dir, "bson_dumps"), ["metrics"]) as dump_dir:
+        metrics = restore_collection(spark, dump_dir, "metrics", METRICS, output_dir)
+    return metrics.select(
         "file_id",
         "byte_offset",
         F.col("_id").alias("project_id"),
@@ -74,18 +77,20 @@ def bson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def bson_scan_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dumped project metadata as pairs, keeping dates, object ids and binary values."""
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), ["metadata"])
-    return read_bson_pairs(spark, f"{dump_dir}/metadata", DUMPED_METADATA, whole=True).selectExpr(
+    columns = [
         "file_id",
         "byte_offset",
         "key AS doc_key",
         "value.creator",
         "value.title",
         "value.original",
-        "unix_millis(value.shared_at) AS shared_ms",
+        "value.shared_at AS shared_ms",
         "value.`fetch` AS fetch_hex",
         "lower(hex(value.icon)) AS icon_hex",
-    )
+    ]
+    with unpacked_dump(read_table(spark, data_dir, "bson_dumps"), ["metadata"]) as dump_dir:
+        pairs = read_bson_pairs(spark, f"{dump_dir}/metadata", DUMPED_METADATA, whole=True)
+        return materialize(pairs.selectExpr(*columns))
 
 
 def bson_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.schemas import COLLECTION_TABLES
-from blockgauge.sources.bson_files import read_dump, unpack_dump
+from blockgauge.sources.bson_files import read_dump, unpacked_dump
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.json_lines import read_export
 from blockgauge.sources.samples import export_schemas
@@ -17,8 +17,8 @@ from blockgauge.sources.tables import publish_all, read_table
 from blockgauge.storage import materialize
 
 
-def restore_tables(intake: Intake, output_dir: str | None) -> DataFrame:
-    """Publish the latest documents as the four tables of a data folder, and account for the rest.
+def restore_tables(intake: Intake, samples: DataFrame, output_dir: str | None) -> DataFrame:
+    """Publish the latest documents and their samples as a data folder, and account for the rest.
 
     Per collection, its ``records`` are either ``quarantined``, ``superseded`` by a later version
     of the same document, or restored as ``documents``.
@@ -26,7 +26,8 @@ def restore_tables(intake: Intake, output_dir: str | None) -> DataFrame:
     with intake.staged() as decoded:
         documents = decoded.latest_collections()
         tables = {f"{COLLECTION_TABLES[name]}.parquet": df for name, df in documents.items()}
-        stored = publish_all(tables | {"quarantine": decoded.rejected()}, output_dir)
+        others = {"format_samples.parquet": samples, "quarantine": decoded.rejected()}
+        stored = publish_all(tables | others, output_dir)
         rows = [
             decoded.records.selectExpr("collection", "reason", "false AS restored"),
             *(
@@ -50,15 +51,16 @@ def restore_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Restore the JSON export as a data folder, and count what became of its lines."""
-    schemas = export_schemas(read_table(spark, data_dir, "format_samples"))
-    intake = read_export(read_table(spark, data_dir, "json_export"), schemas)
-    return restore_tables(intake, output_dir)
+    samples = read_table(spark, data_dir, "format_samples")
+    intake = read_export(read_table(spark, data_dir, "json_export"), export_schemas(samples))
+    return restore_tables(intake, samples, output_dir)
 
 
 def restore_bson_dump(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Restore the archived BSON dump as a data folder, and count what became of its records."""
-    schemas = export_schemas(read_table(spark, data_dir, "format_samples"))
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES)
-    return restore_tables(read_dump(spark, dump_dir, schemas), output_dir)
+    samples = read_table(spark, data_dir, "format_samples")
+    with unpacked_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES) as dump_dir:
+        intake = read_dump(spark, dump_dir, export_schemas(samples))
+        return restore_tables(intake, samples, output_dir)

@@ -4,7 +4,7 @@ A script's *length* is its number of blocks. *Purity*, from 0 to 1, says how wel
 project are organized. Every element of a list counts once; nothing here is weighted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.corpus import IS_PROFICIENT, Corpus, load_corpus
@@ -31,13 +31,21 @@ def purity_cutoffs(corpus: Corpus) -> DataFrame:
     return array_percentiles(corpus.cohort, PURITIES, (10, 20, 30))
 
 
+def low_purity_count() -> Column:
+    """Counts the projects whose mean purity is low. An unknown purity is not low."""
+    return F.count_if(finite("SO.avg") < LOW_PURITY).alias("low_purity")
+
+
+def low_purity_total(counts: DataFrame) -> DataFrame:
+    """The sums of ``projects`` and ``low_purity``, and the second as a percentage of the first."""
+    sums = counts.agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("projects", "low_purity")))
+    return sums.withColumn("low_purity_pct", percent("low_purity", "projects"))
+
+
 def low_purity_report(corpus: Corpus) -> DataFrame:
-    """The originals, and those whose mean purity is low. An unknown purity is not low."""
-    counts = corpus.originals.agg(
-        F.count("*").alias("projects"),
-        F.count_if(finite("SO.avg") < LOW_PURITY).alias("low_purity"),
-    )
-    return counts.withColumn("low_purity_pct", percent("low_purity", "projects"))
+    """The originals, and those whose mean purity is low."""
+    counts = corpus.originals.agg(F.count("*").alias("projects"), low_purity_count())
+    return low_purity_total(counts)
 
 
 def length_distribution(corpus: Corpus) -> DataFrame:

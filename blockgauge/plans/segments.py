@@ -10,6 +10,7 @@ from blockgauge.catalog import FAMILIES
 from blockgauge.corpus import SEGMENT, Corpus, load_corpus
 from blockgauge.functions.numbers import density, finite
 from blockgauge.operators.measures import measures_to_rows, segment_means, with_subtotal
+from blockgauge.plans.scripts import low_purity_count
 
 
 def family_report(corpus: Corpus, family: str) -> DataFrame:
@@ -30,6 +31,13 @@ def purity_report(corpus: Corpus) -> DataFrame:
     return segment_means(values, SEGMENT, ["purity"])
 
 
+def segment_overview(corpus: Corpus) -> DataFrame:
+    """The means of all the reports above and the projects of ``low_purity``, in one aggregate."""
+    others = {"dc_inter": density("dc_inter"), "purity": finite("SO.avg")}
+    values = corpus.normalized(*SEGMENT, "SO", *(others[name].alias(name) for name in others))
+    return segment_means(values, SEGMENT, [*corpus.smells, *others], low_purity_count())
+
+
 def cube_report(corpus: Corpus) -> DataFrame:
     """Every smell's prevalence, mean and spread per segment, and over ``all`` of either level.
 

@@ -14,7 +14,7 @@ from blockgauge.functions.names import only_leaves, quote_name
 from blockgauge.plans import risk, scripts, segments, summary
 from blockgauge.plans.thresholds import PERCENTS
 from blockgauge.schemas import COLLECTION_TABLES
-from blockgauge.sources.bson_files import read_dump, unpack_dump
+from blockgauge.sources.bson_files import read_dump, unpacked_dump
 from blockgauge.sources.database import Address, Options, read_collection
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.json_lines import read_export
@@ -26,11 +26,14 @@ from blockgauge.storage import materialize, output_folder, staged
 REPORTS: dict[str, Callable[[Corpus], DataFrame]] = {
     "script_length_percentiles": scripts.length_cutoffs,
     "purity_percentiles": scripts.purity_cutoffs,
-    "low_purity_share": scripts.low_purity_report,
     "dataset_summary": summary.summarize,
-    **{f"{name}_means": partial(segments.family_report, family=name) for name in FAMILIES},
-    "clone_scope_means": segments.clone_scope_report,
-    "purity_means": segments.purity_report,
+}
+
+# The reports that are columns of one aggregate per segment, which also gives the low-purity share.
+SEGMENT_REPORTS = {
+    **{f"{name}_means": [code.lower() for code in codes] for name, codes in FAMILIES.items()},
+    "clone_scope_means": ["dc", "dc_inter"],
+    "purity_means": ["purity"],
 }
 
 # The reports that are columns of the findings per smell.
@@ -66,10 +69,13 @@ def run_study(
         for name in COLLECTION_TABLES
     }
     with _joined_once(Corpus.of(**collections, rules=rules)) as corpus:
-        steps = {"findings": partial(_publish_findings, corpus, output_dir)}
+        steps = {
+            "findings": partial(_publish_findings, corpus, output_dir),
+            "segments": partial(_publish_segments, corpus, output_dir),
+        }
         steps |= {name: partial(_publish_report, corpus, output_dir, name) for name in REPORTS}
         tables = concurrently(spark, steps)
-    return tables.pop("findings") | tables
+    return tables.pop("findings") | tables.pop("segments") | tables
 
 
 def run_json_study(
@@ -136,6 +142,14 @@ def _publish_findings(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
     return publish_all(tables, output_dir)
 
 
+def _publish_segments(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
+    overview = materialize(segments.segment_overview(corpus))
+    tables = {"low_purity_share": scripts.low_purity_total(overview)}
+    for name, columns in SEGMENT_REPORTS.items():
+        tables[name] = overview.select(*SEGMENT, "projects", *columns)
+    return publish_all(tables, output_dir)
+
+
 def _studied_fields(spark: SparkSession, sample_dir: str) -> dict[str, StructType]:
     schemas = export_schemas(read_samples(spark, sample_dir))
     return {name: only_leaves(schema, FINDINGS_FIELDS) for name, schema in schemas.items()}
@@ -143,7 +157,8 @@ def _studied_fields(spark: SparkSession, sample_dir: str) -> dict[str, StructTyp
 
 def _study_intake(intake: Intake, output_dir: str, rules: StudyRules) -> dict[str, DataFrame]:
     with intake.staged() as decoded:
-        corpus = Corpus.of(**decoded.latest_collections(), rules=rules)
+        versions = decoded.usable("metadata").select("document.creator")
+        corpus = Corpus.of(**decoded.latest_collections(), rules=rules, authorship=versions)
         steps = {
             "findings": partial(_publish_findings, corpus, output_dir),
             "quarantine": partial(publish, decoded.rejected(), output_dir, "quarantine"),
@@ -178,6 +193,6 @@ def smell_study_from_bson(
 ) -> DataFrame:
     """Run the study on the archived BSON dump, and return prevalence, thresholds and risk."""
     sample_dir = unpack_samples(read_table(spark, data_dir, "format_samples"))
-    dump_dir = unpack_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES)
     output_dir = output_folder(spark, output_dir)
-    return _side_by_side(run_bson_study(spark, dump_dir, sample_dir, output_dir))
+    with unpacked_dump(read_table(spark, data_dir, "bson_dumps"), COLLECTION_TABLES) as dump_dir:
+        return _side_by_side(run_bson_study(spark, dump_dir, sample_dir, output_dir))

@@ -6,28 +6,33 @@ bytes stay ``unread`` after it, because they cannot be framed.
 BSON has no markers between documents: only the chain of length prefixes from byte 0 says where one
 starts. Following that chain in one task would pass the whole file through it. Instead every range
 of the file guesses its first document and follows the prefixes from there. A guess counts only if
-the chain from byte 0 arrives exactly at it, and where the chain arrives elsewhere the range is
-walked again from that point. Wrong guesses therefore cost time, but never change the result.
+the chain from byte 0 arrives exactly at it. Where a chain arrives elsewhere, a second round follows
+it until it meets a known one. Wrong guesses therefore cost time, but never change the result.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.schemas import LONG, TEXT, struct
 from blockgauge.sources.bson_decode import DocumentBatch
 from blockgauge.sources.bson_format import frames
+from blockgauge.sources.bson_values import SIZES
 from blockgauge.sources.files import list_files, read_range
 from blockgauge.storage import SharedPath, materialize
 
-# The bytes that one task takes of a file, that are decoded at once, and that a guess looks at.
-CHUNK_BYTES, BATCH_BYTES, GUESS_BYTES = 64 * 2**20, 2**20, 2**22
+# The bytes that one task takes of a file, and those that are decoded or searched at once.
+CHUNK_BYTES, BATCH_BYTES = 64 * 2**20, 2**20
+
+# A guess needs so many documents in a row, and reads on until that many of the largest would fit.
+GUESS_DOCUMENTS, LARGEST_DOCUMENT = 3, 17 * 2**20
 
 # A run of documents in a file of ``size`` bytes, and whether the framing ends with it.
 WALK = struct(path=TEXT, size=LONG, start=LONG, stop=LONG, last=BooleanType())
@@ -43,14 +48,15 @@ class Record(NamedTuple):
 
 
 def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of the given files, or of the BSON files in the given folders.
+    """The chunks of the files, or of the BSON files in the folders, that paths or patterns name.
 
     Each says where its bytes are: in ``path``, whose ``file_id`` is its name if that is a number.
     """
-    if not any(SharedPath(spark, path).exists() for path in paths):
+    matches = [match for path in paths for match in SharedPath(spark, path).matches()]
+    if not matches:
         raise FileNotFoundError(f"there is no {' or '.join(paths)}")
     sizes = {}
-    for path in paths:
+    for path in matches:
         sizes |= list_files(spark, path, ".bson")
     listing = {"path": list(sizes), "size": list(sizes.values())}
     files = spark.createDataFrame(
@@ -68,18 +74,24 @@ def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES
 
 
 def table_chunks(files: DataFrame, chunk_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The chunks of files that a table holds as ``content``, each with its bytes as ``content``."""
+    """The chunks of files that a table holds as ``content``, each with its bytes as ``content``.
+
+    Only large files are cut and dealt out again.
+    """
 
     def cut(file: dict) -> Iterator[dict]:
-        data, start, stop = file.pop("content") or b"", 0, 0
+        data, start, stop = file.pop("content"), 0, 0
         for _, stop in frames(data, 0, len(data)):
             if stop - start >= chunk_bytes:
                 yield file | {"start": start, "unread": 0, "content": data[start:stop]}
                 start = stop
         yield file | {"start": start, "unread": len(data) - stop, "content": data[start:stop]}
 
-    schema = StructType([*files.schema, *struct(start=LONG, unread=LONG)])
-    return flat_map_rows(files, cut, schema, batch_rows=64).hint("rebalance")
+    files = files.withColumn("content", F.coalesce("content", F.lit(b"")))
+    is_large = F.length("content") > chunk_bytes
+    small = files.where(~is_large).selectExpr("*", "0L AS start", "0L AS unread")
+    large = flat_map_rows(files.where(is_large), cut, small.schema.toNullable(), batch_rows=64)
+    return small.union(large.hint("rebalance"))
 
 
 def file_columns(chunks: DataFrame) -> list[str]:
@@ -117,42 +129,71 @@ def _records(chunk: dict) -> Iterator[tuple[Record, bytes]]:
 
 
 def _split(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
-    def walk(starts: DataFrame) -> DataFrame:
-        return flat_map_rows(starts, lambda row: _walk(chunk_bytes=chunk_bytes, **row), WALK)
-
     ranges = files.selectExpr("*", f"explode(sequence(0, size - 1, {chunk_bytes}L)) AS start")
-    walks = materialize(walk(ranges.selectExpr("*", "start > 0 AS guess").repartition(tasks)))
-    while True:
-        arrivals = walks.where("NOT last").selectExpr("path", "size", "stop AS start").distinct()
-        loose_ends = arrivals.join(walks, ["path", "start"], "left_anti")
-        count = loose_ends.count()
-        if not count:
-            break
-        repairs = walk(loose_ends.selectExpr("*", "false AS guess").repartition(min(count, tasks)))
-        walks = materialize(walks.union(repairs))
+    guesses = flat_map_rows(ranges.repartition(tasks), partial(_guess, chunk_bytes), WALK)
+    walks = materialize(guesses)
+    arrivals = walks.where("NOT last").selectExpr("path", "size", "stop AS start").distinct()
+    known = walks.groupBy("path").agg(F.collect_set("start").alias("known"))
+    loose_ends = arrivals.join(walks, ["path", "start"], "left_anti").join(known, "path")
+    repairs = flat_map_rows(loose_ends.repartition(tasks), partial(_repair, chunk_bytes), WALK)
+    walks = materialize(walks.union(repairs))
     # A file has one such row per range, not per document.
     chained = walks.groupBy("path").applyInArrow(_from_first_byte, walks.schema)
     return chained.selectExpr("path", "start", "stop", "if(last, size - stop, 0) AS unread")
 
 
-def _walk(path: str, size: int, start: int, guess: bool, chunk_bytes: int) -> Iterator[dict]:
-    """Follow the length prefixes from ``start``, or from a guess after it, out of its range."""
+def _guess(chunk_bytes: int, place: dict) -> Iterator[dict]:
+    """Walk a range from its likely first document. Where documents are large, look further on."""
+    path, size, start = place["path"], place["size"], place["start"]
+    ahead, enough = chunk_bytes + 3, min(size - start, (GUESS_DOCUMENTS + 1) * LARGEST_DOCUMENT)
+    while True:
+        data = read_range(path, start, min(size, start + ahead))
+        first = _likely_document(data, chunk_bytes, size - start) if start else 0
+        if first is not None:
+            yield _walk(chunk_bytes, path, size, start + first, memoryview(data)[first:])
+        if first is not None or ahead >= enough:
+            return
+        ahead = min(4 * ahead, enough)
+
+
+def _repair(chunk_bytes: int, place: dict) -> Iterator[dict]:
+    """Walk on from a point that no guess began at, until the start of a known walk."""
+    path, size, start, known = place["path"], place["size"], place["start"], set(place["known"])
+    while start not in known:
+        data = read_range(path, start, min(size, start + chunk_bytes + 3))
+        yield (walk := _walk(chunk_bytes, path, size, start, data))
+        if walk["last"]:
+            return
+        start = walk["stop"]
+
+
+def _walk(chunk_bytes: int, path: str, size: int, start: int, data: bytes) -> dict:
+    """Follow the length prefixes from ``start``, where ``data`` begins, out of its range."""
     end = min(size, (start // chunk_bytes + 1) * chunk_bytes)
-    data = read_range(path, start, min(size, end + 3))
-    first = _likely_document(data) if guess else 0
-    if first is not None:
-        stop = start + max((stop for _, stop in frames(data, first, size - start)), default=first)
-        last = stop < end or stop == size
-        yield {"path": path, "size": size, "start": start + first, "stop": stop, "last": last}
-
-
-def _likely_document(data: bytes) -> int | None:
-    """The first offset at which three well-formed documents follow each other."""
-    for offset in range(len(data)):
-        run = list(islice(frames(data, offset, min(len(data), offset + GUESS_BYTES)), 3))
-        if len(run) == 3 and not any(data[stop - 1] for _, stop in run):
-            if DocumentBatch([data[start:stop] for start, stop in run]).well_formed.all():
-                return offset
+    framed = frames(data[: end - start + 3], 0, size - start)
+    stop = start + max((stop for _, stop in framed), default=0)
+    return dict(path=path, size=size, start=start, stop=stop, last=stop < end or stop == size)
+
+
+def _likely_document(data: bytes, before: int, file_end: int) -> int | None:
+    """The first offset from which the length prefixes lead on to more documents, or to the end.
+
+    A document follows a zero byte, and has a type byte after its length. All offsets hop together,
+    and nothing between the prefixes is read, so the size of the documents does not matter.
+    """
+    raw, readable = np.frombuffer(data, np.uint8), max(len(data) - 4, 0)
+    lengths = np.ndarray(readable, "<i4", data, strides=1)
+    for low in range(0, min(before, readable), BATCH_BYTES):
+        origins = at = np.arange(low, min(low + BATCH_BYTES, before, readable))
+        at_end = []
+        for _ in range(GUESS_DOCUMENTS):
+            fits = ((raw[at - 1] == 0) | (at == 0)) & (lengths[at] >= 5)
+            fits &= (SIZES[raw[at + 4]] >= 0) | (lengths[at] == 5)
+            origins, at = origins[fits], at[fits] + lengths[at[fits]]
+            at_end += origins[at == file_end].tolist()
+            origins, at = origins[at < readable], at[at < readable]
+        if found := at_end + origins[raw[at - 1] == 0][:1].tolist():
+            return min(found)
     return None
 
 

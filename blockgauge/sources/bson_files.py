@@ -2,6 +2,9 @@
 
 A *dump* is a folder that holds each collection as ``<collection>.bson`` or as a folder
 ``<collection>/`` of such files. Files named by a number were dumped in that order.
+
+Readers and writers take ``options``: ``split_bytes`` is how much of a file one task reads, and
+``file_bytes`` the size after which a task begins another file.
 """
 
 import posixpath
@@ -19,7 +22,7 @@ from pyspark.sql.types import BinaryType, BooleanType, StructType
 from blockgauge.functions.names import quote_name, quote_text
 from blockgauge.operators.batches import rows_of
 from blockgauge.schemas import LONG, TEXT, struct
-from blockgauge.sources.bson_chunks import file_chunks, file_columns, framed_batches
+from blockgauge.sources.bson_chunks import CHUNK_BYTES, file_chunks, file_columns, framed_batches
 from blockgauge.sources.bson_decode import MISSING
 from blockgauge.sources.bson_encode import encode_batch
 from blockgauge.sources.bson_schema import infer_bson_schema
@@ -27,26 +30,39 @@ from blockgauge.sources.files import NamedBytes, write_files, write_partitions
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.pairs import keyed_documents
 from blockgauge.sources.tables import concurrently
-from blockgauge.storage import SharedPath, new_folder
+from blockgauge.storage import SharedPath, scratch_folder
 
 POSITION = ("file_id", "path", "byte_offset")
 RECORD = struct(byte_offset=LONG, byte_length=LONG, reason=TEXT)
 
+Options = Mapping[str, int | str] | None
+
+DEFAULT_OPTIONS = {"split_bytes": CHUNK_BYTES, "file_bytes": 2**40}
 
-def read_bson(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The well-formed documents of a file or folder. Without a schema, a first pass infers one."""
-    return read_bson_pairs(spark, path, schema).select("value.*")
+
+def read_bson(
+    spark: SparkSession, path: str, schema: StructType | None = None, options: Options = None
+) -> DataFrame:
+    """The well-formed documents of a file, a folder or a pattern such as ``dumps/*/reports.bson``.
+
+    Without a schema, a first pass infers one.
+    """
+    return read_bson_pairs(spark, path, schema, options=options).select("value.*")
 
 
 def read_bson_pairs(
-    spark: SparkSession, path: str, schema: StructType | None = None, whole: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    whole: bool = False,
+    options: Options = None,
 ) -> DataFrame:
     """Every well-formed document as ``value``, with its ``_id`` as ``key``, and where it lies.
 
     The value has the fields of ``schema``. ``whole`` adds the document's own bytes as ``bson``,
     so that nothing is lost which the schema lacks.
     """
-    chunks = file_chunks(spark, path)
+    chunks = file_chunks(spark, path, chunk_bytes=_option(options, "split_bytes"))
     schema = schema or infer_bson_schema(chunks) or struct(_id=TEXT)
     return (
         decode_chunks(chunks, schema, whole)
@@ -116,7 +132,9 @@ def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructTy
     return Intake(records, POSITION, tuple(schemas))
 
 
-def write_bson(documents: DataFrame, folder: str, key: str | None = None) -> None:
+def write_bson(
+    documents: DataFrame, folder: str, key: str | None = None, options: Options = None
+) -> None:
     """Write each row as a document into a new folder, with the ``key`` column as its ``_id``.
 
     A row with a null key gets no ``_id``. The folder appears only when every file is whole.
@@ -124,7 +142,7 @@ def write_bson(documents: DataFrame, folder: str, key: str | None = None) -> Non
     if key is not None:
         documents = keyed_documents(documents, key)
     with _whole_or_nothing(documents.sparkSession, folder) as unfinished:
-        _write(documents, unfinished)
+        _write(documents, unfinished, options)
 
 
 def write_dump(spark: SparkSession, collections: Mapping[str, DataFrame], dump_dir: str) -> None:
@@ -137,25 +155,38 @@ def write_dump(spark: SparkSession, collections: Mapping[str, DataFrame], dump_d
         concurrently(spark, steps)
 
 
-def unpack_dump(archive: DataFrame, collections: Collection[str]) -> str:
-    """Save collections of a table of ``file_id``, ``collection`` and ``content`` as a new dump."""
+@contextmanager
+def unpacked_dump(archive: DataFrame, collections: Collection[str]) -> Iterator[str]:
+    """A table of ``file_id``, ``collection`` and ``content`` as a dump that lasts for the block."""
     spark = archive.sparkSession
-    dump_dir = new_folder(spark, "dump")
-    for name in collections:
-        SharedPath(spark, f"{dump_dir}/{name}").make_folder()
-    files = archive.where(F.col("collection").isin(*collections))
-    name = F.format_string("%s/%d.bson", "collection", "file_id")
-    write_files(files.withColumn("name", name), dump_dir)
-    return dump_dir
+    with scratch_folder(spark, "dump") as dump_dir:
+        for name in collections:
+            SharedPath(spark, f"{dump_dir}/{name}").make_folder()
+        files = archive.where(F.col("collection").isin(*collections))
+        name = F.format_string("%s/%d.bson", "collection", "file_id")
+        write_files(files.withColumn("name", name), dump_dir)
+        yield dump_dir
+
+
+def _option(options: Options, name: str) -> int:
+    chosen = DEFAULT_OPTIONS | dict(options or {})
+    if chosen.keys() != DEFAULT_OPTIONS.keys() or int(chosen[name]) < 1:
+        raise ValueError(f"the options are positive numbers named {' and '.join(DEFAULT_OPTIONS)}")
+    return int(chosen[name])
 
 
-def _write(documents: DataFrame, folder: str) -> None:
-    """One file per partition, so that a repeated task replaces exactly what it wrote before."""
-    schema = documents.schema
+def _write(documents: DataFrame, folder: str, options: Options = None) -> None:
+    """Files are named by partition, so that a repeated task replaces what it wrote before."""
+    schema, file_bytes = documents.schema, _option(options, "file_bytes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
-        name = f"part-{TaskContext.get().partitionId():05d}.bson"
-        return ((name, encode_batch(batch, schema)) for batch in batches)
+        partition, number, size = TaskContext.get().partitionId(), 0, 0
+        for batch in batches:
+            encoded = encode_batch(batch, schema)
+            yield f"part-{partition:05d}-{number:05d}.bson", encoded
+            size += len(encoded)
+            if size >= file_bytes:
+                number, size = number + 1, 0
 
     write_partitions(documents, folder, encode)
 

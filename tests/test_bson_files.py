@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from blockgauge.plans import bson_dumps
 from blockgauge.schemas import COLLECTION_TABLES, LONG, struct
+from blockgauge.sources import bson_chunks
 from blockgauge.sources.bson_chunks import file_chunks, table_chunks
 from blockgauge.sources.bson_files import (
     decode_chunks,
@@ -23,7 +24,7 @@ from blockgauge.sources.bson_files import (
 from blockgauge.sources.pairs import as_pairs
 from blockgauge.sources.tables import read_table
 from tests.plain_bson import Int32, Millis, ObjectId, dump, records
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, stored_rows, write_tables
 
 
 def sound_documents(data_dir, collection):
@@ -205,6 +206,25 @@ def test_reading_without_a_schema_and_writing_pairs_restores_the_bytes(spark, tm
     assert written == dump(document)
 
 
+def test_far_datetimes_keep_their_milliseconds(spark, tmp_path):
+    times = [10**16, 2**63 - 1, -(2**63), -1]
+    content = b"".join(dump({"shared_at": Millis(ms)}) for ms in times) + dump({"shared_at": 5})
+    files = [{"file_id": 1, "collection": "metadata", "content": content}]
+    found = bson_dumps.bson_scan_keyed(spark, write_tables(tmp_path, bson_dumps=files))
+    assert [row.shared_ms for row in sorted(found.collect())] == [*times, None]
+
+
+def test_documents_too_wide_or_deep_for_columns_are_kept_whole(spark, tmp_path):
+    wide, deep = {f"user{n}": n for n in range(1_001)}, {"end": 1}
+    for _ in range(45):
+        deep = {"down": deep}
+    for name, document in {"inner": {"deep": deep, "wide": wide}, "outer": wide}.items():
+        (tmp_path / f"{name}.bson").write_bytes(dump(document))
+    write_bson(read_bson(spark, str(tmp_path / "inner.bson")), str(tmp_path / "out"))
+    assert encoded_documents(tmp_path / "out") == [(tmp_path / "inner.bson").read_bytes()]
+    assert read_bson(spark, str(tmp_path / "outer.bson")).first().document == dump(wide)
+
+
 def test_pairs_keep_what_the_schema_lacks(spark, tmp_path):
     documents = [dump({"_id": 1, "_ID": 2, "n": 3}), dump({"_id": 4, "n": 4.5, "tags": [{}]})]
     (tmp_path / "in.bson").write_bytes(b"".join(documents))
@@ -254,3 +274,27 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path):
     assert_same_rows(found.select("file_id", "byte_offset", "byte_length"), expected)
     audits = [(file_id, *audit(content)) for file_id, content in enumerate(files.values())]
     assert_same_rows(bson_dumps.damage_report(chunks).drop("path"), audits)
+
+
+def test_every_range_of_large_documents_finds_its_own_start(spark, tmp_path, monkeypatch):
+    rng, chunk_bytes = random.Random(2), 3 * 2**20
+    documents = [dump({"_id": n, "raw": rng.randbytes(2_000_000 + n)}) for n in range(33)]
+    (tmp_path / "large.bson").write_bytes(b"".join(documents))
+    # With no repairs, the chain from byte 0 holds only if the first round guessed every range.
+    monkeypatch.setattr(bson_chunks, "_repair", lambda *_: ())
+    chunks = file_chunks(spark, str(tmp_path), chunk_bytes=chunk_bytes)
+    assert chunks.count() >= 20
+    found = decode_chunks(chunks, struct(_id=LONG)).select("document._id", "byte_length")
+    assert_same_rows(found, enumerate(map(len, documents)))
+
+
+def test_options_set_the_sizes_and_a_pattern_chooses_the_files(spark, tmp_path):
+    for n, name in enumerate(["day-1", "day-2", "other"]):
+        numbers = spark.range(25_000 * n, 25_000 * (n + 1), numPartitions=1)
+        write_bson(numbers, str(tmp_path / name), "id", {"file_bytes": 100_000})
+    assert len(list((tmp_path / "day-1").iterdir())) == 3
+    found = read_bson(spark, f"{tmp_path}/day-*/*.bson", struct(_id=LONG), {"split_bytes": "40000"})
+    assert_same_rows(found, spark.range(50_000).collect())
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 6
+    with pytest.raises(ValueError, match="split_bytes"):
+        read_bson(spark, str(tmp_path / "other"), options={"splitBytes": 1})

@@ -1,6 +1,7 @@
 """The plans, and the paths that only large inputs take."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -11,7 +12,8 @@ from blockgauge.definitions import sql_definition
 from blockgauge.operators import joins, ordered
 from blockgauge.plans import prevalence, projects, risk, scripts, segments, thresholds
 from blockgauge.registry import all_jobs
-from tests.support import assert_same_rows, run_sql, settings
+from blockgauge.session import using_settings
+from tests.support import assert_same_rows, run_sql
 
 JOINING_ON_HOT_KEYS = [
     "analysis_table",
@@ -31,7 +33,7 @@ def as_if_large(spark, monkeypatch):
     """No table counts as small, and a key with ten rows is hot."""
     for name, value in {"BROADCAST_ROWS": 0, "HOT_ROWS": 10, "HOT_SAMPLE": 0.9}.items():
         monkeypatch.setattr(joins, name, value)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -142,5 +144,19 @@ def test_a_prepared_corpus_gives_the_same_results_without_a_join(spark, odd_dir,
         load_corpus(spark, prepared, StudyRules(close_size_gap=True))
 
 
+def test_a_join_is_never_kept_beside_the_tables_it_came_from(spark, odd_dir, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "data")
+    with pytest.raises(ValueError, match="folder of its own"):
+        projects.prepare_corpus(spark, str(folder), str(folder))
+    (folder / "joined_projects.parquet").mkdir()
+    with pytest.raises(ValueError, match="folder of its own"):
+        load_corpus(spark, str(folder))
+
+
+def test_only_a_small_estimate_counts_as_small(spark):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        assert [joins._is_small(spark.range(10**n)) for n in (1, 4, 5, 18)] == [1, 1, 0, 0]
+
+
 def test_the_worst_projects_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(risk.worst_projects))

@@ -15,10 +15,13 @@ from blockgauge.schemas import COLLECTION_TABLES, DOUBLE, LONG, TABLES, TEXT
 from blockgauge.sources.bson_files import write_dump
 from blockgauge.sources.database import MissingCollectionError
 from blockgauge.sources.tables import read_collections
+from blockgauge.storage import SharedPath, shared_folder
 from tests.plain_bson import Int32, records
 from tests.support import assert_same_rows, run_sql, sample_rows, stored_rows, write_tables
 
-REPORT_NAMES = sorted([*study.REPORTS, *study.FINDINGS_REPORTS])
+REPORT_NAMES = sorted(
+    [*study.REPORTS, *study.FINDINGS_REPORTS, *study.SEGMENT_REPORTS, "low_purity_share"]
+)
 KEY_COLUMNS = ("smell", "size_level", "mastery_level")
 
 
@@ -124,6 +127,16 @@ def test_a_restored_export_gives_the_same_findings(spark, data_dir, tmp_path):
     assert_same_rows(report, [row[:4] for row in expected])
 
 
+@pytest.mark.parametrize("job", [restore.restore_json_export, restore.restore_bson_dump])
+def test_the_study_runs_on_a_restored_folder_and_no_dump_is_left(spark, odd_dir, tmp_path, job):
+    shared = SharedPath(spark, shared_folder(spark))
+    before = set(shared.glob("dump-*"))
+    job(spark, odd_dir, str(tmp_path))
+    cells = study.smell_study(spark, str(tmp_path)).collect()
+    assert sorted({cell.report for cell in cells}) == REPORT_NAMES
+    assert set(shared.glob("dump-*")) <= before
+
+
 def test_command_line(spark, odd_dir, sample_dir, tmp_path, capsys):
     def run(*arguments):
         output = tmp_path / arguments[0]
