@@ -9,14 +9,15 @@ Every function takes ``options``, which override the defaults, the address among
 """
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from blockgauge.operators.joins import overlay
+from blockgauge.operators.selection import latest_per_key
 from blockgauge.schemas import COLLECTION_TABLES
 from blockgauge.sources.keyed_table import KeyedTable
 from blockgauge.sources.pairs import as_pairs, keyed_documents
@@ -74,12 +75,38 @@ def append_documents(documents: DataFrame, address: Address, options: Options =
     _open(documents.sparkSession, address, options).append(identified)
 
 
-def upsert_documents(rows: DataFrame, address: Address, key: str, options: Options = None) -> None:
+def upsert_documents(
+    rows: DataFrame, address: Address, key: str, options: Options = None, order: Sequence[str] = ()
+) -> None:
     """Save rows or pairs under their ``key``, each replacing any stored document whole.
 
-    Keys must be unique and not null.
+    Of documents with one key the last by the fields ``order`` is saved; without an order, a
+    repeated key raises before anything is written. A document with a null key gets a new ``_id``:
+    a UUID among texts, and among integers a negative one below all that are in use.
     """
-    _open(rows.sparkSession, address, options).upsert(keyed_documents(rows, key))
+    collection, documents = _open(rows.sparkSession, address, options), keyed_documents(rows, key)
+    counts = documents.groupBy("_id").count()
+    keyless, repeated = counts.selectExpr(
+        "count_if(_id IS NULL)", "count_if(_id IS NOT NULL AND count > 1)"
+    ).first()
+    if repeated and not order:
+        raise ValueError(f"{repeated} of the keys are repeated; give an order to choose by")
+    unique = documents.where("_id IS NOT NULL")
+    if repeated:
+        unique = latest_per_key(unique, ["_id"], order)
+    if keyless:
+        identified = documents.where("_id IS NULL").withColumn("_id", _new_id(collection, unique))
+        unique = unique.union(materialize(identified))
+    collection.upsert(unique)
+
+
+def _new_id(collection: "_ServerCollection | _FolderCollection", keyed: DataFrame) -> Column:
+    ids = keyed.select("_id")
+    if not isinstance(ids.schema[0].dataType, IntegralType):
+        return F.uuid()
+    in_use = ids.union(collection.read(ids.schema)) if collection.exists() else ids
+    lowest = min(in_use.select(F.min("_id")).first()[0] or 0, 0)
+    return lowest - 1 - F.monotonically_increasing_id()
 
 
 class _ServerCollection:

@@ -52,6 +52,18 @@ def test_upserted_pairs_replace_whole_documents(spark, address):
     assert_same_rows(documents, [("c", None), ("b", 2), (None, 3)])
 
 
+@pytest.mark.parametrize("key", [-4, "a"])
+def test_a_saved_id_is_unique_and_never_null(spark, address, key):
+    rows = spark.createDataFrame([(key, 1), (key, 2), (None, 3), (None, 3)], ["name", "stars"])
+    with pytest.raises(ValueError, match="repeated"):
+        upsert_documents(rows, address, "name")
+    for _ in range(2):
+        upsert_documents(rows, address, "name", order=["stars"])
+    stored = dict(read_collection(spark, address).collect())
+    assert stored.pop(key) == 2
+    assert None not in stored and list(stored.values()) == [3] * 4
+
+
 def test_options_override_the_address(spark, address, tmp_path):
     options = {"connection.uri": f"{tmp_path}/other", "collection": "log", "compression": "gzip"}
     append_documents(spark.range(3), address, options)
