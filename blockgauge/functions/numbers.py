@@ -45,7 +45,12 @@ def percent_text(part: str, whole: str) -> Column:
 
 
 def scaled_floor(part: str, whole: str, scale: int) -> Column:
-    """``floor(scale * part / whole)`` of the exact ratio.
+    """``floor(scale * part / whole)`` of the exact ratio."""
+    return F.expr(scaled_floor_sql(part, whole, scale))
+
+
+def scaled_floor_sql(part: str, whole: str, scale: int) -> str:
+    """The SQL of ``scaled_floor``.
 
     Doubles decide every case but those within a hair of a whole number, which are redone in
     decimals.
@@ -54,4 +59,4 @@ def scaled_floor(part: str, whole: str, scale: int) -> Column:
     dividend, divisor = (f"try_cast({number} AS decimal(27,9))" for number in (part, whole))
     is_close_call = f"{estimate} > 0.5 AND abs({estimate} - rint({estimate})) < 1e-6"
     exact = f"if({is_close_call} AND {divisor} <> 0, {dividend} * {scale} div {divisor}, null)"
-    return F.expr(f"coalesce({exact}, floor({estimate}))")
+    return f"coalesce({exact}, floor({estimate}))"

@@ -1,22 +1,24 @@
-"""Weighted k-means that needs few passes over the data.
+"""Weighted k-means with restarts.
 
-How good a clustering gets depends on its start, and every restart of a distributed k-means costs
-dozens of passes. So restarts are tried on a small weighted sample only, and the best start is then
-refined on all points until they have settled.
+How good a clustering gets depends on its start. So several k-means|| runs go over all the points
+side by side, and the best is refined until its points have settled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockgauge.functions.names import quote_name, sql_array
 from blockgauge.operators.regression import ConvergenceError
+from blockgauge.sources.tables import concurrently
 
-SEEDING_POINTS, RESTARTS, SEEDING_STEPS = 2_000, 20, 20
+RESTARTS, RESTART_STEPS = 12, 15
 
 
 @dataclass(frozen=True)
@@ -29,20 +31,21 @@ class Clustering:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster``, the ``squared_distance`` to its mean, and the ``nearest`` mean."""
-        return points.withColumn("_fit", self._fit()).select("*", "_fit.*").drop("_fit")
-
-    def _fit(self) -> Column:
-        centres, means = self.centres, self.means
-
-        @F.arrow_udf("struct<cluster:int,squared_distance:double,nearest:int>")
-        def fit(*coordinates: pa.Array) -> pa.Array:
-            points = np.column_stack(coordinates)
-            cluster, nearest = (_nearest(points, to).astype("i4") for to in (centres, means))
-            distance = ((points - means[cluster]) ** 2).sum(axis=1)
-            names = ["cluster", "squared_distance", "nearest"]
-            return pa.StructArray.from_arrays([cluster, distance, nearest], names)
-
-        return fit(*map(quote_name, self.axes))
+        lists = {"_to_centres": self.centres, "_to_means": self.means}
+        measured = points.selectExpr("*", *(f"{self._distances(lists[n])} AS {n}" for n in lists))
+        return measured.selectExpr(
+            "*",
+            "int(array_position(_to_centres, array_min(_to_centres)) - 1) AS cluster",
+            "_to_means[cluster] AS squared_distance",
+            "int(array_position(_to_means, array_min(_to_means)) - 1) AS nearest",
+        ).drop(*lists)
+
+    def _distances(self, places: np.ndarray) -> str:
+        """SQL for a point's squared distances to the given places."""
+        axes = [quote_name(axis) for axis in self.axes]
+        gaps = ([f"({axis} - {x!r}D)" for axis, x in zip(axes, place)] for place in places.tolist())
+        squares = sql_array(" + ".join(f"{gap} * {gap}" for gap in own) for own in gaps)
+        return f"cast({squares} AS array<double>)"
 
 
 def k_means(
@@ -58,7 +61,7 @@ def k_means(
     It stops once at most the share ``unsettled`` of the weight is nearer to another cluster's mean
     than to its own. There are ``k`` clusters, or one per point if there are fewer points.
     """
-    start = _best_start(*_weighted_sample(points, axes, seed), k, seed)
+    start = _best_start(points, axes, k, seed)
     clustering, has_true_means = Clustering(axes, start, start), False
     mean = sql_array(f"sum(weight * {quote_name(axis)}) / sum(weight)" for axis in axes)
     moved = "sum(if(nearest = cluster, 0, weight))"
@@ -77,42 +80,19 @@ def k_means(
     raise ConvergenceError("the clusters did not settle")
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _distances(points, centres).argmin(axis=1)
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = points[:, None, :] - centres
-    return np.einsum("pca,pca->pc", gaps, gaps)
-
-
-def _weighted_sample(
-    points: DataFrame, axes: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007) with unbiased weights."""
-    coordinates = [quote_name(axis) for axis in axes]
-    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *coordinates), 11) + 1) / 2.0**53
-    ranked = points.select((F.col("weight") / luck).alias("priority"), "weight", *coordinates)
-    rows = np.array(ranked.orderBy(F.desc("priority")).take(SEEDING_POINTS + 1), dtype=float)
-    rows = rows.reshape(-1, len(axes) + 2)
-    bar = rows[SEEDING_POINTS, 0] if len(rows) > SEEDING_POINTS else 0
-    return rows[:SEEDING_POINTS, 2:], np.maximum(rows[:SEEDING_POINTS, 1], bar)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on the sample."""
-    if len(points) <= k:
-        return points
-    random, runs = np.random.default_rng(seed), []
-    for _ in range(RESTARTS):
-        chosen, odds = [], weights
-        while len(chosen) < k:
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * _distances(points, points[chosen]).min(axis=1)
-        centres = points[chosen]
-        for _ in range(SEEDING_STEPS):
-            members = np.eye(k)[_nearest(points, centres)].T * weights
-            mass = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ points, mass, out=centres, where=mass > 0)
-        runs.append(centres)
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+def _best_start(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """The centres of the run whose weighted squared distances, over all points, are the least."""
+    coordinates = F.array(*map(quote_name, axes))
+    if len(few := points.select(coordinates).take(k + 1)) <= k or k == 1:
+        return np.array(sorted(row[0] for row in few)[:k]).reshape(-1, len(axes))
+    vectors = points.select(array_to_vector(coordinates).alias("features"), "weight")
+
+    def run(restart: int) -> tuple[float, list]:
+        options = dict(k=k, weightCol="weight", maxIter=RESTART_STEPS, tol=0.01)
+        model = KMeans(seed=seed * RESTARTS + restart, **options).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    runs = concurrently(points.sparkSession, {n: partial(run, n) for n in range(RESTARTS)})
+    _, centres = min(runs.values())
+    # A run may end with fewer centres. A repeated one gets no members, and is then replaced.
+    return np.array(sorted(centres) + centres[:1] * (k - len(centres)))

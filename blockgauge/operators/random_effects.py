@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blockgauge.functions.names import quote_name, quote_text, sql_array
 from blockgauge.operators.joins import find_hot_keys
-from blockgauge.operators.regression import solve, with_model
+from blockgauge.operators.regression import ConvergenceError, solve, with_model
 from blockgauge.session import shuffle_tasks
 
 # Sums over a group's rows that the variances come from. ``y`` and ``m`` are the count and its mean,
@@ -61,6 +61,7 @@ class CountModel:
     row_variance: float = 1.0
     errors: np.ndarray | None = None
     last_move: np.ndarray | None = None
+    pace: float = 1.0
     converged: bool = False
 
 
@@ -71,12 +72,15 @@ def rows_by_group(
     """One row per smell with 0 or more ``instances``, from a materialized table of counts.
 
     The rows are cached with each group in one task, so that no pass has to shuffle them. A hot
-    group is cut into numbered pieces instead; for all others, ``piece`` is null.
+    group is cut into numbered pieces instead; for all others ``piece`` is null, and without a hot
+    group there is no such column.
     """
     tasks = shuffle_tasks(counts.sparkSession)
-    is_hot = F.xxhash64(group).isin(find_hot_keys(counts, [group]))
-    pieces = counts.withColumn("piece", F.when(is_hot, F.pmod(F.hash(row_id), 16 * tasks)))
-    cached = pieces.repartition(tasks, group, "piece").persist()
+    if hot_keys := find_hot_keys(counts, [group]):
+        piece = F.when(F.xxhash64(group).isin(hot_keys), F.pmod(F.hash(row_id), 16 * tasks))
+        cached = counts.withColumn("piece", piece).repartition(tasks, group, "piece").persist()
+    else:
+        cached = counts.repartition(tasks, group).persist()
     # Unlike ``unpivot``, ``stack`` keeps the partitioning.
     labelled = ", ".join(f"{quote_text(smell)}, {quote_name(smell)}" for smell in smells)
     stacked = cached.selectExpr("*", f"stack({len(smells)}, {labelled}) AS (smell, instances)")
@@ -92,12 +96,13 @@ def fit_count_models(
     predictors: Sequence[str],
     start: Mapping[str, Sequence[float]],
     tolerance: float = 0.01,
-    max_passes: int = 15,
+    max_passes: int = 200,
 ) -> dict[str, CountModel]:
     """Fit ``instances`` for each ``smell`` in ``start``, which gives its first coefficients.
 
     The ``rows`` come from ``rows_by_group``. A model has ``converged`` when a pass
-    moves no coefficient, and no variance relative to ``1 +`` itself, by ``tolerance``.
+    moves no coefficient, and no variance relative to ``1 +`` itself, by ``tolerance``. Raises
+    unless all models do.
     """
     models = {smell: CountModel(np.array(beta, dtype=float)) for smell, beta in start.items()}
     terms = range(len(predictors) + 1)
@@ -115,11 +120,11 @@ def fit_count_models(
     for _ in range(max_passes):
         moving = {smell: model for smell, model in models.items() if not model.converged}
         if not moving:
-            break
+            return models
         groups = group_effects(rows, group, predictors, moving)
         for sums in groups.groupBy("smell").agg(*map(F.expr, totals)).collect():
             models[sums.smell] = _improved(models[sums.smell], sums, tolerance)
-    return models
+    raise ConvergenceError(f"no count model for {', '.join(moving)}")
 
 
 def group_effects(
@@ -143,7 +148,8 @@ def group_effects(
             for i, j in combinations_with_replacement(terms, 2)
         ),
     ]
-    pieces = (
+    has_pieces = "piece" in rows.columns
+    groups = (
         with_model(rows, parameters)
         .selectExpr(
             "*",
@@ -153,12 +159,13 @@ def group_effects(
             "instances / (1 + mu) AS y",
             "mu / (1 + mu) AS m",
         )
-        .groupBy(*keys, "piece")
+        .groupBy([*keys, "piece"] if has_pieces else keys)
         .agg(*map(F.expr, sums))
     )
-    whole, cut = (pieces.where(f"piece IS {test}").drop("piece") for test in ("NULL", "NOT NULL"))
-    merged = cut.groupBy(*keys).agg(*map(F.sum, cut.drop(*keys).columns))
-    return whole.union(merged).selectExpr(
+    if has_pieces:
+        whole, cut = (groups.where(f"piece IS {is_}").drop("piece") for is_ in ("NULL", "NOT NULL"))
+        groups = whole.union(cut.groupBy(*keys).agg(*map(F.sum, cut.drop(*keys).columns)))
+    return groups.selectExpr(
         "*",
         *PAIR_SUMS,
         "1 / (1 + variance * expected0) AS trust",
@@ -167,7 +174,7 @@ def group_effects(
 
 
 def _improved(model: CountModel, sums: Row, tolerance: float) -> CountModel:
-    """One scoring step, of at most 1 in any coefficient, and halved if it turns back."""
+    """One scoring step, of at most 1 in any coefficient, at a pace that halves as it turns back."""
     shape = (len(model.beta),) * 2
     inverse = solve(np.reshape(sums.information, shape), np.eye(shape[0]))
     step = inverse @ sums.score
@@ -175,11 +182,13 @@ def _improved(model: CountModel, sums: Row, tolerance: float) -> CountModel:
     variances = np.array([model.group_variance, model.row_variance])
     change = np.maximum([sums.group_variance or 0, sums.row_variance or 0], 0) - variances
     move = np.concatenate([step, change / (1 + variances)])
-    pace = 0.5 if model.last_move is not None and move @ model.last_move < 0 else 1.0
+    turns_back = model.last_move is not None and move @ model.last_move < 0
+    pace = model.pace / 2 if turns_back else min(1.5 * model.pace, 1.0)
     return CountModel(
         model.beta + pace * step / max(1.0, *np.abs(step)),
         *(variances + pace * change),
         errors=np.sqrt(np.maximum(np.diag(covariance), 0)),
         last_move=move,
+        pace=pace,
         converged=bool(np.abs(move).max() < tolerance),
     )

@@ -2,46 +2,104 @@
 
 Each unit is drawn a Poisson(1) number of times, which is what drawing ``n`` of ``n`` units with
 replacement tends to. The number is a hash of the unit and the replicate, so it is the same on
-every run, in any row order and after any retry.
+every run, in any row order and after any retry. Replicate 0 is the sample itself.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from math import exp, factorial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockgauge.functions.names import sql_array
+from blockgauge.functions.numbers import scaled_floor_sql
 from blockgauge.session import shuffle_tasks
+from blockgauge.storage import materialize
 
 # Poisson(1) exceeds this less than once in 10 ** 13 draws.
 MOST_DRAWS = 15
 
 
-def pool_of(unit: str, pools: int, seed: int) -> Column:
-    """One of ``pools`` random pools for each unit.
+def with_replicates(units: DataFrame, unit: str, replicates: int, seed: int) -> DataFrame:
+    """Repeat each row for every ``replicate`` that draws its unit, with the number of ``draws``.
 
-    Pools of whole units are as independent as the units, so resampling pools estimates the same
-    variance. They can be aggregated first, which makes the replicates' cost independent of the
-    number of units.
+    Aggregate the result by replicate: the repeated rows are then summed where they arise.
     """
-    return F.pmod(F.xxhash64(F.lit(seed), unit), F.lit(pools)).alias("pool")
+    return (
+        units.repartition(shuffle_tasks(units.sparkSession))
+        .selectExpr("*", f"explode(sequence(0, {replicates})) AS replicate")
+        .selectExpr("*", f"{_draws(unit, seed)} AS draws")
+        .where("draws > 0")
+    )
+
 
+def draw_vector(unit: str, replicates: int, seed: int) -> Column:
+    """The unit's ``draws`` in every replicate, as one array."""
+    draws = _draws(unit, seed)
+    return F.expr(f"transform(sequence(0, {replicates}), replicate -> {draws}) AS draws")
 
-def with_replicates(pooled: DataFrame, replicates: int, seed: int, *together: str) -> DataFrame:
-    """Repeat each row for every ``replicate`` that draws its ``pool``, with the ``draws``.
 
-    Replicate 0 is the sample itself, which draws every pool once. Each row becomes many, so the
-    rows are first spread over all tasks, those that agree in the columns ``together`` to the same:
-    an aggregate by these columns then needs no shuffle of the repeated rows.
+def resampled_sum(amount: str, replicates: int) -> Column:
+    """Aggregates rows with a ``draw_vector`` into the amount's sum in every replicate."""
+    return F.expr(sql_array(f"sum({amount} * draws[{n}])" for n in range(replicates + 1)))
+
+
+def resampled_percentiles(
+    histogram: DataFrame, percents: Sequence[int], resolution: int | None
+) -> DataFrame:
+    """What ``weighted_percentiles`` gives in each ``replicate``, as rows of ``pct`` and ``value``.
+
+    The histogram has each value's ``weights`` as one array, and every smell has the same total.
+    A smell's values are streamed in order, with one running total per replicate.
     """
+    histogram = materialize(histogram)
+    wholes = next(iter(_totals(histogram, "weights").values()), [])
+    parts = scaled_floor_sql("weight", "whole", resolution) if resolution else "floor(weight)"
+    repeats = f"zip_with(weights, wholes, (weight, whole) -> zeroifnull({parts})) AS repeats"
+    repeated = materialize(
+        histogram.where("value IS NOT NULL")
+        .withColumn("wholes", F.lit(wholes).cast("array<double>"))
+        .selectExpr("smell", "double(value) AS value", repeats)
+    ).where("array_max(repeats) > 0")
+    positions = {
+        smell: (np.outer(percents, np.array(entries) - 1) + 99) // 100
+        for smell, entries in _totals(repeated, "repeats").items()
+    }
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = dict.fromkeys(positions, 0)
+        for batch in batches:
+            for smell in batch["smell"].unique().to_pylist():
+                rows, wanted = batch.filter(pc.equal(batch["smell"], smell)), positions[smell]
+                counts = rows["repeats"].flatten().to_numpy().reshape(len(rows), -1)
+                ends = passed[smell] + counts.cumsum(axis=0)
+                level, replicate = np.nonzero((passed[smell] <= wanted) & (wanted < ends[-1]))
+                chosen = (ends[:, replicate] <= wanted[level, replicate]).sum(axis=0)
+                found = rows.drop_columns("repeats").take(chosen)
+                found = found.append_column("replicate", pa.array(replicate))
+                yield found.append_column("pct", pa.array(np.take(percents, level), pa.int32()))
+                passed[smell] = ends[-1]
+
+    in_order = repeated.repartition("smell").sortWithinPartitions("smell", "value")
+    return in_order.mapInArrow(pick, "smell string, value double, replicate long, pct int")
+
+
+def _draws(unit: str, seed: int) -> str:
+    """SQL for how often ``replicate`` draws the unit."""
+    luck = f"xxhash64({seed}, {unit}, replicate) / {2.0**64}D + 0.5D"
     chances = accumulate(exp(-1) / factorial(draws) for draws in range(MOST_DRAWS))
-    cases = " ".join(f"WHEN luck < {chance}D THEN {draws}" for draws, chance in enumerate(chances))
-    draws = F.expr(f"CASE WHEN replicate = 0 THEN 1 {cases} ELSE {MOST_DRAWS} END")
-    return (
-        pooled.repartition(shuffle_tasks(pooled.sparkSession), *together)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("luck", F.xxhash64(F.lit(seed), "pool", "replicate") / 2.0**64 + 0.5)
-        .withColumn("draws", draws)
-        .where("draws > 0")
-        .drop("luck")
-    )
+    cases = " ".join(f"WHEN {luck} < {chance}D THEN {n}" for n, chance in enumerate(chances))
+    return f"CASE WHEN replicate = 0 THEN 1 {cases} ELSE {MOST_DRAWS} END"
+
+
+def _totals(vectors: DataFrame, column: str) -> dict[str, list]:
+    """Per smell, the sum of an array column: one number for each replicate."""
+    sums = vectors.select("smell", F.posexplode(column)).groupBy("smell", "pos").sum("col")
+    totals: dict[str, list] = {}
+    for smell, _, total in sorted(sums.collect()):
+        totals.setdefault(smell, []).append(total)
+    return totals

@@ -56,25 +56,24 @@ def odds_fits(corpus: Corpus) -> DataFrame:
     )
 
 
-def creator_effects(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+def creator_effects(corpus: Corpus, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """A count model per smell with a random effect per creator, and the creators' effects.
 
     The first table has the coefficients of ``ln(mean count)`` on ``ln(blocks)`` and the score,
     with standard errors. ``creator_variance`` is how much creators of equal skill differ, and
     ``project_variance`` how much one creator's projects do; ``habit_share`` is the first as a share
-    of both. In the second table a ``habit`` of 2 means twice the instances that size and skill
-    explain. A smell that never occurs has no fit.
+    of both. The second is published as ``creator_habits``; a ``habit`` of 2 means twice the
+    instances that size and skill explain. A smell that never occurs has no fit.
     """
     projects = materialize(_with_predictors(corpus))
     totals = materialize(_count_moments(projects, corpus.smells))
     start = {row.smell: _first_guess(row) for row in totals.where("rate > 0").collect()}
     with rows_by_group(projects, corpus.smells, "creator", "project_id") as counts:
         models = fit_count_models(counts, "creator", PREDICTORS, start)
-        habits = group_effects(counts, "creator", PREDICTORS, models)
-    return (
-        _model_table(for_every_measure(totals, corpus.smells), models),
-        habits.selectExpr("creator", "smell", "rows AS projects", "effect AS habit"),
-    )
+        effects = group_effects(counts, "creator", PREDICTORS, models)
+        habits = effects.selectExpr("creator", "smell", "rows AS projects", "effect AS habit")
+        published = publish(habits, output_dir, "creator_habits")
+    return _model_table(for_every_measure(totals, corpus.smells), models), published
 
 
 def profile_clusters(corpus: Corpus, clusters: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -163,8 +162,7 @@ def creator_effect_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Separate personal habit from skill for each smell, and publish every creator's habits."""
-    fits, habits = creator_effects(load_corpus(spark, data_dir))
-    publish(habits, output_dir, "creator_habits")
+    fits, _ = creator_effects(load_corpus(spark, data_dir), output_dir)
     return fits
 
 

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from blockgauge.corpus import Corpus, load_corpus
 from blockgauge.functions.names import quote_name
 from blockgauge.operators.measures import for_every_measure, measures_to_rows
-from blockgauge.operators.percentiles import (
-    percentiles_to_rows,
-    value_histogram,
-    weighted_percentiles,
+from blockgauge.operators.percentiles import value_histogram
+from blockgauge.operators.resampling import (
+    draw_vector,
+    resampled_percentiles,
+    resampled_sum,
+    with_replicates,
 )
-from blockgauge.operators.resampling import pool_of, with_replicates
 from blockgauge.operators.selection import top_per_group
 from blockgauge.plans.thresholds import PERCENTS
+from blockgauge.session import shuffle_tasks
 from blockgauge.storage import materialize
 
 
@@ -35,16 +37,14 @@ def review_sample(corpus: Corpus, per_stratum: int = 30, seed: int = 0) -> DataF
     return drawn.join(sizes, stratum).select(*stratum, "draw", "project_id", "stratum_size")
 
 
-def prevalence_errors(
-    corpus: Corpus, replicates: int = 500, pools: int = 4096, seed: int = 0
-) -> DataFrame:
+def prevalence_errors(corpus: Corpus, replicates: int = 500, seed: int = 0) -> DataFrame:
     """Each smell's exact prevalence, and its bootstrap standard error in percentage points."""
     smells = [quote_name(smell) for smell in corpus.smells]
-    pooled = corpus.originals.groupBy(pool_of("creator", pools, seed)).agg(
+    creators = corpus.originals.groupBy("creator").agg(
         F.count("*").alias("projects"), *(F.expr(f"count_if({s} > 0) AS {s}") for s in smells)
     )
     resampled = (
-        with_replicates(pooled, replicates, seed)
+        with_replicates(creators, "creator", replicates, seed)
         .groupBy("replicate")
         .agg(*(F.expr(f"100 * sum(draws * {s}) / sum(draws * projects) AS {s}") for s in smells))
     )
@@ -60,28 +60,24 @@ def prevalence_errors(
 
 
 def threshold_intervals(
-    corpus: Corpus,
-    confidence: float = 0.95,
-    replicates: int = 200,
-    pools: int = 1024,
-    seed: int = 0,
+    corpus: Corpus, confidence: float = 0.95, replicates: int = 200, seed: int = 0
 ) -> DataFrame:
     """Per smell and ``pct``: the ``threshold``, and its bootstrap interval ``lower`` to ``upper``.
 
     Every replicate derives its thresholds by the study's own rule. The interval runs between
     percentiles of those, and ``replicates`` counts the ones in which the smell had a threshold.
     """
-    values = corpus.cohort.select(pool_of("creator", pools, seed), "bloc", *corpus.catalog.values())
-    pooled = value_histogram(values, corpus.smells, ["pool"], weight=F.sum("bloc"))
-    histograms = materialize(
-        with_replicates(pooled, replicates, seed, "smell", "value")
-        .groupBy("replicate", "smell", "value")
-        .agg(F.expr("sum(draws * weight) AS weight"))
-    )
-    thresholds = weighted_percentiles(histograms, PERCENTS, corpus.rules.resolution, ["replicate"])
+    cohort = corpus.cohort.select("creator", "bloc", *corpus.catalog.values())
+    # Each row is worked on once per replicate, so even few rows are worth spreading.
+    spread = cohort.repartition(shuffle_tasks(cohort.sparkSession))
+    drawn = spread.select("*", draw_vector("creator", replicates, seed))
+    histogram = value_histogram(drawn, corpus.smells, weights=resampled_sum("bloc", replicates))
+    thresholds = resampled_percentiles(histogram, PERCENTS, corpus.rules.resolution)
+    cells = cohort.sparkSession.range(1).select(F.explode(F.lit(corpus.smells)).alias("smell"))
+    cells = cells.withColumn("pct", F.explode(F.lit(list(PERCENTS))))
     tail = (1 - confidence) / 2
     return (
-        percentiles_to_rows(for_every_measure(thresholds, corpus.smells), PERCENTS, "value")
+        thresholds.unionByName(cells, allowMissingColumns=True)
         .withColumn("resampled", F.expr("if(replicate > 0, value, null)"))
         .groupBy("smell", "pct")
         .agg(

@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from blockgauge import Corpus
+from blockgauge.operators.percentiles import percentiles_to_rows, weighted_percentiles
+from blockgauge.operators.resampling import resampled_percentiles
 from blockgauge.plans import creators, sampling, scripts, thresholds
+from blockgauge.session import using_settings
 from blockgauge.sources.tables import read_collections
 from tests.support import SMELLS, assert_same_rows, query_populations
 
@@ -97,6 +100,19 @@ def test_threshold_intervals_surround_the_thresholds(spark, data_dir):
             assert row.lower <= row.threshold <= row.upper
 
 
+@pytest.mark.parametrize("resolution", [None, 50])
+def test_each_replicate_follows_the_rule_for_thresholds(spark, resolution):
+    weights, percents = np.random.default_rng(0).poisson(1, (30, 6)) * 1.0, [10, 70, 100]
+    rows = [(s, n or None, w) for s in "ab" for n, w in enumerate(weights.tolist(), -(s == "b"))]
+    histogram = spark.createDataFrame(rows, "smell string, value long, weights array<double>")
+    apart = histogram.selectExpr("smell", "value", "posexplode(weights) AS (replicate, weight)")
+    expected = weighted_percentiles(apart, percents, resolution, ["replicate"])
+    found = resampled_percentiles(histogram, percents, resolution)
+    expected = percentiles_to_rows(expected, percents, "value").select(found.columns)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(found, expected.collect())
+
+
 def test_threshold_intervals_match_resampling_creators(spark, typical_dir):
     cohort = query_populations(typical_dir, "FROM cohort_values")
     intervals = sampling.threshold_bootstrap_intervals(spark, typical_dir).collect()

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 
 from blockgauge.operators import joins, kmeans
 from blockgauge.operators.random_effects import fit_count_models, group_effects, rows_by_group
-from blockgauge.operators.regression import least_squares, ridge_logistic
+from blockgauge.operators.regression import ConvergenceError, least_squares, ridge_logistic
 from blockgauge.plans import classifier, models
 from blockgauge.sources.tables import read_collections
 from tests.support import SMELLS, assert_same_rows, query_populations
@@ -172,6 +172,8 @@ def test_count_model_recovers_known_parameters(spark, monkeypatch, hot_rows):
     start = dict.fromkeys(["habitual", "accidental"], (-4, 1, 0))
     projects = spark.createDataFrame(rows.reset_index())
     with rows_by_group(projects, list(start), "creator", "index") as counts:
+        with pytest.raises(ConvergenceError):
+            fit_count_models(counts, "creator", ["size", "skill"], start, max_passes=1)
         fits = fit_count_models(counts, "creator", ["size", "skill"], start)
         effects = group_effects(counts, "creator", ["size", "skill"], fits)
         effects = effects.where("smell = 'habitual'").toPandas()
