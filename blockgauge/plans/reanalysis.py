@@ -12,11 +12,11 @@ from pyspark.sql.types import DateType
 
 from blockgauge.catalog import Catalog
 from blockgauge.corpus import candidate_originals
-from blockgauge.operators.measures import measure_pairs_to_rows, measures_to_rows
+from blockgauge.operators.measures import measure_pairs_to_rows, measures_to_rows, prevalence
 from blockgauge.operators.ordered import with_previous
 from blockgauge.operators.selection import latest_per_key
 from blockgauge.schemas import LONG, TEXT, struct
-from blockgauge.sources.keyed_table import KeyedTable
+from blockgauge.sources.keyed_table import KeyedTable, bucket_bits_for
 from blockgauge.sources.tables import read_collections, read_table
 from blockgauge.storage import output_folder, staged
 
@@ -82,11 +82,18 @@ def refresh_history(
 
     The merged table's version is its last day, and it is written last. A run that stops earlier
     has therefore merged nothing, and the next one writes the same rows under the same keys.
+
+    The first run stores which projects count as originals. Later ones go on from the last day's
+    figures, and read only the buckets of the written projects.
     """
     spark = writes.sparkSession
-    merged = KeyedTable(spark, f"{output_dir}/reports", ["project_id"], writes.schema)
+    by_project = dict(keys=["project_id"], bucket_bits=bucket_bits_for(metadata.count()))
+    candidates = candidate_originals(metadata, metrics, creators).select("project_id")
+    originals = KeyedTable(spark, f"{output_dir}/originals", schema=candidates.schema, **by_project)
+    merged = KeyedTable(spark, f"{output_dir}/reports", schema=writes.schema, **by_project)
     history = KeyedTable(spark, f"{output_dir}/history", ["received_day", "smell"], HISTORY)
     quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["write_id"], writes.schema)
+    originals.upsert(candidates, version=0)
     merged.upsert(as_writes(reports, writes), version=0)
 
     day = F.col("received_at").cast("date")
@@ -100,31 +107,43 @@ def refresh_history(
     dated = writes.withColumn("received_day", day)
     with staged(latest_per_key(dated, ["project_id", "received_day"], WRITE_ORDER)) as daily:
         if last_day := daily.select(F.max("received_day")).first()[0]:
-            originals = candidate_originals(metadata, metrics, creators)
-            history.upsert(_daily_prevalence(originals, merged.read(), daily))
+            current = merged.look_up(daily).join(daily, "project_id", "left_semi")
+            if version:
+                start = history.read().where(F.col("received_day") == date.fromordinal(version))
+            else:
+                start = _prevalence(merged.read().join(originals.read(), "project_id", "left_semi"))
+            history.upsert(_daily_prevalence(start, originals.look_up(daily), current, daily))
             quarantine.upsert(keyless_writes(writes))
-            current = merged.read().join(daily, "project_id", "left_semi")
             contenders = daily.drop("received_day").unionByName(current)
             merged.upsert(newest_writes(contenders), version=last_day.toordinal())
     return history.read()
 
 
-def _daily_prevalence(originals: DataFrame, merged: DataFrame, daily: DataFrame) -> DataFrame:
-    """All new days in one pass: each day's changes to the winning reports, summed up over time.
+def _prevalence(reports: DataFrame) -> DataFrame:
+    catalog = Catalog.from_schema(reports.schema)
+    return prevalence(reports.select(*catalog.counts()), catalog.codes)
+
+
+def _daily_prevalence(
+    start: DataFrame, originals: DataFrame, current: DataFrame, daily: DataFrame
+) -> DataFrame:
+    """All new days in one pass: each day's changes to the winning reports, added to the ``start``.
 
-    The merged reports count as the changes of a day before all others. Starting from them, and
-    not from the history's last day, takes in projects that were collected in the meantime.
+    ``current`` has the merged reports of the written projects, which the start already counts.
     """
-    catalog = Catalog.from_schema(merged.schema)
-    columns = ["project_id", "received_day", *WRITE_ORDER]
-    days = Window.partitionBy("project_id").orderBy("received_day")
+    catalog = Catalog.from_schema(current.schema)
+    columns = ["project_id", "counted", "received_day", *WRITE_ORDER]
+    days = Window.partitionBy("project_id").orderBy(F.isnull("counted"), "received_day")
     states = (
-        merged.unionByName(daily, allowMissingColumns=True)
+        current.withColumn("counted", F.lit(True))
+        .unionByName(daily, allowMissingColumns=True)
         .select(*columns, *catalog.counts())
         .select(*columns, catalog.mask().alias("mask"))
         .join(originals, "project_id", "left_semi")
         .withColumn("mask", F.max_by("mask", F.struct(*WRITE_ORDER)).over(days))
-        .select("received_day", "mask", F.lag("mask").over(days).alias("before"))
+        .withColumn("before", F.lag("mask").over(days))
+        .where("counted IS NULL")
+        .select("received_day", "mask", "before")
     )
     every_day = daily.selectExpr("received_day", "0L AS mask", "0L AS before")
     gains = [
@@ -139,6 +158,7 @@ def _daily_prevalence(originals: DataFrame, merged: DataFrame, daily: DataFrame)
     so_far = Window.partitionBy("smell").orderBy("received_day")
     return (
         measures_to_rows(changes, catalog.codes, "projects_with")
+        .unionByName(start.drop("received_day"), allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in ("projects", "projects_with")})
         .where("received_day IS NOT NULL")
         .select(*HISTORY.names)

@@ -9,7 +9,8 @@ snapshot. Superseded folders are left to the retention policy of the storage.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockgauge.operators.joins import overlay
@@ -18,13 +19,22 @@ from blockgauge.storage import SharedPath
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
 
+# A snapshot is split by key into 2^n buckets of about so many rows, numbered from 2^n.
+BUCKET_ROWS, MOST_BUCKET_BITS = 1_000_000, 14
+
+
+def bucket_bits_for(rows: int) -> int:
+    return min((rows // BUCKET_ROWS).bit_length(), MOST_BUCKET_BITS)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, for one writer at a time.
 
-    After ``compact_after`` sets of changes, the next upsert writes a new snapshot. Without a
-    ``schema`` the files' own are merged. ``options`` go to the Parquet writer.
+    After ``compact_after`` sets of changes, the next upsert writes a new snapshot, split into
+    ``2 ** bucket_bits`` folders for ``look_up``. A table that is ``append_only`` never gets a key
+    twice, and is never rewritten. Without a ``schema`` the files' own are merged. ``options`` go
+    to the Parquet writer.
     """
 
     spark: SparkSession
@@ -33,24 +43,39 @@ class KeyedTable:
     schema: StructType | None = None
     compact_after: int = 50
     options: Mapping[str, str] = field(default_factory=dict)
+    bucket_bits: int = 0
+    append_only: bool = False
 
     def last_version(self) -> int | None:
         return max(self._versions(SNAPSHOTS) + self._versions(CHANGES), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given version."""
+        return self._read(before)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of the table that holds the keys of ``wanted``, read from their buckets only."""
+        return self._read(before, wanted)
+
+    def _read(self, before: int | None, wanted: DataFrame | None = None) -> DataFrame:
         snapshot, changes = self._current(before)
         if snapshot is None:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return self.spark.createDataFrame([], self.schema)
         rows = self._load(SNAPSHOTS, [snapshot])
-        if changes:
+        if wanted is not None and "_bucket" in rows.columns:
+            hashes = wanted.select(self._hash(MOST_BUCKET_BITS)).distinct().collect()
+            buckets = {2**n + h % 2**n for (h,) in hashes for n in range(MOST_BUCKET_BITS + 1)}
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, [0, *buckets]))})")
+        if changes and self.append_only:
+            rows = rows.unionByName(self._load(CHANGES, changes), allowMissingColumns=True)
+        elif changes:
             changed = self._load(CHANGES, changes)
             if len(changes) > 1:
                 changed = latest_per_key(changed, self.keys, ["_version"])
             rows = overlay(rows, changed, self.keys)
-        return rows.drop("_version")
+        return rows.drop("_version", "_bucket")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows, one per key, or replace those stored. Versions must rise."""
@@ -61,7 +86,7 @@ class KeyedTable:
             return
         if snapshot is None:
             self._save(rows, SNAPSHOTS, version)
-        elif len(changes) < self.compact_after:
+        elif self.append_only or len(changes) < self.compact_after:
             self._save(rows, CHANGES, version)
         else:
             self._save(overlay(self.read(), rows, self.keys), SNAPSHOTS, version)
@@ -86,5 +111,12 @@ class KeyedTable:
 
     def _save(self, rows: DataFrame, kind: str, version: int) -> None:
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = rows.write.options(**options).mode("overwrite")
-        writer.parquet(f"{self.path}/{kind}/_version={version}")
+        writer = rows.write
+        if kind == SNAPSHOTS and self.bucket_bits:
+            bucket = self._hash(self.bucket_bits) + 2**self.bucket_bits
+            bucketed = rows.withColumn("_bucket", bucket).repartition("_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.options(**options).parquet(f"{self.path}/{kind}/_version={version}", "overwrite")
+
+    def _hash(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), 2**bits)

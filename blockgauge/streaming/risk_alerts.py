@@ -9,7 +9,7 @@ from blockgauge.operators.joins import join_many_to_one
 from blockgauge.operators.measures import measures_to_rows
 from blockgauge.plans.thresholds import benchmark_histogram, thresholds_from
 from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
-from blockgauge.sources.keyed_table import KeyedTable
+from blockgauge.sources.keyed_table import KeyedTable, bucket_bits_for
 from blockgauge.storage import materialize, output_folder
 from blockgauge.streaming.runner import SEED_VERSION, distinct_writes, start_saving, stream_table
 
@@ -25,17 +25,20 @@ def start_risk_alerts(
     writes by the same benchmark. Late and superseded writes alert too; a repeated one does not.
     """
     spark = writes.sparkSession
-    originals = _frozen(
-        corpus.normalized("project_id", "bloc", "mastery_level"), output_dir, "originals"
-    )
-    histogram = materialize(benchmark_histogram(originals, corpus.smells))
-    thresholds = thresholds_from(histogram, corpus.rules.resolution)
-    highest = thresholds.selectExpr("smell", "p90 AS threshold")
+    values = corpus.normalized("project_id", "bloc", "mastery_level")
+    path, bits = f"{output_dir}/originals", bucket_bits_for(corpus.collected.count())
+    originals = KeyedTable(spark, path, ["project_id"], values.schema, bucket_bits=bits)
+    originals.upsert(values, SEED_VERSION)
+    thresholds = KeyedTable(spark, f"{output_dir}/thresholds", ["smell"])
+    if thresholds.last_version() is None:
+        histogram = materialize(benchmark_histogram(originals.read(), corpus.smells))
+        found = thresholds_from(histogram, corpus.rules.resolution)
+        thresholds.upsert(found.selectExpr("smell", "p90 AS threshold"), SEED_VERSION)
     # One row per smell.
-    limits = F.broadcast(_frozen(highest, output_dir, "thresholds"))
-    sizes, alerts = originals.select("project_id", "bloc"), _alerts(spark, output_dir)
+    limits, alerts = F.broadcast(thresholds.read()), _alerts(spark, output_dir)
 
     def save(batch: DataFrame, version: int) -> None:
+        sizes = originals.look_up(batch).select("project_id", "bloc")
         sized = join_many_to_one(batch, sizes, ["project_id"], spread=["write_id"])
         values = sized.select("write_id", "project_id", *corpus.catalog.values())
         rated = measures_to_rows(values, corpus.smells).join(limits, "smell")
@@ -51,14 +54,7 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/alerts", ["write_id", "smell"], ALERTS)
-
-
-def _frozen(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """``df``, keyed by its first column, as it was when it was first stored under this name."""
-    table = KeyedTable(df.sparkSession, f"{output_dir}/{name}", df.columns[:1], df.schema)
-    table.upsert(df, SEED_VERSION)
-    return table.read()
+    return KeyedTable(spark, f"{output_dir}/alerts", ALERTS.names[:2], ALERTS, append_only=True)
 
 
 def stream_risk_alerts(

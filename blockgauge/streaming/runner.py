@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blockgauge.schemas import TABLES
+from blockgauge.session import using_settings
 from blockgauge.sources.tables import table_path
 
 # The version under which a table is seeded. Micro-batches take the numbers after it.
@@ -16,6 +17,9 @@ SEED_VERSION = 0
 # A small batch is saved by few tasks, and not as one tiny file per state partition.
 ROWS_PER_TASK = 50_000
 
+# A backlog is taken in micro-batches of at most so many bytes per core, and a stop loses only one.
+BATCH_BYTES_PER_CORE = 128 << 20
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,6 +31,9 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # Written as a pattern, the path may be a single file as well as a folder.
     folder, name = posixpath.split(table_path(data_dir, table))
     return reader.parquet(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + "/{" + name + "}")
@@ -54,16 +61,17 @@ def start_saving(
             batch.unpersist()
 
     # State grows with the data, so it is kept off the heap unless the session says otherwise.
-    settings = stream.sparkSession.conf
-    settings.set(STATE_STORE, settings.get(STATE_STORE, None) or ROCKSDB)
+    spark = stream.sparkSession
+    store = {STATE_STORE: spark.conf.get(STATE_STORE, None) or ROCKSDB}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .foreachBatch(save_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with using_settings(spark, store):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .foreachBatch(save_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def distinct_writes(writes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from blockgauge.catalog import Catalog
 from blockgauge.corpus import SEGMENT, candidate_originals
 from blockgauge.operators.measures import known_values
 from blockgauge.plans.reanalysis import WRITE_ORDER, as_writes, newest_writes
-from blockgauge.sources.keyed_table import KeyedTable
+from blockgauge.sources.keyed_table import KeyedTable, bucket_bits_for
 from blockgauge.sources.tables import read_collections
 from blockgauge.storage import output_folder, staged
 from blockgauge.streaming.runner import SEED_VERSION, start_saving, stream_table
@@ -16,7 +16,11 @@ from blockgauge.streaming.runner import SEED_VERSION, start_saving, stream_table
 CELL = ("smell", *SEGMENT)
 
 # Totals are decimals, so that taking a value out undoes putting it in, however often that happens.
-EXACT = "decimal(38,18)"
+# Whole and fractional parts are summed apart, as no one decimal has both the range and the digits.
+PARTS = {
+    "whole": "cast(sign * (value - value % 1) AS decimal(38,0))",
+    "fraction": "cast(sign * (value % 1) AS decimal(38,18))",
+}
 
 
 def start_segment_means(
@@ -32,7 +36,8 @@ def start_segment_means(
 
     The table ``projects`` holds the report that each original stands for in the means. When a
     newer one arrives, the old values are taken out of their segment's totals and the new ones
-    put in, so only the written projects are aggregated. An older or repeated write changes nothing.
+    put in, so only the written projects are read and aggregated. An older or repeated write changes
+    nothing.
     """
     spark, catalog = writes.sparkSession, Catalog.from_schema(reports.schema)
 
@@ -43,7 +48,8 @@ def start_segment_means(
     seed = originals.select("project_id", *SEGMENT, "bloc").join(
         counted(as_writes(reports, writes)), "project_id", "left"
     )
-    projects = KeyedTable(spark, f"{output_dir}/projects", ["project_id"], seed.schema)
+    path, bits = f"{output_dir}/projects", bucket_bits_for(metadata.count())
+    projects = KeyedTable(spark, path, ["project_id"], seed.schema, bucket_bits=bits)
     projects.upsert(seed, SEED_VERSION)
     means = _means(spark, output_dir)
     seeded = projects.read(before=SEED_VERSION + 1).withColumn("sign", F.lit(1))
@@ -53,7 +59,7 @@ def start_segment_means(
         arrived = counted(newest_writes(batch)).withColumnRenamed("report", "arrived")
         # A report struct begins with the write order, so the greater one is the newer.
         replacements = (
-            projects.read(before=version)
+            projects.look_up(batch, before=version)
             .join(arrived, "project_id")
             .where("report IS NULL OR arrived > report")
         )
@@ -69,7 +75,7 @@ def start_segment_means(
 
 
 def read_segment_means(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _means(spark, output_dir).read().where("measured > 0").drop("total")
+    return _means(spark, output_dir).read().where("measured > 0").drop(*PARTS)
 
 
 def _means(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -80,14 +86,13 @@ def _contributions(projects: DataFrame, catalog: Catalog) -> DataFrame:
     """What each project's ``report`` adds to the totals, or with a ``sign`` of -1 takes away."""
     counts = projects.where("report IS NOT NULL").select(*SEGMENT, "bloc", "sign", "report.*")
     values = known_values(counts.select(*SEGMENT, "sign", *catalog.values()), catalog.codes)
-    return values.selectExpr(*CELL, "sign AS measured", f"cast(sign * value AS {EXACT}) AS total")
+    return values.selectExpr(*CELL, "sign AS measured", *(f"{PARTS[n]} AS {n}" for n in PARTS))
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy(*CELL).agg(
-        F.sum("measured").alias("measured"), F.sum("total").alias("total")
-    )
-    return totals.withColumn("mean_value", F.expr("try_divide(double(total), measured)"))
+    totals = contributions.groupBy(*CELL).agg(*(F.sum(n).alias(n) for n in ("measured", *PARTS)))
+    mean = F.expr("try_divide(double(whole) + double(fraction), measured)")
+    return totals.withColumn("mean_value", mean)
 
 
 def stream_segment_means(

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from blockgauge.definitions import sql_definition
 from blockgauge.plans.reanalysis import incremental_prevalence_refresh
 from blockgauge.registry import all_jobs
+from blockgauge.sources import keyed_table
 from blockgauge.sources.keyed_table import KeyedTable
-from blockgauge.streaming import daily_intake, project_assembly, report_upsert
+from blockgauge.streaming import daily_intake, project_assembly, report_upsert, runner
 from blockgauge.streaming.runner import stream_table
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_sql, stored_rows, write_rows, write_tables
@@ -68,6 +69,44 @@ def test_streams_resume_without_losing_or_doubling(spark, tmp_path, monkeypatch,
     assert_same_rows(job(spark, folder, str(output)), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_segment_means", "stream_risk_alerts", "incremental_prevalence_refresh"]
+)
+def test_a_backlog_drains_in_several_batches_over_bucketed_state(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(keyed_table, "BUCKET_ROWS", 100)
+    job = all_jobs()[name]
+    expected = run_sql(odd_dir, sql_definition(job)).fetchall()
+    assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("*/snapshots/*/_bucket=*"))) > 1
+    assert name not in STREAMS or (tmp_path / "checkpoint" / "commits" / "1").exists()
+    assert spark.conf.get(runner.STATE_STORE, None) is None
+
+
+def test_ten_writes_read_only_the_buckets_that_they_touch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_bits=6)
+    table.upsert(spark.range(6_400).selectExpr("id", "0 AS edition"))
+    table.upsert(spark.range(5).selectExpr("id", "1 AS edition"))
+    part = dict(table.look_up(spark.range(10)).collect())
+    assert [part[key] for key in range(10)] == [1] * 5 + [0] * 5
+    assert len(part) < 10 * 120
+
+
+def test_the_means_take_the_largest_counts(spark, tmp_path):
+    ids, count = range(12), 2**63 - 1
+    folder = write_tables(
+        tmp_path,
+        project_metadata=[{"_id": n, "creator": "c", "original": n} for n in ids],
+        project_metrics=[{"_id": n, "PS": {"script": 1, "bloc": 8}} for n in ids],
+        creators=[{"_id": "c", "mastery": {"total": 5}}],
+        report_writes=[{"write_id": n, "project_id": n, "UV": {"count": count}} for n in ids],
+    )
+    means = STREAMS["stream_segment_means"](spark, folder).where("smell = 'UV'")
+    assert_same_rows(means, [("UV", "small", 1, 12, float(count))])
+
+
 def test_a_running_stream_keeps_its_table_current(spark, odd_dir, tmp_path):
     writes = stream_table(spark, odd_dir, "report_writes", files_per_batch=1)
     query = daily_intake.start_daily_intake(writes, str(tmp_path), interval="100 milliseconds")
