@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from blockgauge.llm.license_matching import CUE, LicenseMatcher
 from blockgauge.llm.license_templates import TEMPLATES
-from blockgauge.llm.rows import only
+from blockgauge.llm.rows import FREQUENT_KEYS, only
 from blockgauge.llm.words import readable
-from blockgauge.operators.joins import join_many_to_one
+from blockgauge.operators.joins import join_frequent_first, join_many_to_one
 from blockgauge.storage import materialize
 
 Templates = Mapping[str, Sequence[str]]
@@ -101,7 +101,7 @@ def scan_licenses(
 def _governing(scanned: DataFrame) -> DataFrame:
     """For each directory, the nearest licence file ``above`` or in it.
 
-    Directories, not files, are joined with their ancestors, and a much-shared ancestor is salted.
+    Directories, not files, are joined with their ancestors, and much-shared ones are broadcast.
     """
     file = F.struct("path", "notice")
     preference = F.struct(-F.zeroifnull("notice.similarity"), file)
@@ -112,5 +112,7 @@ def _governing(scanned: DataFrame) -> DataFrame:
         "directory",
         "explode(transform(sequence(0, size(directory)), n -> slice(directory, 1, n))) AS ancestor",
     )
-    candidates = join_many_to_one(materialize(ancestors), declared, ["ancestor"], ["directory"])
+    ancestors = materialize(ancestors)
+    counted = declared.join(ancestors.groupBy("ancestor").count(), "ancestor")
+    candidates = join_frequent_first(ancestors, counted, ["ancestor"], "count", FREQUENT_KEYS)
     return candidates.groupBy("directory").agg(F.max_by("above", F.size("ancestor")).alias("above"))
