@@ -3,15 +3,20 @@
 A corpus has about as many shingles as words, too many to shuffle as rows. So documents are dealt
 into blocks of bounded size. Each block counts its own shingles and sends the counts, packed by hash
 range, to be added up; the totals come back in the order sent. However common a shingle is, it
-weighs one entry per block.
+weighs one entry per message.
+
+If every block wrote to every range, messages would shrink as the corpus grows. So with many blocks
+the counts are merged and passed on in two or three hops, as in a butterfly network: no group ever
+sends or gets more than a few hundred messages, and each holds about as much as one block.
 
 Shingles are told apart by 64-bit hashes, but counted in coarser cells. Sharing a cell can only make
 a shingle look more common, which changes the order for all documents alike.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +36,13 @@ from blockgauge.llm.words import (
     split_words,
 )
 
-# Text in a block, and blocks per hash range: a range adds up some two million counts.
-BLOCK_BYTES, BLOCKS_PER_RANGE = 4 << 20, 3
+# The text in a block, which has some 600,000 shingles, and the most messages that a group sends.
+BLOCK_BYTES, MOST_MESSAGES = 4 << 20, 512
 
-# With so many cells in a range, under 1% of the unique shingles share theirs.
-CELL_BITS = 28
+# With so many cells for each block, about 1% of the unique shingles share theirs.
+CELL_BITS = 26
 
-ROUTE = [("block", pa.int32()), ("range", pa.int32())]
+ROUTE = [("sender", pa.int32()), ("receiver", pa.int32())]
 COUNTS = pa.schema([*ROUTE, ("gaps", pa.binary()), ("counts", pa.binary())])
 TOTALS = pa.schema([*ROUTE, ("totals", pa.binary())])
 SETS = pa.schema(
@@ -60,24 +65,24 @@ def ordered_sets(
     about how many rows have each. Both are null where they make up less than ``min_shared`` of the
     set, where the id is null, and where a smaller id in the same block has the same set.
     """
-    blocks = groups_needed(docs, block_bytes)
-    ranges = math.ceil(blocks / BLOCKS_PER_RANGE)
+    needed = groups_needed(docs, block_bytes)
+    hops = next(hops for hops in count(1) if MOST_MESSAGES**hops >= needed)
+    fan = math.ceil(needed ** (1 / hops))
+    blocks = fan**hops
     block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
+    labelled = docs.select(block, "doc_id", readable("text").alias("text"))
+    dealt = _regrouped(labelled, "block", blocks)
 
-    def dealt() -> GroupedData:
-        texts = docs.select(block, "doc_id", readable("text").alias("text"))
-        return numbered_groups(texts, "block", blocks)
-
-    def count(texts: pa.Table) -> pa.Table:
-        return _count_block(texts, width, ranges)
+    def send(texts: pa.Table) -> pa.Table:
+        cells = _cells(shingle_sets(texts["text"].combine_chunks(), width), blocks)
+        return _messages(texts["block"][0], blocks // fan, *np.unique(cells, return_counts=True))
 
     def order(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        return _order_block(texts, totals, width, ranges, min_shared)
+        return _order_block(texts, totals, width, blocks, min_shared)
 
-    sent = dealt().applyInArrow(count, from_arrow_schema(COUNTS))
-    totals = numbered_groups(sent, "range", ranges).applyInArrow(_add_up, from_arrow_schema(TOTALS))
-    answered = dealt().cogroup(numbered_groups(totals, "block", blocks))
-    return answered.applyInArrow(order, from_arrow_schema(SETS))
+    sent = dealt().applyInArrow(send, from_arrow_schema(COUNTS))
+    totals = _totals(sent, blocks // fan, fan, blocks)
+    return dealt().cogroup(totals).applyInArrow(order, from_arrow_schema(SETS))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -96,43 +101,76 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _cells(sets: list[np.ndarray], ranges: int) -> np.ndarray:
-    return (np.concatenate(sets) % np.uint64(ranges << CELL_BITS)).view(np.int64)
+def _cells(sets: list[np.ndarray], blocks: int) -> np.ndarray:
+    return (np.concatenate(sets) % np.uint64(blocks << CELL_BITS)).view(np.int64)
 
 
-def _count_block(texts: pa.Table, width: int, ranges: int) -> pa.Table:
-    sets = shingle_sets(texts["text"].combine_chunks(), width)
-    cells, counts = np.unique(_cells(sets, ranges), return_counts=True)
-    met, firsts = np.unique(cells >> CELL_BITS, return_index=True)
-    rows = [
-        {
-            "block": texts["block"][0].as_py(),
-            "range": number,
-            "gaps": _packed(np.diff(cells[start:end], prepend=number << CELL_BITS)),
-            "counts": _packed(counts[start:end]),
-        }
-        for number, (start, end) in zip(met.tolist(), pairwise([*firsts, len(cells)]))
-    ]
-    return pa.Table.from_pylist(rows, COUNTS)
+def _regrouped(df: DataFrame, number: str, groups: int) -> Callable[[], GroupedData]:
+    """The same groups for several readers, which Spark serves from one shuffle."""
+    return lambda: numbered_groups(df.toDF(*df.columns), number, groups)
+
+
+def _totals(sent: DataFrame, stride: int, fan: int, groups: int) -> GroupedData:
+    """The answers to messages, by sender. A cell's counts still lie with ``stride`` receivers."""
+    received = _regrouped(sent, "receiver", groups)
+
+    def add_up(messages: pa.Table) -> pa.Table:
+        _, totals, places = _merged(messages)
+        return _answers(messages, totals, places)
+
+    def pass_on(messages: pa.Table) -> pa.Table:
+        cells, counts, _ = _merged(messages)
+        return _messages(messages["receiver"][0], stride // fan, cells, counts)
+
+    def pass_back(messages: pa.Table, totals: pa.Table) -> pa.Table:
+        return _answers(messages, _in_order(totals), _merged(messages)[2])
+
+    if stride == 1:
+        answers = received().applyInArrow(add_up, from_arrow_schema(TOTALS))
+    else:
+        passed = received().applyInArrow(pass_on, from_arrow_schema(COUNTS))
+        totals = _totals(passed, stride // fan, fan, groups)
+        answers = received().cogroup(totals).applyInArrow(pass_back, from_arrow_schema(TOTALS))
+    return numbered_groups(answers, "sender", groups)
+
+
+def _messages(sender: pa.Scalar, stride: int, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Sorted cells go to the group numbered by their own high digits and the sender's low ones."""
+    destinations = (cells >> CELL_BITS) // stride * stride + sender.as_py() % stride
+    receivers, firsts = np.unique(destinations, return_index=True)
+    runs = [slice(start, end) for start, end in pairwise([*firsts, len(cells)])]
+    gaps = [_packed(np.diff(cells[run], prepend=0)) for run in runs]
+    columns = [[sender] * len(runs), receivers, gaps, [_packed(counts[run]) for run in runs]]
+    return pa.table(columns, schema=COUNTS)
+
+
+def _merged(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct cells, their summed counts, and where each message's cells are among them."""
+    listed = [np.cumsum(_unpacked(gaps)) for gaps in messages["gaps"].to_pylist()]
+    counts = np.concatenate([_unpacked(counts) for counts in messages["counts"].to_pylist()])
+    cells, places = np.unique(np.concatenate(listed), return_inverse=True)
+    ends = offsets_of(list(map(len, listed)))[1:-1]
+    return cells, np.bincount(places, counts), np.split(places, ends)
+
+
+def _answers(messages: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    answers = [_packed(totals[own]) for own in places]
+    return pa.table([messages["sender"], messages["receiver"], answers], schema=TOTALS)
 
 
-def _add_up(sent: pa.Table) -> pa.Table:
-    cells = [np.cumsum(_unpacked(gaps), dtype=np.int32) for gaps in sent["gaps"].to_pylist()]
-    counts = np.concatenate([_unpacked(counts) for counts in sent["counts"].to_pylist()])
-    _, cell = np.unique(np.concatenate(cells), return_inverse=True)
-    totals = np.minimum(np.bincount(cell, counts), 2**31 - 1)[cell]
-    replies = np.split(totals, offsets_of(list(map(len, cells)))[1:-1])
-    return pa.table([sent["block"], sent["range"], list(map(_packed, replies))], schema=TOTALS)
+def _in_order(answers: pa.Table) -> np.ndarray:
+    """The totals of all the cells that one group sent."""
+    totals = map(_unpacked, answers.sort_by("receiver")["totals"].to_pylist())
+    return np.concatenate([np.zeros(0, np.int64), *totals])
 
 
 def _order_block(
-    texts: pa.Table, totals: pa.Table, width: int, ranges: int, min_shared: Fraction
+    texts: pa.Table, totals: pa.Table, width: int, blocks: int, min_shared: Fraction
 ) -> pa.Table:
     texts = texts.sort_by("doc_id")
     sets = shingle_sets(texts["text"].combine_chunks(), width)
-    _, cell = np.unique(_cells(sets, ranges), return_inverse=True)
-    replies = map(_unpacked, totals.sort_by("range")["totals"].to_pylist())
-    all_holders = np.concatenate([np.zeros(0, np.int32), *replies])[cell]
+    _, places = np.unique(_cells(sets, blocks), return_inverse=True)
+    all_holders = np.minimum(_in_order(totals), 2**31 - 1).astype(np.int32)[places]
     per_set = np.split(all_holders, offsets_of(list(map(len, sets)))[1:-1])
 
     rows, listed = [], set()
@@ -149,11 +187,11 @@ def _order_block(
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Small numbers compress well once their first, second, third and fourth bytes lie together."""
-    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Small numbers compress well once all their first bytes lie together, and so on."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
     return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
     planes = pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.flatten().view("<i4")
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view("<i8")

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from blockgauge.llm import jaccard
+from blockgauge.llm import jaccard, shingles
 from blockgauge.llm.components import connected_components
 from tests.llm.texts import prose, texts_table, with_clashes, words_of
 from tests.support import assert_same_rows, stored_rows
@@ -71,6 +71,18 @@ def test_any_boundary_matches_brute_force(spark, monkeypatch, percent, width, bo
     assert sorted(found.collect()) == brute_force(rows, percent, width)
 
 
+@pytest.mark.parametrize("most_messages", [3, 512])
+def test_shingles_are_counted_alike_in_one_hop_or_three(spark, monkeypatch, most_messages):
+    monkeypatch.setattr(shingles, "MOST_MESSAGES", most_messages)
+    rows = families(2, 30)
+    sets, _ = sets_and_links(rows, 75, 2)
+    holders = Counter(shingle for found in sets.values() for shingle in found)
+    ordered = shingles.ordered_sets(texts_table(spark, rows), 2, Fraction(0), 2_000).collect()
+    listed = {row.doc_id: row.holders for row in ordered if row.holders is not None}
+    assert len(ordered) == len(rows) and len(listed) > len(rows) / 2
+    assert listed == {n: sorted(holders[s] for s in sets[n] if holders[s] > 1) for n in listed}
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = families(1, 60)
     sets, links = sets_and_links(rows, 75, 3)
