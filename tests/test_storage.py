@@ -38,8 +38,9 @@ def test_published_tables_read_back_unchanged(spark, tmp_path, file_format):
 
 def test_a_failed_publication_keeps_the_earlier_table(spark, tmp_path):
     publish(spark.range(3), str(tmp_path), "table")
+    failing = spark.range(8).selectExpr("1 div (id - 7) AS id").coalesce(1)
     with pytest.raises(PySparkException):
-        publish(spark.range(8).selectExpr("1 div (id - 7) AS id").coalesce(1), str(tmp_path), "table")
+        publish(failing, str(tmp_path), "table")
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
 
