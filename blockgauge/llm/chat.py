@@ -92,7 +92,7 @@ def format_conversations(
 
     A null text or role is empty, and a long text is kept whole. Turns go by ``turn``, null last,
     and ties by role and text. A repeated row is a repeated turn. Rows with a null ``conv_id`` are
-    one conversation.
+    one conversation. Other columns are ignored, and an empty table gives no example.
     """
     encoder = chat_encoder(turns.sparkSession, template, rank_path)
 

@@ -79,7 +79,9 @@ def fingerprint_documents(docs: DataFrame, versions: Sequence[str] = ()) -> Data
     """Add the ``fingerprint`` of ``text``, and compare it with the other texts in ``versions``.
 
     Each such column gives ``<column>_fingerprint`` and its likeness ``near_<column>``. Nothing is
-    shuffled. A null text is an empty one, and two empty texts are alike.
+    shuffled. A null text is an empty one, and two empty texts are alike. A long text is hashed
+    whole, and repeated rows get the same result. Other columns pass through, unless named like a
+    result. An empty table stays empty.
     """
     prints = {"fingerprint": fingerprint("text")}
     prints |= {f"{name}_fingerprint": fingerprint(name) for name in versions}

@@ -57,7 +57,8 @@ def near_duplicate_components(
 
     A null text or one without words has an empty set and links with nothing. Long texts are
     compared whole. Rows that share an id, repeated rows included, are one document with the links
-    of all its texts. A row with a null id links with nothing, and its component is null.
+    of all its texts. A row with a null id links with nothing, and its component is null. Ties
+    between sets go to the smaller id. Other columns are ignored, and an empty table stays empty.
     """
     least = _as_fraction(threshold)
     with _stored_sets(docs, least, width, block_bytes) as sets:
@@ -85,7 +86,7 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep the document with the smallest id of each class, and all rows with a null id.
 
-    Of several rows with a kept id, one with the greatest text stays.
+    Of several rows with a kept id, one with the greatest text stays. All columns pass through.
     """
     docs = without_clashes(docs, ["doc_id", "text"])
     classes = near_duplicate_components(docs, threshold, width)

@@ -67,7 +67,8 @@ def scan_licenses(
     Paths are split at ``/``, ignoring empty and ``.`` parts. A null path inherits nothing. A null
     or empty text has no notice, and a long one is searched whole. A null id stays null, and
     repeated rows give repeated results. Of several licence files in one directory the most similar
-    to a template counts, on a tie the first by path.
+    to a template counts, on a tie the first by path. Other columns are ignored, and an empty table
+    stays empty.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     scanned = materialize(

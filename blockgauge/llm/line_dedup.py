@@ -24,7 +24,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     A null or empty text has no lines and stays as it is, like any text shorter than a window. A
     text of any length is handled whole. Rows equal in id and text are one occurrence and get the
-    same result; different texts under one id are ordered by a hash.
+    same result; different texts under one id are ordered by a hash. Other columns pass through,
+    unless named like a result. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window holds at least one line")

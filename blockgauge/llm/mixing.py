@@ -46,7 +46,8 @@ def mix_sources(
     Null is a source like any other. A null or empty text has size 0 and is not taken, and a long
     one is taken whole or not at all. A null or negative preference counts as 0. The draw depends on
     ``doc_id``, source and size, so rows that tie in these, repeated rows included, share their fate
-    and count as one large document for the bound above.
+    and count as one large document for the bound above. A null id is an id like any other. Other
+    columns pass through, unless named like a result. An empty table stays empty.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be at least 1")

@@ -80,7 +80,8 @@ def pack_documents(
 
     A null text counts as empty and gives the end id alone. A long text is cut at multiples of the
     capacity. A null ``doc_id`` stays null, and a repeated row is packed each time. Ties go by
-    ``doc_id``, ``start`` and tokens, so reruns agree.
+    ``doc_id``, ``start`` and tokens, so reruns agree. Other columns are ignored, and an empty table
+    gives no sequence.
     """
     if rules.capacity < 1 or rules.min_gap < 1:
         raise ValueError("capacity and min_gap must be positive")

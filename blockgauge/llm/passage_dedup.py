@@ -41,6 +41,7 @@ def remove_repeated_passages(
 
     A null or empty text stays as it is, and a long one is handled whole. Rows equal in id, text and
     rank are one occurrence and get the same result; different texts that tie are ordered by a hash.
+    Other columns pass through, unless named like a result. An empty table stays empty.
     """
     if unit not in BREAKS:
         raise ValueError(f"the unit is one of {', '.join(BREAKS)}")

@@ -65,7 +65,8 @@ def judge_quality(
     Returns a row per input row: ``doc_id``, the counts, the verdicts, the measures, the ``band``
     applied and the first ``reason`` for rejection. A null or empty text has no words and fails. A
     null language goes by script, a null id stays null, and repeated rows get the same verdict. A
-    value on the edge of a band is inside it.
+    value on the edge of a band is inside it. A text in which no word begins with a letter has no
+    script, and is rejected. Other columns are ignored, and an empty table stays empty.
     """
     return _judged(docs, model_path, bands).select(
         "doc_id", *BASE, "base_failed", "kept", "reason", "band", "n_tokens", *RULES

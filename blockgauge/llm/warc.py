@@ -68,6 +68,7 @@ def write_archive(
     Null html is an empty payload, and long html is stored whole. A null or empty URL is written as
     ``about:blank``, and characters that no URI may hold are percent-encoded. A null id is the
     smallest. Repeated rows get a record each, and rows that tie for the largest id are responses.
+    Other columns are ignored, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
     root = SharedPath(spark, folder).qualified()
