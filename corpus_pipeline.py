@@ -23,29 +23,45 @@ from blockgauge.storage import staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    Other nulls stay as they are, a long text is judged whole, and repeated rows share a verdict.
+    """
     return drop_low_quality(only(docs, *DOCUMENT_COLUMNS))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated three-line windows and recount ``n_chars``. A text that loses all goes."""
+    """Remove repeated three-line windows and recount ``n_chars``. A text that loses all goes.
+
+    Null and empty texts stay. The smaller id keeps a window, null last; repeated rows all keep it.
+    """
     cleaned = remove_repeated_lines(only(docs, *DOCUMENT_COLUMNS))
     remaining = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id."""
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    A repeated row stays once. Rows with a null id, and texts without words, are in no group.
+    """
     return drop_near_duplicates(only(docs, *DOCUMENT_COLUMNS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document taken twice is two equal rows."""
+    """Bring the sources to their target weights. A document taken twice is two equal rows.
+
+    Null is a source of its own, texts without words are not taken, and repeated rows fare alike.
+    """
     return repeat_copies(mix_sources(only(docs, *DOCUMENT_COLUMNS))).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences. Returns the pieces, with their place and their tokens."""
+    """Pack every row into sequences. Returns the pieces, with their place and their tokens.
+
+    A null or empty text gives the end token alone, a long one is cut, and a repeated row is packed
+    each time.
+    """
     return piece_manifest(pack_documents(docs), with_ids=True)
 
 
