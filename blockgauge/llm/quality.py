@@ -17,8 +17,9 @@ from blockgauge.llm.rows import ROW_KEY, attach, only, row_key, without_clashes
 from blockgauge.llm.tables import read_documents
 from blockgauge.llm.text_measures import MEASURES, TextMeter
 from blockgauge.llm.vocabularies import once_per_worker, vocabulary_path
-from blockgauge.llm.words import readable, small_batches
+from blockgauge.llm.words import SMALL_BATCHES, readable, small_batches
 from blockgauge.operators.joins import join_many_to_one
+from blockgauge.session import using_settings
 from blockgauge.storage import materialize
 
 # A text fails the base rules with fewer words, or with a larger percentage of them repeated.
@@ -133,7 +134,8 @@ def _band_names() -> list[Column]:
 
 
 def _judged(docs: DataFrame, model_path: str | None, bands: DataFrame | None) -> DataFrame:
-    rows = materialize(measure_texts(docs, model_path))
+    with using_settings(docs.sparkSession, SMALL_BATCHES):
+        rows = materialize(measure_texts(docs, model_path))
     bands = materialize(fertility_bands(rows) if bands is None else bands)
     n_bands = bands.count()
     for level, name in zip(("of_language", "of_script"), _band_names()):

@@ -2,20 +2,21 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from blockgauge.llm.words import Words, offsets_of
+from blockgauge.llm.words import Words, hashes_of, offsets_of
 
 T = TypeVar("T")
 
-# Words whose tokens a worker remembers, at about 150 bytes each, and the longest such word.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
+# The memory in which a worker keeps words and their tokens, and the slots by which it finds them.
+REMEMBERED_BYTES, SLOTS = 24 << 20, 1 << 22
 
 # Words that a tokenizer is given in one call.
 WORDS_PER_CALL = 2_000
@@ -40,30 +41,43 @@ def once_per_worker(spark: SparkSession, path: str, load: Callable[[bytes], T])
 
 
 class WordEncoder:
-    """Encodes texts word by word, asking the tokenizer only about words it has not met yet."""
+    """Encodes texts word by word, asking the tokenizer only about words it does not remember.
+
+    Words are remembered in flat arrays, the first to come keeping its slot: those are mostly the
+    common ones. A dictionary of as many would take five times the memory.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        # An empty slot points to the first entry, which is the empty word.
+        self._slots = np.zeros(SLOTS, np.int32)
+        self._words, self._tokens = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all the texts end to end, and the bounds of each text among them."""
-        distinct = words.distinct.to_numpy(False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
-                encoded[place] = ids
-        _, offsets, data = pa.array(encoded, pa.large_binary()).take(words.ids).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
-        return np.frombuffer(data or b"", np.uint32, bounds[-1]), bounds
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        tokens = self._encode_words(words)
-        joined = np.fromiter(chain.from_iterable(tokens), np.uint32).tobytes()
-        bounds = (4 * offsets_of(list(map(len, tokens)))).tolist()
-        encoded = [joined[start:end] for start, end in pairwise(bounds)]
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update(p for p in zip(words, encoded) if len(p[0]) <= REMEMBERED_LENGTH)
-        return encoded
+        distinct = words.distinct.cast(pa.string())
+        slots = (hashes_of(distinct) % np.uint64(SLOTS)).view(np.int64)
+        entries = self._slots[slots]
+        is_known = pc.equal(self._words.take(entries), distinct).to_numpy(False)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        learned = self._learn(distinct.take(new), slots[new])
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(distinct))
+        tokens = pa.concat_arrays([self._tokens.take(entries[known]), learned])
+        in_order = tokens.take(places[words.ids])
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.bounds].astype(int)
+
+    def _learn(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        parts = [self._tokens[:0]]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(first, WORDS_PER_CALL).to_numpy(False)
+            encoded = self._encode_words(some.tolist())
+            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            parts.append(pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))), ids))
+        tokens = pa.concat_arrays(parts)
+        if sum(a.nbytes for a in (self._words, self._tokens, words, tokens)) <= REMEMBERED_BYTES:
+            free = np.flatnonzero(self._slots[slots] == 0)
+            self._slots[slots[free]] = len(self._words) + np.arange(len(free))
+            self._words = pa.concat_arrays([self._words, words.take(free)])
+            self._tokens = pa.concat_arrays([self._tokens, tokens.take(free)])
+        return tokens

@@ -21,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Text that a Python task works on at once. Its arrays take about twenty times as much memory.
 BATCH_BYTES = 2 << 20
 
+# Spark's own batches are 32 times as large, and both it and Python hold several outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+
 # What a row is taken to weigh beyond its text, so that empty texts fill batches and groups too.
 ROW_BYTES = 100
 
@@ -50,9 +53,12 @@ def small_batches(
     """The same rows in batches of about ``BATCH_BYTES``. No text is cut."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy() + ROW_BYTES)
-        _, firsts = np.unique(starts[:-1] // BATCH_BYTES, return_index=True)
+        parts = round(starts[-1] / BATCH_BYTES)
+        _, firsts = np.unique(starts[:-1] * parts // starts[-1], return_index=True)
         for first, end in pairwise([*firsts.tolist(), len(batch)]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and would otherwise keep the most memory they ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -18,6 +18,8 @@ from blockgauge.llm.packing import pack_documents, piece_manifest
 from blockgauge.llm.quality import drop_low_quality
 from blockgauge.llm.rows import only
 from blockgauge.llm.tables import DOCUMENT_COLUMNS, read_documents
+from blockgauge.llm.words import SMALL_BATCHES
+from blockgauge.session import using_settings
 from blockgauge.sources.tables import publish
 from blockgauge.storage import staged
 
@@ -60,8 +62,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences. Returns the pieces, with their place and their tokens.
 
     A null or empty text gives the end token alone, a long one is cut, and a repeated row is packed
-    each time.
+    each time. The result is lazy, so the session is left with the small batches that it needs.
     """
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
     return piece_manifest(pack_documents(docs), with_ids=True)
 
 
@@ -82,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    with ExitStack() as tables:
+    with using_settings(spark, SMALL_BATCHES), ExitStack() as tables:
         for _, stage in earlier:
             with tables.pop_all():
                 docs = tables.enter_context(staged(stage(spark, docs, sf_dir)))
