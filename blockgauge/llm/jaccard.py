@@ -35,7 +35,7 @@ from blockgauge.storage import materialize, staged
 # Comparisons per list member that cost as much as a round of pivots. Longer lists get such rounds.
 ROUND_COST = 8
 
-# A list is scanned in tiles of about so many members on either side.
+# A list is scanned in tiles of about so many members.
 TILE = 1_000
 
 POSTING = ["signature", "weight", "doc_id", "size", "reach", "scans"]
@@ -79,7 +79,8 @@ def similar_pairs(
     least = _as_fraction(threshold)
     with _stored_sets(docs, least, width, BLOCK_BYTES) as sets:
         copies, members = _indexed(sets, least, boundary)
-        links = _verified(_scanned(materialize(_open_lists(members)), least), sets, least)
+        members = materialize(_open_lists(members))
+        links = _verified(_scanned(members, _probes(members, least), least), sets, least)
         return materialize(links.union(copies.withColumn("similarity", F.lit(1.0))).distinct())
 
 
@@ -177,14 +178,15 @@ def _labels(sets: DataFrame, least: Fraction, boundary: int | None) -> DataFrame
             links = labels.toDF("a", "b")
             still_open = _open_lists(_labelled(members.select(*POSTING), labels))
             members = tables.enter_context(staged(still_open))
-            remaining, work = members.select(F.count("*"), F.sum("outsiders")).first()
-            if not remaining:
+            if not (remaining := members.count()):
                 return labels
+            probes = _probes(members, least)
+            work = probes.select(F.sum("length")).first()[0] or 0
             if work <= ROUND_COST * remaining or (work_before and work > 0.9 * work_before):
                 break
             chance = F.shiftrightunsigned(F.xxhash64("doc_id", "signature", F.lit(seed)), 1)
             pivot_order, work_before = F.when(F.col("is_outsider"), -chance).otherwise(1), work
-        return connect(links, _scanned(members, least))
+        return connect(links, _scanned(members, probes, least))
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def _postings(prefixes: DataFrame, boundary: int, least: Fraction) -> DataFrame:
     """
     is_large = F.col("size") >= boundary
     shingles = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).withColumn(
-        "reach", F.expr("least(size, size - skipped - place + 1)")
+        "reach", F.expr("size - skipped - greatest(place - 1, 0)")
     )
     singles = shingles.where(F.col("size") * least.denominator >= boundary * least.numerator)
     singles = singles.withColumns(
@@ -274,35 +276,47 @@ def _open_lists(members: DataFrame) -> DataFrame:
     parts = members.groupBy("signature", "component").count()
     lists = parts.groupBy("signature").agg(
         F.sum("count").alias("length"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.count("*").alias("classes"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
-    lists = lists.where("outsiders > 0").withColumn("n", F.col("length"))
-    joined = join_frequent_first(members, lists, ["signature"], "n", FREQUENT_KEYS)
+    lists = lists.where("classes > 1").drop("classes")
+    joined = join_frequent_first(members, lists, ["signature"], "length", FREQUENT_KEYS)
     return joined.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
 
 
-def _scanned(members: DataFrame, least: Fraction) -> DataFrame:
-    """The unconnected pairs that share two shingles: outsiders scan their lists, tile by tile."""
+def _probes(members: DataFrame, least: Fraction) -> DataFrame:
+    """What is left to scan: each outsider, with every ``size`` in its list that it could match.
 
-    def tiled(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-        placed = rows.select(
-            "signature",
-            F.struct(_member().alias("member"), "is_outsider", "weight").alias(name),
-            F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(own) / TILE)).alias(f"{own}_tile"),
-            F.sequence(F.lit(0), F.ceil(F.col(across) / TILE) - 1).alias("tiles"),
-        )
-        return placed.withColumn(f"{across}_tile", F.explode("tiles")).drop("tiles")
+    The ``length`` members of that size are ruled in or out together, so that the many copies which
+    are edited too much for a link are never compared one by one.
+    """
+    sizes = members.groupBy("signature", "size")
+    sizes = materialize(sizes.agg(F.max("reach").alias("reach"), F.count("*").alias("length")))
+    outsiders = members.where("is_outsider").select("signature", _member().alias("one"))
+    reach, both_sizes = F.least("one.reach", "reach"), F.col("one.size") + F.col("size")
+    offered = join_many_to_one(outsiders, sizes, ["signature"], ["one"])
+    return materialize(offered.where(_is_enough(reach, both_sizes, least)).drop("reach"))
 
-    outsiders = tiled(members.where("is_outsider"), "one", "outsiders", "length")
-    everyone = tiled(members, "other", "length", "outsiders")
-    one, other = F.col("one.member"), F.col("other.member")
+
+def _scanned(members: DataFrame, probes: DataFrame, least: Fraction) -> DataFrame:
+    """The unconnected pairs that share two shingles: outsiders scan their lists, tile by tile."""
+    part, tiles = ["signature", "size"], F.ceil(F.col("length") / TILE)
+    probed = probes.select(*part, "length", tiles.alias("tiles")).distinct()
+    listed = join_frequent_first(members, probed, part, "length", FREQUENT_KEYS).select(
+        *part,
+        "weight",
+        "is_outsider",
+        _member().alias("other"),
+        F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile"),
+    )
+    one, other = F.col("one"), F.col("other")
     ids = one["doc_id"], other["doc_id"]
     return (
-        outsiders.join(everyone, ["signature", "outsiders_tile", "length_tile"])
-        .where(_may_link(one, other, least) & (~F.col("other.is_outsider") | (ids[0] < ids[1])))
+        probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(listed, [*part, "tile"])
+        .where(_may_link(one, other, least) & (~F.col("is_outsider") | (ids[0] < ids[1])))
         .groupBy(F.greatest(*ids).alias("a"), F.least(*ids).alias("b"))
-        .agg(F.sum("one.weight").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
         .where("shared >= 2")
         .drop("shared")
     )
