@@ -19,15 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.llm.components import connected_components
-from blockgauge.llm.rows import FREQUENT_KEYS, RELEASE_SHUFFLES, only, without_clashes
+from blockgauge.llm.rows import RELEASE_SHUFFLES, join_counted, only, without_clashes
 from blockgauge.llm.shingles import BLOCK_BYTES, ordered_sets
 from blockgauge.llm.tables import read_documents
-from blockgauge.operators.joins import (
-    BROADCAST_ROWS,
-    broadcast_if_small,
-    join_frequent_first,
-    join_many_to_one,
-)
+from blockgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_many_to_one
 from blockgauge.operators.selection import latest_per_key
 from blockgauge.session import using_settings
 from blockgauge.storage import materialize, staged
@@ -193,7 +188,7 @@ def _copies(sets: DataFrame) -> DataFrame:
     """The documents whose set a smaller id has too, with the smallest as their ``original``."""
     known = sets.where("size > 0 AND doc_id IS NOT NULL").select("digest", "doc_id")
     groups = known.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    grouped = join_frequent_first(known, groups.where("n > 1"), ["digest"], "n", FREQUENT_KEYS)
+    grouped = join_counted(known, groups.where("n > 1"), ["digest"], "n", "doc_id")
     return grouped.where("doc_id != original")
 
 
@@ -255,7 +250,7 @@ def _with_pivots(members: DataFrame, order: Column) -> DataFrame:
     first = F.min(F.struct(~F.col("scans"), order, _member().alias("pivot")))
     lists = members.groupBy("signature").agg(first["pivot"].alias("pivot"), F.count("*").alias("n"))
     members, pivots = members.select(*POSTING, "component"), lists.where("n > 1 AND pivot.scans")
-    return join_frequent_first(members, pivots, ["signature"], "n", FREQUENT_KEYS)
+    return join_counted(members, pivots, ["signature"], "n", "doc_id")
 
 
 def _met(members: DataFrame, least: Fraction) -> DataFrame:
@@ -280,7 +275,7 @@ def _open_lists(members: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
     lists = lists.where("classes > 1").drop("classes")
-    joined = join_frequent_first(members, lists, ["signature"], "length", FREQUENT_KEYS)
+    joined = join_counted(members, lists, ["signature"], "length", "doc_id")
     return joined.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
 
 
@@ -302,7 +297,7 @@ def _scanned(members: DataFrame, probes: DataFrame, least: Fraction) -> DataFram
     """The unconnected pairs that share two shingles: outsiders scan their lists, tile by tile."""
     part, tiles = ["signature", "size"], F.ceil(F.col("length") / TILE)
     probed = probes.select(*part, "length", tiles.alias("tiles")).distinct()
-    listed = join_frequent_first(members, probed, part, "length", FREQUENT_KEYS).select(
+    listed = join_counted(members, probed, part, "length", "doc_id").select(
         *part,
         "weight",
         "is_outsider",

@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from blockgauge.llm.license_matching import CUE, LicenseMatcher
 from blockgauge.llm.license_templates import TEMPLATES
-from blockgauge.llm.rows import FREQUENT_KEYS, only
+from blockgauge.llm.rows import join_counted, only
 from blockgauge.llm.words import readable
-from blockgauge.operators.joins import join_frequent_first, join_many_to_one
+from blockgauge.operators.joins import join_many_to_one
 from blockgauge.storage import materialize
 
 Templates = Mapping[str, Sequence[str]]
@@ -115,5 +115,5 @@ def _governing(scanned: DataFrame) -> DataFrame:
     )
     ancestors = materialize(ancestors)
     counted = declared.join(ancestors.groupBy("ancestor").count(), "ancestor")
-    candidates = join_frequent_first(ancestors, counted, ["ancestor"], "count", FREQUENT_KEYS)
+    candidates = join_counted(ancestors, counted, ["ancestor"], "count", "directory")
     return candidates.groupBy("directory").agg(F.max_by("above", F.size("ancestor")).alias("above"))

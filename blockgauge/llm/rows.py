@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from blockgauge.operators.joins import BROADCAST_ROWS
+from blockgauge.operators.joins import BROADCAST_ROWS, HOT_KEYS
 from blockgauge.session import shuffle_tasks, using_settings
 from blockgauge.storage import materialize
 
@@ -14,9 +14,8 @@ ROW_KEY = ["_id", "_variant"]
 
 LAST_ID = 2**63 - 1
 
-# So many of a join's most frequent keys are broadcast. No other can hold a larger share of the rows
-# than one in so many.
-FREQUENT_KEYS = 50_000
+# A join key with more rows than this is hot.
+KEY_ROWS = 500
 
 # For steps that store their result, whose shuffle files can go as soon as they end.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -55,6 +54,25 @@ def numbered_groups(df: DataFrame, number: str, groups: int) -> GroupedData:
     return df.repartitionById(min(groups, shuffle_tasks(df.sparkSession)), number).groupBy(number)
 
 
+def join_counted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], count: str, spread: str
+) -> DataFrame:
+    """Inner-join facts with a table of unique keys that has the ``count`` of each key's facts.
+
+    The hottest keys are salted by the column ``spread``. No other can hold more than a thousandth
+    of the facts, and as both sides are plain shuffles, adaptive execution can split those.
+    """
+    table, key = materialize(table), F.xxhash64(*keys)
+    hot = table.where(F.col(count) > KEY_ROWS).select(count, key).orderBy(F.desc(count))
+    if not (hottest := hot.take(HOT_KEYS)):
+        return facts.join(table.drop(count), list(keys))
+    most = min(4 * hottest[0][count] // KEY_ROWS, 4 * shuffle_tasks(facts.sparkSession))
+    salts = F.when(key.isin([digest for _, digest in hottest]), most).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.drop(count), [*keys, "_salt"]).drop("_salt")
+
+
 def row_key(content: Sequence[str] = ("text",)) -> list[Column]:
     """What tells rows apart even where ids are null or repeated. Equal rows have equal keys."""
     return [part.alias(name) for part, name in zip(_key_parts(F.col, content), ROW_KEY)]

@@ -65,6 +65,7 @@ def families(seed, vocabulary):
 )
 def test_any_boundary_matches_brute_force(spark, monkeypatch, percent, width, boundary, vocabulary):
     monkeypatch.setattr(jaccard, "TILE", 4)
+    monkeypatch.setattr("blockgauge.llm.rows.KEY_ROWS", 10)
     rows = families(percent + width, vocabulary)
     docs = texts_table(spark, rows)
     found = jaccard.near_duplicate_components(docs, percent / 100, width, boundary, 8_000)
