@@ -8,7 +8,10 @@ The parsers also turn down valid JSON beyond certain sizes and, unless the sessi
 repeated keys. Only such lines are parsed a second time, in Python.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,7 @@ from blockgauge.schemas import DOUBLE, LONG, TEXT, struct
 from blockgauge.sources.inference import gather_fields, table_schema
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.json_text import conform, load
+from blockgauge.storage import materialize, staged
 
 PARSE = """try_parse_json(concat('[', body, ',{"blockgauge_seal":', xxhash64(body), '}]'))"""
 
@@ -34,6 +38,7 @@ IS_OBJECT = f"({IS_JSON} AND {DOCUMENT.fits(StructType())})"
 # of 50,000 characters and far longer texts, at 1,000 levels and at numbers of 1,000 digits.
 MAY_BE_JSON = """(octet_length(body) > 50000 OR regexp_count(body, '[{\\\\[]') > 900
     OR body RLIKE '[0-9]{300}' OR json_object_keys(body) IS NOT NULL)"""
+IS_DOUBTFUL = f"(reason <=> 'invalid_json' AND {MAY_BE_JSON})"
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -42,6 +47,23 @@ STRICT_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class _Export(Intake):
+    """Records that, once stored, need Python only if they hold a doubtful line."""
+
+    first_pass: DataFrame
+    parse_again: Callable[[DataFrame], DataFrame]
+
+    @contextmanager
+    def staged(self) -> Iterator[Intake]:
+        with staged(self.first_pass) as records:
+            doubtful = records.where(IS_DOUBTFUL)
+            if not doubtful.isEmpty():
+                settled = materialize(self.parse_again(doubtful))
+                records = records.where(f"NOT {IS_DOUBTFUL}").union(settled)
+            yield Intake(records, self.position, self.collections)
+
+
 def read_export(
     lines: DataFrame, schemas: Mapping[str, StructType], inferred: bool = False
 ) -> Intake:
@@ -71,10 +93,10 @@ def read_export(
         .withColumns(dict.fromkeys(schemas, F.lit(None)) | fitting)
         .selectExpr("*", f"{fits} AS fits", f"if(fits, null, {PARSE}) AS parsed")
         .selectExpr("line_id", "collection", reason, "body", *documents)
+        .withColumn("body", _rejected_body())
     )
-    records = _parsed_again(records, schemas, inferred)
-    records = records.withColumn("body", F.expr("if(reason IS NULL, null, body)"))
-    return Intake(records, ("line_id",), tuple(schemas))
+    parse_again = partial(_parsed_again, schemas=schemas, inferred=inferred)
+    return _Export(parse_again(records), ("line_id",), tuple(schemas), records, parse_again)
 
 
 def document_shapes(lines: DataFrame, collections: Sequence[str]) -> DataFrame:
@@ -142,11 +164,15 @@ def _parsed_again(
         outcomes = [line and judge(**line) for line in lines.to_pylist()]
         return pa.array(outcomes, to_arrow_type(outcome))
 
-    is_doubtful = F.expr(f"reason <=> 'invalid_json' AND {MAY_BE_JSON}")
-    doubtful, again = F.when(is_doubtful, F.struct("collection", "body")), F.col("_again")
+    doubtful, again = F.when(F.expr(IS_DOUBTFUL), F.struct("collection", "body")), F.col("_again")
     revised = {name: F.coalesce(quote_name(name), again["documents"][name]) for name in schemas}
     revised["reason"] = F.when(again.isNull(), F.col("reason")).otherwise(again["reason"])
-    return records.withColumn("_again", parse_again(doubtful)).withColumns(revised).drop("_again")
+    records = records.withColumn("_again", parse_again(doubtful)).withColumns(revised)
+    return records.drop("_again").withColumn("body", _rejected_body())
+
+
+def _rejected_body() -> Column:
+    return F.expr("if(reason IS NULL, null, body)")
 
 
 def _reason(keyed: Mapping[str, StructType]) -> str:

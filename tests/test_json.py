@@ -247,6 +247,16 @@ def test_valid_lines_beyond_the_limits_of_the_parser_are_kept(spark):
     assert drift.where("path = 'gone'").first().documents == 5
 
 
+def test_a_very_large_line_replaces_the_older_version(spark, tmp_path):
+    newer = {"_id": 1, "UV": {"count": 2}, "log": "x" * 21_000_000}
+    lines = [
+        {"line_id": n, "collection": "reports", "body": json.dumps(document)}
+        for n, document in enumerate([{"_id": 1, "UV": {"count": 1}}, newer])
+    ]
+    reports = json_ingest.conform_reports(spark, write_tables(tmp_path, json_export=lines))
+    assert reports.select("line_id", "uv_count").collect() == [(1, 2)]
+
+
 def test_a_text_of_any_depth_survives_loading_and_dumping():
     text = nested(20_000, f'["]}}\\"",{{}},{nested(900)},{"7" * 30},null,{{"é":1.5,"b":[]}}]')
     assert json_text.dump(json_text.load(text)) == text
