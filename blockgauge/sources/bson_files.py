@@ -176,7 +176,6 @@ def _option(options: Options, name: str) -> int:
 
 
 def _write(documents: DataFrame, folder: str, options: Options = None) -> None:
-    """Files are named by partition, so that a repeated task replaces what it wrote before."""
     schema, file_bytes = documents.schema, _option(options, "file_bytes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> NamedBytes:

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from blockgauge.storage import SharedPath
+from blockgauge.operators.batches import flat_map_rows
+from blockgauge.storage import SharedPath, materialize
 
 # Hadoop's names for file systems that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -44,10 +45,7 @@ def read_range(path: str, start: int, stop: int) -> bytes:
 
 
 def write_file(path: str, pieces: Iterable[bytes]) -> None:
-    """Write a file under a hidden name and rename it when it is whole.
-
-    A lost or repeated task therefore leaves neither a partial nor a second file.
-    """
+    """Write a file under a hidden name and rename it when it is whole."""
     files, location = _open(path)
     parent = posixpath.dirname(location)
     unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
@@ -60,28 +58,44 @@ def write_file(path: str, pieces: Iterable[bytes]) -> None:
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the binary ``content`` of each row to the file ``folder/name``."""
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
-        for batch in batches:
-            yield from zip(batch["name"].to_pylist(), batch["content"].fill_null(b"").to_pylist())
-
-    write_partitions(files.select("name", "content"), folder, contents)
+    root = _made(files.sparkSession, folder)
+    named = files.select("name", "content")
+    _for_each(named, lambda file: write_file(f"{root}/{file['name']}", [file["content"] or b""]))
 
 
 def write_partitions(
     df: DataFrame, folder: str, encode: Callable[[Iterator[pa.RecordBatch]], NamedBytes]
 ) -> None:
-    """Have each task write the pieces that ``encode`` makes of its rows, joined by file name."""
-    target_folder = SharedPath(df.sparkSession, folder)
-    target_folder.make_folder()
-    root = target_folder.qualified()
+    """Have each task write the pieces that ``encode`` makes of its rows, joined by file name.
+
+    The worker of a failed task may outlive the next attempt, and take the loss of its input for the
+    end. So files stay hidden until Spark has accepted the attempt that wrote them.
+    """
+    root = _made(df.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, pieces in groupby(encode(batches), key=itemgetter(0)):
-            write_file(f"{root}/{name}", (piece for _, piece in pieces))
-            yield pa.record_batch({"name": [name]})
+            hidden = f".{uuid.uuid4().hex}.unaccepted"
+            write_file(f"{root}/{hidden}", (piece for _, piece in pieces))
+            yield pa.record_batch({"name": [name], "hidden": [hidden]})
+
+    def reveal(file: dict) -> None:
+        files, location = _open(root)
+        if not files.get_file_info(f"{location}/{file['name']}").is_file:
+            files.move(f"{location}/{file['hidden']}", f"{location}/{file['name']}")
+
+    _for_each(materialize(df.mapInArrow(write, "name string, hidden string")), reveal)
+
+
+def _made(spark: SparkSession, folder: str) -> str:
+    path = SharedPath(spark, folder)
+    path.make_folder()
+    return path.qualified()
+
 
-    df.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+def _for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
+    done = flat_map_rows(rows, lambda row: action(row) or (), rows.schema)
+    done.write.format("noop").mode("append").save()
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
