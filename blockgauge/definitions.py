@@ -10,10 +10,11 @@ from importlib.resources import files
 
 def sql_definition(job: Callable) -> str | None:
     """The job's result as one query over the tables of a data folder, if SQL can state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package:
         return None
-    return with_includes(statement.read_text())
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
+    return with_includes(statement.read_text()) if statement.is_file() else None
 
 
 def with_includes(text: str) -> str:
