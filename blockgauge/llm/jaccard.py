@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.llm.components import connected_components
-from blockgauge.llm.rows import RELEASE_SHUFFLES, join_counted, only, without_clashes
+from blockgauge.llm.rows import join_counted, only, without_clashes
 from blockgauge.llm.shingles import BLOCK_BYTES, ordered_sets
 from blockgauge.llm.tables import read_documents
 from blockgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_many_to_one
@@ -33,6 +33,9 @@ ROUND_COST = 8
 # A list is scanned in tiles of about so many members.
 TILE = 1_000
 
+# A step that writes a table can release its shuffle files as soon as it ends.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 POSTING = ["signature", "weight", "doc_id", "size", "reach", "scans"]
 
 

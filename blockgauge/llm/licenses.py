@@ -102,7 +102,7 @@ def scan_licenses(
 def _governing(scanned: DataFrame) -> DataFrame:
     """For each directory, the nearest licence file ``above`` or in it.
 
-    Directories, not files, are joined with their ancestors, and much-shared ones are broadcast.
+    Directories, not files, are joined with their ancestors, and much-shared ones are salted.
     """
     file = F.struct("path", "notice")
     preference = F.struct(-F.zeroifnull("notice.similarity"), file)
