@@ -28,6 +28,9 @@ Options = Mapping[str, str] | None
 CONNECTOR = "mongodb"
 CONNECTOR_UPSERT = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
 
+# New integer ids count down into one of the 4,096 blocks of this size that holds no id yet.
+ID_BLOCK_BITS = 52
+
 
 class MissingCollectionError(LookupError):
     """The database has no collection of that name."""
@@ -82,7 +85,7 @@ def upsert_documents(
 
     Of documents with one key the last by the fields ``order`` is saved; without an order, a
     repeated key raises before anything is written. A document with a null key gets a new ``_id``:
-    a UUID among texts, and among integers a negative one below all that are in use.
+    a UUID among texts, and among integers one below those in use, negative where there is room.
     """
     collection, documents = _open(rows.sparkSession, address, options), keyed_documents(rows, key)
     counts = documents.groupBy("_id").count()
@@ -105,8 +108,13 @@ def _new_id(collection: "_ServerCollection | _FolderCollection", keyed: DataFram
     if not isinstance(ids.schema[0].dataType, IntegralType):
         return F.uuid()
     in_use = ids.union(collection.read(ids.schema)) if collection.exists() else ids
-    lowest = min(in_use.select(F.min("_id")).first()[0] or 0, 0)
-    return lowest - 1 - F.monotonically_increasing_id()
+    block = F.shiftright(F.col("_id").cast("long"), ID_BLOCK_BITS)
+    lowest = dict(in_use.dropna().groupBy(block).agg(F.min("_id")).collect()) | {0: 0}
+    first_block = -(2**63) >> ID_BLOCK_BITS
+    with_room = [low for n, low in lowest.items() if n > first_block and n - 1 not in lowest]
+    if not with_room:
+        raise ValueError("the keys leave no run of unused integers for documents without one")
+    return min(with_room) - 1 - F.monotonically_increasing_id()
 
 
 class _ServerCollection:
