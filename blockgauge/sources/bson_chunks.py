@@ -25,8 +25,8 @@ from blockgauge.schemas import LONG, TEXT, struct
 from blockgauge.sources.bson_decode import DocumentBatch
 from blockgauge.sources.bson_format import frames
 from blockgauge.sources.bson_values import SIZES
-from blockgauge.sources.files import list_files, read_range
-from blockgauge.storage import SharedPath, materialize
+from blockgauge.sources.files import find_files, read_range
+from blockgauge.storage import materialize
 
 # The bytes that one task takes of a file, and those that are decoded or searched at once.
 CHUNK_BYTES, BATCH_BYTES = 64 * 2**20, 2**20
@@ -52,12 +52,7 @@ def file_chunks(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES
 
     Each says where its bytes are: in ``path``, whose ``file_id`` is its name if that is a number.
     """
-    matches = [match for path in paths for match in SharedPath(spark, path).matches()]
-    if not matches:
-        raise FileNotFoundError(f"there is no {' or '.join(paths)}")
-    sizes = {}
-    for path in matches:
-        sizes |= list_files(spark, path, ".bson")
+    sizes = find_files(spark, paths, ".bson")
     listing = {"path": list(sizes), "size": list(sizes.values())}
     files = spark.createDataFrame(
         pa.table(listing, pa.schema({"path": pa.string(), "size": pa.int64()}))

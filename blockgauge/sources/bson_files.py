@@ -8,9 +8,11 @@ Readers and writers take ``options``: ``split_bytes`` is how much of a file one
 """
 
 import posixpath
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,7 +28,7 @@ from blockgauge.sources.bson_chunks import CHUNK_BYTES, file_chunks, file_column
 from blockgauge.sources.bson_decode import MISSING
 from blockgauge.sources.bson_encode import encode_batch
 from blockgauge.sources.bson_schema import infer_bson_schema
-from blockgauge.sources.files import NamedBytes, write_files, write_partitions
+from blockgauge.sources.files import NamedBytes, read_range, write_files, write_partitions
 from blockgauge.sources.intake import Intake
 from blockgauge.sources.pairs import keyed_documents
 from blockgauge.sources.tables import concurrently
@@ -108,12 +110,24 @@ def decode_chunks(
     return chunks.mapInArrow(decode, result)
 
 
+def read_records(
+    spark: SparkSession,
+    patterns: Collection[str],
+    schema: StructType,
+    options: Options = None,
+    whole: bool = False,
+) -> DataFrame:
+    """The decoded records, sound or not, of the files that paths or patterns name."""
+    chunks = file_chunks(spark, *patterns, chunk_bytes=_option(options, "split_bytes"))
+    return decode_chunks(chunks, schema, whole).where("byte_length > 0")
+
+
 def dumped_records(
     spark: SparkSession, dump_dir: str, collection: str, schema: StructType
 ) -> DataFrame:
     """The decoded records of one collection of a dump. Raises if the dump lacks the collection."""
-    chunks = file_chunks(spark, f"{dump_dir}/{collection}", f"{dump_dir}/{collection}.bson")
-    return decode_chunks(chunks, schema).where("byte_length > 0")
+    folder = f"{dump_dir}/{collection}"
+    return read_records(spark, [folder, f"{folder}.bson"], schema)
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schemas: Mapping[str, StructType]) -> Intake:
@@ -155,6 +169,35 @@ def write_dump(spark: SparkSession, collections: Mapping[str, DataFrame], dump_d
         concurrently(spark, steps)
 
 
+def copy_to_dump(
+    places: DataFrame, dump_dir: str, collections: Collection[str] = (), options: Options = None
+) -> None:
+    """Copy documents byte for byte into a new dump, which appears only when it is whole.
+
+    ``places`` has each one's ``collection``, ``path``, ``byte_offset`` and ``byte_length``, and is
+    read twice. Only these rows are shuffled: tasks fetch the bytes, one range of a file at a time.
+    The named ``collections`` get a folder even if they have no document.
+    """
+    spark = places.sparkSession
+    split_bytes, file_bytes = _option(options, "split_bytes"), _option(options, "file_bytes")
+    total = places.select(F.sum("byte_length")).first()[0] or 0
+    tasks = max(total // split_bytes + 1, spark.sparkContext.defaultParallelism)
+    ranges = places.selectExpr(
+        "collection", "path", f"byte_offset div {split_bytes} AS part", "byte_offset", "byte_length"
+    )
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
+        for collection, own in groupby(rows_of(batches), itemgetter("collection")):
+            for name, document in _in_files(_fetched(own), file_bytes):
+                yield f"{collection}/{name}", document
+
+    with _whole_or_nothing(spark, dump_dir) as unfinished:
+        for collection in collections:
+            SharedPath(spark, f"{unfinished}/{collection}").make_folder()
+        dealt = ranges.repartition(tasks, "path", "part").sortWithinPartitions(*ranges.columns)
+        write_partitions(dealt, unfinished, copy)
+
+
 @contextmanager
 def unpacked_dump(archive: DataFrame, collections: Collection[str]) -> Iterator[str]:
     """A table of ``file_id``, ``collection`` and ``content`` as a dump that lasts for the block."""
@@ -179,17 +222,30 @@ def _write(documents: DataFrame, folder: str, options: Options = None) -> None:
     schema, file_bytes = documents.schema, _option(options, "file_bytes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> NamedBytes:
-        partition, number, size = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
-            encoded = encode_batch(batch, schema)
-            yield f"part-{partition:05d}-{number:05d}.bson", encoded
-            size += len(encoded)
-            if size >= file_bytes:
-                number, size = number + 1, 0
+        return _in_files((encode_batch(batch, schema) for batch in batches), file_bytes)
 
     write_partitions(documents, folder, encode)
 
 
+def _in_files(pieces: Iterable[bytes], file_bytes: int) -> NamedBytes:
+    """Name the file of each of a task's pieces."""
+    partition, number, size = TaskContext.get().partitionId(), 0, 0
+    for piece in pieces:
+        yield f"part-{partition:05d}-{number:05d}.bson", piece
+        size += len(piece)
+        if size >= file_bytes:
+            number, size = number + 1, 0
+
+
+def _fetched(places: Iterable[dict]) -> Iterator[bytes]:
+    """The documents at sorted places, with one read per part of a file."""
+    for (path, _), part in groupby(places, itemgetter("path", "part")):
+        spans = [(row["byte_offset"], row["byte_offset"] + row["byte_length"]) for row in part]
+        base = spans[0][0]
+        data = read_range(path, base, spans[-1][1])
+        yield from (data[start - base : stop - base] for start, stop in spans)
+
+
 @contextmanager
 def _whole_or_nothing(spark: SparkSession, folder: str) -> Iterator[str]:
     """A hidden folder to write to, which takes the name ``folder`` if the block succeeds."""

@@ -6,7 +6,7 @@ Spark has no writer for binary files and cannot read part of one, so tasks use A
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -38,6 +38,24 @@ def list_files(spark: SparkSession, path: str, suffix: str) -> dict[str, int]:
     }
 
 
+def find_files(spark: SparkSession, patterns: Sequence[str], suffix: str) -> dict[str, int]:
+    """The sizes of the files that paths or patterns name, themselves or by their folder.
+
+    Raises if nothing matches. ``folder/*<suffix>`` takes one listing per folder, and an empty
+    folder is no error.
+    """
+    sizes, matched = {}, False
+    for pattern in patterns:
+        folders = pattern.removesuffix(f"/*{suffix}")
+        for match in SharedPath(spark, folders).matches():
+            listed, matched = list_files(spark, match, suffix), True
+            if folders == pattern or match not in listed:
+                sizes |= listed
+    if not matched:
+        raise FileNotFoundError(f"there is no {' or '.join(patterns)}")
+    return sizes
+
+
 def read_range(path: str, start: int, stop: int) -> bytes:
     files, location = _open(path)
     with files.open_input_file(location) as file:
@@ -81,8 +99,10 @@ def write_partitions(
 
     def reveal(file: dict) -> None:
         files, location = _open(root)
-        if not files.get_file_info(f"{location}/{file['name']}").is_file:
-            files.move(f"{location}/{file['hidden']}", f"{location}/{file['name']}")
+        target = f"{location}/{file['name']}"
+        if not files.get_file_info(target).is_file:
+            files.create_dir(posixpath.dirname(target))
+            files.move(f"{location}/{file['hidden']}", target)
 
     _for_each(materialize(df.mapInArrow(write, "name string, hidden string")), reveal)
 
