@@ -1,13 +1,16 @@
-"""The command line: run the study on a database, an export or a dump, or any job on a folder."""
+"""The command line: run the study, repair or merge a dump, or run any job on a data folder."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from blockgauge.catalog import ALIASES
-from blockgauge.corpus import CLONE_FIELDS, StudyRules
+from blockgauge.corpus import CLONE_FIELDS, StudyRules, load_corpus
+from blockgauge.plans.dump_merge import merge_dump
+from blockgauge.plans.dump_repair import repair_dump
+from blockgauge.plans.replication import run_replication
 from blockgauge.plans.study import run_bson_study, run_json_study, run_study
 from blockgauge.registry import all_jobs
 from blockgauge.schemas import TABLES
@@ -21,8 +24,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in sorted(all_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job)}")
         return
-    run = _run_job if arguments.command == "run" else _run_study
-    for table in run(spark or build_session(), arguments):
+    for table in arguments.run(spark or build_session(), arguments):
         print(f"{arguments.output.rstrip('/')}/{table}")
 
 
@@ -34,6 +36,21 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
     return ["result"]
 
 
+def _run_repair(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+    options = dict(arguments.read_option), dict(arguments.write_option)
+    documents = repair_dump(spark, arguments.files, arguments.output, *options)
+    publish(documents, arguments.output, "result")
+    return ["dump", "quarantine", "result"]
+
+
+def _run_merge(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+    patterns, target = dict(arguments.files), (arguments.target, arguments.database)
+    options = dict(arguments.read_option), dict(arguments.write_option)
+    counts = merge_dump(spark, patterns, *target, arguments.output, *options)
+    publish(counts, arguments.output, "result")
+    return [*(f"{collection}_quarantine" for collection in patterns), "result"]
+
+
 def _run_study(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
     rules = StudyRules(
         aliases={} if arguments.no_aliases else ALIASES,
@@ -42,13 +59,16 @@ def _run_study(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
         resolution=None if arguments.exact_weights else StudyRules.resolution,
     )
     common = arguments.samples, arguments.output, rules
-    if arguments.command == "study-json":
-        export = spark.read.schema(TABLES["json_export"]).parquet(arguments.export)
-        return list(run_json_study(export, *common))
+    if arguments.command == "study":
+        options = dict(arguments.option)
+        return list(run_study(spark, arguments.source, arguments.database, *common, options))
     if arguments.command == "study-bson":
         return list(run_bson_study(spark, arguments.dump, *common))
-    options = dict(arguments.option)
-    return list(run_study(spark, arguments.source, arguments.database, *common, options))
+    export = spark.read.schema(TABLES["json_export"]).parquet(arguments.export)
+    if arguments.command == "study-json":
+        return list(run_json_study(export, *common))
+    first = load_corpus(spark, arguments.data, rules)
+    return list(run_replication(first, export, arguments.samples, arguments.output))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,30 +78,62 @@ def _parser() -> argparse.ArgumentParser:
     study = _study_parser(commands, "study", "publish the 13 reports on a database")
     study.add_argument("--source", required=True, help="the database's URI, or a folder as host")
     study.add_argument("--database", required=True, help="the database's name")
-    study.add_argument(
-        "--option",
-        action="append",
-        nargs=2,
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="a reader option; may be repeated",
-    )
+    _add_pairs(study, "--option", "a reader option")
     from_json = _study_parser(commands, "study-json", "publish the findings on a JSON export")
     from_json.add_argument("--export", required=True, help="a table of line_id, collection, body")
     from_bson = _study_parser(commands, "study-bson", "publish the findings on a BSON dump")
     from_bson.add_argument("--dump", required=True, help="the dump folder")
+    replicate = _study_parser(commands, "replicate", "compare a second crawl with the first")
+    replicate.add_argument("--data", required=True, help="the first crawl's data folder")
+    replicate.add_argument("--export", required=True, help="the second crawl's JSON export")
+
+    repair = _dump_parser(commands, "repair-bson", "rewrite a damaged dump", _run_repair)
+    repair.add_argument("--files", required=True, help="a path pattern of the dump's files")
+    merge = _dump_parser(commands, "merge-bson", "merge a dump into a database", _run_merge)
+    merge.add_argument("--target", required=True, help="the database's URI, or a folder as host")
+    merge.add_argument("--database", required=True, help="the database's name")
+    _add_pairs(merge, "--files", "a collection's files", ("COLLECTION", "PATTERN"), required=True)
 
     run = commands.add_parser("run", help="run one job on a data folder")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="a name from 'jobs'")
     run.add_argument("--data", required=True, help="the folder of Parquet tables")
     run.add_argument("--output", required=True, help="the folder for this job's tables")
     run.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet")
+    run.set_defaults(run=_run_job)
     commands.add_parser("jobs", help="list the jobs")
     return parser
 
 
+def _add_pairs(
+    parser: argparse.ArgumentParser,
+    flag: str,
+    meaning: str,
+    names: tuple[str, str] = ("KEY", "VALUE"),
+    required: bool = False,
+) -> None:
+    parser.add_argument(
+        flag,
+        action="append",
+        nargs=2,
+        default=[],
+        required=required,
+        metavar=names,
+        help=f"{meaning}; may be repeated",
+    )
+
+
+def _dump_parser(commands, name: str, purpose: str, run: Callable) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=purpose)
+    parser.set_defaults(run=run)
+    parser.add_argument("--output", required=True, help="the folder for results and quarantine")
+    _add_pairs(parser, "--read-option", "a reader option, such as split_bytes")
+    _add_pairs(parser, "--write-option", "a writer option")
+    return parser
+
+
 def _study_parser(commands, name: str, purpose: str) -> argparse.ArgumentParser:
     parser = commands.add_parser(name, help=purpose)
+    parser.set_defaults(run=_run_study)
     parser.add_argument("--samples", required=True, help="folder of reports.json and metrics.json")
     parser.add_argument("--output", required=True, help="the folder for the report tables")
     parser.add_argument(

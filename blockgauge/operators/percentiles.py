@@ -130,6 +130,18 @@ def exceedance(histogram: DataFrame, thresholds: DataFrame, percents: Sequence[i
     )
 
 
+def largest_gap(histogram: DataFrame, one: str, other: str) -> DataFrame:
+    """Per smell: ``max_gap``, the Kolmogorov-Smirnov distance between two columns of counts.
+
+    That is the largest difference between their shares of the values up to any point. Null values
+    are left out, and the gap is null if either column counts nothing else.
+    """
+    known = histogram.where("value IS NOT NULL").select("smell", "value", one, other)
+    shares = [f"try_divide({name}_before + {name}, {name}_total)" for name in (one, other)]
+    cumulative = running_totals(known, ["smell"], ["value"], [one, other])
+    return cumulative.groupBy("smell").agg(F.expr(f"max(abs({' - '.join(shares)})) AS max_gap"))
+
+
 def percentiles_to_rows(df: DataFrame, percents: Sequence[int], name: str) -> DataFrame:
     """Turn the ``p<percent>`` columns into rows of ``pct`` and the column ``name``."""
     rows = ", ".join(f"{p}, p{p}" for p in percents)

@@ -82,7 +82,7 @@ def run_json_study(
     export: DataFrame, sample_dir: str, output_dir: str, rules: StudyRules = StudyRules()
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a JSON export."""
-    intake = read_export(export, _studied_fields(export.sparkSession, sample_dir))
+    intake = read_export(export, studied_fields(export.sparkSession, sample_dir))
     return _study_intake(intake, output_dir, rules)
 
 
@@ -94,10 +94,22 @@ def run_bson_study(
     rules: StudyRules = StudyRules(),
 ) -> dict[str, DataFrame]:
     """Publish prevalence, thresholds and risk from the latest usable documents of a BSON dump."""
-    intake = read_dump(spark, dump_dir, _studied_fields(spark, sample_dir))
+    intake = read_dump(spark, dump_dir, studied_fields(spark, sample_dir))
     return _study_intake(intake, output_dir, rules)
 
 
+def studied_fields(spark: SparkSession, sample_dir: str) -> dict[str, StructType]:
+    """The schemas of a raw export's collections, cut down to what the findings depend on."""
+    schemas = export_schemas(read_samples(spark, sample_dir))
+    return {name: only_leaves(schema, FINDINGS_FIELDS) for name, schema in schemas.items()}
+
+
+def intake_corpus(decoded: Intake, rules: StudyRules) -> Corpus:
+    """The corpus of the latest usable documents among staged records."""
+    versions = decoded.usable("metadata").select("document.creator")
+    return Corpus.of(**decoded.latest_collections(), rules=rules, authorship=versions)
+
+
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every number of every report as a row of ``report``, ``item``, ``measure`` and ``value``.
 
@@ -150,17 +162,10 @@ def _publish_segments(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
     return publish_all(tables, output_dir)
 
 
-def _studied_fields(spark: SparkSession, sample_dir: str) -> dict[str, StructType]:
-    schemas = export_schemas(read_samples(spark, sample_dir))
-    return {name: only_leaves(schema, FINDINGS_FIELDS) for name, schema in schemas.items()}
-
-
 def _study_intake(intake: Intake, output_dir: str, rules: StudyRules) -> dict[str, DataFrame]:
     with intake.staged() as decoded:
-        versions = decoded.usable("metadata").select("document.creator")
-        corpus = Corpus.of(**decoded.latest_collections(), rules=rules, authorship=versions)
         steps = {
-            "findings": partial(_publish_findings, corpus, output_dir),
+            "findings": partial(_publish_findings, intake_corpus(decoded, rules), output_dir),
             "quarantine": partial(publish, decoded.rejected(), output_dir, "quarantine"),
         }
         return concurrently(decoded.records.sparkSession, steps)["findings"]
