@@ -185,7 +185,9 @@ def _with_cutoffs(units: DataFrame, sources: DataFrame, n_sources: int) -> DataF
         _rank(unit, plan).alias("rank"),
         (plan["share"] * plan["source_size"]).alias("wanted"),
     )
-    totals = running_totals(ranked, ["key"], ["rank"], ["size"])
+    # Rows that tie are taken or left together, so each task adds them up before any shuffle.
+    merged = ranked.groupBy("key", "rank", "wanted").agg(F.sum("size").alias("size"))
+    totals = running_totals(merged, ["key"], ["rank"], ["size"])
     cutoffs = totals.where("size_before + size / 2 <= wanted").groupBy("key").max("rank")
     cut = sources.join(cutoffs.toDF("key", "cutoff"), "key", "left")
     return materialize(cut.select("key", plan.withField("cutoff", F.col("cutoff"))))

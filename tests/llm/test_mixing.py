@@ -64,6 +64,12 @@ def test_null_and_empty_sources_repeated_rows_and_clashing_columns(spark):
     assert repeat_copies(mix).count() == sum(row.copies for row in found)
 
 
+@pytest.mark.parametrize(("budget", "copies"), [(1.1, 1), (1.9, 2)])
+def test_repeated_rows_count_as_one_large_document(spark, budget, copies):
+    docs = documents_table(spark, 100 * [(1, "a b c", "en", "web")])
+    assert [row.copies for row in mix_sources(docs, budget=budget).collect()] == 100 * [copies]
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     docs = documents_table(spark, [(1, "a b", "en", "wanted"), (2, "c d e f", "en", "other")])
     mix = mix_sources(docs, {"wanted": 1})
