@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockgauge.llm.components import connected_components
-from blockgauge.llm.rows import join_counted, only, without_clashes
+from blockgauge.llm.rows import join_counted, only, unfold_repeats, without_clashes
 from blockgauge.llm.shingles import BLOCK_BYTES, ordered_sets
 from blockgauge.llm.tables import read_documents
 from blockgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_many_to_one
@@ -61,8 +61,8 @@ def near_duplicate_components(
     least = _as_fraction(threshold)
     with _stored_sets(docs, least, width, block_bytes) as sets:
         labels = _labels(sets, least, boundary)
-        labelled = _labelled(sets.selectExpr("doc_id", "size AS n_shingles"), labels)
-        return materialize(labelled.withColumnRenamed("component", "component_id"))
+        labelled = _labelled(sets.selectExpr("doc_id", "size AS n_shingles", "rows"), labels)
+        return materialize(unfold_repeats(labelled).withColumnRenamed("component", "component_id"))
 
 
 def similar_pairs(

@@ -1,11 +1,12 @@
 """Working on narrow rows about documents, and bringing the findings back to the documents."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from blockgauge.operators.joins import BROADCAST_ROWS, HOT_KEYS
+from blockgauge.operators.joins import BROADCAST_ROWS, HOT_KEYS, broadcast_if_small
 from blockgauge.session import shuffle_tasks
 from blockgauge.storage import materialize
 
@@ -17,6 +18,12 @@ LAST_ID = 2**63 - 1
 # A join key with more rows than this is hot.
 KEY_ROWS = 500
 
+# Equal rows are folded where their id has more rows than this, and unfolded in runs of so many.
+ID_ROWS, RUN_ROWS = 4, 100_000
+
+# The most numbered groups that one task works through, whatever the session's partition count.
+TASK_GROUPS = 256
+
 
 def without_clashes(df: DataFrame, read: Sequence[str], added: Sequence[str] = ()) -> DataFrame:
     """Drop the columns that would be taken for a ``read`` one, or that ``added`` ones replace.
@@ -48,7 +55,33 @@ def spare_name(df: DataFrame, name: str) -> str:
 
 def numbered_groups(df: DataFrame, number: str, groups: int) -> GroupedData:
     """Group by a column that counts from 0. Dealt in turn, the groups load all tasks evenly."""
-    return df.repartitionById(min(groups, shuffle_tasks(df.sparkSession)), number).groupBy(number)
+    tasks = max(min(groups, shuffle_tasks(df.sparkSession)), math.ceil(groups / TASK_GROUPS))
+    return df.repartitionById(tasks, number).groupBy(number)
+
+
+def fold_repeats(docs: DataFrame) -> DataFrame:
+    """Add ``rows``, the number of equal rows that each stands for. Much-repeated ones come once.
+
+    No hash can spread equal rows over tasks, so they are counted where they lie. Only the ids are
+    shuffled to find them, null being one.
+    """
+    counts = docs.groupBy(F.col("doc_id").alias("crowded_id")).count()
+    crowded = broadcast_if_small(counts.where(F.col("count") > ID_ROWS).drop("count"))
+    single = docs.withColumn("rows", F.lit(1).cast("long"))
+    if crowded.isEmpty():
+        return single
+    same_id = F.expr("doc_id <=> crowded_id")
+    folded = docs.join(crowded, same_id, "left_semi").groupBy(docs.columns).count()
+    return single.join(crowded, same_id, "left_anti").union(materialize(folded))
+
+
+def unfold_repeats(df: DataFrame) -> DataFrame:
+    """Each row as often as its ``rows`` say. Many tasks share a much-repeated one."""
+    runs = df.where("rows > 1").selectExpr("*", f"explode(sequence(1, rows, {RUN_ROWS})) AS _first")
+    repeats = runs.repartition(shuffle_tasks(df.sparkSession), *runs.columns).selectExpr(
+        "*", f"explode(sequence(_first, least(_first + {RUN_ROWS - 1}, rows)))"
+    )
+    return df.where("rows = 1").union(repeats.select(df.columns)).drop("rows")
 
 
 def join_counted(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blockgauge.llm.rows import numbered_groups
+from blockgauge.llm.rows import fold_repeats, numbered_groups
 from blockgauge.llm.words import (
     groups_needed,
     hashes_of,
@@ -52,6 +52,7 @@ SETS = pa.schema(
         ("digest", pa.binary()),
         ("shared", pa.list_(pa.int64())),
         ("holders", pa.list_(pa.int32())),
+        ("rows", pa.int64()),
     ]
 )
 
@@ -63,14 +64,16 @@ def ordered_sets(
 
     ``shared`` lists the shingles that some other row may have too, rarest first, and ``holders``
     about how many rows have each. Both are null where they make up less than ``min_shared`` of the
-    set, where the id is null, and where a smaller id in the same block has the same set.
+    set, where the id is null, and where a smaller id in the same block has the same set. A
+    much-repeated row comes once, with the number of ``rows`` that it stands for.
     """
+    docs = fold_repeats(docs)
     needed = groups_needed(docs, block_bytes)
     hops = next(hops for hops in count(1) if MOST_MESSAGES**hops >= needed)
     fan = math.ceil(needed ** (1 / hops))
     blocks = fan**hops
     block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
-    labelled = docs.select(block, "doc_id", readable("text").alias("text"))
+    labelled = docs.select(block, "doc_id", "rows", readable("text").alias("text"))
     dealt = _regrouped(labelled, "block", blocks)
 
     def send(texts: pa.Table) -> pa.Table:
@@ -183,7 +186,7 @@ def _order_block(
             order = np.argsort(holders, kind="stable")[unique:]
             lists = found[order].view(np.int64), holders[order]
         rows.append((doc_id, len(found), digest, *lists))
-    return pa.table(list(map(list, zip(*rows))), schema=SETS)
+    return pa.table([*map(list, zip(*rows)), texts["rows"]], schema=SETS)
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -140,6 +140,22 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert {row["count"] for row in kept} == {"extra"}
 
 
+def test_much_repeated_rows_reach_their_block_once(spark, monkeypatch):
+    monkeypatch.setattr("blockgauge.llm.rows.RUN_ROWS", 100)
+    text, other = prose(3, 60), prose(4, 30)
+    rows = [(7, text)] * 301 + [(None, text)] * 200 + [(7, other), (2, f"{text} end"), (9, other)]
+    docs = texts_table(spark, rows)
+    folded = shingles.ordered_sets(docs, 5, Fraction(3, 4)).collect()
+    assert sorted(row.rows for row in folded) == [1, 1, 1, 200, 301]
+    assert Counter(map(tuple, jaccard.near_duplicate_components(docs).collect())) == {
+        (7, 56, 2): 301,
+        (None, 56, None): 200,
+        (7, 26, 2): 1,
+        (2, 57, 2): 1,
+        (9, 26, 2): 1,
+    }
+
+
 def test_an_empty_table(spark):
     assert jaccard.drop_near_duplicates(texts_table(spark, [])).collect() == []
 
