@@ -1,7 +1,8 @@
 """Raw files in a shared folder, read and written from Python tasks.
 
 Spark has no writer for binary files and cannot read part of one, so tasks use Arrow's file systems
-(local, HDFS, S3, GCS, Azure). Paths are passed around with their scheme.
+(local, HDFS, S3, GCS, Azure). Paths are passed around with their scheme. S3 is reached with the
+session's ``spark.hadoop.fs.s3a`` settings, and with those of the environment where it has none.
 """
 
 import posixpath
@@ -13,13 +14,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from blockgauge.operators.batches import flat_map_rows
 from blockgauge.storage import SharedPath, materialize
 
-# Hadoop's names for file systems that Arrow knows by another.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+S3_SCHEMES = ("s3", "s3a", "s3n")
+
+# Arrow's S3 options, and Hadoop's names for them.
+S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
 
 NamedBytes = Iterable[tuple[str, bytes]]
 
@@ -107,6 +117,23 @@ def write_partitions(
     _for_each(materialize(df.mapInArrow(write, "name string, hidden string")), reveal)
 
 
+def s3_options(bucket: str) -> dict[str, str]:
+    """The session's S3 settings in Arrow's terms. Those for the bucket override general ones."""
+
+    def setting(name: str) -> str | None:
+        keys = (f"spark.hadoop.fs.s3a.{scope}{name}" for scope in (f"bucket.{bucket}.", ""))
+        return next(filter(None, map(_session_setting, keys)), None)
+
+    options = {option: value for option, name in S3_SETTINGS.items() if (value := setting(name))}
+    return options | ({"scheme": "http"} if setting("connection.ssl.enabled") == "false" else {})
+
+
+def _session_setting(key: str) -> str | None:
+    """A task gets the settings of its session as local properties."""
+    task = TaskContext.get()
+    return task.getLocalProperty(key) if task else SparkSession.active().conf.get(key, None)
+
+
 def _made(spark: SparkSession, folder: str) -> str:
     path = SharedPath(spark, folder)
     path.make_folder()
@@ -122,4 +149,11 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    if scheme in S3_SCHEMES:
+        scheme, location = "s3", rest.removeprefix("//")
+        bucket = location.partition("/")[0]
+        if options := s3_options(bucket):
+            if options.keys().isdisjoint(["region", "endpoint_override"]):
+                options["region"] = fs.resolve_s3_region(bucket)
+            return fs.S3FileSystem(**options), location
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
