Stop searching each record's whole path in repair_bson_dump

Symptom: repair_bson_dump spent four fifths of its CPU in the JVM, although the decoding is done in Python.
Evidence: the two stages that name a record's collection took 20 and 18 JVM CPU seconds for about 230,000 records each; both ran an unanchored, backtracking regular expression over the full path of every record.
Fix: cut the folder and file name off the end of the path, and match only the file name, from its start.
Effect: at 1 GB of input CPU 816 -> 356 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3881 -> 907 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 820 -> 199 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -20,6 +20,9 @@ from blockgauge.storage import output_folder, staged
 # The files of the study's collections within a dump.
 STUDIED_FILES = "{" + ",".join(COLLECTION_TABLES) + "}/*.bson"
 
+# The name of a file that holds one of those collections, wherever it lies.
+COLLECTION_FILE = "^(" + "|".join(COLLECTION_TABLES) + r")(\.bson)?$"
+
 # Nothing but the ``_id`` is decoded, once as each kind that a key can be.
 KEYS = (
     StructType()
@@ -64,8 +67,10 @@ def repair_bson_dump(
 
 def _keyed(records: DataFrame) -> DataFrame:
     """Add each record's ``collection`` and ``doc_key``. Having no key is the reason ``bad_id``."""
-    folder, file = (F.regexp_extract("path", r"([^/]*)/([^/]*?)(\.bson)?$", n) for n in (1, 2))
-    collection = F.when(file.isin(*COLLECTION_TABLES), file).otherwise(folder)
+    # Paths are cut from the end: searching a whole one costs more than decoding its record.
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    namesake = F.regexp_extract(F.substring_index("path", "/", -1), COLLECTION_FILE, 1)
+    collection = F.when(namesake != "", namesake).otherwise(folder)
     key = F.expr("if(collection = 'creators', document.name, string(document.number))")
     return (
         records.withColumn("collection", collection)

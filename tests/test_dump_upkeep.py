@@ -16,7 +16,7 @@ from blockgauge.sources.bson_files import copy_to_dump
 from blockgauge.sources.database import Address, read_collection, upsert_documents
 from blockgauge.sources.files import find_files
 from tests.plain_bson import Int32, ObjectId, dump, records
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, stored_rows, write_tables
 
 OLD = dump({"_id": 1, "creator": "old", "title": "gone"})
 NEW = dump({"unknown": [1.5], "_id": Int32(1), "creator": "new"})
@@ -90,6 +90,49 @@ def test_options_and_a_second_repair_change_no_row(spark, damaged_dump, tmp_path
     assert_same_rows(spark.read.parquet(f"{tmp_path}/twice/result"), expected)
 
 
+def test_a_file_belongs_to_its_namesake_or_else_to_its_folder(spark, tmp_path):
+    collections = {
+        "crawl/reports.bson": "reports",
+        "crawl/metrics": "metrics",
+        "reports/metadata.bson": "metadata",
+        "metrics/old-reports.bson": "metrics",
+        "metrics/reports.1.bson": "metrics",
+        "metrics/reports.bson.bson": "metrics",
+        "metadata/Reports.bson": "metadata",
+        "other é.bson/7.bson": "other é.bson",
+    }
+    expected = []
+    for key, (name, collection) in enumerate(collections.items()):
+        (path := tmp_path / "source" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(dump({"_id": key}))
+        expected.append(listing(collection, key, path.read_bytes()))
+    assert_same_rows(repair_dump(spark, f"{tmp_path}/source/*/*", f"{tmp_path}/out"), expected)
+
+
+def test_a_repair_copes_with_null_empty_and_repeated_files(spark, tmp_path):
+    files = [
+        (1, "metadata", None),
+        (2, "metadata", b""),
+        (3, "metadata", OLD + OLD + dump({"_id": None}) + dump({}) + NEW),
+        (4, None, OLD),
+        *2 * [(5, "creators", dump({"_id": ""}))],
+    ]
+    rows = [dict(zip(("file_id", "collection", "content"), file)) for file in files]
+    data_dir = write_tables(tmp_path / "data", bson_dumps=rows)
+    assert_same_rows(
+        repair_bson_dump(spark, data_dir, str(tmp_path)),
+        [listing("metadata", 1, NEW), listing("creators", "", dump({"_id": ""}))],
+    )
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_same_rows(quarantine.select("collection", "reason"), 2 * [("metadata", "bad_id")])
+
+
+def test_whole_paths_are_not_searched_for_each_record(spark, damaged_dump, tmp_path, capsys):
+    repair_dump(spark, f"{damaged_dump}/{STUDIED_FILES}", f"{tmp_path}/out").explain()
+    per_record, _ = capsys.readouterr().out.split("MapInArrow")
+    assert "regexp_extract(path" not in per_record
+
+
 def test_a_failed_copy_leaves_no_dump(spark, damaged_dump, tmp_path):
     places = [("metadata", f"file:{damaged_dump}/metadata/{n}.bson", 0, len(OLD)) for n in (9, 404)]
     columns = "collection string, path string, byte_offset long, byte_length long"
